@@ -1,0 +1,42 @@
+"""Joining and spreading large tables whose keys may be hot."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from candlemill.sources.scratch import cut_lineage
+
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+SALTS = 64
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join large, skewed ``rows`` to a ``lookup`` with one row per key (inner or any left join).
+
+    The lookup is computed once and measured. If it fits, it is broadcast and the rows stay where
+    they are. If not, the join is salted, so that a hot key's rows spread over many tasks.
+    """
+    lookup = cut_lineage(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= max_broadcast_bytes:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), SALTS))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for Python work that is heavy for its size.
+
+    Adaptive execution merges partitions by their bytes, which would leave such work to a few tasks.
+    It leaves an explicit partition count alone.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys).groupBy(*keys)
