@@ -1,29 +1,45 @@
-"""Strict, typed access to JSON payloads through Spark's variant type.
+"""Strict, typed access to JSON payloads.
 
-``from_json`` and ``get_json_object`` accept single quotes and cannot tell ``"1"`` from ``1``.
-Variants keep JSON types, and match keys that differ only by case, such as ``e`` and ``E``.
+Spark's JSON functions are lenient: they accept single quotes, ignore whatever follows the first value
+and keep parts of broken text. Here a payload counts only if it is exactly one strict UTF-8 JSON value.
+Parsed columns are generated rather than projected, which keeps a later filter from parsing again.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+_FLAW = "_flaw"
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FLAW,
+}
 
-def with_json(rows: DataFrame, payload: str, name: str) -> DataFrame:
-    """Add the variant ``name``: the payload if it is exactly one strict UTF-8 JSON value, or null.
 
-    Spark's parser stops after the first value and ignores what follows. The payload is therefore
-    parsed as ``[payload, checksum]``, and the checksum comes second only if nothing follows.
-    Generating the column, rather than projecting it, keeps later filters from repeating the parse.
+def with_fields(rows: DataFrame, payload: str, schema: StructType, name: str) -> DataFrame:
+    """Add the struct ``name``: the payload read with a declared schema, or null if it is no object.
+
+    A mistyped field is null and spoils no other. Most payloads fit the schema and end at their first
+    closing brace, which proves them whole; only the others are parsed a second time to find out.
     """
     text = F.col(payload).cast("string")
-    checksum = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    is_whole = F.is_valid_utf8(text) & (F.try_variant_get("_pair", "$[1]", "bigint") == checksum)
-    return (
-        rows.withColumn("_pair", F.explode(F.array(pair)))
-        .withColumn(name, F.explode(F.array(F.when(is_whole, member("_pair", "$[0]")))))
-        .drop("_pair")
-    )
+    parsed = F.from_json(text, StructType([*schema, StructField(_FLAW, StringType())]), _STRICT_OPTIONS)
+    is_plain = F.col(name)[_FLAW].isNull() & (F.instr(text, "}") == F.length(text))
+    is_whole = F.when(is_plain, F.is_valid_utf8(text)).otherwise(_is_one_value(text, _parse_pair(text)))
+    return rows.withColumn(name, once(parsed)).withColumn(name, once(F.when(is_whole, F.col(name))))
+
+
+def with_variant(rows: DataFrame, payload: str, name: str) -> DataFrame:
+    """Add the variant ``name``: the payload's value, whatever its shape, or null if it is not JSON."""
+    text = F.col(payload).cast("string")
+    value = F.when(_is_one_value(text, F.col(name)), member(name, "$[0]"))
+    return rows.withColumn(name, once(_parse_pair(text))).withColumn(name, once(value))
+
+
+def once(value: Column) -> Column:
+    """The value, as a generated column that the optimizer cannot copy into the filters that use it."""
+    return F.explode(F.array(value))
 
 
 def member(value: Column | str, path: str) -> Column:
@@ -31,9 +47,9 @@ def member(value: Column | str, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
-def is_object(value: Column | str) -> Column:
-    """Whether a variant is a JSON object; only objects can be cast to a struct."""
-    return F.try_variant_get(value, "$", "struct<any_key: variant>").isNotNull()
+def members(value: Column | str, *keys: str) -> Column:
+    """A struct of the variants at some keys of an object; null if the value is no object."""
+    return F.try_variant_get(value, "$", f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
 
 
 def json_type(value: Column | str) -> Column:
@@ -46,32 +62,15 @@ def json_type(value: Column | str) -> Column:
     )
 
 
-def string_at(value: Column | str, path: str) -> Column:
-    """The JSON string at a path; null for any other type."""
-    return _exactly(value, path, "STRING")
-
-
-def integer_at(value: Column | str, path: str) -> Column:
-    """The JSON integer at a path; null for any other type, a quoted number included."""
-    return _exactly(value, path, "BIGINT")
-
-
-def boolean_at(value: Column | str, path: str) -> Column:
-    """The JSON boolean at a path; null for any other type."""
-    return _exactly(value, path, "BOOLEAN")
-
-
-def number_at(value: Column | str, path: str) -> Column:
-    """The JSON number at a path as a double; null for any other type."""
-    is_number = json_type(member(value, path)) == "number"
-    return F.when(is_number, F.try_variant_get(value, path, "double"))
+def if_string(value: Column) -> Column:
+    """The text of a variant that is a JSON string; null for any other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def text_at(value: Column | str, path: str) -> Column:
-    """Whatever is at a path as text: a string's content, or the JSON of another type."""
-    return F.try_variant_get(value, path, "string")
+def _parse_pair(text: Column) -> Column:
+    """Parse ``[text, checksum]``. The checksum comes second only if the text is a single value."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
 
 
-def _exactly(value: Column | str, path: str, sql_type: str) -> Column:
-    has_type = F.schema_of_variant(member(value, path)) == sql_type
-    return F.when(has_type, F.try_variant_get(value, path, sql_type))
+def _is_one_value(text: Column, pair: Column) -> Column:
+    return F.is_valid_utf8(text) & (F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text))

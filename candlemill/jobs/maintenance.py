@@ -9,6 +9,7 @@ from candlemill import schemas
 from candlemill.functions.clock import MINUTE
 from candlemill.operators.bars import current_bars, ohlcv_bars
 from candlemill.operators.bronze import decode_trades, to_silver
+from candlemill.operators.joins import join_lookup
 from candlemill.operators.silver import (
     TRADE_KEY,
     first_copies,
@@ -24,7 +25,7 @@ _RECORD_ORDER = ("appended_at", "partition_id", "record_offset")
 
 def rebuild(records: DataFrame, silver: Table, gold: BarTable, width: timedelta = MINUTE) -> None:
     """Replace Silver and Gold from Bronze records. No trade is late and no bar is held back."""
-    silver.replace(to_silver(decode_trades(records)))
+    silver.replace(_as_ingested(records))
     gold.replace(ohlcv_bars(silver.read(), width))
 
 
@@ -34,11 +35,22 @@ def replay_into_silver(records: DataFrame, silver: Table, quarantine: Table) ->
     Of several records for one trade the first appended counts. Records without a symbol or a trade
     id cannot be matched, so they replace the contents of ``quarantine``, with payload and offset.
     """
-    decoded = to_silver(decode_trades(records), *_RECORD_ORDER, "payload")
+    decoded = _as_ingested(records, *schemas.BRONZE.names)
     decoded = cut_lineage(decoded.withColumn("payload", F.when(~is_identified(), F.col("payload"))))
     quarantine.replace(decoded.where(~is_identified()).select(schemas.BRONZE.names))
-    trades = first_copies(decoded.drop("payload"), _RECORD_ORDER).select(schemas.TRADES.names)
-    return silver.insert_missing(trades, TRADE_KEY)
+
+    # Silver may be far longer than the topic, so only its ids within the replayed ranges are shuffled.
+    ranges = decoded.groupBy("symbol").agg(F.min("trade_id").alias("first"), F.max("trade_id").alias("last"))
+    stored = join_lookup(silver.read().select(*TRADE_KEY), ranges, ["symbol"])
+    known = stored.where("trade_id BETWEEN first AND last").select(*TRADE_KEY).distinct()
+    trades = first_copies(decoded.drop("payload"), _RECORD_ORDER)
+    return silver.append(trades.join(known, list(TRADE_KEY), "left_anti").select(schemas.SILVER.names))
+
+
+def _as_ingested(records: DataFrame, *keep: str) -> DataFrame:
+    """Records as Silver rows. They count as ingested when appended, so every run gives the same rows."""
+    decoded = decode_trades(records).withColumn("ingested_at", F.col("appended_at"))
+    return to_silver(decoded, "ingested_at", *keep)
 
 
 def split_by_quality(trades: DataFrame, clean: Table, quarantine: Table) -> DataFrame:
@@ -51,13 +63,13 @@ def split_by_quality(trades: DataFrame, clean: Table, quarantine: Table) -> Data
     return verdict_counts(written)
 
 
-def merge_bars(gold: BarTable, bars: DataFrame) -> DataFrame:
-    """Upsert bars by symbol and window as one new version; null symbols match each other.
+def repair_gold(gold: BarTable, trades: DataFrame) -> DataFrame:
+    """Upsert the trades' minute bars by symbol and window as one new version; null symbols match.
 
     A later commit supersedes an earlier one, so only the bars that differ are written and no stored
     file is touched. Returns the merged table with each bar's ``action``: updated, inserted or kept.
     """
-    offered = cut_lineage(bars.select(schemas.BARS.names))
+    offered = cut_lineage(ohlcv_bars(trades))
     whole_bar = F.struct(*schemas.BARS.names).alias("bar")
     stored = current_bars(gold.read()).select(whole_bar)
     version = gold.append(offered.select(whole_bar).join(stored, "bar", "left_anti").select("bar.*"))

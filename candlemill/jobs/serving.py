@@ -10,6 +10,7 @@ from candlemill.operators.charts import CHART_POINTS, recent_closes
 from candlemill.operators.status import market_status, status_records
 from candlemill.operators.versions import latest_version
 from candlemill.sources.archive import no_rows
+from candlemill.sources.feed import symbol_rows
 from candlemill.sources.tables import BarTable, VersionUnavailable
 
 
@@ -18,7 +19,7 @@ def serve_status(gold: BarTable, symbols: Sequence[str] | None = None) -> DataFr
     if symbols is None:
         return status_records(market_status(gold.read()))
     symbols = _stored_form(symbols)
-    return status_records(market_status(gold.read(symbols=symbols), _as_rows(gold, symbols)))
+    return status_records(market_status(gold.read(symbols=symbols), symbol_rows(gold.spark, symbols)))
 
 
 def serve_latest_version(gold: BarTable) -> DataFrame:
@@ -44,7 +45,7 @@ def serve_price_history(
     points = F.sort_array(F.collect_list(F.struct("seq", F.struct("time", "price").alias("point"))))
     series = recent_closes(bars, count).groupBy("symbol").agg(points["point"].alias("data"))
     if symbols is not None:
-        series = _as_rows(gold, symbols).join(series, "symbol", "left")
+        series = symbol_rows(gold.spark, symbols).join(series, "symbol", "left")
     return series.select(
         "symbol",
         F.when(F.isnull("data"), fallback).otherwise("success").alias("status"),
@@ -55,7 +56,3 @@ def serve_price_history(
 
 def _stored_form(symbols: Sequence[str]) -> list[str]:
     return sorted({symbol.upper() for symbol in symbols})
-
-
-def _as_rows(gold: BarTable, symbols: Sequence[str | None]) -> DataFrame:
-    return gold.spark.createDataFrame([(symbol,) for symbol in symbols], "symbol string")

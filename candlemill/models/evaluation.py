@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.clock import utc_date
 from candlemill.functions.numbers import is_finite
-from candlemill.models.forest import FEATURES, bar_features, detect, fit_forests, score_bars, score_cut
+from candlemill.models.forest import FEATURES, bar_features, detect, fit_and_score, score_cut
 from candlemill.operators.bars import usable_bars
 from candlemill.operators.joins import join_lookup
 from candlemill.schemas import BAR_KEY
+from candlemill.sources.scratch import cut_lineage
 
 
 def final_labels(labels: DataFrame) -> DataFrame:
@@ -59,8 +60,7 @@ def walk_forward(bars: DataFrame, since: date | None = None) -> DataFrame:
     is_training = F.col("own_date") < F.col("bar_date")
     todays_score = F.when(~is_training, F.col("score"))
     return (
-        score_bars(folds, fit_forests(folds.where(is_training), fold), fold)
-        .where(F.isnotnull("score"))
+        fit_and_score(folds, is_training, fold)
         .groupBy(*fold)
         .agg(
             F.count_if(is_training).alias("n_train"),
@@ -78,4 +78,4 @@ def walk_forward(bars: DataFrame, since: date | None = None) -> DataFrame:
 
 
 def _finite_features(bars: DataFrame) -> DataFrame:
-    return bar_features(usable_bars(bars)).where(is_finite(*FEATURES)).drop("price")
+    return cut_lineage(bar_features(usable_bars(bars)).where(is_finite(*FEATURES)).drop("price"))

@@ -3,15 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.payloads import (
-    boolean_at,
-    integer_at,
-    json_type,
-    string_at,
-    text_at,
-    with_json,
-)
+from candlemill.functions.payloads import if_string, json_type, with_fields, with_variant
 from candlemill.operators.gaps import sequence_gaps
+from candlemill.schemas import TRADE_EVENT
 
 # The keys of a trade event, by the JSON type that the feed should give them.
 EXPECTED_KEYS = {
@@ -20,17 +14,6 @@ EXPECTED_KEYS = {
     "boolean": ("m", "M"),
 }
 
-# How the keys that Silver needs are read: symbol, event time in epoch milliseconds, price,
-# quantity, whether the buyer was the maker, and trade id.
-DECODED_KEYS = {
-    "s": string_at,
-    "E": integer_at,
-    "p": text_at,
-    "q": text_at,
-    "m": boolean_at,
-    "t": integer_at,
-}
-
 # The epoch milliseconds of the years 1 to 9999, the range of a Spark timestamp.
 _READABLE_EPOCH_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -41,8 +24,9 @@ def decode_trades(records: DataFrame) -> DataFrame:
     A missing or mistyped field is null and spoils no other. A payload that is no complete JSON
     object gives only nulls. No record is dropped.
     """
-    fields = [read("_event", f"$.{key}").alias(key) for key, read in DECODED_KEYS.items()]
-    return with_json(records, "payload", "_event").select(*records.columns, *fields)
+    fields = [F.col("_event")[key].alias(key) for key in TRADE_EVENT.names]
+    decoded = with_fields(records, "payload", TRADE_EVENT, "_event").select(*records.columns, *fields)
+    return decoded.withColumn("s", if_string(F.col("s")))
 
 
 def to_silver(decoded: DataFrame, *keep: str) -> DataFrame:
@@ -69,7 +53,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
     members = F.try_variant_get("_event", "$", "map<string, variant>")
     expected_pairs = [f"{kind} {key}" for kind, keys in EXPECTED_KEYS.items() for key in keys]
     return (
-        with_json(records, "payload", "_event")
+        with_variant(records, "payload", "_event")
         .select("appended_at", F.explode(members).alias("field", "value"))
         .groupBy("field", json_type("value").alias("json_type"))
         .agg(

@@ -14,10 +14,11 @@ from candlemill.functions.labels import (
     utc_clock_label,
 )
 from candlemill.functions.numbers import is_finite
-from candlemill.functions.payloads import number_at, string_at, text_at, with_json
+from candlemill.functions.payloads import once, with_fields
 from candlemill.operators.joins import join_lookup
 from candlemill.operators.ordered import Series, first_rows, last_rows, with_previous
-from candlemill.schemas import BARS
+from candlemill.schemas import BARS, STATUS_BODY
+from candlemill.sources.scratch import cut_lineage
 
 CHART_POINTS = 20
 NO_PRICE_TEXT = "$---.--"
@@ -66,7 +67,7 @@ def rolling_series(offers: DataFrame, series: Series, count: int = CHART_POINTS)
     An offer without a price is skipped. One whose label repeats that of the point before is dropped,
     so the first price seen for a minute stays.
     """
-    priced = offers.where(F.isnotnull("time") & (F.col("price") != 0) & ~F.isnan("price"))
+    priced = cut_lineage(offers).where(F.isnotnull("time") & (F.col("price") != 0) & ~F.isnan("price"))
     points = with_previous(priced, series, "time").where(~F.equal_null("time", "previous.time"))
     return last_rows(points.drop("previous"), series.keys, series.order, count)
 
@@ -74,19 +75,14 @@ def rolling_series(offers: DataFrame, series: Series, count: int = CHART_POINTS)
 def dashboard_series(responses: DataFrame, count: int = CHART_POINTS) -> DataFrame:
     """Each viewer's chart, rebuilt from the status responses it received."""
     answered = _since_last_switch(responses).where(F.col("http_status").between(200, 299))
-    bar_time = text_at("body", "$.timestamp")
-    is_readable = bar_time.rlike(r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d")
+    written = F.col("body.timestamp")
+    bar_time = F.when(written.rlike(r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d"), written.try_cast("timestamp_ntz"))
     offers = (
-        with_json(answered, "payload", "body")
-        .where(~string_at("body", "$.status").eqNullSafe("waiting"))
-        .select(
-            "viewer_id",
-            "symbol",
-            *_POLL_ORDER,
-            F.when(is_readable, bar_time.try_cast("timestamp_ntz")).alias("bar_time"),
-            number_at("body", "$.metrics.close").alias("price"),
-        )
-        .withColumn("time", F.explode(F.array(clock_label(F.col("bar_time")))))
+        with_fields(answered, "payload", STATUS_BODY, "body")
+        .where(~F.col("body.status").eqNullSafe("waiting"))
+        .withColumn("bar_time", once(bar_time))
+        .withColumns({"time": clock_label(F.col("bar_time")), "price": F.col("body.metrics.close")})
+        .select("viewer_id", "symbol", *_POLL_ORDER, "time", "price")
     )
     polls = Series(["viewer_id"], _POLL_ORDER, [period_number("received_at", HOUR)])
     return rolling_series(offers, polls, count).select("viewer_id", "seq", "symbol", "time", "price")

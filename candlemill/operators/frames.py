@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.clock import MILLISECOND, MINUTE, elapsed, period_number
-from candlemill.functions.payloads import is_object, member, string_at, with_json
+from candlemill.functions.payloads import if_string, members, once, with_variant
 from candlemill.operators.joins import join_lookup
 from candlemill.operators.ordered import Series, with_previous
 
-TRADE_EVENT = "trade"
+TRADE_TYPE = "trade"
 
 _EVENT_COLUMNS = ("event", "event_type", "symbol")
 
@@ -20,20 +20,24 @@ def inspect_frames(frames: DataFrame) -> DataFrame:
     ``reason`` is null if that is an object, and otherwise ``invalid_json``, ``not_object`` or
     ``data_not_object``.
     """
-    data = member("_frame", "$.data")
-    event = F.coalesce(data, F.col("_frame"))
-    text = F.when(data.isNull(), F.col("payload")).otherwise(F.get_json_object("payload", "$.data"))
+    is_bare = F.isnull("_envelope.data")
+    text = F.when(is_bare, F.col("payload")).otherwise(F.get_json_object("payload", "$.data"))
     reason = (
         F.when(F.isnull("_frame"), "invalid_json")
-        .when(~is_object("_frame"), "not_object")
-        .when(~is_object(event), "data_not_object")
+        .when(F.isnull("_envelope"), "not_object")
+        .when(F.isnull("_event"), "data_not_object")
     )
-    return with_json(frames, "payload", "_frame").select(
-        *frames.columns,
-        reason.alias("reason"),
-        text.alias("event"),
-        string_at(event, "$.e").alias("event_type"),
-        string_at(event, "$.s").alias("symbol"),
+    return (
+        with_variant(frames, "payload", "_frame")
+        .withColumn("_envelope", once(members("_frame", "data")))
+        .withColumn("_event", once(members(F.coalesce("_envelope.data", "_frame"), "e", "s")))
+        .select(
+            *frames.columns,
+            reason.alias("reason"),
+            text.alias("event"),
+            if_string(F.col("_event.e")).alias("event_type"),
+            if_string(F.col("_event.s")).alias("symbol"),
+        )
     )
 
 
@@ -49,7 +53,7 @@ def unwrap_frames(inspected: DataFrame) -> DataFrame:
 
 def keep_trades(events: DataFrame) -> DataFrame:
     """The events whose type is exactly ``trade``."""
-    return events.where(F.col("event_type") == TRADE_EVENT)
+    return events.where(F.col("event_type") == TRADE_TYPE)
 
 
 def keep_symbols(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def keep_symbols(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
 def connection_health(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per connection: its symbols, its trade, other and rejected frames, and its longest silence."""
     rejected = F.isnotnull("reason")
-    is_trade = F.col("event_type").eqNullSafe(TRADE_EVENT)
+    is_trade = F.col("event_type").eqNullSafe(TRADE_TYPE)
     outcomes = inspect_frames(frames).groupBy("connection_id").agg(
         F.count("*").alias("n_frames"),
         F.count_if(~rejected & is_trade).alias("n_trades"),

@@ -1,4 +1,4 @@
 SELECT symbol, window_start, commit_version,
-       coalesce(nullif("close", 'NaN'::DOUBLE), 0) AS "close",
-       coalesce(nullif(total_volume, 'NaN'::DOUBLE), 0) AS total_volume
+       CASE WHEN NOT isnan("close") THEN "close" ELSE 0 END AS "close",
+       CASE WHEN NOT isnan(total_volume) THEN total_volume ELSE 0 END AS total_volume
 FROM gold_bars

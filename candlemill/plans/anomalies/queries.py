@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.jobs.alerting import StoredDetector, record_alerts
+from candlemill.jobs.alerting import StoredDetector, alert_on_latest_bars
 from candlemill.models import evaluation, forest
-from candlemill.operators import status
 from candlemill.operators.versions import version_before
 from candlemill.plans.moments import CUTOFF
 from candlemill.schemas import BAR_KEY
@@ -43,8 +42,7 @@ def latest_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record one alert for each symbol whose latest bar is anomalous, and return the alert table."""
     alerts = Lakehouse.in_scratch(spark).alerts
-    flagged = latest_anomaly(spark, data_dir).where("anomaly_detected")
-    record_alerts(alerts, status.anomaly_alerts(flagged))
+    alert_on_latest_bars(_bars(spark, data_dir), alerts)
     return alerts.read().drop("commit_version")
 
 

@@ -20,7 +20,7 @@ from candlemill.streaming.sinks import AT_ONCE
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wire fields of every record, by offset, with prices and quantities still as sent."""
     decoded = bronze.decode_trades(_records(spark, data_dir))
-    return decoded.select("partition_id", "record_offset", *bronze.DECODED_KEYS)
+    return decoded.select("partition_id", "record_offset", *schemas.TRADE_EVENT.names)
 
 
 def typed_trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,15 +27,17 @@ def all_queries() -> dict[str, Query]:
 def duckdb_sql(query: Query) -> str | None:
     """DuckDB SQL for a query's result, or None where SQL cannot state it.
 
-    It expects the archive's tables as views and the time zone UTC. ``{{name}}`` in a file stands for
-    the subquery in ``shared/name.sql``.
+    It expects the archive's tables as views, and the time zone UTC.
     """
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return _expanded(path) if path.exists() else None
+    return expand_sql(path.read_text()) if path.exists() else None
 
 
-def _expanded(path: Path) -> str:
+def expand_sql(text: str) -> str:
+    """Replace each ``{{name}}`` by the subquery in ``shared/name.sql``."""
+
     def subquery(match: re.Match) -> str:
-        return f"(\n{_expanded(_PLANS / 'shared' / f'{match[1]}.sql')})"
+        shared = _PLANS / "shared" / f"{match[1]}.sql"
+        return f"(\n{expand_sql(shared.read_text())})"
 
-    return re.sub(r"\{\{(\w+)\}\}", subquery, path.read_text())
+    return re.sub(r"\{\{(\w+)\}\}", subquery, text)

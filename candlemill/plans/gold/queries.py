@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.jobs.maintenance import compact_history, merge_bars
+from candlemill.jobs.maintenance import compact_history, repair_gold
 from candlemill.operators import gold as health
 from candlemill.operators import versions
 from candlemill.operators.bars import ohlcv_bars
@@ -62,7 +62,7 @@ def gold_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bars rebuilt from Silver into Gold; return every bar with what happened to it."""
     gold = Lakehouse.in_scratch(spark).gold.import_history(_bars(spark, data_dir))
-    return merge_bars(gold, ohlcv_bars(read_archive(spark, data_dir, "silver_trades")))
+    return repair_gold(gold, read_archive(spark, data_dir, "silver_trades"))
 
 
 def gold_bar_validation(spark: SparkSession, data_dir: str) -> DataFrame:

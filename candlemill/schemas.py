@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 
@@ -43,6 +44,17 @@ BRONZE = schema_of(
     payload=BinaryType(),
 )
 
+# The keys of a trade event that Silver needs: symbol, event time in epoch milliseconds, price, quantity,
+# whether the buyer was the maker, and trade id. Only a variant can tell a symbol that is no string.
+TRADE_EVENT = schema_of(
+    s=VariantType(),
+    E=LongType(),
+    p=StringType(),
+    q=StringType(),
+    m=BooleanType(),
+    t=LongType(),
+)
+
 TRADES = schema_of(
     timestamp=TimestampType(),
     symbol=StringType(),
@@ -52,7 +64,7 @@ TRADES = schema_of(
     trade_id=LongType(),
 )
 
-INGESTED_TRADES = StructType([*TRADES, StructField("ingested_at", TimestampType())])
+SILVER = StructType([*TRADES, StructField("ingested_at", TimestampType())])
 
 BARS = schema_of(
     window_start=TimestampType(),
@@ -93,6 +105,13 @@ RESPONSES = schema_of(
     payload=StringType(),
 )
 
+# The keys of a status response that a dashboard's chart needs.
+STATUS_BODY = schema_of(
+    status=StringType(),
+    timestamp=StringType(),
+    metrics=schema_of(close=DoubleType()),
+)
+
 LABELS = schema_of(
     label_id=LongType(),
     symbol=StringType(),

@@ -11,7 +11,7 @@ ARCHIVE_SCHEMAS = {
     "feed_frames": schemas.FRAMES,
     "feed_subscriptions": schemas.SUBSCRIPTIONS,
     "bronze_records": schemas.BRONZE,
-    "silver_trades": schemas.INGESTED_TRADES,
+    "silver_trades": schemas.SILVER,
     "gold_bars": schemas.VERSIONED_BARS,
     "gold_commits": schemas.COMMITS,
     "api_requests": schemas.REQUESTS,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -27,12 +28,15 @@ class Folder:
         self._file_system().mkdirs(self._hadoop_path())
         return self
 
-    def names(self, prefix: str = "") -> list[str]:
+    def names(self, prefix: str) -> list[str]:
         """The sorted names of the children that start with ``prefix``; none if it is missing."""
         if not self.exists():
             return []
+        # The paths cross from the JVM as one text, {a,b}; a call per child would be slow for long lists.
         children = self._file_system().listStatus(self._hadoop_path())
-        names = (child.getPath().getName() for child in children)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(children)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = (path.rpartition("/")[2] for path in listing.strip("{}").split(","))
         return sorted(name for name in names if name.startswith(prefix))
 
     def staging(self) -> Folder:
@@ -73,8 +77,11 @@ class Folder:
         child._file_system().deleteOnExit(child._hadoop_path())
         return child
 
-    def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
 
-    def _file_system(self):
+    def _hadoop_path(self) -> JavaObject:
+        return self._java_class("org.apache.hadoop.fs.Path")(self.path)
+
+    def _file_system(self) -> JavaObject:
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())

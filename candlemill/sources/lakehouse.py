@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,10 +15,12 @@ from candlemill.sources.tables import BarTable, Table
 class Lakehouse:
     """Names the tables under ``root``. Nothing is created until a job writes to them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, elsewhere: Mapping[str, str] | None = None):
+        """``elsewhere`` gives, by name, the paths of tables that are kept outside the root."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.silver = self.table("silver", schemas.TRADES)
+        self._elsewhere = elsewhere or {}
+        self.silver = self.table("silver", schemas.SILVER)
         self.gold = BarTable(spark, self.path("gold"))
         self.alerts = self.table("alerts", schemas.ALERTS)
         self.refit_alerts = self.table("refit_alerts")
@@ -33,7 +37,7 @@ class Lakehouse:
 
     def path(self, name: str) -> str:
         """The folder of a table, topic or model."""
-        return f"{self.root}/{name}"
+        return self._elsewhere.get(name, f"{self.root}/{name}")
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """An unpartitioned table."""

@@ -274,13 +274,8 @@ class BarTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Gather each symbol's month in one task: few files, yet no task gets a whole history."""
-        keyed = rows.withColumns(
-            {
-                "symbol_key": _symbol_key(F.col("symbol")),
-                "_month": period_number("window_start", 30 * DAY),
-            }
-        )
-        gathered = keyed.hint("rebalance", "symbol_key", "_month").drop("_month")
+        keyed = rows.withColumn("symbol_key", _symbol_key(F.col("symbol")))
+        gathered = keyed.repartition("symbol_key", period_number("window_start", 30 * DAY))
         ordered = gathered.sortWithinPartitions("symbol_key", "commit_version", "window_start")
         return ordered.write.partitionBy("symbol_key")
 

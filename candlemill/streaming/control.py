@@ -1,5 +1,6 @@
 """Running several streams as one job."""
 
+import signal
 import time
 from contextlib import ExitStack
 from typing import Self
@@ -30,9 +31,26 @@ class Streams:
         """Return when any stream ends or the time is up. A stream's failure is raised."""
         started = time.monotonic()
         while seconds is None or time.monotonic() - started < seconds:
-            if any(query.awaitTermination(_POLL_SECONDS) for query in self.queries):
+            if self._any_ended():
                 return
 
+    def run_until_signalled(self) -> None:
+        """Like :meth:`wait`, but also return on SIGINT or SIGTERM. For the main thread only.
+
+        PySpark's own handler would cancel the running jobs, and with them the batch being written.
+        """
+        received = []
+        earlier = {
+            number: signal.signal(number, lambda number, frame: received.append(number))
+            for number in (signal.SIGINT, signal.SIGTERM)
+        }
+        try:
+            while not received and not self._any_ended():
+                pass
+        finally:
+            for number, handler in earlier.items():
+                signal.signal(number, handler)
+
     def stop(self, grace_seconds: float = 60) -> None:
         """Stop all the streams, letting each first finish the batch that it is writing."""
         with ExitStack() as all_stopped:
@@ -42,6 +60,10 @@ class Streams:
                 _finish_batch(query, time.monotonic() + grace_seconds)
                 query.stop()
 
+    def _any_ended(self) -> bool:
+        """Wait a moment for each stream to end."""
+        return any(query.awaitTermination(_POLL_SECONDS) for query in self.queries)
+
 
 def _finish_batch(query: StreamingQuery, deadline: float) -> None:
     def last_report() -> str | None:

@@ -59,9 +59,10 @@ def start_silver(
     trigger: timedelta = SILVER_TRIGGER,
     max_records: int | None = None,
 ) -> StreamingQuery:
-    """Append one typed trade to Silver for every Bronze record."""
+    """Append one typed trade to Silver for every Bronze record, stamped with its batch's time."""
     trades = to_silver(decode_trades(topic.stream(checkpoint, start, max_records)))
-    return start_table_sink(trades, silver, checkpoint, trigger)
+    stamped = trades.withColumn("ingested_at", F.current_timestamp())
+    return start_table_sink(stamped, silver, checkpoint, trigger)
 
 
 def start_backfill(

@@ -42,7 +42,7 @@ def bar(minute, close, symbol="AAA", volume=1.0, version=1, **prices):
 
 
 def trades_of(spark, rows):
-    return table(spark, schemas.INGESTED_TRADES, rows)
+    return table(spark, schemas.SILVER, rows)
 
 
 def bars_of(spark, rows):

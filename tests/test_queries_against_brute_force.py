@@ -1,0 +1,424 @@
+"""The ready-made queries that SQL cannot state, checked against plain Python and their guarantees."""
+
+import json
+import math
+from collections import Counter, defaultdict
+from datetime import timedelta
+from functools import cache
+
+import numpy as np
+import pytest
+
+from candlemill.plans.catalog import all_queries, duckdb_sql, expand_sql
+from candlemill.plans.moments import CUTOFF
+from tests.plain_forest import TOLERANCE, allowed_flags, by_symbol, can_fit, is_finite, point, scores_and_cut
+from tests.support import assert_rows, open_duckdb, records, tuples
+
+BAR = ("window_start", "symbol", "open", "high", "low", "close", "total_volume")
+
+
+@pytest.fixture(scope="session")
+def sql(archive):
+    connection = open_duckdb(archive)
+    return cache(lambda text: records(connection.sql(expand_sql(text)).to_arrow_table()))
+
+
+def keyed(result, *key):
+    """The rows by key, which must be unique."""
+    rows = records(result)
+    by_key = {tuple(row[name] for name in key) if key[1:] else row[key[0]]: row for row in rows}
+    assert len(by_key) == len(rows)
+    return by_key
+
+
+def assert_mostly_close(pairs):
+    misses = [abs(ours - theirs) > TOLERANCE for ours, theirs in pairs]
+    assert sum(misses) <= 0.01 * len(misses)
+
+
+def assert_quantile(estimate, share, values):
+    positions = [place for place, value in enumerate(sorted(values), 1) if value == estimate]
+    assert any(abs(place - share * len(values)) <= 0.001 * len(values) + 1 for place in positions)
+
+
+def events_by_frame(sql):
+    events = {}
+    for frame in sql("FROM feed_frames"):
+        try:
+            value = json.loads(frame["payload"] or "")
+        except ValueError:
+            continue
+        if isinstance(value, dict) and "data" in value:
+            value = value["data"]
+        if isinstance(value, dict):
+            events[frame["frame_id"]] = value
+    return events
+
+
+def published_by_frame(sql):
+    wanted = {row["symbol"] for row in sql("FROM feed_subscriptions")}
+    return {
+        frame_id: event
+        for frame_id, event in events_by_frame(sql).items()
+        if event.get("e") == "trade" and (only(str, event, "s") is None or event["s"].lower() in wanted)
+    }
+
+
+def only(kind, event, key):
+    return event[key] if type(event.get(key)) is kind else None
+
+
+def labels_of(sql):
+    decided = sql("FROM bar_labels WHERE is_incident IS NOT NULL ORDER BY reviewed_at, label_id")
+    return {(row["symbol"], row["window_start"]): row["is_incident"] for row in decided}
+
+
+def latest_flags(bars):
+    if not can_fit(bars) or len(set(map(point, bars))) == 1:
+        return {False}
+    scores, cut = scores_and_cut(bars, bars)
+    return allowed_flags(scores[-1], cut)
+
+
+def test_every_query_is_checked_here_or_by_sql():
+    unchecked = [name for name, query in all_queries().items() if not duckdb_sql(query)]
+    assert [name for name in unchecked if f"test_{name}" not in globals()] == []
+
+
+def test_unwrapped_events(result_of, sql):
+    rows = keyed(result_of("unwrapped_events"), "frame_id")
+    assert {frame_id: json.loads(row["event"]) for frame_id, row in rows.items()} == events_by_frame(sql)
+
+
+def test_trade_events(result_of, sql):
+    expected = {frame_id for frame_id, event in events_by_frame(sql).items() if event.get("e") == "trade"}
+    assert set(keyed(result_of("trade_events"), "frame_id")) == expected
+
+
+def test_subscribed_trade_events(result_of, sql):
+    assert set(keyed(result_of("subscribed_trade_events"), "frame_id")) == set(published_by_frame(sql))
+
+
+def test_ingest_frames_to_bronze(result_of, sql):
+    actual = Counter(
+        (json.dumps(json.loads(event), sort_keys=True), *fields)
+        for event, *fields in tuples(result_of("ingest_frames_to_bronze"))
+    )
+    assert actual == Counter(
+        (json.dumps(event, sort_keys=True), only(str, event, "s"), only(int, event, "E"), trade_id)
+        for event in published_by_frame(sql).values()
+        for trade_id in [None if event.get("t") == 2**63 else only(int, event, "t")]
+    )
+
+
+def test_frames_to_market_status(result_of, sql):
+    def number(event, key):
+        try:
+            return float(str(event.get(key)))
+        except ValueError:
+            return None
+
+    def event_order(event):
+        trade_id, price = only(int, event, "t"), number(event, "p")
+        has_id = trade_id is not None and trade_id < 2**63
+        return event["E"], has_id, has_id and trade_id, price is not None, price != price, price or 0
+
+    timed = [event for event in published_by_frame(sql).values() if only(int, event, "E") is not None]
+    minutes = defaultdict(list)
+    for event in sorted(timed, key=event_order):
+        minutes[only(str, event, "s"), event["E"] // 60_000].append(event)
+    watermark = max((event["E"] for event in timed), default=0) - 10_000
+    bars = []
+    for (symbol, minute), events in minutes.items():
+        volumes = [number(event, "q") for event in events if number(event, "q") is not None]
+        measures = {"close": number(events[-1], "p"), "total_volume": sum(volumes) if volumes else None}
+        if (minute + 1) * 60_000 <= watermark:
+            bars.append({"symbol": symbol, "window_start": minute * 60, **measures})
+
+    rows, histories = keyed(result_of("frames_to_market_status"), "symbol"), by_symbol(bars)
+    assert set(rows) == {row["symbol"].upper() for row in sql("FROM feed_subscriptions")}
+    for symbol, row in rows.items():
+        history = histories[symbol]
+        if len(history) < 2:
+            assert list(row.values()) == [symbol, len(history), "waiting", None, None, None, None]
+            continue
+        assert (row["n_bars"], row["status"]) == (len(history), "ready")
+        shown = [symbol, row["window_start"].timestamp(), row["close"], row["volume"]]
+        assert shown == pytest.approx(list(history[-1].values()), rel=1e-12, nan_ok=True)
+        assert row["anomaly_detected"] in latest_flags(history)
+
+
+def test_bronze_to_gold_live(result_of, sql):
+    """However timing cuts the batches, a bar whose trades all arrive in time is written exactly."""
+    written = keyed(result_of("bronze_to_gold_live"), "symbol", "window_start")
+    final = {(bar["symbol"], bar["window_start"]): bar for bar in sql(duckdb_sql(all_queries()["bronze_to_gold_stream"]))}
+    at_risk = sql(
+        """
+        SELECT symbol, date_trunc('minute', "timestamp") AS window_start FROM {{bronze_trades}}
+        QUALIFY window_start + INTERVAL 70 SECOND <= max("timestamp") OVER (ORDER BY appended_at)
+        """
+    )
+    assert set(written) <= set(final)
+    for key in set(final) - {tuple(row.values()) for row in at_risk}:
+        measures = [[bar[name] for name in BAR[2:]] for bar in (written[key], final[key])]
+        assert measures[0] == pytest.approx(measures[1], nan_ok=True)
+
+
+def test_silver_to_gold_final_bars(result_of, sql):
+    expected = sql(
+        """
+        WITH arrivals AS (FROM silver_trades), trades AS (
+            FROM {{daily_deliveries}}
+            WHERE (date_trunc('minute', "timestamp") + INTERVAL 70 SECOND <= high_mark) IS NOT TRUE
+        ), days AS (SELECT ingested_at::DATE AS day, max("timestamp") AS newest FROM arrivals GROUP BY ALL)
+        SELECT bars.*, min(day) AS final_on
+        FROM {{minute_bars}} AS bars JOIN days ON window_start + INTERVAL 70 SECOND <= newest
+        GROUP BY ALL
+        """
+    )
+    result = result_of("silver_to_gold_final_bars")
+    assert_rows(result, [tuple(bar[name] for name in BAR) for bar in expected], *BAR)
+
+    written = keyed(result, "symbol", "window_start")
+    pairs = {(bar["final_on"], written[bar["symbol"], bar["window_start"]]["commit_version"]) for bar in expected}
+    versions = [0, *(version for _, version in sorted(pairs))]
+    assert versions == sorted(set(versions))
+
+
+def test_price_history(result_of, sql):
+    histories = by_symbol(sql("FROM gold_bars WHERE commit_version <= {{cutoff_version}}"))
+    rows = keyed(result_of("price_history"), "symbol")
+    assert set(rows) == set(histories)
+    for symbol, row in rows.items():
+        points, bars = json.loads(row["data"]), histories[symbol][-20:]
+        assert [each["time"] for each in points] == [f"{bar['window_start']:%I:%M %p}" for bar in bars]
+        prices = [each["price"] and float(each["price"]) for each in points]
+        assert prices == pytest.approx([bar["close"] for bar in bars], nan_ok=True)
+
+
+def test_trade_size_quantiles(result_of, sql):
+    rows = keyed(result_of("trade_size_quantiles"), "symbol")
+    groups = sql("SELECT symbol, list(volume) AS volumes FROM {{valid_trades}} GROUP BY ALL")
+    assert len(rows) == len(groups)
+    for group in groups:
+        row, volumes = rows[group["symbol"]], group["volumes"]
+        assert (row["n_trades"], row["max_volume"]) == (len(volumes), max(volumes))
+        for percent in (50, 90, 99):
+            assert_quantile(row[f"p{percent}"], percent / 100, volumes)
+
+
+def test_ingest_lag_quantiles(result_of, sql):
+    hours = defaultdict(list)
+    for trade in sql('SELECT "timestamp", ingested_at FROM silver_trades WHERE "timestamp" IS NOT NULL'):
+        hour = trade["ingested_at"].replace(minute=0, second=0, microsecond=0)
+        hours[hour].append((trade["ingested_at"] - trade["timestamp"]) // timedelta(milliseconds=1))
+    rows = keyed(result_of("ingest_lag_quantiles"), "hour_start")
+    assert set(rows) == set(hours)
+    for hour, lags in hours.items():
+        exact = len(lags), sum(lag > 10_000 for lag in lags), max(lags)
+        assert tuple(rows[hour][name] for name in ("n_trades", "n_over_10s", "max_ms")) == exact
+        for percent in (50, 95, 99):
+            assert_quantile(rows[hour][f"p{percent}_ms"], percent / 100, lags)
+
+
+def test_distinct_price_estimates(result_of, sql):
+    rows = keyed(result_of("distinct_price_estimates"), "symbol", "grain", "first_date")
+    truths = sql(
+        """
+        SELECT symbol, if(day IS NULL, 'all', 'day'), min("timestamp")::DATE, count(*), count(DISTINCT price)
+        FROM (SELECT *, "timestamp"::DATE AS day FROM {{valid_trades}})
+        GROUP BY symbol, ROLLUP (day)
+        """
+    )
+    assert len(rows) == len(truths)
+    for *key, n_trades, n_prices in (truth.values() for truth in truths):
+        assert rows[tuple(key)]["n_trades"] == n_trades
+        assert rows[tuple(key)]["distinct_prices"] == pytest.approx(n_prices, rel=0.05, abs=2)
+
+
+def test_anomaly_forest_fit(result_of, sql):
+    histories = {symbol: bars for symbol, bars in by_symbol(sql("FROM gold_bars")).items() if can_fit(bars)}
+    rows = keyed(result_of("anomaly_forest_fit"), "symbol", "tree")
+    assert set(rows) == {(symbol, tree) for symbol in histories for tree in range(100)}
+    for symbol, bars in histories.items():
+        values = dict(zip(("close", "total_volume"), zip(*map(point, bars))))
+        size = min(256, len(bars))
+        for tree in (rows[symbol, number] for number in range(100)):
+            assert (tree["n_bars"], tree["sample_size"]) == (len(bars), size)
+            assert tree["depth"] <= tree["depth_limit"] == math.ceil(math.log2(size))
+            assert tree["depth"] < tree["n_leaves"] <= min(size, 2 ** tree["depth"])
+            assert tree["n_nodes"] == 2 * tree["n_leaves"] - 1
+            if tree["depth"]:
+                assert min(values[tree["root_feature"]]) <= tree["root_split"] < max(values[tree["root_feature"]])
+            else:
+                assert tree["root_feature"] is tree["root_split"] is None
+
+
+def test_bar_anomaly_scores(result_of, sql):
+    histories = {symbol: bars for symbol, bars in by_symbol(sql("FROM gold_bars")).items() if can_fit(bars)}
+    scored, pairs = by_symbol(records(result_of("bar_anomaly_scores"))), []
+    assert set(scored) == set(histories)
+    for symbol, rows in scored.items():
+        scores = [row["score"] for row in rows]
+        pairs += zip(scores, scores_and_cut(histories[symbol], histories[symbol])[0], strict=True)
+        assert [*{row["cut"] for row in rows}] == pytest.approx([np.percentile(scores, 95)], abs=1e-12)
+        assert all(row["is_anomaly"] == (row["score"] > row["cut"]) for row in rows)
+        points = [*map(point, histories[symbol])]
+        assert len(set(zip(points, scores))) == len(set(points))
+    assert_mostly_close(pairs)
+
+
+def test_latest_anomaly(result_of):
+    latest = [rows[-1] for rows in by_symbol(records(result_of("bar_anomaly_scores"))).values()]
+    expected = [(row["symbol"], row["window_start"], row["is_anomaly"]) for row in latest]
+    assert_rows(result_of("latest_anomaly"), expected, "symbol", "window_start", "anomaly_detected")
+
+
+def test_market_status(result_of, sql):
+    histories, expected = by_symbol(sql("FROM gold_bars")), []
+    rows = keyed(result_of("market_status"), "symbol")
+    asked = sql("FROM api_requests WHERE endpoint = 'status' AND symbol IS NOT NULL")
+    for symbol in {request["symbol"].upper() for request in asked}:
+        bars, flag = histories[symbol], rows[symbol]["anomaly_detected"]
+        if len(bars) < 2:
+            expected.append((symbol, "waiting", *[None] * 8))
+            continue
+        assert flag in latest_flags(bars)
+        shown = f"{bars[-1]['window_start']:%Y-%m-%d %H:%M:%S}", *(bars[-1][name] for name in BAR[2:])
+        expected.append((symbol, "ready", *shown, flag, "Warning: Unusual Activity!" if flag else "Normal"))
+    assert_rows(result_of("market_status"), expected)
+
+
+def test_anomaly_alerts(result_of, sql):
+    histories, alerts = by_symbol(sql("FROM gold_bars")), keyed(result_of("anomaly_alerts"), "symbol")
+    assert all((symbol in alerts) in latest_flags(bars) for symbol, bars in histories.items())
+    expected, status = [], "Unusual Volatility Detected"
+    for bar in (histories[symbol][-1] for symbol in alerts):
+        price = "nan" if bar["close"] is None else format(bar["close"], ",.2f")
+        message = "\n".join([f"Asset: {bar['symbol']}", f"Status: {status}", f"Price: ${price}"])
+        expected.append((bar["symbol"], bar["window_start"], bar["close"], status, message))
+    assert_rows(result_of("anomaly_alerts"), expected)
+
+
+def test_stream_anomaly_scoring(result_of, sql):
+    known = by_symbol(sql("FROM gold_bars WHERE commit_version <= {{cutoff_version}}"))
+    later = sql("FROM gold_bars WHERE commit_version > {{cutoff_version}}")
+    key = ("symbol", "window_start", "commit_version")
+    rows, pairs = keyed(result_of("stream_anomaly_scoring"), *key), []
+    assert set(rows) == {tuple(bar[name] for name in key) for bar in later}
+    fitted = {symbol for symbol, bars in known.items() if can_fit(bars)}
+    for row in rows.values():
+        assert row["has_model"] == (row["symbol"] in fitted) == (row["score"] is not None) == (row["cut"] is not None)
+        assert row["is_anomaly"] == (row["has_model"] and row["score"] > row["cut"])
+    scored = by_symbol(rows.values())
+    for symbol, bars in by_symbol(later).items():
+        if symbol in fitted:
+            scores, cut = scores_and_cut(known[symbol], bars)
+            pairs += [*zip((row["score"] for row in scored[symbol]), scores), (scored[symbol][0]["cut"], cut)]
+    assert_mostly_close(pairs)
+
+
+def test_stream_refit_alerts(result_of, sql):
+    bars = sql("SELECT gold_bars.*, committed_at::DATE AS day FROM gold_bars JOIN gold_commits USING (commit_version)")
+    alerts, explained = keyed(result_of("stream_refit_alerts"), "symbol", "window_start"), set()
+    for day in sorted({bar["day"] for bar in bars}):
+        for symbol, history in by_symbol(bar for bar in bars if bar["day"] <= day).items():
+            key = symbol, history[-1]["window_start"]
+            if key not in explained:
+                alerts_now = key in alerts and alerts[key]["alert_date"] == day
+                assert alerts_now in latest_flags(history)
+                if alerts_now:
+                    assert alerts[key]["price"] == pytest.approx(history[-1]["close"], nan_ok=True)
+                    explained.add(key)
+    assert explained == set(alerts)
+
+
+def test_anomaly_walk_forward(result_of, sql):
+    rows, pairs = keyed(result_of("anomaly_walk_forward"), "symbol", "bar_date"), []
+    for symbol, bars in by_symbol(filter(is_finite, sql("FROM {{current_bars}}"))).items():
+        for day in {bar["window_start"].date() for bar in bars}:
+            past = [bar for bar in bars if bar["window_start"].date() < day]
+            if can_fit(past):
+                row = rows.pop((symbol, day))
+                scores, cut = scores_and_cut(past, [bar for bar in bars if bar["window_start"].date() == day])
+                assert (row["n_train"], row["n_scored"]) == (len(past), len(scores))
+                assert sum(scores > cut + TOLERANCE) <= row["n_flagged"] <= sum(scores > cut - TOLERANCE)
+                pairs += [(row["cut"], cut), (row["mean_score"], scores.mean())]
+    assert not rows
+    assert_mostly_close(pairs)
+
+
+def test_anomaly_holdout_evaluation(result_of, sql):
+    rows, labels = keyed(result_of("anomaly_holdout_evaluation"), "symbol"), labels_of(sql)
+    for symbol, bars in by_symbol(filter(is_finite, sql("FROM {{current_bars}}"))).items():
+        past = [bar for bar in bars if bar["window_start"] < CUTOFF]
+        labelled = [bar for bar in bars[len(past) :] if (symbol, bar["window_start"]) in labels]
+        if not (can_fit(past) and labelled):
+            continue
+        row, (scores, cut) = rows.pop(symbol), scores_and_cut(past, labelled)
+        truth = np.array([labels[symbol, bar["window_start"]] for bar in labelled])
+        assert (row["n_labelled"], row["n_incidents"]) == (len(truth), truth.sum())
+        caught, false_alarms = row["true_positives"], row["false_positives"]
+        for count, some in ((caught, scores[truth]), (false_alarms, scores[~truth])):
+            assert sum(some > cut + TOLERANCE) <= count <= sum(some > cut - TOLERANCE)
+        assert row["precision"] == (caught / (caught + false_alarms) if caught + false_alarms else None)
+        assert row["recall"] == (caught / truth.sum() if truth.any() else None)
+    assert not rows
+
+
+def test_incident_classifier(result_of, sql):
+    bars = sql('FROM {{closes}} WHERE isfinite("open") AND "open" > 0')
+    moves = {
+        (bar["symbol"], bar["window_start"]): abs(math.log(bar["close"] / bar["open"]))
+        for bar in bars
+        if bar["window_start"] >= CUTOFF
+    }
+    rows, labels = keyed(result_of("incident_classifier"), "symbol", "window_start"), labels_of(sql)
+    assert set(rows) == set(moves)
+    assert all(row["label"] == labels.get(key) and 0 <= row["probability"] <= 1 for key, row in rows.items())
+
+    def area_under_curve(score):
+        yes, no = (np.array([score(key) for key in rows if labels.get(key) is label]) for label in (True, False))
+        return (np.sign(yes[:, None] - no).mean() + 1) / 2
+
+    classes = Counter(row["label"] for row in rows.values())
+    if min(classes[True], classes[False]) >= 20:
+        assert area_under_curve(lambda key: rows[key]["probability"]) >= area_under_curve(moves.get) - 0.05
+
+
+def test_market_regimes(result_of, sql):
+    hours = sql(
+        """
+        SELECT symbol, date_trunc('hour', window_start) AS hour_start,
+               sqrt(avg(ln("close" / "open") ** 2)), avg(total_volume / usual)
+        FROM (
+            SELECT *, avg(total_volume) OVER (PARTITION BY symbol) AS usual FROM {{volumes}}
+            WHERE isfinite("open") AND "open" > 0 AND isfinite("close") AND "close" > 0
+        )
+        GROUP BY ALL
+        HAVING count(*) >= 5
+        """
+    )
+    result = result_of("market_regimes")
+    assert_rows(result, [tuple(hour.values()) for hour in hours], *result.schema.names[:4])
+    if not hours:
+        return
+    points = np.column_stack([result["volatility"], result["relative_volume"]])
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    regimes = result["regime"].to_numpy()
+
+    def means(groups):
+        return np.array([points[groups == group].mean(axis=0) for group in np.unique(groups)])
+
+    def distances(centres):
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    assert set(regimes) == {0, 1, 2, 3}
+    assert (np.diff(means(regimes)[:, 0]) > 0).all()
+    assert (distances(means(regimes)).argmin(axis=1) == regimes).mean() >= 0.99
+    random = np.random.default_rng(0)
+    for _ in range(50):
+        centres = random.choice(points, 4, replace=False)
+        for _ in range(30):
+            centres = means(distances(centres).argmin(axis=1))
+        assert ((points - means(regimes)[regimes]) ** 2).sum() <= 1.1 * distances(centres).min(axis=1).sum()
