@@ -2,7 +2,6 @@
 
 Spark's JSON functions are lenient: they accept single quotes, ignore whatever follows the first value
 and keep parts of broken text. Here a payload counts only if it is exactly one strict UTF-8 JSON value.
-Parsed columns are generated rather than projected, which keeps a later filter from parsing again.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,47 +17,44 @@ _STRICT_OPTIONS = {
 
 
 def with_fields(rows: DataFrame, payload: str, schema: StructType, name: str) -> DataFrame:
-    """Add the struct ``name``: the payload read with a declared schema, or null if it is no object.
+    """Add the struct ``name``: the payload read with a declared schema; nulls if it is no object.
 
     A mistyped field is null and spoils no other. Most payloads fit the schema and end at their first
     closing brace, which proves them whole; only the others are parsed a second time to find out.
     """
     text = F.col(payload).cast("string")
     parsed = F.from_json(text, StructType([*schema, StructField(_FLAW, StringType())]), _STRICT_OPTIONS)
-    is_plain = F.col(name)[_FLAW].isNull() & (F.instr(text, "}") == F.length(text))
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    is_plain = F.col(name)[_FLAW].isNull() & ends_at_first_brace
     is_whole = F.when(is_plain, F.is_valid_utf8(text)).otherwise(_is_one_value(text, _parse_pair(text)))
-    return rows.withColumn(name, once(parsed)).withColumn(name, once(F.when(is_whole, F.col(name))))
+    return rows.withColumn(name, parsed).withColumn(name, once(F.when(is_whole, F.col(name))))
 
 
-def with_variant(rows: DataFrame, payload: str, name: str) -> DataFrame:
-    """Add the variant ``name``: the payload's value, whatever its shape, or null if it is not JSON."""
+def with_json(rows: DataFrame, payload: str, name: str) -> DataFrame:
+    """Add ``name``: the payload parsed for :func:`json_at`, whatever its shape; null if it is not JSON."""
     text = F.col(payload).cast("string")
-    value = F.when(_is_one_value(text, F.col(name)), member(name, "$[0]"))
-    return rows.withColumn(name, once(_parse_pair(text))).withColumn(name, once(value))
+    whole = F.when(_is_one_value(text, F.col(name)), F.col(name))
+    return rows.withColumn(name, _parse_pair(text)).withColumn(name, once(whole))
 
 
-def once(value: Column) -> Column:
-    """The value, as a generated column that the optimizer cannot copy into the filters that use it."""
-    return F.explode(F.array(value))
-
-
-def member(value: Column | str, path: str) -> Column:
-    """The variant at a path: SQL null if absent, a variant null if it is a JSON ``null``."""
-    return F.try_variant_get(value, path, "variant")
-
+def json_at(parsed: Column | str, path: str, sql_type: str) -> Column:
+    """The value at a path such as ``$.data``; null if it is absent or not of the type.
 
-def members(value: Column | str, *keys: str) -> Column:
-    """A struct of the variants at some keys of an object; null if the value is no object."""
-    return F.try_variant_get(value, "$", f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
+    As a ``variant``, a JSON ``null`` is not an SQL null, which tells it from an absent key.
+    """
+    return F.try_variant_get(parsed, path.replace("$", "$[0]", 1), sql_type)
 
 
-def json_type(value: Column | str) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
-    sql_type = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
+def json_type(sql_type: Column | str) -> Column:
+    """The JSON name for a result of ``schema_of_variant``: string, number, boolean, null, array or object."""
+    family = F.regexp_extract(sql_type, "^[A-Z]+", 0)
     return (
-        F.when(sql_type == "void", "null")
-        .when(sql_type.isin("bigint", "decimal", "double"), "number")
-        .otherwise(sql_type)
+        F.when(family == "STRING", "string")
+        .when(family == "BOOLEAN", "boolean")
+        .when(family == "VOID", "null")
+        .when(family == "ARRAY", "array")
+        .when(family == "OBJECT", "object")
+        .otherwise("number")
     )
 
 
@@ -67,6 +63,11 @@ def if_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def once(value: Column) -> Column:
+    """A costly value as a generated column, which the optimizer cannot copy into later filters."""
+    return F.explode(F.array(value))
+
+
 def _parse_pair(text: Column) -> Column:
     """Parse ``[text, checksum]``. The checksum comes second only if the text is a single value."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))

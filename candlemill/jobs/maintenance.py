@@ -9,14 +9,8 @@ from candlemill import schemas
 from candlemill.functions.clock import MINUTE
 from candlemill.operators.bars import current_bars, ohlcv_bars
 from candlemill.operators.bronze import decode_trades, to_silver
-from candlemill.operators.joins import join_lookup
-from candlemill.operators.silver import (
-    TRADE_KEY,
-    first_copies,
-    is_identified,
-    verdict_counts,
-    with_verdict,
-)
+from candlemill.operators.silver import TRADE_KEY, first_copies, is_identified, verdict_counts, with_verdict
+from candlemill.operators.skew import join_lookup, spread_scan
 from candlemill.sources.scratch import cut_lineage
 from candlemill.sources.tables import BarTable, Table
 
@@ -49,7 +43,7 @@ def replay_into_silver(records: DataFrame, silver: Table, quarantine: Table) ->
 
 def _as_ingested(records: DataFrame, *keep: str) -> DataFrame:
     """Records as Silver rows. They count as ingested when appended, so every run gives the same rows."""
-    decoded = decode_trades(records).withColumn("ingested_at", F.col("appended_at"))
+    decoded = decode_trades(spread_scan(records)).withColumn("ingested_at", F.col("appended_at"))
     return to_silver(decoded, "ingested_at", *keep)
 
 

@@ -9,7 +9,7 @@ from candlemill.functions.clock import utc_date
 from candlemill.functions.numbers import is_finite
 from candlemill.models.forest import FEATURES, bar_features, detect, fit_and_score, score_cut
 from candlemill.operators.bars import usable_bars
-from candlemill.operators.joins import join_lookup
+from candlemill.operators.skew import join_lookup
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import cut_lineage
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.clock import HOUR, period_start
 from candlemill.operators.bars import usable_bars
-from candlemill.operators.joins import join_lookup
+from candlemill.operators.skew import join_lookup
 from candlemill.sources.scratch import cut_lineage
 
 N_REGIMES = 4

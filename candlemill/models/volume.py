@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions import clipping
 from candlemill.operators.bars import minute_before, usable_bars, with_lookback
-from candlemill.operators.joins import join_lookup
+from candlemill.operators.skew import join_lookup
 from candlemill.sources.scratch import cut_lineage
 
 OUTLIER_DEVIATIONS = 3.0

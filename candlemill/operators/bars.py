@@ -26,7 +26,7 @@ def ohlcv_windows(trades: DataFrame, width: timedelta = MINUTE, **extra: Column)
     close are the first and last price in event order, even if null. ``extra`` adds named aggregates.
     """
     trade = F.struct(*EVENT_ORDER)
-    return trades.groupBy(F.window("timestamp", interval_text(width)), "symbol").agg(
+    bars = trades.groupBy(bar_rank(width), F.window("timestamp", interval_text(width)), "symbol").agg(
         F.min(trade)["price"].alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -34,6 +34,17 @@ def ohlcv_windows(trades: DataFrame, width: timedelta = MINUTE, **extra: Column)
         F.sum("volume").alias("volume"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
+    return bars.drop("bar_rank")
+
+
+def bar_rank(width: timedelta) -> Column:
+    """``bar_rank``: a number that all trades of a bar share and that rises with time.
+
+    To find the first and last trade, Spark sorts each task's rows by their grouping keys. As the
+    leading key this changes no group, but lets that sort compare plain numbers, about twice as fast.
+    """
+    rank = F.shiftleft(period_number("timestamp", width), 24) + F.pmod(F.hash("symbol"), 1 << 24)
+    return rank.alias("bar_rank")
 
 
 def flatten_window(windows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.payloads import if_string, json_type, with_fields, with_variant
+from candlemill.functions.payloads import if_string, json_at, json_type, with_fields, with_json
 from candlemill.operators.gaps import sequence_gaps
 from candlemill.schemas import TRADE_EVENT
 
@@ -21,12 +21,13 @@ _READABLE_EPOCH_MS = (-62_135_596_800_000, 253_402_300_799_999)
 def decode_trades(records: DataFrame) -> DataFrame:
     """Add the fields ``s, E, p, q, m, t`` of each ``payload``, in batch or on a stream.
 
-    A missing or mistyped field is null and spoils no other. A payload that is no complete JSON
-    object gives only nulls. No record is dropped.
+    ``p`` and ``q`` may be sent as decimal text or as numbers. A missing or mistyped field is null and
+    spoils no other. A payload that is no complete JSON object gives only nulls. No record is dropped.
     """
     fields = [F.col("_event")[key].alias(key) for key in TRADE_EVENT.names]
     decoded = with_fields(records, "payload", TRADE_EVENT, "_event").select(*records.columns, *fields)
-    return decoded.withColumn("s", if_string(F.col("s")))
+    amounts = {key: F.col(key).try_cast("double") for key in ("p", "q")}
+    return decoded.withColumns({"s": if_string(F.col("s")), **amounts})
 
 
 def to_silver(decoded: DataFrame, *keep: str) -> DataFrame:
@@ -35,8 +36,8 @@ def to_silver(decoded: DataFrame, *keep: str) -> DataFrame:
     return decoded.select(
         F.timestamp_millis(event_ms).alias("timestamp"),
         F.col("s").alias("symbol"),
-        F.col("p").try_cast("double").alias("price"),
-        F.col("q").try_cast("double").alias("volume"),
+        F.col("p").alias("price"),
+        F.col("q").alias("volume"),
         "m",
         F.col("t").alias("trade_id"),
         *keep,
@@ -49,17 +50,24 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
-    """Count the records by top-level key and JSON type, and tell which pairs are expected."""
-    members = F.try_variant_get("_event", "$", "map<string, variant>")
+    """Count the records by top-level key and JSON type, and tell which pairs are expected.
+
+    Values are counted by their SQL type first, so that only those few rows need a JSON type name.
+    """
+    members = F.explode(json_at("_event", "$", "map<string, variant>")).alias("field", "value")
+    by_sql_type = (
+        with_json(records, "payload", "_event")
+        .select("appended_at", members)
+        .groupBy("field", F.schema_of_variant("value").alias("sql_type"))
+        .agg(F.count("*").alias("n"), F.min("appended_at").alias("first"), F.max("appended_at").alias("last"))
+    )
     expected_pairs = [f"{kind} {key}" for kind, keys in EXPECTED_KEYS.items() for key in keys]
     return (
-        with_variant(records, "payload", "_event")
-        .select("appended_at", F.explode(members).alias("field", "value"))
-        .groupBy("field", json_type("value").alias("json_type"))
+        by_sql_type.groupBy("field", json_type("sql_type").alias("json_type"))
         .agg(
-            F.count("*").alias("n_records"),
-            F.min("appended_at").alias("first_seen"),
-            F.max("appended_at").alias("last_seen"),
+            F.sum("n").alias("n_records"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
         .withColumn("expected", F.concat_ws(" ", "json_type", "field").isin(expected_pairs))
     )

@@ -2,23 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.clock import HOUR, period_number
-from candlemill.functions.labels import (
-    asset_label,
-    clock_label,
-    money_text,
-    pair_label,
-    utc_clock_label,
-)
+from candlemill.functions.labels import asset_label, money_text, pair_label, utc_clock_label
 from candlemill.functions.numbers import is_finite
-from candlemill.functions.payloads import once, with_fields
-from candlemill.operators.joins import join_lookup
-from candlemill.operators.ordered import Series, first_rows, last_rows, with_previous
-from candlemill.schemas import BARS, STATUS_BODY
-from candlemill.sources.scratch import cut_lineage
+from candlemill.operators.ordered import Series, first_rows, last_rows
+from candlemill.schemas import BARS
 
 CHART_POINTS = 20
 NO_PRICE_TEXT = "$---.--"
@@ -26,8 +16,6 @@ NO_PRICE_TEXT = "$---.--"
 # Of two bars for one minute, the one committed later is the later bar.
 BAR_ORDER = ("window_start", "commit_version")
 
-_POLL_ORDER = ("received_at", "response_id")
-
 
 def latest_bar(bars: DataFrame) -> DataFrame:
     """Each symbol's latest bar, unchanged."""
@@ -66,35 +54,18 @@ def rolling_series(offers: DataFrame, series: Series, count: int = CHART_POINTS)
 
     An offer without a price is skipped. One whose label repeats that of the point before is dropped,
     so the first price seen for a minute stays.
-    """
-    priced = cut_lineage(offers).where(F.isnotnull("time") & (F.col("price") != 0) & ~F.isnan("price"))
-    points = with_previous(priced, series, "time").where(~F.equal_null("time", "previous.time"))
-    return last_rows(points.drop("previous"), series.keys, series.order, count)
-
-
-def dashboard_series(responses: DataFrame, count: int = CHART_POINTS) -> DataFrame:
-    """Each viewer's chart, rebuilt from the status responses it received."""
-    answered = _since_last_switch(responses).where(F.col("http_status").between(200, 299))
-    written = F.col("body.timestamp")
-    bar_time = F.when(written.rlike(r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d"), written.try_cast("timestamp_ntz"))
-    offers = (
-        with_fields(answered, "payload", STATUS_BODY, "body")
-        .where(~F.col("body.status").eqNullSafe("waiting"))
-        .withColumn("bar_time", once(bar_time))
-        .withColumns({"time": clock_label(F.col("bar_time")), "price": F.col("body.metrics.close")})
-        .select("viewer_id", "symbol", *_POLL_ORDER, "time", "price")
-    )
-    polls = Series(["viewer_id"], _POLL_ORDER, [period_number("received_at", HOUR)])
-    return rolling_series(offers, polls, count).select("viewer_id", "seq", "symbol", "time", "price")
 
+    Each block of a series is thinned on its own first. Only a block's first point depends on other
+    blocks, so its last ``count + 1`` points are all that the chart can need from it.
+    """
+    points = offers.where(F.isnotnull("time") & (F.col("price") != 0) & ~F.isnan("price"))
+    for block in reversed(series.blocks):
+        blocked = points.withColumn("block", block)
+        points = _last_changes(blocked, [*series.keys, "block"], series.order, count + 1)
+    return _last_changes(points.select(offers.columns), series.keys, series.order, count)
 
-def _since_last_switch(responses: DataFrame) -> DataFrame:
-    """Each viewer's final unbroken run of one symbol; switching symbols clears the chart.
 
-    The run starts after the last response for the viewer's second most recent symbol.
-    """
-    poll = F.struct(*_POLL_ORDER)
-    last_polls = responses.groupBy("viewer_id", "symbol").agg(F.max(poll).alias("switch"))
-    switches = first_rows(last_polls, ["viewer_id"], [F.desc("switch")], 2).where("place = 2")
-    marked = join_lookup(responses, switches.select("viewer_id", "switch"), ["viewer_id"], "left")
-    return marked.where(F.isnull("switch") | (poll > F.col("switch"))).drop("switch")
+def _last_changes(offers: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """Per key, the last ``count`` offers whose label differs from that of the offer before."""
+    compared = offers.withColumn("before", F.lag("time").over(Window.partitionBy(*keys).orderBy(*order)))
+    return last_rows(compared.where(~F.equal_null("time", "before")).drop("before"), keys, order, count)

@@ -12,7 +12,7 @@ from candlemill.functions.clock import DAY, MINUTE
 from candlemill.functions.numbers import floor_div
 from candlemill.operators.components import lowest_connected
 from candlemill.operators.indicators import closes, minute_returns
-from candlemill.operators.joins import spread_groups
+from candlemill.operators.skew import spread_groups
 from candlemill.sources.scratch import cut_lineage
 
 MIN_COMMON_MINUTES = 20

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.clock import MILLISECOND, MINUTE, elapsed, period_number
-from candlemill.functions.payloads import if_string, members, once, with_variant
-from candlemill.operators.joins import join_lookup
+from candlemill.functions.payloads import if_string, json_at, once, with_json
 from candlemill.operators.ordered import Series, with_previous
+from candlemill.operators.skew import Lookup
 
 TRADE_TYPE = "trade"
 
+# The keys that decide where an event goes: its type and its symbol.
+_ROUTING_KEYS = "struct<e: variant, s: variant>"
+
 _EVENT_COLUMNS = ("event", "event_type", "symbol")
 
 
@@ -20,17 +23,20 @@ def inspect_frames(frames: DataFrame) -> DataFrame:
     ``reason`` is null if that is an object, and otherwise ``invalid_json``, ``not_object`` or
     ``data_not_object``.
     """
-    is_bare = F.isnull("_envelope.data")
-    text = F.when(is_bare, F.col("payload")).otherwise(F.get_json_object("payload", "$.data"))
+    is_wrapped = F.isnotnull("_wrapped")
+    has_no_data = json_at("_frame", "$.data", "variant").isNull()
+    bare = F.when(has_no_data, json_at("_frame", "$", _ROUTING_KEYS))
     reason = (
-        F.when(F.isnull("_frame"), "invalid_json")
-        .when(F.isnull("_envelope"), "not_object")
-        .when(F.isnull("_event"), "data_not_object")
+        F.when(F.isnotnull("_event"), None)
+        .when(F.isnull("_frame"), "invalid_json")
+        .when(has_no_data, "not_object")
+        .otherwise("data_not_object")
     )
+    text = F.when(is_wrapped, F.get_json_object("payload", "$.data")).otherwise(F.col("payload"))
     return (
-        with_variant(frames, "payload", "_frame")
-        .withColumn("_envelope", once(members("_frame", "data")))
-        .withColumn("_event", once(members(F.coalesce("_envelope.data", "_frame"), "e", "s")))
+        with_json(frames, "payload", "_frame")
+        .withColumn("_wrapped", json_at("_frame", "$.data", _ROUTING_KEYS))
+        .withColumn("_event", once(F.coalesce("_wrapped", bare)))
         .select(
             *frames.columns,
             reason.alias("reason"),
@@ -56,14 +62,18 @@ def keep_trades(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_type") == TRADE_TYPE)
 
 
-def keep_symbols(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def subscribed_streams(subscriptions: DataFrame) -> Lookup:
+    """The symbols that were subscribed to, exactly as asked for, ready for :func:`keep_symbols`."""
+    streams = subscriptions.select(F.col("symbol").alias("_stream"), F.lit(True).alias("_wanted"))
+    return Lookup(streams.distinct(), ["_stream"])
+
+
+def keep_symbols(events: DataFrame, streams: Lookup) -> DataFrame:
     """Drop the events that name a symbol whose lower case nobody subscribed to.
 
     An event without a symbol stays: it came from a subscribed stream, and Bronze keeps the evidence.
     """
-    subscribed = subscriptions.select(F.col("symbol").alias("_stream"), F.lit(True).alias("_wanted"))
-    keyed = events.withColumn("_stream", F.lower("symbol"))
-    marked = join_lookup(keyed, subscribed.distinct(), ["_stream"], "left")
+    marked = streams.join_to(events.withColumn("_stream", F.lower("symbol")), "left")
     return marked.where(F.isnull("symbol") | F.col("_wanted")).select(events.columns)
 
 
@@ -71,22 +81,50 @@ def connection_health(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per connection: its symbols, its trade, other and rejected frames, and its longest silence."""
     rejected = F.isnotnull("reason")
     is_trade = F.col("event_type").eqNullSafe(TRADE_TYPE)
-    outcomes = inspect_frames(frames).groupBy("connection_id").agg(
-        F.count("*").alias("n_frames"),
-        F.count_if(~rejected & is_trade).alias("n_trades"),
-        F.count_if(~rejected & ~is_trade).alias("n_other"),
-        F.count_if(rejected).alias("n_rejected"),
+    counts = {
+        "n_frames": F.count("*"),
+        "n_trades": F.count_if(is_trade),
+        "n_other": F.count_if(~rejected & ~is_trade),
+        "n_rejected": F.count_if(rejected),
+    }
+    connections = inspect_frames(frames).groupBy("connection_id")
+    outcomes = connections.agg(*(count.alias(name) for name, count in counts.items()))
+    symbols = subscriptions.groupBy("connection_id").agg(F.count_distinct("symbol").alias("n_symbols"))
+    # Frames that all came at one instant have no gap between instants, yet a silence of 0.
+    silence = F.when(F.col("n_frames") > 1, F.coalesce("longest_gap_ms", F.lit(0)))
+    return (
+        symbols.join(outcomes.join(_longest_gaps(frames), "connection_id"), "connection_id", "full")
+        .fillna(0, ["n_symbols", *counts])
+        .select("connection_id", "n_symbols", *counts, silence.alias("longest_silence_ms"))
     )
-    arrivals = Series(["connection_id"], ["received_at"], [period_number("received_at", 10 * MINUTE)])
-    silence = elapsed("previous.received_at", "received_at", MILLISECOND)
-    silences = (
-        with_previous(frames.select("connection_id", "received_at").distinct(), arrivals)
-        .groupBy("connection_id")
-        .agg(F.max(silence).alias("longest_silence_ms"))
+
+
+def subscription_coverage(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Match what was subscribed to with the trade events that came, to explain a chart that stays empty.
+
+    One row per ``stream``: a symbol as subscribed, or the lower case of one that traded. Its ``verdict``
+    is ``ok``, ``unsubscribed``, ``wrong_case`` if no event can ever match it, or else ``silent``.
+    """
+    asked = subscriptions.groupBy(F.col("symbol").alias("stream")).agg(
+        F.count("*").alias("n_subscriptions"), F.min("subscribed_at").alias("first_subscribed_at")
     )
-    symbols = subscriptions.groupBy("connection_id").agg(
-        F.count_distinct("symbol").alias("n_symbols")
+    received = (
+        trades.where(F.isnotnull("symbol"))
+        .groupBy(F.lower("symbol").alias("stream"))
+        .agg(F.count("*").alias("n_trades"), F.max("received_at").alias("last_received_at"))
     )
-    return symbols.join(outcomes.join(silences, "connection_id"), "connection_id", "full").fillna(
-        0, ["n_symbols", "n_frames", "n_trades", "n_other", "n_rejected"]
+    verdict = (
+        F.when(F.col("n_subscriptions") == 0, "unsubscribed")
+        .when(F.col("n_trades") > 0, "ok")
+        .when(F.col("stream") != F.lower("stream"), "wrong_case")
+        .otherwise("silent")
     )
+    matched = asked.join(received, "stream", "full").fillna(0, ["n_subscriptions", "n_trades"])
+    return matched.withColumn("verdict", verdict)
+
+
+def _longest_gaps(frames: DataFrame) -> DataFrame:
+    instants = frames.select("connection_id", "received_at").distinct()
+    arrivals = Series(["connection_id"], ["received_at"], [period_number("received_at", 10 * MINUTE)])
+    gap = elapsed("previous.received_at", "received_at", MILLISECOND)
+    return with_previous(instants, arrivals).groupBy("connection_id").agg(F.max(gap).alias("longest_gap_ms"))

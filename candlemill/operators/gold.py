@@ -1,4 +1,4 @@
-"""Health checks of the stored bars: broken candles, gaps and delays."""
+"""Health checks of the stored bars: broken candles, gaps, delays and disagreement with the trades."""
 
 from functools import reduce
 from operator import or_
@@ -15,11 +15,16 @@ from candlemill.functions.clock import (
     micros_between,
     period_number,
     shifted,
+    utc_date,
 )
 from candlemill.functions.numbers import is_finite
+from candlemill.operators.bars import current_bars, ohlcv_bars
 from candlemill.operators.ordered import Series, with_previous
 from candlemill.schemas import BAR_KEY, BAR_MEASURES, BAR_PRICES
 
+# Sums of the same volumes in another order differ by far less than this share.
+_SUM_TOLERANCE = 1e-9
+
 
 def first_commits(bars: DataFrame) -> DataFrame:
     """The ``commit_version`` at which each symbol and minute first appeared."""
@@ -28,9 +33,7 @@ def first_commits(bars: DataFrame) -> DataFrame:
 
 def rule_violations(bars: DataFrame) -> DataFrame:
     """One row per stored bar and ``rule`` of a valid candle that it breaks."""
-    leaves_range = (F.least("open", "close") < F.col("low")) | (
-        F.greatest("open", "close") > F.col("high")
-    )
+    leaves_range = (F.least("open", "close") < F.col("low")) | (F.greatest("open", "close") > F.col("high"))
     rules = {
         "no_symbol": F.isnull("symbol"),
         "missing_value": ~is_finite(*BAR_MEASURES),
@@ -76,3 +79,34 @@ def freshness(bars: DataFrame, commits: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay_seconds"),
         )
     )
+
+
+def reconcile(bars: DataFrame, trades: DataFrame) -> DataFrame:
+    """Per symbol and UTC date: how the current bars compare with bars rebuilt from the trades.
+
+    A minute is ``n_matching`` or ``n_differing`` if both have it, ``n_missing`` if only the trades do,
+    and ``n_unverified`` if only the bars do. A repair would write the differing and the missing ones.
+    """
+
+    def keyed(minutes: DataFrame, name: str) -> DataFrame:
+        return minutes.select(F.struct(*BAR_KEY).alias("key"), F.struct(*BAR_MEASURES).alias(name))
+
+    stored, rebuilt = F.col("stored"), F.col("rebuilt")
+    drift = F.abs(F.try_divide("stored.total_volume", "rebuilt.total_volume") - 1)
+    agrees = F.equal_null("stored.total_volume", "rebuilt.total_volume") | (drift < _SUM_TOLERANCE)
+    for name in BAR_PRICES:
+        agrees &= F.equal_null(stored[name], rebuilt[name])
+    outcome = (
+        F.when(stored.isNull(), "missing")
+        .when(rebuilt.isNull(), "unverified")
+        .when(agrees, "matching")
+        .otherwise("differing")
+    )
+    outcomes = ("matching", "differing", "missing", "unverified")
+    return (
+        keyed(current_bars(bars), "stored")
+        .join(keyed(ohlcv_bars(trades), "rebuilt"), "key", "full")
+        .select("key.symbol", utc_date("key.window_start").alias("bar_date"), outcome.alias("outcome"))
+        .groupBy("symbol", "bar_date")
+        .agg(*(F.count_if(F.col("outcome") == each).alias(f"n_{each}") for each in outcomes))
+    )

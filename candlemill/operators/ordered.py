@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import floor_div
+from candlemill.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -63,19 +64,16 @@ def running(rows: DataFrame, series: Series, **totals: Total) -> DataFrame:
 
     levels = [f"_level_{depth}" for depth in range(len(series.blocks))]
     blocked = rows.withColumns(dict(zip(levels, series.blocks)))
-    summaries = blocked.groupBy(*series.keys, *levels).agg(
-        *(total.of_group(name) for name, total in totals.items())
-    )
+    # The leading hash changes no group, but lets Spark's sorts tell blocks apart by one number.
+    block = [F.xxhash64(*series.keys, *levels), *series.keys, *levels]
+    summaries = blocked.groupBy(*block).agg(*(total.of_group(name) for name, total in totals.items()))
     carries = running(
-        summaries,
+        summaries.select(*series.keys, *levels, *totals),
         Series(series.keys, levels[-1:], [F.col(level) for level in levels[:-1]]),
-        **{
-            name: replace(total, value=F.col(name), inclusive=False)
-            for name, total in totals.items()
-        },
+        **{name: replace(total, value=F.col(name), inclusive=False) for name, total in totals.items()},
     )
     # A block's carry enters as an extra first row, so that no join on a hot key is needed.
-    window = Window.partitionBy(*series.keys, *levels).orderBy("_is_row", *series.order)
+    window = Window.partitionBy(*block).orderBy("_is_row", *series.order)
     return (
         blocked.withColumn("_is_row", F.lit(True))
         .unionByName(carries.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
@@ -94,21 +92,24 @@ def with_previous(rows: DataFrame, series: Series, *columns: str) -> DataFrame:
 def as_of(probes: DataFrame, history: DataFrame, series: Series, **totals: Total) -> DataFrame:
     """Give each probe the totals of the ``history`` rows at or before its place in the series.
 
-    Both sides name the series' columns alike. Equal probes are answered once and joined back, and a
-    probe with a null key or position gets nulls.
+    Both sides name the series' columns alike. A probe with a null key or position gets nulls. Each
+    place is answered once per salt that its probes hash to, so a popular one is joined back by many tasks.
     """
     place = [*series.keys, *series.order]
-    values = history.select(*place, *(total.value.alias(name) for name, total in totals.items()))
-    asked = probes.select(*place, F.lit(True).alias("_asked"))
+    salts = shuffle_partitions(probes.sparkSession)
+    salted = probes.withColumn("_salt", F.pmod(F.hash(*probes.columns), salts))
     places = (
-        values.unionByName(asked, allowMissingColumns=True)
+        history.select(*place, *(total.value.alias(name) for name, total in totals.items()))
+        .unionByName(salted.select(*place, "_salt"), allowMissingColumns=True)
         .dropna(subset=place)
-        .groupBy(*place)
-        .agg(F.max("_asked").alias("_asked"), *(totals[name].of_group(name) for name in totals))
+        .groupBy(*place, "_salt")
+        .agg(*(total.of_group(name) for name, total in totals.items()))
     )
+    # History has no salt, so it sorts before the probes at its place.
+    history_first = replace(series, order=[*series.order, "_salt"])
     regrouped = {name: replace(total, value=F.col(name)) for name, total in totals.items()}
-    answers = running(places, series, **regrouped).where("_asked").drop("_asked")
-    return probes.join(answers, place, "left")
+    answers = running(places, history_first, **regrouped)
+    return salted.join(answers, [*place, "_salt"], "left").drop("_salt")
 
 
 def overlapping_blocks(

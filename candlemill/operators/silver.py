@@ -19,12 +19,13 @@ from candlemill.functions.clock import (
     shifted,
 )
 from candlemill.functions.numbers import is_positive
-from candlemill.operators.bars import EVENT_ORDER
+from candlemill.operators.bars import EVENT_ORDER, bar_rank
 from candlemill.operators.gaps import sequence_gaps
-from candlemill.operators.joins import join_lookup
+from candlemill.operators.skew import join_lookup
 from candlemill.operators.ordered import Series, Total, running
 
-TRADE_KEY = ("symbol", "trade_id")
+# The id comes first because it settles most comparisons when Spark sorts by this key.
+TRADE_KEY = ("trade_id", "symbol")
 
 # How far an event time may lie before and after its ingestion.
 MAX_AGE = 24 * HOUR
@@ -105,7 +106,7 @@ def order_sensitive_bars(trades: DataFrame) -> DataFrame:
     by_arrival = F.struct("ingested_at", *EVENT_ORDER)
     return (
         trades.where(F.isnotnull("timestamp"))
-        .groupBy("symbol", period_start("timestamp", MINUTE).alias("window_start"))
+        .groupBy(bar_rank(MINUTE), "symbol", period_start("timestamp", MINUTE).alias("window_start"))
         .agg(
             F.count("*").alias("n_trades"),
             F.min(by_event)["price"].alias("open"),
@@ -114,6 +115,7 @@ def order_sensitive_bars(trades: DataFrame) -> DataFrame:
             F.max(by_arrival)["price"].alias("arrival_close"),
         )
         .where(~F.equal_null("open", "arrival_open") | ~F.equal_null("close", "arrival_close"))
+        .drop("bar_rank")
     )
 
 

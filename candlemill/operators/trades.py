@@ -17,7 +17,7 @@ from candlemill.functions.clock import (
 )
 from candlemill.functions.numbers import ceil_div, floor_div
 from candlemill.operators.bars import EVENT_ORDER
-from candlemill.operators.joins import join_lookup
+from candlemill.operators.skew import join_lookup
 from candlemill.operators.ordered import Series, Total, first_rows, overlapping_blocks, running
 from candlemill.operators.silver import QUANTILE_ACCURACY
 
@@ -105,18 +105,18 @@ def turnover_bars(trades: DataFrame, bar_value: int = TURNOVER_PER_BAR) -> DataF
         lots,
         Series(["symbol"], order, [period_number("timestamp", MINUTE)]),
         value_through=Total(F.sum, F.col("value") * F.col("copies")),
+        position=Total(F.sum, F.lit(1)),
     )
-    trade = F.struct(*EVENT_ORDER)
     return (
         _deal_copies_to_bars(placed, bar_value)
         .groupBy("symbol", "bar_no")
         .agg(
             F.min("timestamp").alias("first_at"),
             F.max("timestamp").alias("last_at"),
-            F.min(trade)["price"].alias("open"),
+            F.min_by("price", "position").alias("open"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
-            F.max(trade)["price"].alias("close"),
+            F.max_by("price", "position").alias("close"),
             F.sum(F.col("volume") * F.col("n_trades")).alias("total_volume"),
             F.sum("n_trades").alias("n_trades"),
         )
@@ -163,39 +163,50 @@ def largest_trades(trades: DataFrame, count: int = 10) -> DataFrame:
 def markouts(trades: DataFrame, horizon_seconds: Sequence[int] = MARKOUT_SECONDS) -> DataFrame:
     """Per symbol, taker side and horizon: how the price stood that long after a trade.
 
-    The later price is that of the symbol's last trade within the horizon. Instead of a range join,
-    every trade places a probe at the end of each horizon, and one ordered pass over a block of time
-    hands each probe the last trade before it.
+    The later price is that of the symbol's last trade within the horizon. A trade without one is not
+    counted there.
     """
-    side = F.when(F.col("m"), "sell").when(~F.col("m"), "buy").otherwise("unknown")
-    lots = trades.groupBy("symbol", "timestamp", "price", side.alias("side")).agg(
+    lots = trades.groupBy("symbol", F.unix_micros("timestamp").alias("moment"), "price", "m").agg(
         F.max("trade_id").alias("trade_id"), F.count("*").alias("copies")
     )
-    reach = micros(max(horizon_seconds) * SECOND)
-    blocked = overlapping_blocks(lots, F.unix_micros("timestamp"), 3 * reach, ahead=reach)
-
-    # Horizon 0 stands for the trade itself. The probes are made after the shuffle.
-    horizons = F.when(F.col("is_own"), F.lit([0, *horizon_seconds])).otherwise(F.lit([0]))
-    horizon = F.col("horizon_seconds")
-    moment = F.unix_micros("timestamp") + horizon.cast("long") * micros(SECOND)
-    so_far = (
-        Window.partitionBy("symbol", "block")
-        .orderBy("moment", horizon)
-        .rowsBetween(Window.unboundedPreceding, 0)
+    side = F.when(F.col("m"), "sell").when(~F.col("m"), "buy").otherwise("unknown")
+    price, later, copies = F.col("price"), F.col("later_price"), F.col("copies")
+    return (
+        _with_later_prices(lots, horizon_seconds)
+        .groupBy("symbol", side.alias("side"), "horizon_seconds")
+        .agg(
+            F.sum(copies).alias("n_trades"),
+            F.sum(F.when(later > price, copies).otherwise(0)).alias("n_up"),
+            F.sum(F.when(later < price, copies).otherwise(0)).alias("n_down"),
+            (F.sum(later / price * copies) / F.sum(copies)).alias("mean_ratio"),
+        )
     )
-    probes = (
-        blocked.repartition("symbol", "block")
-        .withColumn("horizon_seconds", F.explode(horizons))
-        .withColumn("moment", moment)
-        .withColumn("later", F.max(F.when(horizon == 0, F.struct(*EVENT_ORDER))).over(so_far))
-        .where(F.col("later.timestamp") > F.col("timestamp"))
+
+
+def _with_later_prices(lots: DataFrame, horizon_seconds: Sequence[int]) -> DataFrame:
+    """One row per lot and horizon that has a ``later_price``.
+
+    There is no range join. Each block of time is sorted once, and a window frame that only ever grows
+    runs ahead of the lot by each horizon.
+    """
+    reach = micros(max(horizon_seconds) * SECOND)
+    in_block = Window.partitionBy("block", "symbol")
+    next_moment = F.lead("moment").over(in_block.orderBy("moment", "trade_id", "price"))
+    marked = overlapping_blocks(lots, F.col("moment"), 3 * reach, ahead=reach).withColumn(
+        "last_of_moment", F.when(~next_moment.eqNullSafe(F.col("moment")), F.col("price"))
     )
-    price, later, copies = F.col("price"), F.col("later.price"), F.col("copies")
-    return probes.groupBy("symbol", "side", "horizon_seconds").agg(
-        F.sum(copies).alias("n_trades"),
-        F.sum(F.when(later > price, copies).otherwise(0)).alias("n_up"),
-        F.sum(F.when(later < price, copies).otherwise(0)).alias("n_down"),
-        (F.sum(later / price * copies) / F.sum(copies)).alias("mean_ratio"),
+
+    def outlook(seconds: int) -> Column:
+        so_far = in_block.orderBy("moment").rangeBetween(Window.unboundedPreceding, micros(seconds * SECOND))
+        has_later_trade = F.max("moment").over(so_far) > F.col("moment")
+        later = F.when(has_later_trade, F.last("last_of_moment", ignorenulls=True).over(so_far))
+        return F.struct(F.lit(seconds).alias("horizon_seconds"), later.alias("later_price"))
+
+    return (
+        marked.withColumn("outlooks", F.array(*map(outlook, horizon_seconds)))
+        .where("is_own")
+        .select(*lots.columns, F.inline("outlooks"))
+        .where(F.isnotnull("later_price"))
     )
 
 

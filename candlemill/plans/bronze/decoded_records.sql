@@ -1,3 +1,3 @@
 SELECT partition_id, record_offset, symbol AS s, epoch_ms("timestamp") AS "E",
-       event ->> '$.p' AS p, event ->> '$.q' AS q, m, trade_id AS t
-FROM {{bronze_trades}} JOIN {{bronze_events}} USING (partition_id, record_offset)
+       price AS p, volume AS q, m, trade_id AS t
+FROM {{bronze_trades}}

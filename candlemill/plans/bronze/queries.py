@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.jobs.maintenance import replay_into_silver
 from candlemill.operators import bronze
+from candlemill.operators.skew import spread_scan
 from candlemill.plans.moments import HANDOVER
 from candlemill.sources.archive import read_archive
 from candlemill.sources.lakehouse import Lakehouse
@@ -18,8 +19,8 @@ from candlemill.streaming.sinks import AT_ONCE
 
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wire fields of every record, by offset, with prices and quantities still as sent."""
-    decoded = bronze.decode_trades(_records(spark, data_dir))
+    """What the decoder reads in every record, by offset and under the feed's own field names."""
+    decoded = bronze.decode_trades(spread_scan(_records(spark, data_dir)))
     return decoded.select("partition_id", "record_offset", *schemas.TRADE_EVENT.names)
 
 
@@ -64,7 +65,7 @@ def bronze_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types in the topic, showing what the decoder ignores or cannot read."""
-    return bronze.schema_drift(_records(spark, data_dir))
+    return bronze.schema_drift(spread_scan(_records(spark, data_dir)))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

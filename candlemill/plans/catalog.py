@@ -1,23 +1,23 @@
 """Finding the ready-made queries, and the SQL that cross-checks them."""
 
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
-from importlib import import_module
-from pathlib import Path
+from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
+from candlemill import plans
 
-_PLANS = Path(__file__).parent
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """Every public function of every ``queries`` module, by name."""
     found = {}
-    for path in sorted(_PLANS.glob("*/queries.py")):
-        module = import_module(f"{__package__}.{path.parent.name}.queries")
+    for topic in (each.name for each in pkgutil.iter_modules(plans.__path__) if each.ispkg):
+        module = import_module(f"{plans.__name__}.{topic}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
@@ -29,15 +29,15 @@ def duckdb_sql(query: Query) -> str | None:
 
     It expects the archive's tables as views, and the time zone UTC.
     """
-    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return expand_sql(path.read_text()) if path.exists() else None
+    source = resources.files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
+    return expand_sql(source.read_text()) if source.is_file() else None
 
 
 def expand_sql(text: str) -> str:
     """Replace each ``{{name}}`` by the subquery in ``shared/name.sql``."""
 
     def subquery(match: re.Match) -> str:
-        shared = _PLANS / "shared" / f"{match[1]}.sql"
+        shared = resources.files(plans) / "shared" / f"{match[1]}.sql"
         return f"(\n{expand_sql(shared.read_text())})"
 
     return re.sub(r"\{\{(\w+)\}\}", subquery, text)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators import frames
 from candlemill.operators.bronze import decode_trades
+from candlemill.operators.skew import spread_scan
 from candlemill.sources.archive import read_archive, stream_archive
 from candlemill.sources.lakehouse import Lakehouse
 from candlemill.sources.topics import FolderTopic
@@ -14,7 +15,7 @@ from candlemill.streaming.medallion import start_ingest
 
 def unwrapped_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event in every readable frame, taken out of its envelope, with its type and symbol."""
-    return frames.unwrap_frames(frames.inspect_frames(read_archive(spark, data_dir, "feed_frames")))
+    return frames.unwrap_frames(frames.inspect_frames(_frames(spark, data_dir)))
 
 
 def trade_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +25,8 @@ def trade_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscribed_trade_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade events that belong in Bronze, each with the frame and connection it came from."""
-    subscriptions = read_archive(spark, data_dir, "feed_subscriptions")
-    return frames.keep_symbols(trade_events(spark, data_dir), subscriptions)
+    streams = frames.subscribed_streams(_subscriptions(spark, data_dir))
+    return frames.keep_symbols(trade_events(spark, data_dir), streams)
 
 
 def ingest_frames_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def ingest_frames_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_ingest(
         stream_archive(spark, data_dir, "feed_frames"),
         topic,
-        read_archive(spark, data_dir, "feed_subscriptions"),
+        _subscriptions(spark, data_dir),
         lake.rejected_frames,
         lake.checkpoint("ingest"),
     )
@@ -51,7 +52,7 @@ def ingest_frames_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the frames that cannot be read as an event, and return them with the reason."""
-    inspected = frames.inspect_frames(read_archive(spark, data_dir, "feed_frames"))
+    inspected = frames.inspect_frames(_frames(spark, data_dir))
     quarantine = Lakehouse.in_scratch(spark).rejected_frames
     quarantine.append(frames.rejected_frames(inspected))
     return quarantine.read().select("frame_id", "payload", "reason")
@@ -59,7 +60,17 @@ def rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every frame of each connection, and find its longest silence."""
-    return frames.connection_health(
-        read_archive(spark, data_dir, "feed_frames"),
-        read_archive(spark, data_dir, "feed_subscriptions"),
-    )
+    return frames.connection_health(_frames(spark, data_dir), _subscriptions(spark, data_dir))
+
+
+def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which subscriptions brought trades, which stayed silent, and which symbols came unasked."""
+    return frames.subscription_coverage(trade_events(spark, data_dir), _subscriptions(spark, data_dir))
+
+
+def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_scan(read_archive(spark, data_dir, "feed_frames"))
+
+
+def _subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_archive(spark, data_dir, "feed_subscriptions")

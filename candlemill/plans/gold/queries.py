@@ -75,6 +75,11 @@ def gold_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.freshness(_bars(spark, data_dir), _commits(spark, data_dir))
 
 
+def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and date, how many bars agree with Silver's trades, to decide whether to repair Gold."""
+    return health.reconcile(_bars(spark, data_dir), read_archive(spark, data_dir, "silver_trades"))
+
+
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, data_dir, "gold_bars")
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.jobs.serving import serve_price_history
-from candlemill.operators import charts, status, time_travel
+from candlemill.operators import charts, polls, status, time_travel
+from candlemill.operators.skew import spread_scan
 from candlemill.operators.versions import version_before
 from candlemill.plans.moments import CUTOFF
 from candlemill.sources.archive import read_archive, read_archive_or_empty
@@ -78,7 +79,12 @@ def status_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_rolling_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open dashboard's rolling 20-point chart, rebuilt from the responses it received."""
-    return charts.dashboard_series(read_archive(spark, data_dir, "status_responses"))
+    return polls.dashboard_series(_responses(spark, data_dir))
+
+
+def dashboard_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and hour, the polls that failed without a word, and how old the bars on screen were."""
+    return polls.poll_health(_responses(spark, data_dir))
 
 
 def stream_rolling_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +102,7 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     return read_archive(spark, data_dir, "api_requests").where(F.col("endpoint") == endpoint)
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_scan(read_archive(spark, data_dir, "status_responses"))

@@ -20,7 +20,7 @@ def silver_to_gold_final_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_to_gold_running_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """All minute bars, unfinished ones too, from a table that every batch replaces."""
-    replay = _in_order(spark, data_dir, "ingested_at")
+    replay = _in_order(_trades(spark, data_dir), "ingested_at")
     return flatten_window(_written(spark, replay, bars.start_running_bars, "running_bars"))
 
 
@@ -40,22 +40,25 @@ def stream_deduplicated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every minute, each symbol's range, volume and average price over the last five."""
-    replay = _in_order(spark, data_dir, "timestamp")
+    replay = _in_order(_trades(spark, data_dir).select("timestamp", "symbol", "price", "volume"), "timestamp")
     return _written(spark, replay, bars.start_sliding_ticker, "ticker")
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a symbol has not traded for five minutes, as after a halt."""
-    replay = _in_order(spark, data_dir, "timestamp")
+    replay = _in_order(_trades(spark, data_dir).select("timestamp", "symbol"), "timestamp")
     return _written(spark, replay, bars.start_silence_alerts, "silence_alerts")
 
 
+def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_archive(spark, data_dir, "silver_trades")
+
+
 def _day_by_day(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(read_archive(spark, data_dir, "silver_trades"), by_date("ingested_at"))
+    return Replay(_trades(spark, data_dir), by_date("ingested_at"))
 
 
-def _in_order(spark: SparkSession, data_dir: str, instant: str) -> Replay:
-    trades = read_archive(spark, data_dir, "silver_trades")
+def _in_order(trades: DataFrame, instant: str) -> Replay:
     return Replay(trades, in_order_of(trades, F.unix_micros(instant)))
 
 

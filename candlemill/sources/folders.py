@@ -23,6 +23,10 @@ class Folder:
         """Whether anything is at this path."""
         return self._file_system().exists(self._hadoop_path())
 
+    def is_mounted(self) -> bool:
+        """Whether it is reached through the operating system, rather than HDFS or an object store."""
+        return self._file_system().getUri().getScheme() == "file"
+
     def create(self) -> Folder:
         """Make the folder and its parents unless they exist."""
         self._file_system().mkdirs(self._hadoop_path())

@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from candlemill import schemas
 from candlemill.functions.clock import DAY, period_number
+from candlemill.session import listing_defaults, session_defaults, shuffle_partitions
 from candlemill.sources.archive import no_rows
 from candlemill.sources.folders import Folder
 
@@ -89,19 +90,20 @@ class Table:
     def commits(self) -> DataFrame:
         """One row per version: ``commit_version``, ``committed_at`` and ``commit_kind``."""
         log = self.log()
-        own = [commit for commit in log if commit.kind not in ("import", "compact")]
+        # A compaction speaks for its version only once the original commit's folder is gone.
+        originals = {commit.version: commit for commit in reversed(log)}.values()
+        imported = max((commit.version for commit in log if commit.kind == "import"), default=-1)
+        own = [commit for commit in originals if commit.version > imported]
         columns = [
             pa.array([commit.version for commit in own], pa.int64()),
             pa.array([commit.epoch_ms for commit in own], pa.timestamp("ms", "UTC")),
             pa.array([commit.kind for commit in own], pa.string()),
         ]
-        listed = self.spark.createDataFrame(
-            pa.table(columns, names=schemas.COMMITS.names), schemas.COMMITS
-        )
+        listed = self.spark.createDataFrame(pa.table(columns, names=schemas.COMMITS.names), schemas.COMMITS)
         for commit in log:
             if commit.kind == "import":
-                imported = self._commit_folder(commit) / _IMPORTED_COMMITS / "rows"
-                listed = listed.union(self.spark.read.schema(schemas.COMMITS).parquet(imported.path))
+                folder = self._commit_folder(commit) / _IMPORTED_COMMITS / "rows"
+                listed = listed.union(self.spark.read.schema(schemas.COMMITS).parquet(folder.path))
         return listed
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -177,6 +179,15 @@ class Table:
         rows = rows.drop("commit_version")
         self._publish(self._stage(rows, version), rows.schema, version, "compact")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that compaction has made needless, for the operator to archive or remove.
+
+        The library leaves them in place, because a running query may still be reading them.
+        """
+        log = self.log()
+        newest = max((place for place, commit in enumerate(log) if commit.kind == "compact"), default=0)
+        return [self._commit_folder(commit).path for commit in log[:newest]]
+
     def _commit(self, rows: DataFrame, kind: str, tag: str, merge_schema: bool = False) -> int:
         log = self.log()
         for commit in log:
@@ -200,9 +211,7 @@ class Table:
         self._writer(versioned).parquet(staged.path)
         return staged
 
-    def _publish(
-        self, staged: Folder, schema: StructType, version: int, kind: str, tag: str = ""
-    ) -> None:
+    def _publish(self, staged: Folder, schema: StructType, version: int, kind: str, tag: str = "") -> None:
         staged.write_note(_SCHEMA_NOTE, schema.toNullable().toDDL())
         commit = Commit(version, kind, time.time_ns() // 1_000_000, tag)
         staged.publish_as(self._commit_folder(commit))
@@ -234,7 +243,8 @@ class Table:
         if not commits:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(self._commit_folder(commit).path for commit in commits))
+        with session_defaults(self.spark, listing_defaults(self.spark)):
+            return reader.parquet(*(self._commit_folder(commit).path for commit in commits))
 
     def _commit_folder(self, commit: Commit) -> Folder:
         return self._folder / f"commit={commit.label}"
@@ -274,8 +284,9 @@ class BarTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Gather each symbol's month in one task: few files, yet no task gets a whole history."""
+        month = period_number("window_start", 30 * DAY)
         keyed = rows.withColumn("symbol_key", _symbol_key(F.col("symbol")))
-        gathered = keyed.repartition("symbol_key", period_number("window_start", 30 * DAY))
+        gathered = keyed.repartition(shuffle_partitions(self.spark), "symbol", month)
         ordered = gathered.sortWithinPartitions("symbol_key", "commit_version", "window_start")
         return ordered.write.partitionBy("symbol_key")
 

@@ -15,7 +15,7 @@ from candlemill.functions.clock import HOUR, MINUTE, SECOND, interval_text
 from candlemill.operators.bars import EVENT_ORDER, ohlcv_bars, ohlcv_windows
 from candlemill.operators.silver import valid_trades
 from candlemill.operators.trades import sliding_ticker
-from candlemill.session import session_setting
+from candlemill.session import session_defaults
 from candlemill.sources.tables import BarTable, Table
 from candlemill.streaming.sinks import AT_ONCE, start_table_sink
 
@@ -25,7 +25,10 @@ WindowStream = Callable[[DataFrame, Table, str, timedelta], StreamingQuery]
 GOLD_TRIGGER = 10 * SECOND
 WATERMARK_DELAY = 10 * SECOND
 
-_MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+# Reporting the number of rows in the state costs a read for each write, too much for a row per trade.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 
 def start_final_bars(
@@ -79,10 +82,15 @@ def start_deduplicated_bars(
     trigger: timedelta = GOLD_TRIGGER,
     delay: timedelta = 5 * MINUTE,
 ) -> StreamingQuery:
-    """Append final bars of the valid, identified trades, counting an identical resend only once."""
-    identified = valid_trades(trades).where(F.isnotnull("trade_id"))
-    distinct = _watermarked(identified.select("symbol", *EVENT_ORDER, "volume"), delay).distinct()
-    return start_table_sink(ohlcv_bars(distinct, n_trades=F.count("*")), table, checkpoint, trigger)
+    """Append final bars of the valid, identified trades, counting an identical resend only once.
+
+    Resends are merged by grouping. On a stream, ``dropDuplicates`` would not merge them before the
+    shuffle, and a storm of copies would all go to one task.
+    """
+    identified = _watermarked(valid_trades(trades).where(F.isnotnull("trade_id")), delay)
+    distinct = identified.groupBy("symbol", *EVENT_ORDER, "volume").count()
+    with session_defaults(trades.sparkSession, _UNCOUNTED_STATE):
+        return start_table_sink(ohlcv_bars(distinct, n_trades=F.count("*")), table, checkpoint, trigger)
 
 
 def start_sliding_ticker(
@@ -122,7 +130,7 @@ def start_silence_alerts(
             "n_trades",
         )
     )
-    with session_setting(trades.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE, "true"):
+    with session_defaults(trades.sparkSession, _MERGE_SESSIONS_EARLY):
         return start_table_sink(spells, table, checkpoint, trigger)
 
 

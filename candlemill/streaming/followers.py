@@ -12,7 +12,6 @@ from candlemill.functions.clock import utc_date
 from candlemill.jobs.alerting import StoredDetector, record_alerts
 from candlemill.models.forest import latest_anomaly
 from candlemill.operators.charts import BAR_ORDER, point_columns, rolling_series
-from candlemill.operators.joins import join_lookup
 from candlemill.operators.ordered import Series, Total, running
 from candlemill.operators.status import MIN_BARS_TO_REPORT, anomaly_alerts
 from candlemill.schemas import ALERTS, BAR_KEY
@@ -127,8 +126,8 @@ def start_refit_alerts(
         newest = delivered.agg(F.max(F.unix_micros("committed_at"))).first()[0]
         now = F.timestamp_micros(F.lit(newest).cast("long"))
         so_far = history.where(F.col("committed_at") <= now)
-        changed = join_lookup(so_far, batch.select("symbol").distinct(), ["symbol"])
-        raised = anomaly_alerts(latest_anomaly(changed).where("anomaly_detected"))
+        verdicts = latest_anomaly(so_far, only=batch.select("symbol").distinct())
+        raised = anomaly_alerts(verdicts.where("anomaly_detected"))
         record_alerts(alerts, raised.withColumn("alert_date", utc_date(now)), tag)
 
     return start_batches(bars, refit, checkpoint, trigger)

@@ -14,16 +14,19 @@ from candlemill.operators.frames import (
     keep_symbols,
     keep_trades,
     rejected_frames,
+    subscribed_streams,
     unwrap_frames,
 )
+from candlemill.operators.skew import spread_scan
 from candlemill.operators.status import anomaly_alerts, market_status
+from candlemill.schemas import SILVER
 from candlemill.sources.lakehouse import Lakehouse
 from candlemill.sources.scratch import cut_lineage
 from candlemill.sources.tables import Table
 from candlemill.sources.topics import Start, Topic
 from candlemill.streaming.bars import GOLD_TRIGGER, start_final_bars
 from candlemill.streaming.control import Streams
-from candlemill.streaming.sinks import AT_ONCE, start_batches, start_table_sink
+from candlemill.streaming.sinks import AT_ONCE, start_batches
 
 SILVER_TRIGGER = 5 * SECOND
 BACKFILL_TRIGGER = 2 * SECOND
@@ -39,12 +42,15 @@ def start_ingest(
     trigger: timedelta = AT_ONCE,
 ) -> StreamingQuery:
     """Publish the subscribed symbols' trade events whole, and set unreadable frames aside."""
+    streams = subscribed_streams(subscriptions)
 
     def route(batch: DataFrame, tag: str) -> None:
-        inspected = inspect_frames(batch).persist()
+        # One parse serves both writes, and a frame's text is held only once between them.
+        rejected_text = F.when(F.isnotnull("reason"), F.col("payload"))
+        inspected = inspect_frames(spread_scan(batch)).withColumn("payload", rejected_text).persist()
         try:
             quarantine.append(rejected_frames(inspected), tag)
-            topic.publish(keep_symbols(keep_trades(unwrap_frames(inspected)), subscriptions), tag)
+            topic.publish(keep_symbols(keep_trades(unwrap_frames(inspected)), streams), tag)
         finally:
             inspected.unpersist()
 
@@ -60,9 +66,14 @@ def start_silver(
     max_records: int | None = None,
 ) -> StreamingQuery:
     """Append one typed trade to Silver for every Bronze record, stamped with its batch's time."""
-    trades = to_silver(decode_trades(topic.stream(checkpoint, start, max_records)))
-    stamped = trades.withColumn("ingested_at", F.current_timestamp())
-    return start_table_sink(stamped, silver, checkpoint, trigger)
+    silver.create(SILVER)
+    records = topic.stream(checkpoint, start, max_records)
+    stamped = records.select("payload", F.current_timestamp().alias("ingested_at"))
+
+    def load(batch: DataFrame, tag: str) -> None:
+        silver.append(to_silver(decode_trades(spread_scan(batch)), "ingested_at"), tag)
+
+    return start_batches(stamped, load, checkpoint, trigger)
 
 
 def start_backfill(

@@ -4,10 +4,12 @@ from collections.abc import Callable
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.clock import interval_text
+from candlemill.session import listing_defaults, session_defaults
+from candlemill.sources.folders import Folder
 from candlemill.sources.tables import Table
 
 OutputMode = Literal["append", "update", "complete"]
@@ -15,6 +17,22 @@ OutputMode = Literal["append", "update", "complete"]
 # The trigger that starts a batch as soon as there is something to do.
 AT_ONCE = timedelta(0)
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# State on the executors' disks instead of their heaps, so that a long backlog cannot exhaust memory.
+# Each batch saves only its changes to the checkpoint, from which a lost executor's state is rebuilt.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a mounted folder, Spark's default way of renaming a checkpoint file starts several shell commands.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def start_batches(
     stream: DataFrame,
@@ -34,7 +52,8 @@ def start_batches(
         handle(batch, f"{query_id}.{batch_id}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run)
-    return writer.trigger(processingTime=interval_text(trigger)).start(checkpointLocation=checkpoint)
+    with session_defaults(stream.sparkSession, _stream_defaults(stream.sparkSession, checkpoint)):
+        return writer.trigger(processingTime=interval_text(trigger)).start(checkpointLocation=checkpoint)
 
 
 def start_table_sink(
@@ -58,3 +77,9 @@ def start_table_sink(
             table.append(batch, tag, merge_schema)
 
     return start_batches(stream, commit, checkpoint, trigger, mode)
+
+
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """The settings that a stream takes along when it starts."""
+    files = _MOUNTED_FOLDER_DEFAULTS if Folder(spark, checkpoint).is_mounted() else {}
+    return {**_STATE_DEFAULTS, **listing_defaults(spark), **files}

@@ -143,8 +143,9 @@ def test_frames_to_market_status(result_of, sql):
             assert list(row.values()) == [symbol, len(history), "waiting", None, None, None, None]
             continue
         assert (row["n_bars"], row["status"]) == (len(history), "ready")
-        shown = [symbol, row["window_start"].timestamp(), row["close"], row["volume"]]
-        assert shown == pytest.approx(list(history[-1].values()), rel=1e-12, nan_ok=True)
+        shown = [row["window_start"].timestamp(), row["close"], row["volume"]]
+        latest = [history[-1][name] for name in ("window_start", "close", "total_volume")]
+        assert shown == pytest.approx(latest, rel=1e-12, nan_ok=True)
         assert row["anomaly_detected"] in latest_flags(history)
 
 
