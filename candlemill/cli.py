@@ -15,6 +15,7 @@ from candlemill.plans.catalog import all_queries
 from candlemill.session import build_session
 from candlemill.sources.feed import stream_frames, symbol_rows
 from candlemill.sources.lakehouse import Lakehouse
+from candlemill.sources.tables import BarTable, Table
 from candlemill.sources.topics import Topic, open_topic
 from candlemill.streaming import bars, followers, medallion
 from candlemill.streaming.control import Streams
@@ -59,14 +60,17 @@ OPTIONS = {
     "--max-records": {"type": int, "default": medallion.BACKFILL_RECORDS, "help": "records per batch"},
     "--trigger": {"type": seconds, "default": bars.GOLD_TRIGGER, "help": "seconds between batches"},
     "--silver-trigger": {"type": seconds, "default": medallion.SILVER_TRIGGER, "help": "the same for Silver"},
-    "--once": {"action": "store_true", "help": "stop when everything that has arrived is processed"},
+    "--max-lead": {"type": seconds, "help": "ignore trades dated more seconds than this into the future"},
+    "--once": {"action": "store_true", "help": "process what has arrived without pausing, then stop"},
     "--width": {"type": seconds, "default": MINUTE, "help": "seconds per bar"},
-    "--version": {"type": int, "required": True, "help": "a version of Gold"},
+    "--version": {"type": int, "required": True, "help": "a version of the table"},
+    "--as-of": {"type": int, "metavar": "VERSION", "help": "read this version instead of the newest"},
     "--format": {"default": "parquet", "help": "any format that the session can read"},
     "--output": {"help": "write all rows to this new Parquet folder instead of printing some"},
     "--show": {"type": int, "default": 100, "help": "rows to print"},
     "kind": {"choices": list(WINDOW_STREAMS), "help": "what to compute, and the name of its table"},
     "layer": {"choices": ["silver", "gold"], "help": "the table to append to"},
+    "table_name": {"metavar": "TABLE", "help": "a table's name, such as silver, gold or alerts"},
     "source": {"help": "path of the rows to load"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder of the archive"},
@@ -100,11 +104,11 @@ def ingest(spark: SparkSession, args: Namespace) -> Streams:
     return Streams(query)
 
 
-@command(*TOPIC, *LAKE, "--start", *PACE, "--silver-trigger")
+@command(*TOPIC, *LAKE, "--start", *PACE, "--silver-trigger", "--max-lead")
 def stream(spark: SparkSession, args: Namespace) -> Streams:
     """Run the main job: Bronze to Silver, and Silver to final minute bars in Gold."""
     topic, lake = _topic(spark, args), _lake(spark, args)
-    return medallion.start_medallion(topic, lake, args.start, args.silver_trigger, args.trigger)
+    return medallion.start_medallion(topic, lake, args.start, args.silver_trigger, args.trigger, args.max_lead)
 
 
 @command(*TOPIC, *LAKE, "--max-records", *PACE, trigger=medallion.BACKFILL_TRIGGER)
@@ -215,10 +219,34 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     maintenance.repair_gold(lake.gold, lake.silver.read())
 
 
-@command(*LAKE, "--version")
+@command(*LAKE)
+def deduplicate(spark: SparkSession, args: Namespace) -> None:
+    """Write Silver without its resent trades to the table silver_deduplicated."""
+    lake = _lake(spark, args)
+    maintenance.write_deduplicated(lake.silver.read(), lake.silver_deduplicated)
+
+
+@command(*LAKE, *RESULT)
+def validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Split Silver into silver_clean and silver_quarantine, and count the verdicts."""
+    lake = _lake(spark, args)
+    return maintenance.split_by_quality(lake.silver.read(), lake.silver_clean, lake.silver_quarantine)
+
+
+@command("table_name", *LAKE, "--version")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold Gold's commits up to a version into one."""
-    maintenance.compact_history(_lake(spark, args).gold, args.version)
+    """Fold a table's commits up to a version into one, and list the folders that it no longer needs."""
+    table = _named_table(spark, args)
+    fold = maintenance.compact_history if isinstance(table, BarTable) else maintenance.compact_files
+    fold(table, args.version)
+    for folder in table.superseded_folders():
+        print(folder)
+
+
+@command("table_name", *LAKE, "--as-of", *RESULT)
+def show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a table, or export it as plain Parquet."""
+    return _named_table(spark, args).read(args.as_of)
 
 
 @command("layer", "source", "--format", *LAKE)
@@ -237,6 +265,8 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Streams run until one of them ends or the process is told to stop."""
     args = _parser().parse_args(argv)
+    if getattr(args, "once", False):
+        args.trigger = args.silver_trigger = AT_ONCE
     outcome = args.run(spark or build_session(), args)
     if isinstance(outcome, Streams):
         with outcome:
@@ -278,6 +308,11 @@ def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
     return Lakehouse(spark, args.lake, dict(args.table))
 
 
+def _named_table(spark: SparkSession, args: Namespace) -> Table:
+    lake = _lake(spark, args)
+    return lake.gold if args.table_name == "gold" else lake.table(args.table_name)
+
+
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     return open_topic(spark, args.topic, args.records_per_file)
 

@@ -9,7 +9,14 @@ from candlemill import schemas
 from candlemill.functions.clock import MINUTE
 from candlemill.operators.bars import current_bars, ohlcv_bars
 from candlemill.operators.bronze import decode_trades, to_silver
-from candlemill.operators.silver import TRADE_KEY, first_copies, is_identified, verdict_counts, with_verdict
+from candlemill.operators.silver import (
+    TRADE_KEY,
+    deduplicate,
+    first_copies,
+    is_identified,
+    verdict_counts,
+    with_verdict,
+)
 from candlemill.operators.skew import join_lookup, spread_scan
 from candlemill.sources.scratch import cut_lineage
 from candlemill.sources.tables import BarTable, Table
@@ -47,6 +54,11 @@ def _as_ingested(records: DataFrame, *keep: str) -> DataFrame:
     return to_silver(decoded, "ingested_at", *keep)
 
 
+def write_deduplicated(trades: DataFrame, target: Table) -> None:
+    """Replace ``target`` with the first copy of each trade, so that a resend's volume counts once."""
+    target.replace(deduplicate(trades.select(schemas.SILVER.names)))
+
+
 def split_by_quality(trades: DataFrame, clean: Table, quarantine: Table) -> DataFrame:
     """Replace ``clean`` with the sound trades and ``quarantine`` with the rest; count the verdicts."""
     judged = with_verdict(trades)
@@ -85,3 +97,9 @@ def compact_history(gold: BarTable, version: int) -> None:
     """Fold all commits up to ``version`` into one that keeps only the newest row of each bar."""
     if version > gold.oldest_version():
         gold.compact(version, current_bars(gold.read(version)))
+
+
+def compact_files(table: Table, version: int) -> None:
+    """Fold all commits up to ``version`` into one with the same rows in fewer files."""
+    if version > table.oldest_version():
+        table.compact(version, table.read(version))

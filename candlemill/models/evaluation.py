@@ -70,9 +70,7 @@ def walk_forward(bars: DataFrame, since: date | None = None) -> DataFrame:
             # At most one score for each minute of the day.
             F.collect_list(todays_score).alias("scores"),
         )
-        .withColumn(
-            "n_flagged", F.size(F.filter("scores", lambda score: score > F.col("cut"))).cast("long")
-        )
+        .withColumn("n_flagged", F.size(F.filter("scores", lambda score: score > F.col("cut"))).cast("long"))
         .drop("scores")
     )
 

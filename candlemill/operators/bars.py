@@ -141,9 +141,7 @@ def fill_gaps(bars: DataFrame, max_minutes: int = MAX_FILLED_MINUTES) -> DataFra
     start = F.timestamp_micros((F.col("minute") - F.col("minutes_back")) * micros(MINUTE))
     return (
         measured.withColumn("minutes_back", F.explode(F.sequence(F.lit(0), "to_fill")))
-        .withColumns(
-            {name: F.when(is_filled, fillers[name]).otherwise(F.col(name)) for name in BAR_MEASURES}
-        )
+        .withColumns({name: F.when(is_filled, fillers[name]).otherwise(F.col(name)) for name in BAR_MEASURES})
         .withColumn("window_start", start)
         .select(*BARS.names, is_filled.alias("is_filled"))
     )

@@ -57,9 +57,7 @@ def correlated_pairs(
         )
     )
 
-    def link(
-        tile: tuple[pa.Scalar, ...], spans: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
+    def link(tile: tuple[pa.Scalar, ...], spans: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield comovement.linked_pairs(spans, tile[0] == tile[1], min_minutes, min_correlation)
 
     spans = spread_groups(series, "block_a", "block_b", "span")
@@ -82,6 +80,4 @@ def correlation_clusters(bars: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     members = cut_lineage(members)
     sizes = members.groupBy("cluster_symbol").agg(F.count("*").alias("cluster_size"))
-    return members.join(sizes, "cluster_symbol").select(
-        "symbol", "cluster_symbol", "cluster_size", "n_links"
-    )
+    return members.join(sizes, "cluster_symbol").select("symbol", "cluster_symbol", "cluster_size", "n_links")

@@ -33,9 +33,7 @@ def minute_returns(bars: DataFrame) -> DataFrame:
     """``symbol``, ``minute`` and ``log_return`` of each bar that follows another by one minute."""
     blocked, window = with_lookback(closes(bars), 1)
     returns = blocked.withColumn("log_return", _log_return(window))
-    return returns.where(F.col("is_own") & F.isnotnull("log_return")).select(
-        "symbol", "minute", "log_return"
-    )
+    return returns.where(F.col("is_own") & F.isnotnull("log_return")).select("symbol", "minute", "log_return")
 
 
 def realized_volatility(bars: DataFrame, minutes: int = 60) -> DataFrame:
@@ -87,9 +85,7 @@ class _Smoothing(NamedTuple):
         return F.pow(self.decay, F.greatest(later, start) - F.greatest(earlier, start))
 
 
-def trend_indicators(
-    bars: DataFrame, fast: int = 12, slow: int = 26, strength_period: int = 14
-) -> DataFrame:
+def trend_indicators(bars: DataFrame, fast: int = 12, slow: int = 26, strength_period: int = 14) -> DataFrame:
     """Two exponential averages of the close and Wilder's relative strength index, bar by bar."""
     if min(fast, slow, strength_period) < 2:
         raise ValueError("Smoothing periods must be at least 2 bars")

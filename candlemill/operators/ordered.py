@@ -125,9 +125,7 @@ def overlapping_blocks(
     return blocked.withColumn("is_own", F.col("block") == floor_div(position, size))
 
 
-def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 as ``place``.
 
     Spark applies such a limit before the shuffle too, so a hot key sends only ``count`` rows per task.

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.clock import HOUR, MINUTE, SECOND, micros, period_number, period_start, utc_wall_clock
+from candlemill.functions.clock import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    micros,
+    period_number,
+    period_start,
+    utc_wall_clock,
+)
 from candlemill.functions.labels import clock_label
 from candlemill.functions.payloads import once, with_fields
 from candlemill.operators.charts import CHART_POINTS, rolling_series

@@ -21,8 +21,8 @@ from candlemill.functions.clock import (
 from candlemill.functions.numbers import is_positive
 from candlemill.operators.bars import EVENT_ORDER, bar_rank
 from candlemill.operators.gaps import sequence_gaps
-from candlemill.operators.skew import join_lookup
 from candlemill.operators.ordered import Series, Total, running
+from candlemill.operators.skew import join_lookup
 
 # The id comes first because it settles most comparisons when Spark sorts by this key.
 TRADE_KEY = ("trade_id", "symbol")
@@ -39,9 +39,7 @@ QUANTILE_ACCURACY = 10_000
 
 def valid_trades(trades: DataFrame) -> DataFrame:
     """The trades with a symbol, a timestamp, and a finite, positive price and volume."""
-    return trades.where(
-        F.isnotnull("symbol") & F.isnotnull("timestamp") & is_positive("price", "volume")
-    )
+    return trades.where(F.isnotnull("symbol") & F.isnotnull("timestamp") & is_positive("price", "volume"))
 
 
 def is_identified() -> Column:
@@ -119,9 +117,7 @@ def order_sensitive_bars(trades: DataFrame) -> DataFrame:
     )
 
 
-def watermark_losses(
-    trades: DataFrame, delay_seconds: Sequence[int] = AUDITED_DELAY_SECONDS
-) -> DataFrame:
+def watermark_losses(trades: DataFrame, delay_seconds: Sequence[int] = AUDITED_DELAY_SECONDS) -> DataFrame:
     """Per symbol and watermark delay: the trades that would come too late, and the bars they spoil.
 
     Rows with equal ``ingested_at`` are one batch. A trade is lost if its minute ends at or before

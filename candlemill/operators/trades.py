@@ -17,9 +17,9 @@ from candlemill.functions.clock import (
 )
 from candlemill.functions.numbers import ceil_div, floor_div
 from candlemill.operators.bars import EVENT_ORDER
-from candlemill.operators.skew import join_lookup
 from candlemill.operators.ordered import Series, Total, first_rows, overlapping_blocks, running
 from candlemill.operators.silver import QUANTILE_ACCURACY
+from candlemill.operators.skew import join_lookup
 
 TURNOVER_PER_BAR = 10_000
 MARKOUT_SECONDS = (5, 60, 300)
@@ -52,9 +52,7 @@ def taker_flow_bars(trades: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     )
 
 
-def sliding_ticker(
-    trades: DataFrame, length: timedelta = 5 * MINUTE, step: timedelta = MINUTE
-) -> DataFrame:
+def sliding_ticker(trades: DataFrame, length: timedelta = 5 * MINUTE, step: timedelta = MINUTE) -> DataFrame:
     """Per symbol and sliding window: range, volume and average price, in batch or on a stream."""
     window = F.window("timestamp", interval_text(length), interval_text(step))
     measures = {
@@ -80,9 +78,7 @@ def running_daily_vwap(trades: DataFrame) -> DataFrame:
         F.sum(turnover()).alias("turnover"),
     )
     days = Series(["symbol", "date"], ["timestamp"], [period_number("timestamp", 10 * MINUTE)])
-    sums = {
-        name: Total(F.sum, F.col(name)) for name in ("n_trades", "cumulative_volume", "turnover")
-    }
+    sums = {name: Total(F.sum, F.col(name)) for name in ("n_trades", "cumulative_volume", "turnover")}
     vwap = F.col("turnover") / F.col("cumulative_volume")
     return running(ticks.withColumn("date", utc_date("timestamp")), days, **sums).select(
         "symbol", "timestamp", "n_trades", "cumulative_volume", vwap.alias("vwap")

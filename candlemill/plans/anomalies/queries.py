@@ -59,9 +59,7 @@ def anomaly_holdout_evaluation(
     return evaluation.holdout_evaluation(_bars(spark, data_dir), labels, holdout_from)
 
 
-def stream_anomaly_scoring(
-    spark: SparkSession, data_dir: str, trained_at: datetime = CUTOFF
-) -> DataFrame:
+def stream_anomaly_scoring(spark: SparkSession, data_dir: str, trained_at: datetime = CUTOFF) -> DataFrame:
     """Store models of Gold as it stood at a moment, then score the later commits as they arrive."""
     bars = _bars(spark, data_dir)
     version = version_before(read_archive(spark, data_dir, "gold_commits"), trained_at)

@@ -25,9 +25,7 @@ def gold_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.commit_history(_commits(spark, data_dir), _bars(spark, data_dir))
 
 
-def gold_snapshot_at_version(
-    spark: SparkSession, data_dir: str, before: datetime = CUTOFF
-) -> DataFrame:
+def gold_snapshot_at_version(spark: SparkSession, data_dir: str, before: datetime = CUTOFF) -> DataFrame:
     """Store the bars as a versioned table, and read it as of the last commit before a moment."""
     commits = _commits(spark, data_dir)
     gold = Lakehouse.in_scratch(spark).gold.import_history(_bars(spark, data_dir), commits)

@@ -28,9 +28,7 @@ def bronze_to_gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read().select(schemas.BARS.names)
 
 
-def bronze_to_gold_resume(
-    spark: SparkSession, data_dir: str, stopped_at: datetime = HANDOVER
-) -> DataFrame:
+def bronze_to_gold_resume(spark: SparkSession, data_dir: str, stopped_at: datetime = HANDOVER) -> DataFrame:
     """Stop both streams at a moment, restart them on their checkpoints, and return the final bars."""
     records = read_archive(spark, data_dir, "bronze_records")
     replay = Replay(records, split_at("appended_at", stopped_at))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.jobs.maintenance import split_by_quality
+from candlemill.jobs.maintenance import split_by_quality, write_deduplicated
 from candlemill.operators import silver
 from candlemill.sources.archive import read_archive
 from candlemill.sources.lakehouse import Lakehouse
@@ -10,16 +10,15 @@ from candlemill.sources.lakehouse import Lakehouse
 
 def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write Silver without its resent trades, so that their volume counts once, and return it."""
-    table = Lakehouse.in_scratch(spark).table("silver_deduplicated")
-    table.replace(silver.deduplicate(_trades(spark, data_dir)))
+    table = Lakehouse.in_scratch(spark).silver_deduplicated
+    write_deduplicated(_trades(spark, data_dir), table)
     return table.read().drop("commit_version")
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split Silver into a clean and a quarantine table, and count the verdicts per symbol."""
     lake = Lakehouse.in_scratch(spark)
-    clean, quarantine = lake.table("silver_clean"), lake.table("silver_quarantine")
-    return split_by_quality(_trades(spark, data_dir), clean, quarantine)
+    return split_by_quality(_trades(spark, data_dir), lake.silver_clean, lake.silver_quarantine)
 
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,23 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _settings_lock = threading.RLock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; master and sizing are left to ``spark-submit``."""
+    """A session with the recommended settings. Master and cluster sizing are left to ``spark-submit``."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("candlemill").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("candlemill").config(map=chosen).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
@@ -42,7 +52,7 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def listing_defaults(spark: SparkSession) -> dict[str, str]:

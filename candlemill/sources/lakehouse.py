@@ -21,6 +21,9 @@ class Lakehouse:
         self.root = root.rstrip("/")
         self._elsewhere = elsewhere or {}
         self.silver = self.table("silver", schemas.SILVER)
+        self.silver_deduplicated = self.table("silver_deduplicated")
+        self.silver_clean = self.table("silver_clean")
+        self.silver_quarantine = self.table("silver_quarantine")
         self.gold = BarTable(spark, self.path("gold"))
         self.alerts = self.table("alerts", schemas.ALERTS)
         self.refit_alerts = self.table("refit_alerts")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.clock import SECOND
+from candlemill.functions.clock import SECOND, shifted
 from candlemill.jobs.alerting import record_alerts
 from candlemill.operators.bronze import decode_trades, to_silver
 from candlemill.operators.frames import (
@@ -93,15 +93,21 @@ def start_medallion(
     start: Start = "latest",
     silver_trigger: timedelta = SILVER_TRIGGER,
     gold_trigger: timedelta = GOLD_TRIGGER,
+    max_lead: timedelta | None = None,
 ) -> Streams:
     """Run Bronze to Silver and Silver to Gold side by side, linked only by the Silver table.
 
     Missing tables are created. On existing checkpoints both streams resume, open bars included.
+    ``max_lead`` keeps trades out of Gold that are dated further than this after their ingestion; a single
+    one could push the watermark so far ahead that all later trades are dropped.
     """
     silver = start_silver(topic, lake.silver, lake.checkpoint("silver"), start, silver_trigger)
     try:
         checkpoint = lake.checkpoint("gold")
-        gold = start_final_bars(lake.silver.stream(checkpoint), lake.gold, checkpoint, gold_trigger)
+        trades = lake.silver.stream(checkpoint)
+        if max_lead is not None:
+            trades = trades.where(F.col("timestamp") <= shifted("ingested_at", max_lead))
+        gold = start_final_bars(trades, lake.gold, checkpoint, gold_trigger)
     except BaseException:
         silver.stop()
         raise
@@ -114,9 +120,7 @@ def catch_up_medallion(topic: Topic, lake: Lakehouse) -> None:
         streams.catch_up()
 
 
-def frames_to_status(
-    frames: DataFrame, subscriptions: DataFrame, topic: Topic, lake: Lakehouse
-) -> DataFrame:
+def frames_to_status(frames: DataFrame, subscriptions: DataFrame, topic: Topic, lake: Lakehouse) -> DataFrame:
     """Carry the frames that have arrived through every stage; return each subscribed symbol's status.
 
     Anomalous latest bars are recorded as alerts. Run again, it picks up where it left off.

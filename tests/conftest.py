@@ -1,15 +1,9 @@
-"""The shared Spark session, and the archives that the ready-made queries are checked on."""
-
-import os
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+"""The shared Spark session, and an empty lakehouse for each test."""
 
 import pytest
 
-from candlemill.plans.catalog import all_queries
 from candlemill.session import build_session
 from candlemill.sources.lakehouse import Lakehouse
-from tests.odd_archive import odd_tables, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +15,7 @@ def spark(tmp_path_factory):
             # Tests run thousands of tiny jobs, too short to repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -38,32 +33,6 @@ def lake(spark, tmp_path):
     return Lakehouse(spark, str(tmp_path / "lake"))
 
 
-@pytest.fixture(scope="session", params=["recorded", "odd", "empty"])
-def archive(request, tmp_path_factory):
-    options = request.config.option
-    if request.param == "recorded":
-        return os.path.join(os.environ["TEST_DATA_DIR"], options.archive)
-    tables = odd_tables(options.odd_seed) if request.param == "odd" else {}
-    return write_archive(tmp_path_factory.mktemp(request.param), tables)
-
-
-@pytest.fixture(scope="session")
-def result_of(request, spark, archive):
-    """A query's result on the archive, by name. Those of the selected tests start early, side by side."""
-    queries = all_queries()
-    with ThreadPoolExecutor(5) as pool:
-
-        @cache
-        def start(name):
-            return pool.submit(lambda: queries[name](spark, archive).toArrow())
-
-        for name in queries:
-            if any(name in item.name for item in request.session.items if "result_of" in item.fixturenames):
-                start(name)
-        yield lambda name: start(name).result()
-        pool.shutdown(cancel_futures=True)
-
-
 def pytest_addoption(parser):
     parser.addoption("--archive", default="sf0.01", help="the recorded archive's folder in TEST_DATA_DIR")
     parser.addoption("--odd-seed", default=7, type=int, help="the seed of the archive of odd rows")

@@ -18,6 +18,7 @@ from tests.support import INF, NAN
 
 SYMBOLS = ["HOTUSDT", "AUSDTUSDT", "B2USDT", "hotusdt", "PAD ", "", "007", "a/b=c%", "ÄÖ延迟", "L" * 300]
 ODD_NUMBERS = [None, NAN, INF, -INF, 0.0, -3.0]
+ODD_PRICES = [None, "", "1,5", " 9.5 ", "1e1", "NaN", 7.25, True]
 VERSIONS = [0, *range(3950, 4250)]
 
 
@@ -86,14 +87,15 @@ def _event(random: Random, sent) -> str:
         "E": _mostly(random, event_ms, [None, str(event_ms), event_ms // 1000, 1.5, [1]]),
         "s": _mostly(random, _symbol(random), [7, {"s": "HOTUSDT"}]),
         "t": _mostly(random, random.randint(1, 200), [None, "3", 2.5, 2**63]),
-        "p": _mostly(random, str(random.randint(8, 12)), [None, "", "1,5", " 9.5 ", "1e1", "NaN", 7.25, True]),
+        "p": _mostly(random, str(random.randint(8, 12)), ODD_PRICES),
         "q": _mostly(random, str(random.randint(1, 9)), [None, "?", "-1", 2, {"q": "1"}]),
         "m": _mostly(random, random.random() < 0.5, [None, 1, "true"]),
         "M": True,
     }
     keys = random.sample(list(event), _mostly(random, 8, [7, 6], 0.1))
     text = json.dumps({key: event[key] for key in keys}, ensure_ascii=random.random() < 0.5)
-    damaged = [text[:-9], f"{text} x", text + text, f"[{text}]", f" {text}\n", text.replace('"', "'"), "", "7"]
+    single_quoted = text.replace('"', "'")
+    damaged = [text[:-9], f"{text} x", text + text, f"[{text}]", f" {text}\n", single_quoted, "", "7"]
     return _mostly(random, text, damaged, 0.1)
 
 
@@ -114,7 +116,8 @@ def _bronze(random: Random) -> list[tuple]:
     for offset in random.sample(range(2**18 - 500, 2**18 + 500), 900):
         sent = HANDOVER + timedelta(seconds=5 * random.randint(-150, 150))
         payload = _mostly(random, _event(random, sent).encode(), [None, b'{"s": "\xff", "t": 1}'], 0.02)
-        records.append((random.choice([0, 0, 0, 1]), offset * _mostly(random, 1, [1000], 0.01), sent, payload))
+        partition = random.choice([0, 0, 0, 1])
+        records.append((partition, offset * _mostly(random, 1, [1000], 0.01), sent, payload))
     return records
 
 
@@ -152,7 +155,8 @@ def _bars(random: Random) -> list[tuple]:
                 usual = [opened, max(opened, close), min(opened, close), close, volume]
                 version = 3950 + 2 * (minute // 2) + _mostly(random, 0, [1, 2, 70, -40], 0.2)
                 values = usual if symbol == "007" else [_mostly(random, value, odd, 0.02) for value in usual]
-                bars[symbol, minute, version] = (CUTOFF + timedelta(minutes=minute - 150), symbol, *values, version)
+                start = CUTOFF + timedelta(minutes=minute - 150)
+                bars[symbol, minute, version] = (start, symbol, *values, version)
             minute += _mostly(random, 1, [2, 2, 3, 6, 6, 61, 62], 0.6 if symbol == "B2USDT" else 0.03)
     return [*bars.values(), (CUTOFF, "UNKNOWN", 1.0, 1.0, 1.0, 1.0, 1.0, 4000)]
 
@@ -171,5 +175,6 @@ def _responses(random: Random) -> list[tuple]:
         text = json.dumps(body)
         symbol = "other" if viewer == 2 and poll % 20 == 0 or viewer == 3 and poll > 10 else "HOTUSDT"
         payload = _mostly(random, text, [None, text[:-1], "<html>", f"{text}}}"])
-        responses.append((response_id, viewer, received, symbol, _mostly(random, 200, [None, 299, 300]), payload))
+        http_status = _mostly(random, 200, [None, 299, 300])
+        responses.append((response_id, viewer, received, symbol, http_status, payload))
     return responses

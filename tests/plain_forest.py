@@ -45,6 +45,14 @@ def allowed_flags(score, cut):
     return {True, False} if abs(score - cut) <= TOLERANCE else {bool(score > cut)}
 
 
+def latest_flags(bars):
+    """The verdicts that a correct detector may reach for the last of a symbol's bars."""
+    if not can_fit(bars) or len(set(map(point, bars))) == 1:
+        return {False}
+    scores, cut = scores_and_cut(bars, bars)
+    return allowed_flags(scores[-1], cut)
+
+
 @cache
 def _scores(training, scored, n_trees=150):
     random = Random(1)

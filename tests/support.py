@@ -1,8 +1,11 @@
 """Builders for small inputs, and comparisons that tolerate floating-point noise."""
 
+import json
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -41,6 +44,16 @@ def bar(minute, close, symbol="AAA", volume=1.0, version=1, **prices):
     return at(minutes=minute), symbol, *others, close, volume, version
 
 
+def event(second, price, trade_id=None, symbol="AAA", **changes):
+    """A trade event as the feed sends it; ``changes`` replaces or adds keys."""
+    sent = {"e": "trade", "E": round(at(second).timestamp() * 1000), "s": symbol, "t": trade_id}
+    return json.dumps({**sent, "p": str(price), "q": "1", "m": False, **changes})
+
+
+def events_of(spark, texts):
+    return table(spark, "event string", [(text,) for text in texts])
+
+
 def trades_of(spark, rows):
     return table(spark, schemas.SILVER, rows)
 
@@ -60,6 +73,14 @@ def tuples(result, *columns):
     return sorted(rows, key=_sort_key)
 
 
+def keyed(result, *key):
+    """The rows by key, which must be unique."""
+    rows = records(result)
+    by_key = {tuple(row[name] for name in key) if key[1:] else row[key[0]]: row for row in rows}
+    assert len(by_key) == len(rows)
+    return by_key
+
+
 def assert_rows(result, expected, *columns):
     """The result holds exactly the expected tuples, in any order. Null and NaN differ."""
     actual, expected = tuples(result, *columns), sorted(expected, key=_sort_key)
@@ -68,6 +89,13 @@ def assert_rows(result, expected, *columns):
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}: {actual[:9]}"
 
 
+def physical_plan(rows):
+    """The text that ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def open_duckdb(data_dir):
     """An in-memory DuckDB with the archive's tables as views."""
     connection = duckdb.connect()
