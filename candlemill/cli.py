@@ -1,5 +1,6 @@
 """The command line: one command for each job. Run ``python -m candlemill --help`` for the list."""
 
+import logging
 import sys
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -15,7 +16,7 @@ from candlemill.plans.catalog import all_queries
 from candlemill.session import build_session
 from candlemill.sources.feed import stream_frames, symbol_rows
 from candlemill.sources.lakehouse import Lakehouse
-from candlemill.sources.tables import BarTable, Table
+from candlemill.sources.tables import BarTable
 from candlemill.sources.topics import Topic, open_topic
 from candlemill.streaming import bars, followers, medallion
 from candlemill.streaming.control import Streams
@@ -107,8 +108,9 @@ def ingest(spark: SparkSession, args: Namespace) -> Streams:
 @command(*TOPIC, *LAKE, "--start", *PACE, "--silver-trigger", "--max-lead")
 def stream(spark: SparkSession, args: Namespace) -> Streams:
     """Run the main job: Bronze to Silver, and Silver to final minute bars in Gold."""
-    topic, lake = _topic(spark, args), _lake(spark, args)
-    return medallion.start_medallion(topic, lake, args.start, args.silver_trigger, args.trigger, args.max_lead)
+    return medallion.start_medallion(
+        _topic(spark, args), _lake(spark, args), args.start, args.silver_trigger, args.trigger, args.max_lead
+    )
 
 
 @command(*TOPIC, *LAKE, "--max-records", *PACE, trigger=medallion.BACKFILL_TRIGGER)
@@ -236,7 +238,7 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("table_name", *LAKE, "--version")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold a table's commits up to a version into one, and list the folders that it no longer needs."""
-    table = _named_table(spark, args)
+    table = _lake(spark, args).table(args.table_name)
     fold = maintenance.compact_history if isinstance(table, BarTable) else maintenance.compact_files
     fold(table, args.version)
     for folder in table.superseded_folders():
@@ -246,13 +248,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 @command("table_name", *LAKE, "--as-of", *RESULT)
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a table, or export it as plain Parquet."""
-    return _named_table(spark, args).read(args.as_of)
+    return _lake(spark, args).table(args.table_name).read(args.as_of)
 
 
 @command("layer", "source", "--format", *LAKE)
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append an existing table of trades or bars, for example when moving to Candlemill."""
-    table = getattr(_lake(spark, args), args.layer)
+    table = _lake(spark, args).table(args.layer)
     table.create().append(spark.read.format(args.format).load(args.source), merge_schema=True)
 
 
@@ -265,6 +267,8 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Streams run until one of them ends or the process is told to stop."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     if getattr(args, "once", False):
         args.trigger = args.silver_trigger = AT_ONCE
     outcome = args.run(spark or build_session(), args)
@@ -308,11 +312,6 @@ def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
     return Lakehouse(spark, args.lake, dict(args.table))
 
 
-def _named_table(spark: SparkSession, args: Namespace) -> Table:
-    lake = _lake(spark, args)
-    return lake.gold if args.table_name == "gold" else lake.table(args.table_name)
-
-
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     return open_topic(spark, args.topic, args.records_per_file)
 

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions import comovement
-from candlemill.functions.clock import DAY, MINUTE
-from candlemill.functions.numbers import floor_div
 from candlemill.operators.components import lowest_connected
 from candlemill.operators.indicators import closes, minute_returns
 from candlemill.operators.skew import spread_groups
@@ -18,9 +16,8 @@ from candlemill.sources.scratch import cut_lineage
 MIN_COMMON_MINUTES = 20
 MIN_CORRELATION = 0.7
 
-# A block of symbols over one span of time is a matrix of about 20 MB.
+# The returns of a block of symbols on one day are a matrix of about 3 MB.
 SYMBOLS_PER_BLOCK = 256
-_MINUTES_PER_SPAN = 7 * DAY // MINUTE
 
 _SUMS_SCHEMA = "block_a int, block_b int, symbols_a array<string>, symbols_b array<string>, sums binary"
 _PAIRS_SCHEMA = "symbol_a string, symbol_b string, n_minutes bigint, correlation double"
@@ -35,32 +32,32 @@ def correlated_pairs(
     """Every pair of symbols whose returns correlate over the minutes in which both have one.
 
     The result is exact, yet no row is made for a pair unless it is linked. Symbols are hashed into
-    blocks, each pair of blocks is compared week by week as a matrix product, and a second step adds
-    up the weeks.
+    blocks, each pair of blocks is compared day by day as a matrix product, and a second step adds
+    up the days.
     """
     n_symbols = bars.agg(F.approx_count_distinct("symbol")).first()[0]
     n_blocks = max(1, math.ceil(n_symbols / symbols_per_block))
     series = (
         minute_returns(bars)
-        .groupBy("symbol", floor_div(F.col("minute"), _MINUTES_PER_SPAN).alias("span"))
-        .agg(F.collect_list(F.struct("minute", "log_return")).alias("week"))
+        .groupBy("symbol", "day")
+        .agg(F.collect_list(F.struct("minute", "log_return")).alias("moves"))
         .withColumn("block", F.pmod(F.hash("symbol"), n_blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         .select(
             F.least("block", "partner").alias("block_a"),
             F.greatest("block", "partner").alias("block_b"),
-            "span",
+            "day",
             "symbol",
             "block",
-            F.col("week.minute").alias("minutes"),
-            F.col("week.log_return").alias("returns"),
+            F.col("moves.minute").alias("minutes"),
+            F.col("moves.log_return").alias("returns"),
         )
     )
 
     def link(tile: tuple[pa.Scalar, ...], spans: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield comovement.linked_pairs(spans, tile[0] == tile[1], min_minutes, min_correlation)
 
-    spans = spread_groups(series, "block_a", "block_b", "span")
+    spans = spread_groups(series, "block_a", "block_b", "day")
     sums = spans.applyInArrow(comovement.span_sums, _SUMS_SCHEMA)
     return sums.groupBy("block_a", "block_b").applyInArrow(link, _PAIRS_SCHEMA)
 

@@ -30,10 +30,10 @@ def by_minute() -> Series:
 
 
 def minute_returns(bars: DataFrame) -> DataFrame:
-    """``symbol``, ``minute`` and ``log_return`` of each bar that follows another by one minute."""
+    """``symbol``, ``day``, ``minute`` and ``log_return`` of each bar that follows another by a minute."""
     blocked, window = with_lookback(closes(bars), 1)
-    returns = blocked.withColumn("log_return", _log_return(window))
-    return returns.where(F.col("is_own") & F.isnotnull("log_return")).select("symbol", "minute", "log_return")
+    returns = blocked.withColumn("log_return", _log_return(window)).where("is_own AND log_return IS NOT NULL")
+    return returns.select("symbol", F.col("block").alias("day"), "minute", "log_return")
 
 
 def realized_volatility(bars: DataFrame, minutes: int = 60) -> DataFrame:

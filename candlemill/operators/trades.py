@@ -28,6 +28,9 @@ MARKOUT_SECONDS = (5, 60, 300)
 SPIKE_BAND = (0.8, 1.25)
 MIN_TRADES_FOR_SPIKE = 5
 
+# Bounds the list of bars that a storm of identical trades is unfolded through.
+_BARS_PER_CHUNK = 4096
+
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 _SKETCH_REGISTER_BITS = 14
 
@@ -124,7 +127,8 @@ def _deal_copies_to_bars(lots: DataFrame, bar_value: int) -> DataFrame:
     value, copies = F.col("value"), F.col("copies")
     start = F.col("value_through") - value * copies
     bars_crossed = floor_div(F.col("value_through") - value, bar_value) - floor_div(start, bar_value)
-    steps = F.sequence(F.lit(0), F.least(bars_crossed, copies - 1))
+    last_step = F.least(bars_crossed, copies - 1)
+    chunk_end = F.least(F.col("chunk") + _BARS_PER_CHUNK - 1, last_step)
     bar_no = floor_div(start + F.col("step") * F.greatest(value, F.lit(bar_value)), bar_value)
 
     def copies_before(bar: Column) -> Column:
@@ -132,7 +136,8 @@ def _deal_copies_to_bars(lots: DataFrame, bar_value: int) -> DataFrame:
 
     share = copies_before(F.col("bar_no") + 1) - copies_before(F.col("bar_no"))
     return (
-        lots.withColumn("step", F.explode(steps))
+        lots.withColumn("chunk", F.explode(F.sequence(F.lit(0), last_step, F.lit(_BARS_PER_CHUNK))))
+        .withColumn("step", F.explode(F.sequence("chunk", chunk_end)))
         .withColumn("bar_no", bar_no)
         .withColumn("n_trades", F.when(bars_crossed == 0, copies).otherwise(share))
     )

@@ -1,6 +1,5 @@
 """The Bronze topic: decoding it, loading it into Silver, and auditing it."""
 
-import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,8 @@ from candlemill.streaming.medallion import start_backfill, start_silver
 from candlemill.streaming.replay import Replay, split_at
 from candlemill.streaming.sinks import AT_ONCE
 
+_MAX_RECORDS_PER_CORE = 1_000_000
+
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the decoder reads in every record, by offset and under the feed's own field names."""
@@ -30,10 +31,11 @@ def typed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_to_silver_backfill(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Backfill Silver from the start of the topic, throttled so that it takes several batches."""
+    """Backfill Silver from the start of the topic, throttled to one bounded file per core and batch."""
     records = _records(spark, data_dir)
-    limit = max(1, math.ceil(records.count() / batches))
-    replay = Replay(records, F.lit(0), max(1, limit // spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
+    records_per_file = min(records.count() // (batches * cores) + 1, _MAX_RECORDS_PER_CORE)
+    replay, limit = Replay(records, F.lit(0), records_per_file), records_per_file * cores
     lake = Lakehouse.in_scratch(spark)
     replay.run(start_backfill(replay.topic(), lake.silver, lake.checkpoint("silver"), limit, AT_ONCE))
     return lake.silver.read().select(schemas.TRADES.names)

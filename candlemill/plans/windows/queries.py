@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.bars import current_bars, flatten_window
+from candlemill.operators.bars import flatten_window
 from candlemill.sources.archive import read_archive
 from candlemill.sources.lakehouse import Lakehouse
 from candlemill.streaming import bars
@@ -13,41 +13,38 @@ from candlemill.streaming.sinks import AT_ONCE
 
 def silver_to_gold_final_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute bar once it is final, with its version; Silver arrives one day at a time."""
-    lake, replay = Lakehouse.in_scratch(spark), _day_by_day(spark, data_dir)
-    replay.run(bars.start_final_bars(replay.stream(), lake.gold, lake.checkpoint("gold"), AT_ONCE))
-    return lake.gold.read()
+    return _written(spark, _day_by_day(spark, data_dir), bars.start_final_bars, "gold")
 
 
 def silver_to_gold_running_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """All minute bars, unfinished ones too, from a table that every batch replaces."""
     replay = _in_order(_trades(spark, data_dir), "ingested_at")
-    return flatten_window(_written(spark, replay, bars.start_running_bars, "running_bars"))
+    windows = _written(spark, replay, bars.start_running_bars, "running_bars")
+    return flatten_window(windows).drop("commit_version")
 
 
 def stream_bar_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars that trades up to an hour late still correct; Silver arrives one day at a time."""
-    lake, replay = Lakehouse.in_scratch(spark), _day_by_day(spark, data_dir)
-    table, checkpoint = lake.table("upserted_bars"), lake.checkpoint("upserted_bars")
-    replay.run(bars.start_bar_upserts(replay.stream(), table, checkpoint, AT_ONCE))
-    return current_bars(table.read()).drop("commit_version")
+    replay = _day_by_day(spark, data_dir)
+    return _written(spark, replay, bars.start_bar_upserts, "upserted_bars").drop("commit_version")
 
 
 def stream_deduplicated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final minute bars in which a resent trade counts once; Silver arrives one day at a time."""
     replay = _day_by_day(spark, data_dir)
-    return _written(spark, replay, bars.start_deduplicated_bars, "deduplicated_bars")
+    return _written(spark, replay, bars.start_deduplicated_bars, "deduplicated_bars").drop("commit_version")
 
 
 def stream_sliding_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every minute, each symbol's range, volume and average price over the last five."""
     replay = _in_order(_trades(spark, data_dir).select("timestamp", "symbol", "price", "volume"), "timestamp")
-    return _written(spark, replay, bars.start_sliding_ticker, "ticker")
+    return _written(spark, replay, bars.start_sliding_ticker, "ticker").drop("commit_version")
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a symbol has not traded for five minutes, as after a halt."""
     replay = _in_order(_trades(spark, data_dir).select("timestamp", "symbol"), "timestamp")
-    return _written(spark, replay, bars.start_silence_alerts, "silence_alerts")
+    return _written(spark, replay, bars.start_silence_alerts, "silence_alerts").drop("commit_version")
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +60,7 @@ def _in_order(trades: DataFrame, instant: str) -> Replay:
 
 
 def _written(spark: SparkSession, replay: Replay, start: bars.WindowStream, name: str) -> DataFrame:
+    """Play all deliveries into a stream that writes the named table, and read that table."""
     lake = Lakehouse.in_scratch(spark)
     replay.run(start(replay.stream(), lake.table(name), lake.checkpoint(name), AT_ONCE))
-    return lake.table(name).read().drop("commit_version")
+    return lake.table(name).read()

@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from candlemill import schemas
 from candlemill.sources.scratch import scratch_folder
-from candlemill.sources.tables import BarTable, Table
+from candlemill.sources.tables import BarTable, Table, UpsertTable
+
+_KINDS = {"gold": BarTable, "upserted_bars": UpsertTable}
+
+# These tables read as empty while they are missing.
+_SCHEMAS = {"silver": schemas.SILVER, "gold": schemas.BARS, "alerts": schemas.ALERTS}
 
 
 class Lakehouse:
@@ -20,18 +24,19 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._elsewhere = elsewhere or {}
-        self.silver = self.table("silver", schemas.SILVER)
+
+        self.rejected_frames = self.table("rejected_frames")
+        self.unidentified_records = self.table("unidentified_records")
+        self.silver = self.table("silver")
         self.silver_deduplicated = self.table("silver_deduplicated")
         self.silver_clean = self.table("silver_clean")
         self.silver_quarantine = self.table("silver_quarantine")
-        self.gold = BarTable(spark, self.path("gold"))
-        self.alerts = self.table("alerts", schemas.ALERTS)
-        self.refit_alerts = self.table("refit_alerts")
+        self.gold: BarTable = self.table("gold")
+        self.charts = self.table("charts")
         self.detector = self.table("detector")
         self.scores = self.table("scores")
-        self.charts = self.table("charts")
-        self.rejected_frames = self.table("rejected_frames")
-        self.unidentified_records = self.table("unidentified_records")
+        self.alerts = self.table("alerts")
+        self.refit_alerts = self.table("refit_alerts")
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -39,12 +44,12 @@ class Lakehouse:
         return cls(spark, scratch_folder(spark, "lakehouse").path)
 
     def path(self, name: str) -> str:
-        """The folder of a table, topic or model."""
+        """The folder of a table or topic."""
         return self._elsewhere.get(name, f"{self.root}/{name}")
 
-    def table(self, name: str, schema: StructType | None = None) -> Table:
-        """An unpartitioned table."""
-        return Table(self.spark, self.path(name), schema)
+    def table(self, name: str) -> Table:
+        """The table of any name."""
+        return _KINDS.get(name, Table)(self.spark, self.path(name), _SCHEMAS.get(name))
 
     def checkpoint(self, stream: str) -> str:
         """Where the named stream keeps its progress and state."""

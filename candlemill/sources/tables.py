@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from candlemill import schemas
 from candlemill.functions.clock import DAY, period_number
+from candlemill.operators.bars import current_bars
 from candlemill.session import listing_defaults, session_defaults, shuffle_partitions
 from candlemill.sources.archive import no_rows
 from candlemill.sources.folders import Folder
@@ -262,6 +263,18 @@ class Table:
         return StructType([*schema, StructField("commit_version", LongType()), *partitions])
 
 
+class UpsertTable(Table):
+    """A table of bars in which an appended bar replaces the one with the same symbol and window.
+
+    An upsert writes only the changed bars. The replaced ones are left out on reading, and for good
+    by compaction.
+    """
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """One row per bar at a version; null symbols match each other."""
+        return current_bars(super().read(version))
+
+
 class BarTable(Table):
     """A versioned table of bars, partitioned by symbol.
 
@@ -271,9 +284,6 @@ class BarTable(Table):
 
     _partition_columns = ("commit", "symbol_key")
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = schemas.BARS):
-        super().__init__(spark, path, schema)
-
     def read(self, version: int | None = None, symbols: Sequence[str] | None = None) -> DataFrame:
         """The bars at a version. Naming exact ``symbols`` reads only their partitions."""
         bars = self._scan(version)

@@ -16,7 +16,7 @@ from candlemill.operators.bars import EVENT_ORDER, ohlcv_bars, ohlcv_windows
 from candlemill.operators.silver import valid_trades
 from candlemill.operators.trades import sliding_ticker
 from candlemill.session import session_defaults
-from candlemill.sources.tables import BarTable, Table
+from candlemill.sources.tables import BarTable, Table, UpsertTable
 from candlemill.streaming.sinks import AT_ONCE, start_table_sink
 
 # Starts a stream, given its trades, its table, its checkpoint and its trigger.
@@ -60,15 +60,12 @@ def start_running_bars(
 
 def start_bar_upserts(
     trades: DataFrame,
-    table: Table,
+    table: UpsertTable,
     checkpoint: str,
     trigger: timedelta = GOLD_TRIGGER,
     delay: timedelta = HOUR,
 ) -> StreamingQuery:
-    """Commit every bar that gained trades, so that late ones still correct it for up to ``delay``.
-
-    A bar's newest commit supersedes its earlier ones: read the table through ``current_bars``.
-    """
+    """Upsert every bar that gained trades, so that late ones still correct it for up to ``delay``."""
     bars = ohlcv_bars(
         _watermarked(trades, delay), n_trades=F.count("*"), last_ingested_at=F.max("ingested_at")
     )

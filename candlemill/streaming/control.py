@@ -1,5 +1,6 @@
 """Running several streams as one job."""
 
+import logging
 import signal
 import time
 from contextlib import ExitStack
@@ -8,6 +9,9 @@ from typing import Self
 from pyspark.sql.streaming import StreamingQuery
 
 _POLL_SECONDS = 0.05
+_WATCH_SECONDS = 0.25
+
+_log = logging.getLogger(__name__)
 
 
 class Streams:
@@ -15,6 +19,7 @@ class Streams:
 
     def __init__(self, *queries: StreamingQuery):
         self.queries = list(queries)
+        self._logged_batch: dict[str, int] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -27,29 +32,27 @@ class Streams:
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self, seconds: float | None = None) -> None:
-        """Return when any stream ends or the time is up. A stream's failure is raised."""
-        started = time.monotonic()
-        while seconds is None or time.monotonic() - started < seconds:
-            if self._any_ended():
-                return
+    def wait(self, seconds: float) -> bool:
+        """Wait until a stream ends or the time is up, and tell whether one ended. A failure is raised."""
+        deadline = time.monotonic() + seconds
+        while not any(query.awaitTermination(_POLL_SECONDS) for query in self.queries):
+            if time.monotonic() >= deadline:
+                return False
+        return True
 
     def run_until_signalled(self) -> None:
-        """Like :meth:`wait`, but also return on SIGINT or SIGTERM. For the main thread only.
+        """Log progress until a stream ends or SIGINT or SIGTERM arrives. For the main thread only.
 
         PySpark's own handler would cancel the running jobs, and with them the batch being written.
         """
         received = []
-        earlier = {
-            number: signal.signal(number, lambda number, frame: received.append(number))
-            for number in (signal.SIGINT, signal.SIGTERM)
-        }
-        try:
-            while not received and not self._any_ended():
-                pass
-        finally:
-            for number, handler in earlier.items():
-                signal.signal(number, handler)
+        with ExitStack() as restore:
+            for number in (signal.SIGINT, signal.SIGTERM):
+                earlier = signal.signal(number, lambda number, frame: received.append(number))
+                restore.callback(signal.signal, number, earlier)
+            while not received and not self.wait(_WATCH_SECONDS):
+                for query in self.queries:
+                    self._log_progress(query)
 
     def stop(self, grace_seconds: float = 60) -> None:
         """Stop all the streams, letting each first finish the batch that it is writing."""
@@ -60,15 +63,28 @@ class Streams:
                 _finish_batch(query, time.monotonic() + grace_seconds)
                 query.stop()
 
-    def _any_ended(self) -> bool:
-        """Wait a moment for each stream to end."""
-        return any(query.awaitTermination(_POLL_SECONDS) for query in self.queries)
+    def _log_progress(self, query: StreamingQuery) -> None:
+        """Log the newest batch with input once, with the late data that Spark drops without a word."""
+        progress = query.lastProgress
+        if not progress or not progress.numInputRows or self._logged_batch.get(query.id) == progress.batchId:
+            return
+        self._logged_batch[query.id] = progress.batchId
+        late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        _log.log(
+            logging.WARNING if late else logging.INFO,
+            "%s: batch %d read %d rows in %d ms and dropped %d late groups",
+            query.name,
+            progress.batchId,
+            progress.numInputRows,
+            progress.batchDuration,
+            late,
+        )
 
 
 def _finish_batch(query: StreamingQuery, deadline: float) -> None:
     def last_report() -> str | None:
         progress = query.lastProgress
-        return progress and progress["timestamp"]
+        return progress and progress.timestamp
 
     before = last_report()
     while query.isActive and query.status["isTriggerActive"] and last_report() == before:

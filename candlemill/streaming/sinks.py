@@ -51,7 +51,7 @@ def start_batches(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query_id}.{batch_id}")
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(run)
+    writer = stream.writeStream.queryName(checkpoint).outputMode(mode).foreachBatch(run)
     with session_defaults(stream.sparkSession, _stream_defaults(stream.sparkSession, checkpoint)):
         return writer.trigger(processingTime=interval_text(trigger)).start(checkpointLocation=checkpoint)
 

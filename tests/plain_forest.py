@@ -34,9 +34,9 @@ def can_fit(bars):
     return len(bars) >= 10 and all(map(is_finite, bars))
 
 
-def scores_and_cut(training, scored):
+def scores_and_cut(training, scored, n_trees=150):
     """The scores of the ``scored`` bars in a forest of the ``training`` bars, and that forest's cut."""
-    scores = _scores(tuple(map(point, training)), tuple(map(point, scored)))
+    scores = _scores(tuple(map(point, training)), tuple(map(point, scored)), n_trees)
     return scores[len(training) :], np.percentile(scores[: len(training)], 95)
 
 
@@ -54,7 +54,7 @@ def latest_flags(bars):
 
 
 @cache
-def _scores(training, scored, n_trees=150):
+def _scores(training, scored, n_trees):
     random = Random(1)
     size = min(256, len(training))
     points = np.array(training + scored)

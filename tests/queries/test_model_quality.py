@@ -143,7 +143,8 @@ def test_anomaly_holdout_evaluation(result_of, sql):
         labelled = [bar for bar in bars[len(past) :] if (symbol, bar["window_start"]) in labels]
         if not (can_fit(past) and labelled):
             continue
-        row, (scores, cut) = rows.pop(symbol), scores_and_cut(past, labelled)
+        # A single bar can decide these bounds, so its expected score has to be estimated closely.
+        row, (scores, cut) = rows.pop(symbol), scores_and_cut(past, labelled, n_trees=450)
         truth = np.array([labels[symbol, bar["window_start"]] for bar in labelled])
         assert (row["n_labelled"], row["n_incidents"]) == (len(truth), truth.sum())
         caught, false_alarms = row["true_positives"], row["false_positives"]

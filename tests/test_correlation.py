@@ -13,7 +13,7 @@ from tests.support import assert_rows, bar, bars_of, table
 
 
 @pytest.mark.parametrize("symbols_per_block", [3, 100])
-def test_pairs_equal_pandas_however_symbols_and_weeks_are_split(spark, symbols_per_block):
+def test_pairs_equal_pandas_however_symbols_and_days_are_split(spark, symbols_per_block):
     random = np.random.default_rng(6)
     minutes = [10_000 * week + minute for week in range(4) for minute in range(25)]
     market = random.normal(0, 0.01, len(minutes))

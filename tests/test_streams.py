@@ -1,5 +1,8 @@
 """Streams under late data, restarts and failures. Most are restarted for every delivery."""
 
+import logging
+import signal
+import time
 from pathlib import Path
 
 import pytest
@@ -7,13 +10,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from candlemill.functions.clock import HOUR
-from candlemill.operators.bars import current_bars
 from candlemill.sources.feed import stream_frames, symbol_rows
 from candlemill.sources.tables import Table
 from candlemill.sources.topics import FolderTopic
 from candlemill.streaming import bars, followers, medallion
 from candlemill.streaming.control import Streams
-from candlemill.streaming.sinks import AT_ONCE
+from candlemill.streaming.sinks import AT_ONCE, start_batches
 from tests.support import assert_rows, at, bar, bars_of, event, events_of, trade, trades_of, tuples
 
 CANDLE = ("window_start", "open", "high", "low", "close", "total_volume")
@@ -30,11 +32,11 @@ def catch_up(query):
     return query
 
 
-def deliver(lake, start, trades):
+def deliver(lake, start, trades, name="windows"):
     """Append trades to Silver and run a window stream over them, from its checkpoint."""
     lake.silver.append(trades_of(lake.spark, trades))
-    checkpoint = lake.checkpoint("windows")
-    return catch_up(start(lake.silver.stream(checkpoint), lake.table("windows"), checkpoint, AT_ONCE))
+    checkpoint = lake.checkpoint(name)
+    return catch_up(start(lake.silver.stream(checkpoint), lake.table(name), checkpoint, AT_ONCE))
 
 
 def crash_after_writing(monkeypatch, table):
@@ -87,6 +89,24 @@ def test_a_crash_ends_both_streams_and_the_retry_adds_nothing(monkeypatch, spark
     assert_rows(lake.gold.read(), expected, *CANDLE)
 
 
+def test_a_signal_lets_the_batch_in_hand_finish(caplog, spark, lake, topic):
+    def load(batch, tag):
+        if lake.silver.latest_version():
+            time.sleep(1)
+            signal.raise_signal(signal.SIGTERM)
+            time.sleep(1)
+        lake.silver.append(batch)
+
+    topic.publish(events_of(spark, [event(0, 1)] * 4).coalesce(1))
+    checkpoint = lake.checkpoint("silver")
+    query = start_batches(topic.stream(checkpoint, "earliest", max_records=2), load, checkpoint)
+    with caplog.at_level(logging.INFO, "candlemill"), Streams(query) as streams:
+        streams.run_until_signalled()
+
+    assert lake.silver.read().count() == 4
+    assert "batch 0 read 2 rows" in caplog.text
+
+
 def test_a_trade_from_the_far_future_can_be_kept_from_closing_every_bar(spark, lake, topic):
     for events in ([event(5, 10), event(10**10, 99)], [event(20, 11), event(75, 12)]):
         topic.publish(events_of(spark, events))
@@ -147,13 +167,13 @@ def test_running_bars_count_any_late_trade_and_replace_the_table(lake):
 
 
 def test_upserts_correct_a_bar_for_an_hour_and_write_only_what_changed(lake):
-    deliver(lake, bars.start_bar_upserts, [trade(0, 1.0), trade(60, 1.0, symbol=None), trade(3660, 1.0)])
-    deliver(lake, bars.start_bar_upserts, [trade(1, 2.0), trade(61, 2.0, symbol=None)])
+    on_time = [trade(0, 1.0), trade(60, 1.0, symbol=None), trade(3660, 1.0)]
+    for trades in (on_time, [trade(1, 2.0), trade(61, 2.0, symbol=None)]):
+        deliver(lake, bars.start_bar_upserts, trades, "upserted_bars")
 
-    written = lake.table("windows").read()
     expected = [(at(0), 1.0, 1), (at(60), 2.0, 2), (at(3660), 1.0, 1)]
-    assert_rows(current_bars(written), expected, "window_start", "close", "n_trades")
-    assert written.count() == 4
+    assert_rows(lake.table("upserted_bars").read(), expected, "window_start", "close", "n_trades")
+    assert lake.spark.read.parquet(*lake.table("upserted_bars").read().inputFiles()).count() == 4
 
 
 def test_a_resend_counts_once_across_a_restart(lake):
