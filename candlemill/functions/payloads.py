@@ -19,8 +19,8 @@ _STRICT_OPTIONS = {
 def with_fields(rows: DataFrame, payload: str, schema: StructType, name: str) -> DataFrame:
     """Add the struct ``name``: the payload read with a declared schema; nulls if it is no object.
 
-    A mistyped field is null and spoils no other. Most payloads fit the schema and end at their first
-    closing brace, which proves them whole; only the others are parsed a second time to find out.
+    A mistyped field is null and spoils no other. A flat object that fits the schema ends at its first
+    closing brace, which proves it whole; only other payloads are parsed a second time to find out.
     """
     text = F.col(payload).cast("string")
     parsed = F.from_json(text, StructType([*schema, StructField(_FLAW, StringType())]), _STRICT_OPTIONS)
@@ -63,6 +63,11 @@ def if_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def if_number(value: Column) -> Column:
+    """A variant that is a JSON number, as a double; null for any other type, even a quoted number."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
 def once(value: Column) -> Column:
     """A costly value as a generated column, which the optimizer cannot copy into later filters."""
     return F.explode(F.array(value))

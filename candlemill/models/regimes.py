@@ -46,8 +46,9 @@ def symbol_hours(bars: DataFrame) -> DataFrame:
 def with_regime(hours: DataFrame, n_regimes: int = N_REGIMES) -> DataFrame:
     """Add ``regime``: a k-means cluster of the standardised measures, numbered from calm upwards.
 
-    Both measures have heavy tails, where a single random start often ends in a poor optimum. Many
-    starts are therefore tried on a coarse grid of counts, and the best is refined on all points.
+    Both measures have heavy tails, where the single random start of MLlib's k-means often ends in a poor
+    optimum. Many starts are therefore tried on a coarse grid of counts, and Spark refines the best one on
+    all points.
     """
     hours = cut_lineage(hours)
     points = _standardised(hours)

@@ -13,16 +13,18 @@ from candlemill.functions.clock import (
     utc_wall_clock,
 )
 from candlemill.functions.labels import clock_label
-from candlemill.functions.payloads import once, with_fields
+from candlemill.functions.payloads import if_number, json_at, once, with_json
 from candlemill.operators.charts import CHART_POINTS, rolling_series
 from candlemill.operators.ordered import Series, first_rows
 from candlemill.operators.skew import join_lookup
-from candlemill.schemas import STATUS_BODY
 
 POLL_OUTCOMES = ("failed", "waiting", "unusable", "shown")
 
 _POLL_ORDER = ("received_at", "response_id")
 
+# The keys of a status response that a dashboard's chart needs.
+_BODY = "struct<status: string, timestamp: string, metrics: struct<close: variant>>"
+
 
 def read_polls(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome``, and the ``bar_time`` on a UTC clock and ``price`` that it carries.
@@ -39,8 +41,9 @@ def read_polls(responses: DataFrame) -> DataFrame:
         .otherwise("unusable")
     )
     return (
-        with_fields(responses, "payload", STATUS_BODY, "body")
-        .withColumn("price", F.col("body.metrics.close"))
+        with_json(responses, "payload", "body")
+        .withColumn("body", json_at("body", "$", _BODY))
+        .withColumn("price", if_number(F.col("body.metrics.close")))
         .withColumn("bar_time", once(bar_time))
         .withColumn("outcome", outcome)
         .drop("body")

@@ -68,10 +68,9 @@ def stream_anomaly_scoring(spark: SparkSession, data_dir: str, trained_at: datet
     detector = StoredDetector(lake.detector)
     detector.train(bars.where(is_known))
 
-    later = bars.where(~is_known)
-    replay = Replay(later, in_order_of(later, F.col("commit_version")))
-    checkpoint = lake.checkpoint("scores")
-    replay.run(start_scoring(replay.stream(), detector, lake.scores, lake.alerts, checkpoint, AT_ONCE))
+    later, checkpoint = bars.where(~is_known), lake.checkpoint("scores")
+    with Replay(later, in_order_of(later, F.col("commit_version"))) as replay:
+        replay.run(start_scoring(replay.stream(), detector, lake.scores, lake.alerts, checkpoint, AT_ONCE))
     return lake.scores.read().select(
         *BAR_KEY, F.col("bar_version").alias("commit_version"), "has_model", "score", "cut", "is_anomaly"
     )
@@ -81,10 +80,10 @@ def stream_refit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver Gold one day of commits at a time, refit after each, and return the alerts raised."""
     commits = read_archive(spark, data_dir, "gold_commits")
     history = _bars(spark, data_dir).join(commits, "commit_version")
-    replay = Replay(history, by_date("committed_at"))
     lake = Lakehouse.in_scratch(spark)
     alerts, checkpoint = lake.refit_alerts, lake.checkpoint("refit_alerts")
-    replay.run(start_refit_alerts(replay.stream(), lambda: history, alerts, checkpoint, AT_ONCE))
+    with Replay(history, by_date("committed_at")) as replay:
+        replay.run(start_refit_alerts(replay.stream(), lambda: history, alerts, checkpoint, AT_ONCE))
     return alerts.read().select(*BAR_KEY, "alert_date", "price", "status")
 
 

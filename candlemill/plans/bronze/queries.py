@@ -35,9 +35,9 @@ def bronze_to_silver_backfill(spark: SparkSession, data_dir: str, batches: int =
     records = _records(spark, data_dir)
     cores = spark.sparkContext.defaultParallelism
     records_per_file = min(records.count() // (batches * cores) + 1, _MAX_RECORDS_PER_CORE)
-    replay, limit = Replay(records, F.lit(0), records_per_file), records_per_file * cores
-    lake = Lakehouse.in_scratch(spark)
-    replay.run(start_backfill(replay.topic(), lake.silver, lake.checkpoint("silver"), limit, AT_ONCE))
+    lake, limit = Lakehouse.in_scratch(spark), records_per_file * cores
+    with Replay(records, F.lit(0), records_per_file) as replay:
+        replay.run(start_backfill(replay.topic(), lake.silver, lake.checkpoint("silver"), limit, AT_ONCE))
     return lake.silver.read().select(schemas.TRADES.names)
 
 
@@ -45,10 +45,10 @@ def bronze_to_silver_from_latest(
     spark: SparkSession, data_dir: str, joined_at: datetime = HANDOVER
 ) -> DataFrame:
     """Join the topic at a moment and load only the records that are appended from then on."""
-    replay = Replay(_records(spark, data_dir), split_at("appended_at", joined_at))
-    replay.deliver_through(0)
     lake = Lakehouse.in_scratch(spark)
-    replay.run(start_silver(replay.topic(), lake.silver, lake.checkpoint("silver"), "latest", AT_ONCE))
+    with Replay(_records(spark, data_dir), split_at("appended_at", joined_at)) as replay:
+        replay.deliver_through(0)
+        replay.run(start_silver(replay.topic(), lake.silver, lake.checkpoint("silver"), "latest", AT_ONCE))
     return lake.silver.read().select(schemas.TRADES.names)
 
 

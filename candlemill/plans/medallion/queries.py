@@ -31,10 +31,10 @@ def bronze_to_gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_gold_resume(spark: SparkSession, data_dir: str, stopped_at: datetime = HANDOVER) -> DataFrame:
     """Stop both streams at a moment, restart them on their checkpoints, and return the final bars."""
     records = read_archive(spark, data_dir, "bronze_records")
-    replay = Replay(records, split_at("appended_at", stopped_at))
     lake = Lakehouse.in_scratch(spark)
-    while replay.deliver_next():
-        catch_up_medallion(replay.topic(), lake)
+    with Replay(records, split_at("appended_at", stopped_at)) as replay:
+        while replay.deliver_next():
+            catch_up_medallion(replay.topic(), lake)
     return lake.gold.read().select(schemas.BARS.names)
 
 
@@ -45,12 +45,12 @@ def bronze_to_gold_live(spark: SparkSession, data_dir: str, deliveries: int = 3)
     finished. Timing decides the batches, and with them the versions and which trades are too late.
     """
     records = read_archive(spark, data_dir, "bronze_records")
-    replay = Replay(records, in_order_of(records, F.unix_micros("appended_at"), deliveries))
     lake = Lakehouse.in_scratch(spark)
-    with start_medallion(replay.topic(), lake) as live:
-        while replay.deliver_next():
-            live.wait(SILVER_TRIGGER.total_seconds())
-    catch_up_medallion(replay.topic(), lake)
+    with Replay(records, in_order_of(records, F.unix_micros("appended_at"), deliveries)) as replay:
+        with start_medallion(replay.topic(), lake) as live:
+            while replay.deliver_next():
+                live.wait(SILVER_TRIGGER.total_seconds())
+        catch_up_medallion(replay.topic(), lake)
     return lake.gold.read()
 
 

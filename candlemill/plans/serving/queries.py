@@ -90,8 +90,8 @@ def dashboard_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rolling_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow Gold's commits in order, and return every symbol's live 20-point chart at the end."""
     bars, lake = _bars(spark, data_dir), Lakehouse.in_scratch(spark)
-    replay = Replay(bars, in_order_of(bars, F.col("commit_version")))
-    replay.run(start_live_charts(replay.stream(), lake.charts, lake.checkpoint("charts"), AT_ONCE))
+    with Replay(bars, in_order_of(bars, F.col("commit_version"))) as replay:
+        replay.run(start_live_charts(replay.stream(), lake.charts, lake.checkpoint("charts"), AT_ONCE))
     return chart_points(lake.charts.read())
 
 

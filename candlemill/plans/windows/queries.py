@@ -62,5 +62,6 @@ def _in_order(trades: DataFrame, instant: str) -> Replay:
 def _written(spark: SparkSession, replay: Replay, start: bars.WindowStream, name: str) -> DataFrame:
     """Play all deliveries into a stream that writes the named table, and read that table."""
     lake = Lakehouse.in_scratch(spark)
-    replay.run(start(replay.stream(), lake.table(name), lake.checkpoint(name), AT_ONCE))
+    with replay:
+        replay.run(start(replay.stream(), lake.table(name), lake.checkpoint(name), AT_ONCE))
     return lake.table(name).read()

@@ -105,13 +105,6 @@ RESPONSES = schema_of(
     payload=StringType(),
 )
 
-# The keys of a status response that a dashboard's chart needs.
-STATUS_BODY = schema_of(
-    status=StringType(),
-    timestamp=StringType(),
-    metrics=schema_of(close=DoubleType()),
-)
-
 LABELS = schema_of(
     label_id=LongType(),
     symbol=StringType(),

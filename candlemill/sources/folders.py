@@ -75,12 +75,6 @@ class Folder:
         finally:
             stream.close()
 
-    def temporary_child(self, label: str) -> Folder:
-        """Make a new, uniquely named child that is removed when the application ends."""
-        child = (self / f"{label}-{uuid.uuid4().hex}").create()
-        child._file_system().deleteOnExit(child._hadoop_path())
-        return child
-
     def _java_class(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, name)
 
@@ -89,3 +83,16 @@ class Folder:
 
     def _file_system(self) -> JavaObject:
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(Folder):
+    """A folder that makes itself, under a new unique name, and lasts at most as long as the application."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, (parent / f"{label}-{uuid.uuid4().hex}").path)
+        self.create()
+        self._file_system().deleteOnExit(self._hadoop_path())
+
+    def discard(self) -> None:
+        """Free its space now."""
+        self._file_system().delete(self._hadoop_path(), True)

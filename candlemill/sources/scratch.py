@@ -5,14 +5,14 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.session import is_local
-from candlemill.sources.folders import Folder
+from candlemill.sources.folders import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder that every executor can reach and that lasts as long as the application."""
-    return Folder(spark, _shared_path(spark)).temporary_child(f"candlemill-{label}")
+    return TemporaryFolder(Folder(spark, _shared_path(spark)), f"candlemill-{label}")
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

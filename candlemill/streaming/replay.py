@@ -2,6 +2,7 @@
 
 from collections import deque
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,15 @@ from candlemill.streaming.control import Streams
 
 _PREFIX = "delivery="
 
+# Recorded rows tend to be in time order, so few tasks write each delivery. Small row groups let many read it.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 class Replay:
     """Recorded rows, unchanged, split into deliveries that reach an inbox folder one at a time.
 
     One distributed write prepares all the deliveries. Each then arrives by a rename, so a stream sees
-    it whole, however many files it has.
+    it whole, however many files it has. Leaving a ``with`` block discards these copies of the rows.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column, records_per_file: int | None = None):
@@ -27,14 +31,21 @@ class Replay:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._records_per_file = records_per_file
-        folder = scratch_folder(self._spark, "replay")
-        self._waiting = folder / "waiting"
-        self._inbox = (folder / "inbox").create()
+        self._folder = scratch_folder(self._spark, "replay")
+        self._waiting = self._folder / "waiting"
+        self._inbox = (self._folder / "inbox").create()
         writer = rows.withColumn("delivery", delivery.cast("long")).write.partitionBy("delivery")
-        writer.option("maxRecordsPerFile", records_per_file or 0).parquet(self._waiting.path)
+        options = {"maxRecordsPerFile": records_per_file or 0, "parquet.block.size": _ROW_GROUP_BYTES}
+        writer.options(**options).parquet(self._waiting.path)
         numbers = (int(name.removeprefix(_PREFIX)) for name in self._waiting.names(_PREFIX))
         self._pending = deque(sorted(numbers))
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.discard()
+
     def stream(self) -> DataFrame:
         """The rows as they are delivered."""
         reader = self._spark.readStream.schema(self._schema)

@@ -31,12 +31,10 @@ def test_top_rows_are_limited_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*, Partial", plan_of(name))
 
 
-@pytest.mark.parametrize(
-    ("name", "parser"),
-    [("typed_trades", "from_json"), ("dashboard_rolling_series", "from_json"), ("trade_events", "parseJson")],
-)
-def test_filters_do_not_repeat_the_parse(plan_of, name, parser):
-    assert plan_of(name).count(parser) == 1
+@pytest.mark.parametrize("name", ["typed_trades", "trade_events", "dashboard_rolling_series"])
+def test_filters_do_not_repeat_a_parse(plan_of, name):
+    plan = plan_of(name)
+    assert max(plan.count("from_json"), plan.count("parseJson")) == 1
 
 
 def test_markouts_sort_each_block_once(plan_of):

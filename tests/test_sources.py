@@ -3,11 +3,15 @@
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.session import session_defaults
+from candlemill.sources.folders import Folder
 from candlemill.sources.scratch import CHECKPOINT_SETTING, cut_lineage, scratch_folder
 from candlemill.sources.topics import FolderTopic, KafkaTopic, kafka_records, open_topic
+from candlemill.streaming.replay import Replay
+from candlemill.streaming.sinks import start_batches
 from tests.support import assert_rows, at, events_of, table
 
 
@@ -60,6 +64,15 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert scratch_folder(spark, "test").path.startswith(shared)
 
 
+def test_a_replay_delivers_in_order_and_then_frees_its_copies(spark):
+    seen = []
+    with Replay(spark.range(-2, 12), F.floor(F.col("id") / 10)) as replay:
+        checkpoint = scratch_folder(spark, "test").path
+        replay.run(start_batches(replay.stream(), lambda batch, tag: seen.append(batch.count()), checkpoint))
+    assert seen == [2, 10, 2]
+    assert not Folder(spark, replay.topic().path).exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     session = MagicMock()
     session.sparkContext.master = "yarn"
