@@ -1,9 +1,14 @@
 """Holes in sequences of numbers, such as topic offsets and trade ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.ordered import Series, with_previous
+from candlemill.operators.skew import join_lookup
+
+# A bit mask records which of 2^6 consecutive numbers are present.
+_WORD_BITS = 6
+_TOP_BIT = 2**_WORD_BITS - 1
 
 # A task sorts at most 2^18 consecutive numbers.
 _BLOCK_BITS = 18
@@ -14,23 +19,64 @@ def sequence_gaps(rows: DataFrame, key: str, number: str, seen_at: str) -> DataF
 
     ``before_at`` is when the number below the gap was last seen, and ``after_at`` is when the one
     above it was first seen. Rows without a key or a number are ignored.
+
+    Sequences are mostly complete, so few of their rows matter. A first pass finds the numbers that
+    border on a gap from bit masks, and a second one fetches the times of just those.
     """
-    present = (
-        rows.where(F.isnotnull(key) & F.isnotnull(number))
-        .groupBy(key, number)
+    rows = rows.where(F.isnotnull(key) & F.isnotnull(number))
+    numbers = rows.select(key, F.col(number).alias("number"), seen_at)
+    borders = (
+        join_lookup(numbers, _borders(numbers, key), [key, "number"])
+        .groupBy(key, "number", "follows_gap")
         .agg(F.min(seen_at).alias("first_seen"), F.max(seen_at).alias("last_seen"))
     )
-    numbers = Series([key], [number], [F.shiftright(number, _BLOCK_BITS)])
-    first_missing = F.col(f"previous.{number}") + 1
+    in_order = Series([key], ["number"], [F.shiftright("number", _BLOCK_BITS)])
+    first_missing = F.col("previous.number") + 1
     return (
-        with_previous(present, numbers, "first_seen", "last_seen")
-        .where(first_missing < F.col(number))
+        with_previous(borders, in_order, "first_seen", "last_seen")
+        .where(F.col("follows_gap") & F.isnotnull("previous"))
         .select(
             key,
             first_missing.alias("first_missing"),
-            (F.col(number) - 1).alias("last_missing"),
-            F.try_subtract(number, first_missing).alias("n_missing"),
+            (F.col("number") - 1).alias("last_missing"),
+            F.try_subtract("number", first_missing).alias("n_missing"),
             F.col("previous.last_seen").alias("before_at"),
             F.col("first_seen").alias("after_at"),
         )
     )
+
+
+def _borders(numbers: DataFrame, key: str) -> DataFrame:
+    """The numbers that lack a neighbour; ``follows_gap`` if they lack the one below."""
+    word, present = F.col("word"), F.col("present")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("number", _TOP_BIT + 1))
+    words = numbers.groupBy(key, F.shiftright("number", _WORD_BITS).alias("word"))
+    # The numbers at either end of a word have a neighbour in the adjacent word.
+    neighbours = F.array(
+        _masks(word, present, has_lower=F.shiftleft(present, 1), has_upper=F.shiftrightunsigned(present, 1)),
+        _masks(word + 1, has_lower=F.shiftrightunsigned(present, _TOP_BIT)),
+        _masks(word - 1, has_upper=F.shiftleft(present, _TOP_BIT)),
+    )
+    is_enclosed = F.col("has_lower").bitwiseAND(F.col("has_upper"))
+    return (
+        words.agg(F.bit_or(own_bit).alias("present"))
+        .select(key, F.inline(neighbours))
+        .groupBy(key, "word")
+        .agg(*(F.bit_or(name).alias(name) for name in ("present", "has_lower", "has_upper")))
+        .withColumn("is_border", present.bitwiseAND(F.bitwise_not(is_enclosed)))
+        .where(F.col("is_border") != 0)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_TOP_BIT))))
+        .where(F.getbit("is_border", "bit") == 1)
+        .select(
+            key,
+            (F.shiftleft(word, _WORD_BITS) + F.col("bit")).alias("number"),
+            (F.getbit("has_lower", "bit") == 0).alias("follows_gap"),
+        )
+    )
+
+
+def _masks(
+    word: Column, present: Column | int = 0, has_lower: Column | int = 0, has_upper: Column | int = 0
+) -> Column:
+    fields = {"word": word, "present": present, "has_lower": has_lower, "has_upper": has_upper}
+    return F.struct(*(F.lit(value).cast("long").alias(name) for name, value in fields.items()))

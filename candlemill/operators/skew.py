@@ -11,6 +11,10 @@ from candlemill.sources.scratch import cut_lineage
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Hot keys are found by counting hash buckets, which are few however many keys there are. The other keys
+# of a hot bucket are salted along with it, so more buckets mean fewer needless copies of lookup rows.
+_BUCKETS_PER_TASK = 16
+
 
 class Lookup:
     """A table with one row per key, computed and measured once, to join large and skewed rows to."""
@@ -29,11 +33,13 @@ class Lookup:
         """
         if self._fits:
             return rows.join(F.broadcast(self.rows), self._keys, how)
-        hot_keys = F.broadcast(self._hot_keys(rows))
+        n_tasks = shuffle_partitions(rows.sparkSession)
+        bucket = F.pmod(F.xxhash64(*self._keys), _BUCKETS_PER_TASK * n_tasks)
+        hot = F.broadcast(_hot_buckets(rows.select(bucket.alias("_bucket")), n_tasks))
 
         def with_salts(side: DataFrame) -> DataFrame:
-            marked = side.withColumn("_key", F.xxhash64(*self._keys)).join(hot_keys, "_key", "left")
-            return marked.fillna(1, ["_salts"]).drop("_key")
+            marked = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+            return marked.fillna(1, ["_salts"]).drop("_bucket")
 
         # Salting by input partition splits even rows that are exact copies of each other.
         salted = with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
@@ -41,12 +47,13 @@ class Lookup:
         copies = with_salts(self.rows).withColumn("_salt", all_salts)
         return salted.drop("_salts").join(copies.drop("_salts"), [*self._keys, "_salt"], how).drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The hashes of the keys with more than one task's share of rows: fewer than there are tasks."""
-        counts = cut_lineage(rows.groupBy(F.xxhash64(*self._keys).alias("_key")).count())
-        share = (counts.agg(F.sum("count")).first()[0] or 0) // shuffle_partitions(rows.sparkSession) + 1
-        hot = counts.where(F.col("count") > share)
-        return hot.select("_key", ceil_div(F.col("count"), share).alias("_salts"))
+
+def _hot_buckets(buckets: DataFrame, n_tasks: int) -> DataFrame:
+    """How many ``_salts`` each bucket with more than a task's share needs. Fewer than ``n_tasks`` do."""
+    counts = cut_lineage(buckets.groupBy("_bucket").count())
+    share = (counts.agg(F.sum("count")).first()[0] or 0) // n_tasks + 1
+    hot = counts.where(F.col("count") > share)
+    return hot.select("_bucket", ceil_div(F.col("count"), share).alias("_salts"))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,5 +1,8 @@
 """Decoding Bronze records. The broken payloads are made up for the tests."""
 
+from itertools import pairwise
+from random import Random
+
 from candlemill import schemas
 from candlemill.operators import bronze
 from tests.support import INF, NAN, assert_rows, at, event, table
@@ -57,8 +60,16 @@ def test_drift_tells_keys_apart_by_case_and_values_by_json_type(spark):
     assert_rows(drift, expected, "field", "json_type", "n_records", "expected")
 
 
-def test_offset_gaps_are_found_however_far_apart_the_neighbours_lie(spark):
-    offsets = [-2, 0, 1, 2**40]
-    rows = [(0, offset, at(place), None) for place, offset in enumerate(offsets)] + [(1, 5, at(), None)]
-    expected = [(0, -1, -1, 1, at(0), at(1)), (0, 2, 2**40 - 1, 2**40 - 2, at(2), at(3))]
+def test_offset_gaps_equal_comparing_sorted_neighbours(spark):
+    random = Random(1)
+    nearly_whole = [offset for offset in range(-300, 300) if offset not in (-65, -64, -1, 64, 127, 129)]
+    far_apart = [-(2**63), -(2**62), 0, 2**40, 2**63 - 2, 2**63 - 1]
+    partitions = dict(enumerate([nearly_whole, sorted(random.sample(range(900), 500)), far_apart, [5]]))
+    rows = [(key, offset, at(n), None) for key in partitions for n, offset in enumerate(partitions[key])]
+    expected = [
+        (key, low + 1, high - 1, high - low - 1, at(n), at(n + 1))
+        for key, offsets in partitions.items()
+        for n, (low, high) in enumerate(pairwise(offsets))
+        if high - low > 1
+    ]
     assert_rows(bronze.offset_gaps(table(spark, schemas.BRONZE, rows)), expected)
