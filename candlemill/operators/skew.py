@@ -11,6 +11,9 @@ from candlemill.sources.scratch import cut_lineage
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A group with more rows than this is not left to one task to sort.
+MAX_GROUP_ROWS = 1_000_000
+
 # Hot keys are found by counting hash buckets, which are few however many keys there are. The other keys
 # of a hot bucket are salted along with it, so more buckets mean fewer needless copies of lookup rows.
 _BUCKETS_PER_TASK = 16
@@ -22,8 +25,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.rows = cut_lineage(rows)
         self._keys = list(keys)
-        size = self.rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        self._fits = (size or 0) <= MAX_BROADCAST_BYTES
+        self.n_bytes = self.rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the lookup, by an inner join or any left join.
@@ -31,7 +33,7 @@ class Lookup:
         A lookup that fits is broadcast, and the rows stay where they are. Otherwise both sides are
         shuffled, and each hot key is salted over as many tasks as its rows would fill.
         """
-        if self._fits:
+        if self.n_bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.rows), self._keys, how)
         n_tasks = shuffle_partitions(rows.sparkSession)
         bucket = F.pmod(F.xxhash64(*self._keys), _BUCKETS_PER_TASK * n_tasks)
@@ -61,6 +63,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return Lookup(lookup, keys).join_to(rows, how)
 
 
+def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Lookup | None:
+    """The groups that are too large for one task, with the ``n_parts`` they need; None if there is none."""
+    sizes = rows.groupBy(*keys).agg(ceil_div(F.count("*"), MAX_GROUP_ROWS).alias("n_parts"))
+    crowded = Lookup(sizes.where(F.col("n_parts") > 1), keys)
+    return crowded if crowded.n_bytes else None
+
+
 def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows for Python work that is heavy for its size.
 

@@ -1,36 +1,20 @@
 """Analytics at the level of single trades. Every function takes valid trades only."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.clock import (
-    MINUTE,
-    SECOND,
-    interval_text,
-    micros,
-    period_number,
-    period_start,
-    utc_date,
-)
-from candlemill.functions.numbers import ceil_div, floor_div
+from candlemill.functions.clock import MINUTE, interval_text, period_number, period_start, utc_date
 from candlemill.operators.bars import EVENT_ORDER
-from candlemill.operators.ordered import Series, Total, first_rows, overlapping_blocks, running
+from candlemill.operators.ordered import Series, Total, first_rows, running
 from candlemill.operators.silver import QUANTILE_ACCURACY
 from candlemill.operators.skew import join_lookup
 
-TURNOVER_PER_BAR = 10_000
-MARKOUT_SECONDS = (5, 60, 300)
-
 # A price is a spike outside these multiples of its minute's median, given enough trades to tell.
 SPIKE_BAND = (0.8, 1.25)
 MIN_TRADES_FOR_SPIKE = 5
 
-# Bounds the list of bars that a storm of identical trades is unfolded through.
-_BARS_PER_CHUNK = 4096
-
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 _SKETCH_REGISTER_BITS = 14
 
@@ -88,61 +72,6 @@ def running_daily_vwap(trades: DataFrame) -> DataFrame:
     )
 
 
-def turnover_bars(trades: DataFrame, bar_value: int = TURNOVER_PER_BAR) -> DataFrame:
-    """Cut each symbol's trades into bars of equal traded value instead of equal time.
-
-    A trade's value is rounded down to a whole number. Its ``bar_no`` is the value of all earlier
-    trades divided by ``bar_value``; trades are never split, so a large one makes numbers skip.
-    """
-    order = [*EVENT_ORDER, "volume"]
-    lots = (
-        trades.groupBy("symbol", *order)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("value", F.floor(turnover()))
-    )
-    placed = running(
-        lots,
-        Series(["symbol"], order, [period_number("timestamp", MINUTE)]),
-        value_through=Total(F.sum, F.col("value") * F.col("copies")),
-        position=Total(F.sum, F.lit(1)),
-    )
-    return (
-        _deal_copies_to_bars(placed, bar_value)
-        .groupBy("symbol", "bar_no")
-        .agg(
-            F.min("timestamp").alias("first_at"),
-            F.max("timestamp").alias("last_at"),
-            F.min_by("price", "position").alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", "position").alias("close"),
-            F.sum(F.col("volume") * F.col("n_trades")).alias("total_volume"),
-            F.sum("n_trades").alias("n_trades"),
-        )
-    )
-
-
-def _deal_copies_to_bars(lots: DataFrame, bar_value: int) -> DataFrame:
-    """One row per bar that a lot of identical trades reaches, with the ``n_trades`` it puts there."""
-    value, copies = F.col("value"), F.col("copies")
-    start = F.col("value_through") - value * copies
-    bars_crossed = floor_div(F.col("value_through") - value, bar_value) - floor_div(start, bar_value)
-    last_step = F.least(bars_crossed, copies - 1)
-    chunk_end = F.least(F.col("chunk") + _BARS_PER_CHUNK - 1, last_step)
-    bar_no = floor_div(start + F.col("step") * F.greatest(value, F.lit(bar_value)), bar_value)
-
-    def copies_before(bar: Column) -> Column:
-        return F.least(F.greatest(ceil_div(bar * bar_value - start, value), F.lit(0)), copies)
-
-    share = copies_before(F.col("bar_no") + 1) - copies_before(F.col("bar_no"))
-    return (
-        lots.withColumn("chunk", F.explode(F.sequence(F.lit(0), last_step, F.lit(_BARS_PER_CHUNK))))
-        .withColumn("step", F.explode(F.sequence("chunk", chunk_end)))
-        .withColumn("bar_no", bar_no)
-        .withColumn("n_trades", F.when(bars_crossed == 0, copies).otherwise(share))
-    )
-
-
 def largest_trades(trades: DataFrame, count: int = 10) -> DataFrame:
     """Each symbol's largest distinct trades of each UTC day, with their share of its turnover."""
     day = ["symbol", "trade_date"]
@@ -161,56 +90,6 @@ def largest_trades(trades: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def markouts(trades: DataFrame, horizon_seconds: Sequence[int] = MARKOUT_SECONDS) -> DataFrame:
-    """Per symbol, taker side and horizon: how the price stood that long after a trade.
-
-    The later price is that of the symbol's last trade within the horizon. A trade without one is not
-    counted there.
-    """
-    lots = trades.groupBy("symbol", F.unix_micros("timestamp").alias("moment"), "price", "m").agg(
-        F.max("trade_id").alias("trade_id"), F.count("*").alias("copies")
-    )
-    side = F.when(F.col("m"), "sell").when(~F.col("m"), "buy").otherwise("unknown")
-    price, later, copies = F.col("price"), F.col("later_price"), F.col("copies")
-    return (
-        _with_later_prices(lots, horizon_seconds)
-        .groupBy("symbol", side.alias("side"), "horizon_seconds")
-        .agg(
-            F.sum(copies).alias("n_trades"),
-            F.sum(F.when(later > price, copies).otherwise(0)).alias("n_up"),
-            F.sum(F.when(later < price, copies).otherwise(0)).alias("n_down"),
-            (F.sum(later / price * copies) / F.sum(copies)).alias("mean_ratio"),
-        )
-    )
-
-
-def _with_later_prices(lots: DataFrame, horizon_seconds: Sequence[int]) -> DataFrame:
-    """One row per lot and horizon that has a ``later_price``.
-
-    There is no range join. Each block of time is sorted once, and a window frame that only ever grows
-    runs ahead of the lot by each horizon.
-    """
-    reach = micros(max(horizon_seconds) * SECOND)
-    in_block = Window.partitionBy("block", "symbol")
-    next_moment = F.lead("moment").over(in_block.orderBy("moment", "trade_id", "price"))
-    marked = overlapping_blocks(lots, F.col("moment"), 3 * reach, ahead=reach).withColumn(
-        "last_of_moment", F.when(~next_moment.eqNullSafe(F.col("moment")), F.col("price"))
-    )
-
-    def outlook(seconds: int) -> Column:
-        so_far = in_block.orderBy("moment").rangeBetween(Window.unboundedPreceding, micros(seconds * SECOND))
-        has_later_trade = F.max("moment").over(so_far) > F.col("moment")
-        later = F.when(has_later_trade, F.last("last_of_moment", ignorenulls=True).over(so_far))
-        return F.struct(F.lit(seconds).alias("horizon_seconds"), later.alias("later_price"))
-
-    return (
-        marked.withColumn("outlooks", F.array(*map(outlook, horizon_seconds)))
-        .where("is_own")
-        .select(*lots.columns, F.inline("outlooks"))
-        .where(F.isnotnull("later_price"))
-    )
-
-
 def price_spikes(trades: DataFrame) -> DataFrame:
     """The trades priced far from the exact median of their symbol's minute.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.clock import HOUR
-from candlemill.operators import bars, trades
+from candlemill.operators import bars, trades, turnover
+from candlemill.operators.markouts import markouts
 from candlemill.operators.silver import valid_trades
 from candlemill.sources.archive import read_archive
 from candlemill.sources.lakehouse import Lakehouse
@@ -31,7 +32,7 @@ def running_daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of equal traded value instead of equal time."""
-    return trades.turnover_bars(_valid_trades(spark, data_dir))
+    return turnover.turnover_bars(_valid_trades(spark, data_dir))
 
 
 def largest_trades_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def largest_trades_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the price stands 5, 60 and 300 seconds after taker buys and sells."""
-    return trades.markouts(_valid_trades(spark, data_dir))
+    return markouts(_valid_trades(spark, data_dir))
 
 
 def price_spike_trades(spark: SparkSession, data_dir: str) -> DataFrame:

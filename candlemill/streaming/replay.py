@@ -15,8 +15,12 @@ from candlemill.streaming.control import Streams
 
 _PREFIX = "delivery="
 
-# Recorded rows tend to be in time order, so few tasks write each delivery. Small row groups let many read it.
-_ROW_GROUP_BYTES = 4 * 1024 * 1024
+_FILE_OPTIONS = {
+    # Recordings tend to be in time order, so few tasks write a delivery. Small row groups let many read it.
+    "parquet.block.size": 4 * 1024 * 1024,
+    # The files are read only once, which would not repay building dictionaries.
+    "parquet.enable.dictionary": False,
+}
 
 
 class Replay:
@@ -35,8 +39,7 @@ class Replay:
         self._waiting = self._folder / "waiting"
         self._inbox = (self._folder / "inbox").create()
         writer = rows.withColumn("delivery", delivery.cast("long")).write.partitionBy("delivery")
-        options = {"maxRecordsPerFile": records_per_file or 0, "parquet.block.size": _ROW_GROUP_BYTES}
-        writer.options(**options).parquet(self._waiting.path)
+        writer.options(maxRecordsPerFile=records_per_file or 0, **_FILE_OPTIONS).parquet(self._waiting.path)
         numbers = (int(name.removeprefix(_PREFIX)) for name in self._waiting.names(_PREFIX))
         self._pending = deque(sorted(numbers))
 

@@ -41,8 +41,12 @@ def test_markouts_sort_each_block_once(plan_of):
     assert plan_of("trade_markouts").count("Sort [") == 1
 
 
-@pytest.mark.parametrize(
-    "name", ["running_daily_vwap", "turnover_bars", "trade_markouts", "trade_id_gaps", "max_drawdown"]
-)
+def test_only_the_rows_that_border_on_a_gap_are_shuffled(plan_of):
+    plan = plan_of("trade_id_gaps")
+    assert "Exchange" not in plan[plan.index("BroadcastHashJoin") : plan.index("FileScan")]
+    assert not re.search("SortMergeJoin|Cartesian|Python|Pandas|Arrow|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("name", ["running_daily_vwap", "turnover_bars", "trade_markouts", "max_drawdown"])
 def test_ordered_queries_need_no_join_no_python_and_no_single_task(plan_of, name):
     assert not re.search("Join|Cartesian|Python|Pandas|Arrow|SinglePartition", plan_of(name))

@@ -1,12 +1,16 @@
-"""Trade-level analytics when a large share of the trades are copies of one."""
+"""Trade-level analytics when a large share of the trades are copies, or fall in one minute."""
 
 from collections import Counter
+from random import Random
 
 import pytest
 
+from candlemill.operators import skew
+from candlemill.operators.markouts import markouts
 from candlemill.operators.silver import deduplicate
-from candlemill.operators.trades import markouts, price_spikes, turnover_bars
-from tests.support import NAN, assert_rows, trade, trades_of
+from candlemill.operators.trades import price_spikes
+from candlemill.operators.turnover import turnover_bars
+from tests.support import NAN, assert_rows, trade, trades_of, tuples
 
 
 @pytest.mark.parametrize("price", [0.5, 7_000.0, 25_000.0], ids=["worthless", "within a bar", "beyond a bar"])
@@ -20,6 +24,17 @@ def test_copies_fill_turnover_bars_as_if_dealt_one_by_one(spark, price):
     assert_rows(turnover_bars(trades_of(spark, trades)), expected.items(), "bar_no", "n_trades")
 
 
+@pytest.mark.parametrize("operator", [turnover_bars, markouts])
+def test_splitting_a_burst_of_trades_changes_no_result(monkeypatch, spark, operator):
+    random = Random(1)
+    seconds = [*range(-2000, 2000, 70), *random.choices([-3, 0, 2, 60, 119.999, 120], k=400)]
+    ids = [None, -1, 0, 2**16 - 1, 2**16, 2**40]
+    trades = trades_of(spark, [trade(each, random.uniform(1, 5000), random.choice(ids)) for each in seconds])
+    expected = tuples(operator(trades))
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 30)
+    assert_rows(operator(trades), expected)
+
+
 def test_a_markout_reaches_exactly_to_its_horizon_and_takes_the_last_tied_trade(spark):
     ties = [trade(4, 30.0), trade(4, 9.0, 1), trade(4, 4.0, 2), trade(4, 5.0, 2)]
     trades = trades_of(spark, [*[trade(-1, 10.0, m=True)] * 50, *ties, trade(4.001, 99.0)])
