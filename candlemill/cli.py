@@ -1,10 +1,11 @@
 """The command line: one command for each job. Run ``python -m candlemill --help`` for the list."""
 
+import inspect
 import logging
 import sys
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def instant(text: str) -> datetime:
+    """An ISO 8601 date or time, in UTC unless it names an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the tables and checkpoints"},
     "--table": {
@@ -66,6 +73,8 @@ OPTIONS = {
     "--width": {"type": seconds, "default": MINUTE, "help": "seconds per bar"},
     "--version": {"type": int, "required": True, "help": "a version of the table"},
     "--as-of": {"type": int, "metavar": "VERSION", "help": "read this version instead of the newest"},
+    "--all": {"action": "store_true", "help": "list every version"},
+    "--split-at": {"type": instant, "help": "for a query that divides the archive in time: at this moment"},
     "--format": {"default": "parquet", "help": "any format that the session can read"},
     "--output": {"help": "write all rows to this new Parquet folder instead of printing some"},
     "--show": {"type": int, "default": 100, "help": "rows to print"},
@@ -141,10 +150,11 @@ def status(spark: SparkSession, args: Namespace) -> DataFrame:
     return serving.serve_status(_lake(spark, args).gold, args.symbols)
 
 
-@command(*LAKE, *RESULT)
+@command(*LAKE, "--all", *RESULT)
 def versions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give the newest version of Gold."""
-    return serving.serve_latest_version(_lake(spark, args).gold)
+    gold = _lake(spark, args).gold
+    return gold.commits() if args.all else serving.serve_latest_version(gold)
 
 
 @command(*LAKE, "--version", "--symbols", *RESULT)
@@ -258,10 +268,15 @@ def load(spark: SparkSession, args: Namespace) -> None:
     table.create().append(spark.read.format(args.format).load(args.source), merge_schema=True)
 
 
-@command("name", "data_dir", *RESULT)
+@command("name", "data_dir", "--split-at", *RESULT)
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over an archive."""
-    return all_queries()[args.name](spark, args.data_dir)
+    query = all_queries()[args.name]
+    if args.split_at is None:
+        return query(spark, args.data_dir)
+    if datetime not in inspect.get_annotations(query).values():
+        raise SystemExit(f"{args.name} does not divide the archive in time")
+    return query(spark, args.data_dir, args.split_at)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

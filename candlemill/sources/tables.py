@@ -34,7 +34,11 @@ class VersionUnavailable(LookupError):
 
 
 class Commit(NamedTuple):
-    """One write to a table. ``tag`` names the streaming batch that made it, if any."""
+    """One write to a table. ``tag`` names the streaming batch that made it, if any.
+
+    ``kind`` is ``create`` for the empty version 0, ``append`` or ``replace`` for a new version, ``import``
+    for all versions up to this one at once, or ``compact`` for a stand-in for those.
+    """
 
     version: int
     kind: str
@@ -112,8 +116,10 @@ class Table:
         return self._scan(version).drop(*self._partition_columns)
 
     def added_by(self, version: int) -> DataFrame:
-        """The rows that one version added."""
-        return self.read(version).where(F.col("commit_version") == version)
+        """The rows that one version added. Only the folder that holds them is read."""
+        holder = self._holder_of(version, self.log())
+        rows = self._read_commits([holder], self._schema_at(holder)).drop(*self._partition_columns)
+        return rows.where(F.col("commit_version") == version)
 
     def stream(self, checkpoint: str) -> DataFrame:
         """The table's existing rows and then its appended ones, in batches of whole commits.
@@ -227,10 +233,8 @@ class Table:
             return no_rows(self.spark, self._scan_schema(self._declared_schema()))
         if version is None:
             version = log[-1].version
-        if not log or not _oldest_version(log) <= version <= log[-1].version:
-            raise VersionUnavailable(f"Version {version} of {self.path} cannot be read")
 
-        schema = self._schema_at(next(commit for commit in log if commit.version >= version))
+        schema = self._schema_at(self._holder_of(version, log))
         reached = [commit for commit in log if commit.version <= version or commit.kind == "import"]
         base = next((commit for commit in reversed(reached) if commit.is_base), None)
         if base is None:
@@ -239,6 +243,12 @@ class Table:
         in_range = F.col("commit_version").between(base.version + 1, version)
         return self._read_commits([base], schema).union(later.where(in_range))
 
+    def _holder_of(self, version: int, log: Sequence[Commit]) -> Commit:
+        """The write that made a readable version: its own commit, or the import that includes it."""
+        if not log or not _oldest_version(log) <= version <= log[-1].version:
+            raise VersionUnavailable(f"Version {version} of {self.path} cannot be read")
+        return next(commit for commit in log if commit.version >= version)
+
     def _read_commits(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
         schema = self._scan_schema(schema)
         if not commits:

@@ -19,11 +19,13 @@ AT_ONCE = timedelta(0)
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# State on the executors' disks instead of their heaps, so that a long backlog cannot exhaust memory.
-# Each batch saves only its changes to the checkpoint, from which a lost executor's state is rebuilt.
-_STATE_DEFAULTS = {
+_STREAM_DEFAULTS = {
+    # State on the executors' disks instead of their heaps, so that a long backlog cannot exhaust memory.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    # Each batch saves only its changes to the checkpoint, from which a lost executor's state is rebuilt.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without a trigger interval, an idle stream would list its source a hundred times a second.
+    "spark.sql.streaming.pollingDelay": "100ms",
 }
 
 # On a mounted folder, Spark's default way of renaming a checkpoint file starts several shell commands.
@@ -82,4 +84,4 @@ def start_table_sink(
 def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """The settings that a stream takes along when it starts."""
     files = _MOUNTED_FOLDER_DEFAULTS if Folder(spark, checkpoint).is_mounted() else {}
-    return {**_STATE_DEFAULTS, **listing_defaults(spark), **files}
+    return {**_STREAM_DEFAULTS, **listing_defaults(spark), **files}

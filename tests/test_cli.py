@@ -9,7 +9,7 @@ import pytest
 
 from candlemill.cli import WINDOW_STREAMS, main
 from tests.odd_archive import write_archive
-from tests.support import bar, event
+from tests.support import at, bar, event
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,7 @@ def test_status_versions_and_history(run):
     [history] = run(f"history {{lake}} --version {versions['latest_version']}")
 
     assert status["ai_analysis"] == {"anomaly_detected": True, "status": "Warning: Unusual Activity!"}
+    assert len(run("versions {lake} --all")) == versions["latest_version"] + 1
     assert history["data"][-1] == {"time": "12:30 AM", "price": status["metrics"]["close"]}
 
 
@@ -100,3 +101,15 @@ def test_a_report_says_when_it_prints_only_some_rows(run, tmp_path, capsys):
     archive = write_archive(tmp_path, {"gold_bars": [bar(minute, 1.0) for minute in range(3)]})
     assert len(run(f"report recent_closes {archive} --show 2")) == 2
     assert "--output" in capsys.readouterr().err
+
+
+def test_a_report_divides_the_archive_at_the_moment_given(run, tmp_path):
+    bars = [bar(version, 1.0, version=version) for version in (1, 2)]
+    commits = [(version, at(minutes=version), "append") for version in (1, 2)]
+    archive = write_archive(tmp_path, {"gold_bars": bars, "gold_commits": commits})
+
+    [added] = run(f"report gold_version_diff {archive} --split-at 2025-01-01T00:02")
+
+    assert added["commit_version"] == 2
+    with pytest.raises(SystemExit, match="does not divide"):
+        run(f"report recent_closes {archive} --split-at 2025-01-01")
