@@ -80,10 +80,10 @@ def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
 
 
 def spread_scan(rows: DataFrame) -> DataFrame:
-    """Deal a freshly read input out to all cores if it would leave most of them idle.
+    """Deal a freshly read input out to all cores if it would leave half of them idle.
 
     JSON compresses so well that one small file can hold minutes of parsing. An input with enough
     partitions, as any large one has, is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < rows.rdd.getNumPartitions() < cores / 2 else rows
+    return rows.repartition(cores) if 0 < rows.rdd.getNumPartitions() <= cores / 2 else rows

@@ -43,13 +43,28 @@ def test_few_distinct_hours_each_get_a_regime_from_calm_upwards(spark, points):
     assert_rows(regimes.with_regime(hours), [(*point, regime) for regime, point in enumerate(points)] * 3)
 
 
+def examples_of(spark, rows):
+    return table(spark, "move double, move_surprise double, volume_surge double, label boolean", rows)
+
+
 def test_without_both_classes_every_bar_gets_even_odds(spark):
-    columns = ", ".join([*(f"{name} double" for name in incidents.FEATURES), "label boolean"])
-    examples = table(spark, columns, [(1.0, 2.0, 3.0, True), (0.0, 0.0, 1.0, True)])
+    examples = examples_of(spark, [(1.0, 2.0, 3.0, True), (0.0, 0.0, 1.0, True)])
     scored = incidents.with_incident_probability(examples, incidents.fit_incident_model(examples))
     assert_rows(scored, [(0.5,), (0.5,)], "probability")
 
 
+def test_other_features_than_the_move_count_only_if_the_labels_support_them(spark):
+    random = Random(7)
+    points = [(random.random(), random.random(), random.random()) for _ in range(300)]
+    noisy = examples_of(spark, [(*point, random.random() < 0.3) for point in points])
+    by_volume = examples_of(spark, [(*point, point[2] > 0.7) for point in points])
+
+    cautious = incidents.fit_incident_model(noisy).first()
+
+    assert cautious.move > 0 and cautious.move_surprise == cautious.volume_surge == 0
+    assert incidents.fit_incident_model(by_volume).first().volume_surge > 1
+
+
 def test_later_bars_change_no_incident_feature(spark):
     random = Random(4)
     rows = [bar(n, random.uniform(9, 11), volume=random.uniform(1, 9), open=10.0) for n in range(-40, 40)]
