@@ -36,7 +36,9 @@ class Lookup:
         if self.n_bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.rows), self._keys, how)
         n_tasks = shuffle_partitions(rows.sparkSession)
-        bucket = F.pmod(F.xxhash64(*self._keys), _BUCKETS_PER_TASK * n_tasks)
+        # Equal keys hash alike only if their types are equal too.
+        typed_keys = [F.col(key).try_cast(self.rows.schema[key].dataType) for key in self._keys]
+        bucket = F.pmod(F.xxhash64(*typed_keys), _BUCKETS_PER_TASK * n_tasks)
         hot = F.broadcast(_hot_buckets(rows.select(bucket.alias("_bucket")), n_tasks))
 
         def with_salts(side: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def rows(spark):
 
 @pytest.fixture
 def names(spark):
-    return table(spark, "key bigint, name string", [(key, f"name {key}") for key in range(900)])
+    """Its key has a narrower type than that of the rows."""
+    return table(spark, "key int, name string", [(key, f"name {key}") for key in range(900)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
