@@ -115,7 +115,10 @@ def _rounded(
 
 
 def _fill_sequence(slots: list[np.ndarray], left: np.ndarray) -> Counter[int]:
-    """Give each slot the longest piece of its class that fits, then fill the gap with the best fits."""
+    """Give each slot the longest piece of its class that fits, then fill the gap with the best fits.
+
+    The shortest of several slots counts as gap, because it has to make up for the others' exact lengths.
+    """
     left, taken, room = left.copy(), Counter(), len(left) - 1
 
     def take(length: int, count: int) -> None:
@@ -124,7 +127,7 @@ def _fill_sequence(slots: list[np.ndarray], left: np.ndarray) -> Counter[int]:
         left[length] -= count
         room -= length * count
 
-    for members in slots:
+    for members in slots[:-1] or slots:
         if len(fitting := members[(left[members] > 0) & (members <= room)]):
             take(int(fitting[-1]), 1)
     while len(fitting := np.flatnonzero(left[: room + 1])):
