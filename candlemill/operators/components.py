@@ -8,6 +8,7 @@ of passes however long its chains are, and never gather a component in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.operators.skew import join_lookup
 from candlemill.sources.scratch import cut_lineage
 
 
@@ -28,14 +29,14 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge's lower end on to that end's own lowest neighbour, if it has a lower one."""
     onward = edges.groupBy("node").agg(F.min("lower").alias("lowest"))
-    moved = edges.join(onward.withColumnRenamed("node", "lower"), "lower", "left")
+    moved = join_lookup(edges, onward.withColumnRenamed("node", "lower"), ["lower"], "left")
     return moved.select("node", F.coalesce("lowest", "lower").alias("lower")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("lower").alias("lowest"))
-    others = edges.join(lowest, "node").where(F.col("lower") != F.col("lowest"))
+    others = join_lookup(edges, lowest, ["node"]).where(F.col("lower") != F.col("lowest"))
     return lowest.union(others.select("lower", "lowest")).toDF("node", "lower").distinct()
 
 
