@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -43,11 +43,16 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
-def bounded(batches: Iterable[pa.RecordBatch], column: str = "text", n_bytes: int = BATCH_BYTES) -> Batches:
+def bounded(batches: Batches, column: str = "text", n_bytes: int = BATCH_BYTES) -> Batches:
     """The same rows in even batches that hold at most ``n_bytes`` of ``column``, plus one row."""
+    return by_size(batches, lambda batch: pc.binary_length(batch[column]), n_bytes)
+
+
+def by_size(batches: Batches, sizes: Callable[[pa.RecordBatch], pa.Array], limit: int) -> Batches:
+    """The same rows in even batches whose ``sizes`` add up to at most ``limit``, plus one row."""
     for batch in batches:
-        before = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())
-        n_parts = before[-1] // n_bytes + 1
+        before = offsets_of(sizes(batch).fill_null(0).to_numpy())
+        n_parts = before[-1] // limit + 1
         for start, stop in runs(before[:-1] * n_parts // (before[-1] + 1)):
             yield batch.slice(start, stop - start)
 

@@ -40,9 +40,8 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return unique_rows(texts)
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace ``text``, and keep ``n_chars`` true where the table has it."""
-    docs = docs.withColumn("text", text)
+def recounted(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars`` up to date after a change of ``text``, if the table has that column."""
     if "n_chars" not in docs.columns:
         return docs
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)

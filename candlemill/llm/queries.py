@@ -1,14 +1,19 @@
 """Each operator applied to a whole corpus with its production settings, as ``(spark, data_dir)`` queries.
 
-Bulky outputs, such as token ids and texts, are reported by their checksums, so that runs can be compared.
+Most bulky outputs are reported by their checksums, so that runs are easy to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm.corpus import in_fold, read_table
+from candlemill.llm.katz import fit_katz, score_documents
 from candlemill.llm.language import fit_language_model, identify_languages
+from candlemill.llm.near_duplicates import near_duplicate_groups
+from candlemill.llm.neighbours import nearest_neighbours
 from candlemill.llm.packing import cut_pieces, place_pieces
+from candlemill.llm.pieces import decode_pieces, encode_pieces
+from candlemill.llm.repeats import remove_repeats
 from candlemill.llm.secret_samples import labelled_samples
 from candlemill.llm.secrets import find_secrets, fit_secret_model
 from candlemill.llm.token_files import read_token_files, write_token_files
@@ -52,3 +57,42 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*pattern_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def word_pair_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by shingles of two words."""
+    return near_duplicate_groups(read_table(spark, data_dir), shingle_words=2)
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes or more, and a checksum of the rest."""
+    return remove_repeats(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability. A seventh of them are held out from training."""
+    docs, held_out = read_table(spark, data_dir), in_fold(2, 7)
+    model = fit_katz(docs.where(~held_out))
+    train_tokens = F.lit(model.summary.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and a checksum of the text that they decode to."""
+    return decode_pieces(encode_pieces(read_table(spark, data_dir))).select(
+        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256")
+    )

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.corpus import document_texts, unique_rows, with_text
+from candlemill.llm.corpus import document_texts, recounted, unique_rows
 from candlemill.llm.expressions import accumulated, indexes, let
 
 # The kinds of span. Those that start together are listed in this order.
@@ -98,13 +98,11 @@ def redact_secrets(
     Texts without a secret, null ones among them, stay as they are.
     """
     text = F.col("text")
-    return with_text(
-        unique_rows(docs),
-        let(
-            _spans(text, model, min_bits),
-            lambda spans: F.when(F.size(spans) > 0, _redacted(text, spans, placeholder)).otherwise(text),
-        ),
+    redacted = let(
+        _spans(text, model, min_bits),
+        lambda spans: F.when(F.size(spans) > 0, _redacted(text, spans, placeholder)).otherwise(text),
     )
+    return recounted(unique_rows(docs).withColumn("text", redacted))
 
 
 def _spans(text: Column, model: SecretModel, min_bits: float) -> Column:
