@@ -9,6 +9,7 @@ from io import StringIO
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,13 @@ NAN, INF = math.nan, math.inf
 MIDNIGHT = datetime(2025, 1, 1, tzinfo=UTC)
 
 
+def recorded_folder(name):
+    """The folder of recorded tables with this name."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def at(seconds=0, minutes=0, days=0):
     """An instant, counted from a UTC midnight."""
     return MIDNIGHT + timedelta(seconds=seconds, minutes=minutes, days=days)
