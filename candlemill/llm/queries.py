@@ -19,6 +19,35 @@ from candlemill.llm.secrets import find_secrets, fit_secret_model
 from candlemill.llm.token_files import read_token_files, write_token_files
 from candlemill.sources.scratch import scratch_folder
 
+# DuckDB SQL for what ``embedding_neighbours`` approximates.
+EXACT_NEIGHBOURS_SQL = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+      AND list_bool_or([x <> 0 FOR x IN embedding])
+)
+SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector) AS score,
+       row_number() OVER (PARTITION BY q.vec_id ORDER BY score DESC, v.vec_id) AS rank
+FROM usable q JOIN usable v ON q.vec_id % 20 = 0 AND q.vec_id <> v.vec_id
+QUALIFY rank <= 20
+"""
+
+# DuckDB SQL for all but the last column of ``language_model_scores``. It needs a function ``crc32(text)``.
+UNIGRAM_SCORES_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out, unnest(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') || [' end']) AS token
+    FROM documents
+),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, (SELECT n FROM totals) AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (SELECT n + v + 1 FROM totals))) AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter of them are held out from training."""
