@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?\d[\d.eE+-]*+"
+_DECIMAL_TEXT = r"(?i)\A\s*[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|nan|inf|infinity)\s*\z"
+
 _FLAW = "_flaw"
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -45,6 +49,29 @@ def json_at(parsed: Column | str, path: str, sql_type: str) -> Column:
     return F.try_variant_get(parsed, path.replace("$", "$[0]", 1), sql_type)
 
 
+def member_text(text: Column, key: str) -> Column:
+    """The JSON text of the object under a top-level key of valid JSON, with every number as it was written.
+
+    A flat object that only strings precede is cut straight out. Otherwise the numbers pass through
+    Spark's parser disguised as strings, because it would round them to doubles.
+    """
+    after_strings = rf'\A\s*\{{(?:\s*{_STRING}\s*:\s*{_STRING}\s*,)*+\s*"{key}"\s*:\s*'
+    flat = F.regexp_extract_all(text, F.lit(rf'{after_strings}(\{{(?:[^"{{}}]++|{_STRING})*+\}})'), 1)
+
+    # No text holds its own checksum, so this marks nothing but the disguised numbers.
+    mark = F.md5(text)
+    next_number = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})'
+    disguised = F.regexp_replace(text, F.lit(next_number), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    marked_number = F.concat(F.lit('"'), mark, F.lit('([^"]*+)"'))
+    nested = F.regexp_replace(F.get_json_object(disguised, f"$.{key}"), marked_number, F.lit("$1"))
+    return F.coalesce(F.get(flat, 0), nested)
+
+
+def decimal_number(text: Column) -> Column:
+    """Decimal text as a double; null for anything else, such as the ``12d`` or ``0x1p3`` that Java takes."""
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+
+
 def json_type(sql_type: Column | str) -> Column:
     """The JSON name for a result of ``schema_of_variant``: string, number, boolean, null, array or object."""
     family = F.regexp_extract(sql_type, "^[A-Z]+", 0)

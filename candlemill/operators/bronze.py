@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.payloads import if_string, json_at, json_type, with_fields, with_json
+from candlemill.functions.payloads import (
+    decimal_number,
+    if_string,
+    json_at,
+    json_type,
+    with_fields,
+    with_json,
+)
 from candlemill.operators.gaps import sequence_gaps
 from candlemill.schemas import TRADE_EVENT
 
@@ -26,7 +33,7 @@ def decode_trades(records: DataFrame) -> DataFrame:
     """
     fields = [F.col("_event")[key].alias(key) for key in TRADE_EVENT.names]
     decoded = with_fields(records, "payload", TRADE_EVENT, "_event").select(*records.columns, *fields)
-    amounts = {key: F.col(key).try_cast("double") for key in ("p", "q")}
+    amounts = {key: decimal_number(F.col(key)) for key in ("p", "q")}
     return decoded.withColumns({"s": if_string(F.col("s")), **amounts})
 
 

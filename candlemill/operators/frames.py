@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.clock import MILLISECOND, MINUTE, elapsed, period_number
-from candlemill.functions.payloads import if_string, json_at, once, with_json
+from candlemill.functions.payloads import if_string, json_at, member_text, once, with_json
 from candlemill.operators.ordered import Series, with_previous
 from candlemill.operators.skew import Lookup
 
@@ -32,7 +32,7 @@ def inspect_frames(frames: DataFrame) -> DataFrame:
         .when(has_no_data, "not_object")
         .otherwise("data_not_object")
     )
-    text = F.when(is_wrapped, F.get_json_object("payload", "$.data")).otherwise(F.col("payload"))
+    text = F.when(is_wrapped, member_text(F.col("payload"), "data")).otherwise(F.col("payload"))
     return (
         with_json(frames, "payload", "_frame")
         .withColumn("_wrapped", json_at("_frame", "$.data", _ROUTING_KEYS))

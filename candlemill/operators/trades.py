@@ -9,12 +9,14 @@ from candlemill.functions.clock import MINUTE, interval_text, period_number, per
 from candlemill.operators.bars import EVENT_ORDER
 from candlemill.operators.ordered import Series, Total, first_rows, running
 from candlemill.operators.silver import QUANTILE_ACCURACY
-from candlemill.operators.skew import join_lookup
+from candlemill.operators.skew import crowded_groups, join_lookup
 
 # A price is a spike outside these multiples of its minute's median, given enough trades to tell.
 SPIKE_BAND = (0.8, 1.25)
 MIN_TRADES_FOR_SPIKE = 5
 
+_MEDIAN_ACCURACY = 10_000
+
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 _SKETCH_REGISTER_BITS = 14
 
@@ -102,21 +104,22 @@ def price_spikes(trades: DataFrame) -> DataFrame:
     )
     in_minute = Window.partitionBy(*minute)
     levels = (
-        trades.groupBy(*minute, "price")
-        .count()
-        .withColumn("up_to_here", F.sum("count").over(in_minute.orderBy("price")))
+        _with_level(trades, minute)
+        .groupBy(*minute, "level")
+        .agg(F.count("*").alias("count"), F.min("price").alias("low"), F.max("price").alias("high"))
+        .withColumn("up_to_here", F.sum("count").over(in_minute.orderBy("level")))
         .withColumn("n_trades", F.sum("count").over(in_minute))
         .where(F.col("n_trades") >= MIN_TRADES_FOR_SPIKE)
     )
     past_half = 2 * F.col("up_to_here") - F.col("n_trades")
-    lower_middle = F.min(F.when(past_half >= 0, F.col("price")))
-    upper_middle = F.min(F.when(past_half > 0, F.col("price")))
+    lower_middle = F.min(F.when(past_half >= 0, F.col("level")))
+    upper_middle = F.min(F.when(past_half > 0, F.col("level")))
     spiky = (
         levels.groupBy(*minute, "n_trades")
         .agg(
             (lower_middle / 2 + upper_middle / 2).alias("median_price"),
-            F.min("price").alias("low"),
-            F.max("price").alias("high"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
         )
         .where(_is_spike("low") | _is_spike("high"))
         .drop("low", "high")
@@ -128,6 +131,19 @@ def price_spikes(trades: DataFrame) -> DataFrame:
     )
 
 
+def _with_level(trades: DataFrame, minute: list[str]) -> DataFrame:
+    """Add a ``level`` that has the same median as the price, and few values even in a crowded minute.
+
+    There, prices are clamped between two estimated quantiles that are sure to enclose the median.
+    """
+    if not (crowded := crowded_groups(trades, minute)):
+        return trades.withColumn("level", F.col("price"))
+    shares = [0.5 - 2 / _MEDIAN_ACCURACY, 0.5 + 2 / _MEDIAN_ACCURACY]
+    middle = F.percentile_approx("price", shares, _MEDIAN_ACCURACY).alias("middle")
+    bounded = join_lookup(trades, crowded.join_to(trades).groupBy(*minute).agg(middle), minute, "left")
+    return bounded.withColumn("level", F.least(F.greatest("price", F.col("middle")[0]), F.col("middle")[1]))
+
+
 def _is_spike(price: str) -> Column:
     return ~F.col(price).between(*(F.col("median_price") * factor for factor in SPIKE_BAND))
 

@@ -15,6 +15,9 @@ TURNOVER_PER_BAR = 10_000
 # Bounds the list of bars that a storm of identical trades is unfolded through.
 _BARS_PER_CHUNK = 4096
 
+_WHOLE = "decimal(38, 0)"
+_LAST_BAR = 2**63 - 1
+
 _ORDER = (*EVENT_ORDER, "volume")
 
 
@@ -23,10 +26,11 @@ def turnover_bars(trades: DataFrame, bar_value: int = TURNOVER_PER_BAR) -> DataF
 
     A trade's value is rounded down to a whole number. Its ``bar_no`` is the value of all earlier
     trades divided by ``bar_value``; trades are never split, so a large one makes numbers skip.
+    The numbers stop at the greatest 64-bit integer, whose bar takes all trades from there on.
     """
     lots, in_order = _ordered_lots(trades)
     placed = running(
-        lots.withColumn("value", F.floor(turnover())),
+        lots.withColumn("value", _rounded_down(turnover())),
         in_order,
         value_through=Total(F.sum, F.col("value") * F.col("copies")),
         position=Total(F.sum, F.lit(1)),
@@ -47,6 +51,13 @@ def turnover_bars(trades: DataFrame, bar_value: int = TURNOVER_PER_BAR) -> DataF
     )
 
 
+def _rounded_down(value: Column) -> Column:
+    """A positive double's exact whole part. Beyond 2 ** 90 it would lead past the last bar anyway."""
+    value = F.least(value, F.lit(2.0**90))
+    high = F.floor(value / 2**32)
+    return high.cast(_WHOLE) * 2**32 + F.floor(value - high * 2.0**32)
+
+
 def _ordered_lots(trades: DataFrame) -> tuple[DataFrame, Series]:
     """Identical trades merged into lots with a number of ``copies``, and the blocks to order them in.
 
@@ -65,20 +76,28 @@ def _ordered_lots(trades: DataFrame) -> tuple[DataFrame, Series]:
 
 def _deal_copies_to_bars(lots: DataFrame, bar_value: int) -> DataFrame:
     """One row per bar that a lot of identical trades reaches, with the ``n_trades`` it puts there."""
-    value, copies = F.col("value"), F.col("copies")
-    start = F.col("value_through") - value * copies
-    bars_crossed = floor_div(F.col("value_through") - value, bar_value) - floor_div(start, bar_value)
-    last_step = F.least(bars_crossed, copies - 1)
+    start = F.col("value_through") - F.col("value") * F.col("copies")
+    # Counted from the lot's first bar, with no copy worth more than a bar, the dealing needs only longs.
+    lots = lots.withColumn("start", start).withColumns(
+        {
+            "used": (F.col("start") % bar_value).cast("long"),
+            "worth": F.least("value", F.lit(bar_value)).cast("long"),
+        }
+    )
+    used, worth, copies, step = F.col("used"), F.col("worth"), F.col("copies"), F.col("step")
+    last_step = floor_div(used + worth * (copies - 1), bar_value)
     chunk_end = F.least(F.col("chunk") + _BARS_PER_CHUNK - 1, last_step)
-    bar_no = floor_div(start + F.col("step") * F.greatest(value, F.lit(bar_value)), bar_value)
+    before = F.col("start") + step * F.greatest("value", F.lit(bar_value))
+    within_range = F.least(before, F.lit(_LAST_BAR).cast(_WHOLE) * bar_value)
+    bar_no = F.call_function("div", within_range, F.lit(bar_value))
 
     def copies_before(bar: Column) -> Column:
-        return F.least(F.greatest(ceil_div(bar * bar_value - start, value), F.lit(0)), copies)
+        return F.least(F.greatest(ceil_div(bar * bar_value - used, worth), F.lit(0)), copies)
 
-    share = copies_before(F.col("bar_no") + 1) - copies_before(F.col("bar_no"))
+    share = copies_before(step + 1) - copies_before(step)
     return (
         lots.withColumn("chunk", F.explode(F.sequence(F.lit(0), last_step, F.lit(_BARS_PER_CHUNK))))
         .withColumn("step", F.explode(F.sequence("chunk", chunk_end)))
         .withColumn("bar_no", bar_no)
-        .withColumn("n_trades", F.when(bars_crossed == 0, copies).otherwise(share))
+        .withColumn("n_trades", F.when(last_step == 0, copies).otherwise(share))
     )

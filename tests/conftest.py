@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.maxMetadataStringLength": "1000",
+            # Each of the many tiny state stores would otherwise reserve megabytes of disk.
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

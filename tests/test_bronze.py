@@ -27,6 +27,8 @@ def test_each_field_is_read_or_null_on_its_own(spark):
         ({"E": 2**62}, {"timestamp": None}),
         ({"s": 7}, {"symbol": None}),
         ({"s": " a}é "}, {"symbol": " a}é "}),
+        ({"p": "12d", "q": "12f"}, {"price": None, "volume": None}),
+        ({"p": "0x1p3", "q": "+.5E1"}, {"price": None, "volume": 5.0}),
         ({"p": 0.0006}, {"price": 0.0006}),
         ({"p": " 1e3 "}, {"price": 1000.0}),
         ({"p": "1,5"}, {"price": None}),

@@ -1,6 +1,7 @@
 """Feed frames. The broken payloads are made up for the tests."""
 
 import json
+from decimal import Decimal
 
 from candlemill import schemas
 from candlemill.operators import frames
@@ -70,3 +71,18 @@ def test_silence_is_null_under_two_frames_and_zero_for_simultaneous_ones(spark):
     health = frames.connection_health(table(spark, schemas.FRAMES, rows), subscriptions_of(spark, ["aaa"], 4))
     expected = [(1, 1, None), (2, 2, 0), (3, 3, 7_199_001), (4, 0, None)]
     assert_rows(health, expected, "connection_id", "n_frames", "longest_silence_ms")
+
+
+def test_unwrapping_keeps_every_number_exactly(spark):
+    flat = '{"e": "trade", "p": 12345678901.123456789, "q": 1e400, "note": "a \\" } 1.10"}'
+    long_text = "\\n" * 9_000
+    nested = '{"e": "trade", "x": {"y": [-0.10000000000000000001, true, "7", 1E-400]}, "z": "%s"}' % long_text
+    envelopes = ['{"stream": "a", "data": %s}', '{"id": 1.5, "x": {"data": {}}, "d\\u0061ta":\n%s, "n": 2}']
+    sent = [(each, envelope % each) for each in (flat, nested) for envelope in envelopes]
+
+    rows = records(trade_events(spark, [frame for _, frame in sent]).orderBy("frame_id"))
+
+    def exactly(text):
+        return json.loads(text, parse_float=Decimal)
+
+    assert [exactly(row["event"]) for row in rows] == [exactly(each) for each, _ in sent]

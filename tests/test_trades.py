@@ -24,7 +24,14 @@ def test_copies_fill_turnover_bars_as_if_dealt_one_by_one(spark, price):
     assert_rows(turnover_bars(trades_of(spark, trades)), expected.items(), "bar_no", "n_trades")
 
 
-@pytest.mark.parametrize("operator", [turnover_bars, markouts])
+def test_huge_trades_only_make_turnover_bars_skip(spark):
+    prices = [1e19, 1.2345678901234567e21, 5.0, 1e300, 7.0, 8.0]
+    numbers = [0, 10**15, (10**19 + int(prices[1])) // 10_000, 2**63 - 1]
+    bars = turnover_bars(trades_of(spark, [trade(second, price) for second, price in enumerate(prices)]))
+    assert_rows(bars, zip(numbers, [1, 1, 2, 2]), "bar_no", "n_trades")
+
+
+@pytest.mark.parametrize("operator", [turnover_bars, markouts, price_spikes])
 def test_splitting_a_burst_of_trades_changes_no_result(monkeypatch, spark, operator):
     random = Random(1)
     seconds = [*range(-2000, 2000, 70), *random.choices([-3, 0, 2, 60, 119.999, 120], k=400)]
