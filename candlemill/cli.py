@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import math
 import sys
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -58,7 +59,7 @@ OPTIONS = {
     "--records-per-file": {
         "type": int,
         "default": medallion.BACKFILL_RECORDS,
-        "help": "the most records in one file of a folder topic",
+        "help": "the most records to publish in one file of a folder topic",
     },
     "--frames": {"required": True, "help": "folder that the feed's frames arrive in"},
     "--frame-format": {"choices": ["parquet", "text"], "default": "parquet", "help": "text is one per line"},
@@ -70,6 +71,9 @@ OPTIONS = {
     "--silver-trigger": {"type": seconds, "default": medallion.SILVER_TRIGGER, "help": "the same for Silver"},
     "--max-lead": {"type": seconds, "help": "ignore trades dated more seconds than this into the future"},
     "--once": {"action": "store_true", "help": "process what has arrived without pausing, then stop"},
+    "--grace": {"type": float, "default": math.inf, "help": "seconds that a stop waits for a running batch"},
+    "--no-alerts": {"action": "store_true", "help": "only answer, without recording alerts"},
+    "--before": {"type": instant, "required": True, "help": "move the trades ingested before this moment"},
     "--width": {"type": seconds, "default": MINUTE, "help": "seconds per bar"},
     "--version": {"type": int, "required": True, "help": "a version of the table"},
     "--as-of": {"type": int, "metavar": "VERSION", "help": "read this version instead of the newest"},
@@ -89,7 +93,7 @@ OPTIONS = {
 LAKE = ("--lake", "--table")
 TOPIC = ("--topic", "--records-per-file")
 FEED = ("--frames", "--frame-format", "--subscribe")
-PACE = ("--trigger", "--once")
+PACE = ("--trigger", "--once", "--grace")
 RESULT = ("--output", "--show")
 
 _commands: list[tuple[Command, Sequence[str], dict[str, object]]] = []
@@ -144,10 +148,11 @@ def chain(spark: SparkSession, args: Namespace) -> DataFrame:
     return medallion.frames_to_status(*_feed(spark, args), _topic(spark, args), _lake(spark, args))
 
 
-@command(*LAKE, "--symbols", *RESULT)
+@command(*LAKE, "--symbols", "--no-alerts", *RESULT)
 def status(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Give each symbol's latest bar and whether it is anomalous."""
-    return serving.serve_status(_lake(spark, args).gold, args.symbols)
+    """Give each symbol's latest bar and whether it is anomalous, and alert if it is."""
+    lake = _lake(spark, args)
+    return serving.serve_status(lake.gold, args.symbols, None if args.no_alerts else lake.alerts)
 
 
 @command(*LAKE, "--all", *RESULT)
@@ -163,6 +168,12 @@ def history(spark: SparkSession, args: Namespace) -> DataFrame:
     return serving.serve_price_history(_lake(spark, args).gold, args.version, args.symbols)
 
 
+@command(*LAKE, "--version", "--symbols", *RESULT)
+def headlines(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give each symbol's latest bar and headline price as Gold stood at a version."""
+    return serving.serve_headlines(_lake(spark, args).gold, args.version, args.symbols)
+
+
 @command(*LAKE, *PACE)
 def charts(spark: SparkSession, args: Namespace) -> Streams:
     """Follow Gold and keep every symbol's rolling chart current."""
@@ -202,8 +213,8 @@ def refit(spark: SparkSession, args: Namespace) -> Streams:
     lake = _lake(spark, args)
     checkpoint = lake.checkpoint("refit_alerts")
 
-    def read_history() -> DataFrame:
-        return lake.gold.read().join(lake.gold.commits(), "commit_version")
+    def read_history() -> tuple[DataFrame, DataFrame]:
+        return lake.gold.read(), lake.gold.commits()
 
     new_bars = lake.gold.stream(checkpoint)
     query = followers.start_refit_alerts(new_bars, read_history, lake.refit_alerts, checkpoint, args.trigger)
@@ -255,6 +266,21 @@ def compact(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+@command(*LAKE)
+def pack(spark: SparkSession, args: Namespace) -> None:
+    """Copy Gold's small commits into large files, as `stream` does while it runs. All versions stay."""
+    _lake(spark, args).gold.pack()
+
+
+@command(*LAKE, "--before")
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Move old trades from Silver to silver_archive, and list the folders that Silver no longer needs."""
+    lake = _lake(spark, args)
+    maintenance.archive_old_trades(lake.silver, lake.silver_archive, args.before)
+    for folder in lake.silver.superseded_folders(by="replace"):
+        print(folder)
+
+
 @command("table_name", *LAKE, "--as-of", *RESULT)
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a table, or export it as plain Parquet."""
@@ -293,6 +319,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
                 outcome.catch_up()
             else:
                 outcome.run_until_signalled()
+                outcome.stop(args.grace)
     elif outcome is not None and args.output:
         outcome.write.parquet(args.output)
     elif outcome is not None:

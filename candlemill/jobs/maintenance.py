@@ -1,14 +1,15 @@
 """Jobs that rebuild, repair and tidy the Silver and Gold tables. All are safe to run again."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.functions.clock import MINUTE
+from candlemill.functions.clock import MINUTE, utc_date
 from candlemill.operators.bars import current_bars, ohlcv_bars
 from candlemill.operators.bronze import decode_trades, to_silver
+from candlemill.operators.gold import same_measures
 from candlemill.operators.silver import (
     TRADE_KEY,
     deduplicate,
@@ -72,25 +73,44 @@ def split_by_quality(trades: DataFrame, clean: Table, quarantine: Table) -> Data
 def repair_gold(gold: BarTable, trades: DataFrame) -> DataFrame:
     """Upsert the trades' minute bars by symbol and window as one new version; null symbols match.
 
-    A later commit supersedes an earlier one, so only the bars that differ are written and no stored
-    file is touched. Returns the merged table with each bar's ``action``: updated, inserted or kept.
+    From that version on, each of these bars is a single row. Only the bars that are new, differ or were
+    stored twice are written. Returns the merged table with each bar's ``action``: updated, inserted or kept.
     """
-    offered = cut_lineage(ohlcv_bars(trades))
-    whole_bar = F.struct(*schemas.BARS.names).alias("bar")
-    stored = current_bars(gold.read()).select(whole_bar)
-    version = gold.append(offered.select(whole_bar).join(stored, "bar", "left_anti").select("bar.*"))
-
-    # The offered keys join the stored rows without a version, so they never supply values.
-    was_offered = F.bool_or(F.isnull("commit_version"))
-    was_stored = F.min("commit_version") < version
-    action = F.when(~was_offered, "kept").when(was_stored, "updated").otherwise("inserted")
-    newest = [F.max_by(name, "commit_version").alias(name) for name in schemas.BAR_MEASURES]
-    return (
-        gold.read(version)
-        .unionByName(offered.select(*schemas.BAR_KEY), allowMissingColumns=True)
-        .groupBy("window_start", "symbol")
-        .agg(*newest, action.alias("action"))
+    key, measures = F.struct(*schemas.BAR_KEY).alias("key"), F.struct(*schemas.BAR_MEASURES)
+    stored = gold.read().groupBy(key).agg(
+        F.max_by(measures, "commit_version").alias("stored"), F.count("*").alias("n_rows")
     )
+    rebuilt = ohlcv_bars(trades).select(key, measures.alias("rebuilt"))
+    offered = cut_lineage(rebuilt.join(stored, "key", "left"))
+    is_in_place = F.col("n_rows").eqNullSafe(1) & same_measures(F.col("stored"), F.col("rebuilt"))
+    version = gold.merge(offered.where(~is_in_place).select("key.*", "rebuilt.*").select(schemas.BARS.names))
+
+    action = F.when(F.isnull("n_rows"), "inserted").otherwise("updated")
+    actions = offered.select("key", action.alias("action"))
+    merged = current_bars(gold.read(version)).select(*schemas.BARS.names, key)
+    return merged.join(actions, "key", "left").drop("key").fillna("kept", ["action"])
+
+
+def archive_old_trades(silver: Table, archive: Table, cutoff: datetime) -> None:
+    """Move the trades ingested before ``cutoff`` into the archive, with the UTC ``trade_date`` of each.
+
+    The archive takes the rows first, and Silver's next version then lacks them. Both commits carry the
+    same tag, so a run that stopped between them is recognised, and finished before anything else moves.
+    """
+    last_move = next((commit for commit in reversed(archive.log()) if commit.tag), None)
+    if last_move and all(commit.tag != last_move.tag for commit in silver.log()):
+        trades = silver.read().drop("commit_version")
+        moved = archive.added_by(last_move.version).to(trades.schema)
+        silver.replace(trades.exceptAll(moved), last_move.tag)
+
+    version = silver.create().latest_version()
+    trades, tag = silver.read(version), f"archived-from-{version}"
+    is_old = F.coalesce(F.col("ingested_at") < cutoff, F.lit(False))
+    old = trades.where(is_old).drop("commit_version").withColumn("trade_date", utc_date("timestamp"))
+    archive.create(old.schema)
+    if not old.isEmpty():
+        archive.append(old, tag, merge_schema=True)
+        silver.replace(trades.where(~is_old), tag, based_on=version)
 
 
 def compact_history(gold: BarTable, version: int) -> None:

@@ -1,25 +1,35 @@
 """The questions that a dashboard asks of a stored Gold table, for some symbols or for all."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.operators.charts import CHART_POINTS, recent_closes
+from candlemill.jobs.alerting import alert_on_status
+from candlemill.operators.charts import CHART_POINTS, headlines, recent_closes
 from candlemill.operators.status import market_status, status_records
 from candlemill.operators.versions import latest_version
 from candlemill.sources.archive import no_rows
 from candlemill.sources.feed import symbol_rows
-from candlemill.sources.tables import BarTable, VersionUnavailable
+from candlemill.sources.scratch import cut_lineage
+from candlemill.sources.tables import BarTable, Table, VersionUnavailable
 
 
-def serve_status(gold: BarTable, symbols: Sequence[str] | None = None) -> DataFrame:
-    """The status record of each symbol. If Gold is missing, every symbol asked for is waiting."""
-    if symbols is None:
-        return status_records(market_status(gold.read()))
+def serve_status(
+    gold: BarTable, symbols: Sequence[str] | None = None, alerts: Table | None = None
+) -> DataFrame:
+    """The status record of each symbol. If Gold is missing, every symbol asked for is waiting.
+
+    With an ``alerts`` table, an anomalous latest bar is also recorded there, once.
+    """
     symbols = _stored_form(symbols)
-    return status_records(market_status(gold.read(symbols=symbols), symbol_rows(gold.spark, symbols)))
+    requests = None if symbols is None else symbol_rows(gold.spark, symbols)
+    status = market_status(gold.read(symbols=symbols), requests)
+    if alerts is not None:
+        status = cut_lineage(status)
+        alert_on_status(status, alerts)
+    return status_records(status)
 
 
 def serve_latest_version(gold: BarTable) -> DataFrame:
@@ -32,27 +42,45 @@ def serve_price_history(
 ) -> DataFrame:
     """Per symbol, its last closes at a version as ``data``, a list of ``time`` and ``price``.
 
-    ``status`` is ``success``, ``empty`` without bars, or ``error`` if the version cannot be read.
-    When all symbols were asked for, that error is a single row without a symbol.
+    ``status`` is ``success``, ``empty`` without bars, or ``error`` if the version cannot be read, which
+    ``message`` then explains. When all symbols were asked for, that error is a single row without a symbol.
     """
-    symbols = None if symbols is None else _stored_form(symbols)
-    try:
-        bars, fallback = gold.read(version, symbols), "empty"
-    except VersionUnavailable:
-        bars, fallback = no_rows(gold.spark, schemas.VERSIONED_BARS), "error"
-        symbols = [None] if symbols is None else symbols
+    served = _at_version(gold, version, symbols, lambda bars: price_series(bars, count))
+    return served.withColumn("data", F.coalesce("data", F.array()))
+
+
+def serve_headlines(gold: BarTable, version: int, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Per symbol, its latest bar and headline price at a version, with a status as for its history."""
+    return _at_version(gold, version, symbols, headlines)
+
 
+def price_series(bars: DataFrame, count: int = CHART_POINTS) -> DataFrame:
+    """Per symbol, its last closes as ``data``, oldest first."""
     points = F.sort_array(F.collect_list(F.struct("seq", F.struct("time", "price").alias("point"))))
-    series = recent_closes(bars, count).groupBy("symbol").agg(points["point"].alias("data"))
+    return recent_closes(bars, count).groupBy("symbol").agg(points["point"].alias("data"))
+
+
+def as_successes(answers: DataFrame, version: int) -> DataFrame:
+    """Answers by symbol in the shape of a time-travel response."""
+    status, at_version = F.lit("success").alias("status"), F.lit(version).cast("long").alias("version")
+    return answers.select("symbol", status, at_version, *answers.drop("symbol").columns)
+
+
+def _at_version(
+    gold: BarTable, version: int, symbols: Sequence[str] | None, answer: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    symbols, message = _stored_form(symbols), None
+    try:
+        bars = gold.read(version, symbols)
+    except VersionUnavailable as error:
+        bars, message = no_rows(gold.spark, schemas.VERSIONED_BARS), str(error)
+        symbols = [None] if symbols is None else symbols
+    served = as_successes(answer(bars), version)
     if symbols is not None:
-        series = symbol_rows(gold.spark, symbols).join(series, "symbol", "left")
-    return series.select(
-        "symbol",
-        F.when(F.isnull("data"), fallback).otherwise("success").alias("status"),
-        F.lit(version).cast("long").alias("version"),
-        F.coalesce("data", F.array()).alias("data"),
-    )
+        served = symbol_rows(gold.spark, symbols).join(served, "symbol", "left")
+    unanswered = {"status": "error" if message else "empty", "version": version}
+    return served.fillna(unanswered).withColumn("message", F.lit(message).cast("string"))
 
 
-def _stored_form(symbols: Sequence[str]) -> list[str]:
-    return sorted({symbol.upper() for symbol in symbols})
+def _stored_form(symbols: Sequence[str] | None) -> list[str] | None:
+    return None if symbols is None else sorted({symbol.upper() for symbol in symbols})

@@ -1,15 +1,20 @@
 """How the anomaly detector does on bars that it was not fitted on."""
 
+from collections.abc import Iterator
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions import trees
 from candlemill.functions.clock import utc_date
 from candlemill.functions.numbers import is_finite
-from candlemill.models.forest import FEATURES, bar_features, detect, fit_and_score, score_cut
+from candlemill.models import forest
+from candlemill.models.forest import FEATURES, bar_features, detect, score_cut
 from candlemill.operators.bars import usable_bars
-from candlemill.operators.skew import join_lookup
+from candlemill.operators.skew import Lookup, spread_groups
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import cut_lineage
 
@@ -44,24 +49,41 @@ def walk_forward(bars: DataFrame, since: date | None = None) -> DataFrame:
     """Per symbol and UTC date: how that day's bars score in a forest fitted on all earlier days.
 
     Every date's cut needs the scores of its whole past under its own forest, so the work grows with
-    the number of dates. A daily job passes ``since`` and evaluates only the new ones.
+    the number of dates. A bar is shuffled only once, though: its shard grows each date's forest in turn.
+    A daily job passes ``since`` and evaluates only the new dates.
     """
     features = _finite_features(bars).withColumn("own_date", utc_date("window_start"))
-    evaluated = features if since is None else features.where(F.col("own_date") >= since)
-    calendars = evaluated.groupBy("symbol").agg(F.collect_set("own_date").alias("dates"))
-    from_own_date = F.filter("dates", lambda day: day >= F.col("own_date"))
-    folds = (
-        join_lookup(features, calendars, ["symbol"])
-        .withColumn("bar_date", F.explode(from_own_date))
-        .drop("dates")
+    history = Window.partitionBy("symbol")
+    counted = features.groupBy("symbol", "own_date").count()
+    sizes = F.sum("count").over(history.orderBy("own_date")), forest.shards_for(F.sum("count").over(history))
+    days = Lookup(counted.withColumns(dict(zip(("n_so_far", "n_shards"), sizes))), ["symbol", "own_date"])
+
+    # A bar that no tree might take the day after it is not taken later either, among still more bars.
+    in_pool = forest.may_be_sampled(F.col("n_so_far"))
+    pooled = forest.with_lots(days.join_to(features)).withColumn("in_pool", in_pool)
+    evaluated = days.rows if since is None else days.rows.where(F.col("own_date") >= since)
+    dates = evaluated.where(F.col("n_so_far") - F.col("count") >= forest.MIN_BARS_TO_FIT).select(
+        "symbol", F.explode(forest.all_shards()).alias("shard"), F.col("own_date").alias("bar_date")
     )
+    needed = ["symbol", "shard", "own_date", "seed", "lot", "in_pool", "is_own", *FEATURES]
+    shards = forest.in_shards(pooled).select(needed)
+    grow = forest.forest_grower()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = pa.Table.from_batches(batches).combine_chunks()
+        for day in shard["bar_date"].drop_null():
+            fitted = grow(shard.filter(pc.field("in_pool") & (pc.field("own_date") < day)))
+            scored = shard.filter(pc.field("is_own") & (pc.field("own_date") <= day))
+            scores = trees.score(fitted, scored.select(FEATURES))
+            columns = [scored["symbol"], scored["own_date"], pa.repeat(day, len(scored)), scores]
+            yield from pa.table(columns, ["symbol", "own_date", "bar_date", "score"]).to_batches()
 
-    fold = ["symbol", "bar_date"]
     is_training = F.col("own_date") < F.col("bar_date")
     todays_score = F.when(~is_training, F.col("score"))
     return (
-        fit_and_score(folds, is_training, fold)
-        .groupBy(*fold)
+        spread_groups(shards.unionByName(dates, allowMissingColumns=True), "symbol", "shard")
+        .applyInArrow(score, "symbol string, own_date date, bar_date date, score double")
+        .groupBy("symbol", "bar_date")
         .agg(
             F.count_if(is_training).alias("n_train"),
             F.count(todays_score).alias("n_scored"),

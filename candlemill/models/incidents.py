@@ -1,8 +1,5 @@
 """A supervised model, shared by all symbols, that recognises the first bar of a crash or spike."""
 
-import math
-from collections.abc import Sequence
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,15 +14,13 @@ FEATURES = ("move", "move_surprise", "volume_surge")
 
 BASELINE_MINUTES = 30
 
-# Enough to keep the weights finite when a few labels separate perfectly.
-_REGULARISATION = 0.001
+# Labels are few and partly wrong. A mostly absolute penalty leaves a feature out unless it clearly helps.
+_REGULARISATION = 0.02
+_ABSOLUTE_SHARE = 0.9
 
 # Tasks finish in any order, which moves the fitted weights in their last digits.
 _WEIGHT_DECIMALS = 6
 
-# Even where the labels say nothing, a larger move stays the likelier incident.
-_MIN_MOVE_WEIGHT = 0.001
-
 
 def incident_features(bars: DataFrame) -> DataFrame:
     """Scale-free features of each current bar, from the bar itself and the half hour before it.
@@ -54,30 +49,16 @@ def fit_incident_model(labelled: DataFrame) -> DataFrame:
     """
     examples = cut_lineage(labelled.select(F.col("label").cast("double"), *FEATURES))
     n_examples, n_incidents = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    weights = _justified_weights(examples, n_examples) if 0 < n_incidents < n_examples else {}
+    weights = _fitted_weights(examples) if 0 < n_incidents < n_examples else {}
     rounded = {name: round(weights.get(name, 0.0), _WEIGHT_DECIMALS) for name in ("intercept", *FEATURES)}
     one_row = labelled.sparkSession.range(1, numPartitions=1)
     return one_row.select(*(F.lit(weight).alias(name) for name, weight in rounded.items()))
 
 
-def _justified_weights(examples: DataFrame, n_examples: int) -> dict[str, float]:
-    """Weights for all features if the Bayesian information criterion favours that, else for ``move`` alone.
-
-    Labels are few and partly wrong, and weights fitted to their noise would rank worse than ``move``.
-    """
-    simple, simple_loss = _fit(examples, ["move"])
-    full, full_loss = _fit(examples, FEATURES)
-    if 2 * n_examples * (simple_loss - full_loss) > (len(FEATURES) - 1) * math.log(n_examples):
-        return full
-    return {**simple, "move": max(simple["move"], _MIN_MOVE_WEIGHT)}
-
-
-def _fit(examples: DataFrame, features: Sequence[str]) -> tuple[dict[str, float], float]:
-    """The weights of a model on some features, and its mean training loss."""
-    vectors = examples.withColumn("features", array_to_vector(F.array(*features)))
-    fitted = LogisticRegression(regParam=_REGULARISATION).fit(vectors)
-    weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
-    return {"intercept": fitted.intercept, **weights}, fitted.summary.objectiveHistory[-1]
+def _fitted_weights(examples: DataFrame) -> dict[str, float]:
+    vectors = examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    fitted = LogisticRegression(regParam=_REGULARISATION, elasticNetParam=_ABSOLUTE_SHARE).fit(vectors)
+    return {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
 
 
 def with_incident_probability(features: DataFrame, model: DataFrame) -> DataFrame:

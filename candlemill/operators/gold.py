@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.clock import (
@@ -81,6 +81,15 @@ def freshness(bars: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def same_measures(left: Column, right: Column) -> Column:
+    """Whether two structs of a bar's measures are equal, but for the order in which volume was summed."""
+    drift = F.abs(F.try_divide(left.total_volume, right.total_volume) - 1)
+    agrees = F.equal_null(left.total_volume, right.total_volume) | (drift < _SUM_TOLERANCE).eqNullSafe(True)
+    for name in BAR_PRICES:
+        agrees &= F.equal_null(left[name], right[name])
+    return agrees
+
+
 def reconcile(bars: DataFrame, trades: DataFrame) -> DataFrame:
     """Per symbol and UTC date: how the current bars compare with bars rebuilt from the trades.
 
@@ -92,14 +101,10 @@ def reconcile(bars: DataFrame, trades: DataFrame) -> DataFrame:
         return minutes.select(F.struct(*BAR_KEY).alias("key"), F.struct(*BAR_MEASURES).alias(name))
 
     stored, rebuilt = F.col("stored"), F.col("rebuilt")
-    drift = F.abs(F.try_divide("stored.total_volume", "rebuilt.total_volume") - 1)
-    agrees = F.equal_null("stored.total_volume", "rebuilt.total_volume") | (drift < _SUM_TOLERANCE)
-    for name in BAR_PRICES:
-        agrees &= F.equal_null(stored[name], rebuilt[name])
     outcome = (
         F.when(stored.isNull(), "missing")
         .when(rebuilt.isNull(), "unverified")
-        .when(agrees, "matching")
+        .when(same_measures(stored, rebuilt), "matching")
         .otherwise("differing")
     )
     outcomes = ("matching", "differing", "missing", "unverified")

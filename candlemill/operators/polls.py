@@ -13,9 +13,9 @@ from candlemill.functions.clock import (
     utc_wall_clock,
 )
 from candlemill.functions.labels import clock_label
-from candlemill.functions.payloads import if_number, json_at, once, with_json
+from candlemill.functions.payloads import if_number, if_string, json_at, once, with_json
 from candlemill.operators.charts import CHART_POINTS, rolling_series
-from candlemill.operators.ordered import Series, first_rows
+from candlemill.operators.ordered import Series, Total, first_rows, running
 from candlemill.operators.skew import join_lookup
 
 POLL_OUTCOMES = ("failed", "waiting", "unusable", "shown")
@@ -61,6 +61,37 @@ def dashboard_series(responses: DataFrame, count: int = CHART_POINTS) -> DataFra
     return rolling_series(offers, polls, count).select("viewer_id", "seq", "symbol", "time", "price")
 
 
+def live_state(responses: DataFrame) -> DataFrame:
+    """What each dashboard shows after each poll: whether it is ``waiting``, its ``price`` and its badge.
+
+    The price is that of the viewer's latest response with a non-zero close. It outlasts failed polls and
+    switches of symbol, so ``price_symbol`` says whose it is. The badge is hidden while waiting.
+    """
+    is_object = F.col("payload").rlike(r"\A\s*\{") & F.isnotnull("body")
+    says_waiting = if_string(json_at("body", "$.status", "variant")).eqNullSafe("waiting")
+    is_answer = F.coalesce(F.col("http_status").between(200, 299) & is_object & ~says_waiting, F.lit(False))
+    read = with_json(responses, "payload", "body").select(
+        "viewer_id",
+        "symbol",
+        *_POLL_ORDER,
+        (~is_answer).alias("waiting"),
+        if_number(json_at("body", "$.metrics.close", "variant")).alias("price"),
+        (F.to_json(json_at("body", "$.ai_analysis.anomaly_detected", "variant")) == "true").alias("flagged"),
+    )
+    is_priced = ~F.col("waiting") & (F.col("price") != 0)
+    priced = F.when(is_priced, F.struct(*_POLL_ORDER, "price", "symbol", "flagged"))
+    polls = Series(["viewer_id"], _POLL_ORDER, [period_number("received_at", 10 * MINUTE)])
+    return running(read, polls, shown=Total(F.max, priced)).select(
+        "response_id",
+        "viewer_id",
+        "symbol",
+        "waiting",
+        "shown.price",
+        F.col("shown.symbol").alias("price_symbol"),
+        (~F.col("waiting") & F.col("shown.flagged").eqNullSafe(True)).alias("anomaly_badge"),
+    )
+
+
 def poll_health(responses: DataFrame) -> DataFrame:
     """Per symbol and hour: the polls by outcome, and the seconds since the end of the bars they showed."""
     since_start = F.timestamp_diff("MICROSECOND", F.col("bar_time"), utc_wall_clock("received_at"))

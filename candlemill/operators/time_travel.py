@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.clock import MINUTE, period_number
+from candlemill.functions.clock import HOUR, MILLISECOND, period_number
 from candlemill.operators.charts import BAR_ORDER, CHART_POINTS, point_columns
 from candlemill.operators.ordered import Series, Total, as_of, first_rows
+from candlemill.operators.skew import join_lookup
 from candlemill.operators.status import MIN_BARS_TO_REPORT, readiness_text
 from candlemill.operators.versions import by_version
 from candlemill.sources.scratch import cut_lineage
 
+# The short blocks spread a burst of requests over many tasks.
+_REQUEST_BLOCKS = (HOUR, 100 * MILLISECOND)
+
 
 def price_histories(
     requests: DataFrame, bars: DataFrame, commits: DataFrame, count: int = CHART_POINTS
@@ -27,12 +31,10 @@ def price_histories(
         return F.slice(F.sort_array(F.flatten(lists), asc=False), 1, count)
 
     asked = requests.select("request_id", F.upper("symbol").alias("symbol"), "commit_version")
-    contenders = first_rows(bars, ["symbol", "commit_version"], [F.desc("window_start")], count)
+    reachable = _reachable(bars, asked)
+    contenders = first_rows(reachable, ["symbol", "commit_version"], [F.desc("window_start")], count)
     recent = Total(F.collect_list, F.array(F.struct(*BAR_ORDER, "close")), finish=newest)
-    versions = commits.select("commit_version", F.lit(True).alias("is_readable"))
-    answered = as_of(asked, contenders, by_version("symbol"), recent=recent).join(
-        versions, "commit_version", "left"
-    )
+    answered = _with_readability(as_of(asked, contenders, by_version("symbol"), recent=recent), commits)
 
     points = F.when(F.col("is_readable"), F.reverse("recent"))
     status = F.when(F.isnull("is_readable"), "error").when(F.isnull("bar"), "empty")
@@ -46,12 +48,42 @@ def price_histories(
     )
 
 
+def headline_prices(requests: DataFrame, bars: DataFrame, commits: DataFrame) -> DataFrame:
+    """For each request, the latest close of its ``symbol`` at its ``commit_version``.
+
+    ``status`` is as for :func:`price_histories`. An error has a ``reason`` (``no_version``, ``no_table``
+    or ``unknown_version``) and a ``message`` for the user, and spoils no other request.
+    """
+    asked = requests.select("request_id", F.upper("symbol").alias("symbol"), "commit_version")
+    latest = Total(F.max, F.struct(*BAR_ORDER, "close"))
+    answered = as_of(asked, _reachable(bars, asked), by_version("symbol"), latest=latest)
+
+    oldest, newest = commits.agg(F.min("commit_version"), F.max("commit_version")).first()
+    if newest is None:
+        reason, explanation = "no_table", "there is no table"
+    else:
+        reason, explanation = "unknown_version", f"it is not among the table's versions, {oldest} to {newest}"
+    is_readable, is_unnamed = F.isnotnull("is_readable"), F.isnull("commit_version")
+    message = F.concat(F.lit("Version "), "commit_version", F.lit(f" cannot be read: {explanation}"))
+    bar = F.when(is_readable, F.col("latest"))
+    return _with_readability(answered, commits).select(
+        "request_id",
+        "symbol",
+        "commit_version",
+        F.when(~is_readable, "error").when(F.isnull("latest"), "empty").otherwise("success").alias("status"),
+        bar["window_start"].alias("window_start"),
+        bar["close"].alias("price"),
+        F.when(is_unnamed, "no_version").when(~is_readable, reason).alias("reason"),
+        F.when(is_unnamed, "The request names no version").when(~is_readable, message).alias("message"),
+    )
+
+
 def status_at_request_time(requests: DataFrame, bars: DataFrame, commits: DataFrame) -> DataFrame:
     """For each request, the version that was committed when it was made and the bar it could see."""
     versioned = as_of(
         requests.select("request_id", F.upper("symbol").alias("symbol"), "requested_at"),
         commits.withColumnRenamed("committed_at", "requested_at"),
-        Series([], ["requested_at"], [period_number("requested_at", 10 * MINUTE)]),
+        Series([], ["requested_at"], [period_number("requested_at", each) for each in _REQUEST_BLOCKS]),
         commit_version=Total(F.max, F.col("commit_version")),
     )
     seen = as_of(
@@ -71,3 +103,15 @@ def status_at_request_time(requests: DataFrame, bars: DataFrame, commits: DataFr
         F.when(is_ready, F.col("latest.window_start")).alias("window_start"),
         F.when(is_ready, F.col("latest.close")).alias("close"),
     )
+
+
+def _reachable(bars: DataFrame, asked: DataFrame) -> DataFrame:
+    """The bars of the requested symbols, up to the greatest version that each is asked at."""
+    reach = asked.groupBy("symbol").agg(F.max("commit_version").alias("reach"))
+    return join_lookup(bars, reach, ["symbol"]).where("commit_version <= reach").drop("reach")
+
+
+def _with_readability(requests: DataFrame, commits: DataFrame) -> DataFrame:
+    """Add ``is_readable``, which is true or null. Many requests may name one version."""
+    versions = commits.select("commit_version", F.lit(True).alias("is_readable"))
+    return join_lookup(requests, versions, ["commit_version"], "left")

@@ -35,7 +35,7 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each symbol with a model, whether its latest bar is anomalous."""
+    """For each symbol, whether its latest bar is anomalous; false if it cannot have a model."""
     return forest.latest_anomaly(_bars(spark, data_dir))
 
 
@@ -79,11 +79,10 @@ def stream_anomaly_scoring(spark: SparkSession, data_dir: str, trained_at: datet
 def stream_refit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver Gold one day of commits at a time, refit after each, and return the alerts raised."""
     commits = read_archive(spark, data_dir, "gold_commits")
-    history = _bars(spark, data_dir).join(commits, "commit_version")
-    lake = Lakehouse.in_scratch(spark)
+    bars, lake = _bars(spark, data_dir), Lakehouse.in_scratch(spark)
     alerts, checkpoint = lake.refit_alerts, lake.checkpoint("refit_alerts")
-    with Replay(history, by_date("committed_at")) as replay:
-        replay.run(start_refit_alerts(replay.stream(), lambda: history, alerts, checkpoint, AT_ONCE))
+    with Replay(bars.join(commits, "commit_version"), by_date("committed_at")) as replay:
+        replay.run(start_refit_alerts(replay.stream(), lambda: (bars, commits), alerts, checkpoint, AT_ONCE))
     return alerts.read().select(*BAR_KEY, "alert_date", "price", "status")
 
 

@@ -3,21 +3,20 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.jobs.maintenance import replay_into_silver
 from candlemill.operators import bronze
 from candlemill.operators.skew import spread_scan
 from candlemill.plans.moments import HANDOVER
-from candlemill.sources.archive import read_archive
+from candlemill.sources.archive import archive_path, read_archive
 from candlemill.sources.lakehouse import Lakehouse
+from candlemill.sources.topics import FolderTopic
+from candlemill.streaming.control import Streams
 from candlemill.streaming.medallion import start_backfill, start_silver
 from candlemill.streaming.replay import Replay, split_at
 from candlemill.streaming.sinks import AT_ONCE
 
-_MAX_RECORDS_PER_CORE = 1_000_000
-
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the decoder reads in every record, by offset and under the feed's own field names."""
@@ -30,14 +29,11 @@ def typed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.to_silver(decoded_records(spark, data_dir))
 
 
-def bronze_to_silver_backfill(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Backfill Silver from the start of the topic, throttled to one bounded file per core and batch."""
-    records = _records(spark, data_dir)
-    cores = spark.sparkContext.defaultParallelism
-    records_per_file = min(records.count() // (batches * cores) + 1, _MAX_RECORDS_PER_CORE)
-    lake, limit = Lakehouse.in_scratch(spark), records_per_file * cores
-    with Replay(records, F.lit(0), records_per_file) as replay:
-        replay.run(start_backfill(replay.topic(), lake.silver, lake.checkpoint("silver"), limit, AT_ONCE))
+def bronze_to_silver_backfill(spark: SparkSession, data_dir: str, max_records: int = 8_192) -> DataFrame:
+    """Backfill Silver from the start of the topic, at most ``max_records`` at a time and without pauses."""
+    lake, topic = Lakehouse.in_scratch(spark), FolderTopic(spark, archive_path(data_dir, "bronze_records"))
+    with Streams(start_backfill(topic, lake.silver, lake.checkpoint("silver"), max_records, AT_ONCE)) as job:
+        job.catch_up()
     return lake.silver.read().select(schemas.TRADES.names)
 
 

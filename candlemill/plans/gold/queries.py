@@ -78,6 +78,11 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.reconcile(_bars(spark, data_dir), read_archive(spark, data_dir, "silver_trades"))
 
 
+def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison for the Silver and Gold tables that were kept of an earlier run."""
+    return health.reconcile(*(read_archive(spark, data_dir, name) for name in ("audit_bars", "audit_trades")))
+
+
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, data_dir, "gold_bars")
 

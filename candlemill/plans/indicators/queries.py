@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import bars, correlation, falls, indicators
+from candlemill.operators import backtest, bars, correlation, falls, indicators
 from candlemill.sources.archive import read_archive
 
 
@@ -36,6 +36,11 @@ def smoothed_trend_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.trend_indicators(_bars(spark, data_dir))
 
 
+def breakout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position that a 20-bar breakout rule would have taken, and its compounded result."""
+    return backtest.breakout_positions(_bars(spark, data_dir))
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's worst fall from a peak, and when it recovered."""
     return falls.max_drawdown(_bars(spark, data_dir))

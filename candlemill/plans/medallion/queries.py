@@ -50,7 +50,7 @@ def bronze_to_gold_live(spark: SparkSession, data_dir: str, deliveries: int = 3)
         with start_medallion(replay.topic(), lake) as live:
             while replay.deliver_next():
                 live.wait(SILVER_TRIGGER.total_seconds())
-        catch_up_medallion(replay.topic(), lake)
+            live.catch_up()
     return lake.gold.read()
 
 

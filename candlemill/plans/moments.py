@@ -7,3 +7,6 @@ CUTOFF = datetime(2025, 3, 6, tzinfo=UTC)
 
 # Replays of the Bronze topic start, or stop and restart, at this append time.
 HANDOVER = datetime(2025, 3, 9, tzinfo=UTC)
+
+# Two nightly runs move the trades ingested before these moments out of Silver.
+ARCHIVE_CUTOFFS = (datetime(2025, 3, 7, tzinfo=UTC), datetime(2025, 3, 8, tzinfo=UTC))

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.jobs.serving import serve_price_history
+from candlemill.jobs.alerting import answer_and_alert
+from candlemill.jobs.serving import as_successes, price_series
 from candlemill.operators import charts, polls, status, time_travel
 from candlemill.operators.skew import spread_scan
 from candlemill.operators.versions import version_before
@@ -30,6 +31,12 @@ def market_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def status_requests_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every status request's answer, and whether it was the one that raised its symbol's alert."""
+    alerts = Lakehouse.in_scratch(spark).alerts
+    return answer_and_alert(_requests(spark, data_dir, "status"), _bars(spark, data_dir), alerts)
+
+
 def requested_symbol_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of every symbol that a request names, in whatever case it was typed."""
     return status.for_symbols(_bars(spark, data_dir), read_archive(spark, data_dir, "api_requests"))
@@ -53,9 +60,9 @@ def recent_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_history(spark: SparkSession, data_dir: str, before: datetime = CUTOFF) -> DataFrame:
     """Every symbol's time-travel response at the last version before a moment, ``data`` as JSON."""
-    commits = read_archive(spark, data_dir, "gold_commits")
-    gold = Lakehouse.in_scratch(spark).gold.import_history(_bars(spark, data_dir), commits)
-    responses = serve_price_history(gold, version_before(commits, before) or 0)
+    version = version_before(read_archive(spark, data_dir, "gold_commits"), before) or 0
+    bars = _bars(spark, data_dir).where(F.col("commit_version") <= version)
+    responses = as_successes(price_series(bars), version)
     return responses.withColumn("data", F.to_json("data", {"ignoreNullFields": "false"}))
 
 
@@ -68,6 +75,15 @@ def price_history_at_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def time_travel_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every time-travel request, the headline price at its version, or why that cannot be read."""
+    return time_travel.headline_prices(
+        _requests(spark, data_dir, "timetravel"),
+        _bars(spark, data_dir),
+        read_archive_or_empty(spark, data_dir, "gold_commits"),
+    )
+
+
 def status_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every status request, the bar that it could see at the moment it was made."""
     return time_travel.status_at_request_time(
@@ -82,6 +98,11 @@ def dashboard_rolling_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.dashboard_series(_responses(spark, data_dir))
 
 
+def dashboard_live_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dashboard's headline price, anomaly badge and waiting state after every poll."""
+    return polls.live_state(_responses(spark, data_dir))
+
+
 def dashboard_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and hour, the polls that failed without a word, and how old the bars on screen were."""
     return polls.poll_health(_responses(spark, data_dir))

@@ -1,9 +1,15 @@
 """The quality of Silver: resends, broken rows, lost ids, and the effects of arriving late."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlemill.jobs.maintenance import split_by_quality, write_deduplicated
+from candlemill.functions.clock import utc_date
+from candlemill.jobs.maintenance import archive_old_trades, split_by_quality, write_deduplicated
 from candlemill.operators import silver
+from candlemill.plans.moments import ARCHIVE_CUTOFFS
 from candlemill.sources.archive import read_archive
 from candlemill.sources.lakehouse import Lakehouse
 
@@ -21,6 +27,26 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_by_quality(_trades(spark, data_dir), lake.silver_clean, lake.silver_quarantine)
 
 
+def silver_archive_old_trades(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = ARCHIVE_CUTOFFS
+) -> DataFrame:
+    """Move old trades into the archive at each cutoff, and count what both tables then hold by date."""
+    lake = Lakehouse.in_scratch(spark)
+    lake.silver.append(_trades(spark, data_dir))
+    for cutoff in cutoffs:
+        archive_old_trades(lake.silver, lake.silver_archive, cutoff)
+    recent = lake.silver.read().withColumns({"trade_date": utc_date("timestamp"), "store": F.lit("silver")})
+    return (
+        recent.unionByName(lake.silver_archive.read().withColumn("store", F.lit("archive")))
+        .groupBy("store", "trade_date", "symbol")
+        .agg(
+            F.count("*").alias("n_trades"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+    )
+
+
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of trade ids that never reached Silver, so that they can be fetched again."""
     return silver.trade_id_gaps(_trades(spark, data_dir))

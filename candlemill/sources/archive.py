@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
-from candlemill.sources.folders import Folder
+from candlemill.sources.folders import Folder, follow_files
 
 ARCHIVE_SCHEMAS = {
     "feed_frames": schemas.FRAMES,
@@ -17,6 +17,8 @@ ARCHIVE_SCHEMAS = {
     "api_requests": schemas.REQUESTS,
     "status_responses": schemas.RESPONSES,
     "bar_labels": schemas.LABELS,
+    "audit_trades": schemas.SILVER,
+    "audit_bars": schemas.VERSIONED_BARS,
 }
 
 
@@ -39,7 +41,7 @@ def read_archive_or_empty(spark: SparkSession, data_dir: str, name: str) -> Data
 
 def stream_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An archived table as a stream whose rows all arrive in the first batch."""
-    reader = spark.readStream.schema(ARCHIVE_SCHEMAS[name])
+    reader = follow_files(spark).schema(ARCHIVE_SCHEMAS[name])
     return reader.parquet(archive_path(data_dir, name), recursiveFileLookup=True)
 
 

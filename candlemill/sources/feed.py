@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import schemas
+from candlemill.sources.folders import follow_files
 
 FrameFormat = Literal["parquet", "text"]
 
 
 def stream_frames(spark: SparkSession, path: str, frame_format: FrameFormat = "parquet") -> DataFrame:
     """Follow a folder of frames: Parquet files of ``schemas.FRAMES``, or text with one frame per line."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = follow_files(spark).option("recursiveFileLookup", True)
     if frame_format == "parquet":
         return reader.schema(schemas.FRAMES).parquet(path)
     return reader.text(path).select(F.current_timestamp(), "value").toDF("received_at", "payload")

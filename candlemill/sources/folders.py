@@ -7,6 +7,12 @@ from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def follow_files(spark: SparkSession) -> DataStreamReader:
+    """A reader for a stream of files. By default Spark passes over those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "1000000d")
 
 
 @dataclass(frozen=True)
@@ -36,16 +42,18 @@ class Folder:
         """The sorted names of the children that start with ``prefix``; none if it is missing."""
         if not self.exists():
             return []
-        # The paths cross from the JVM as one text, {a,b}; a call per child would be slow for long lists.
-        children = self._file_system().listStatus(self._hadoop_path())
-        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(children)
-        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        names = (path.rpartition("/")[2] for path in listing.strip("{}").split(","))
+        children = self._paths(self._file_system().listStatus(self._hadoop_path()))
+        names = (path.rpartition("/")[2] for path in children)
         return sorted(name for name in names if name.startswith(prefix))
 
-    def staging(self) -> Folder:
+    def names_holding(self, pattern: str, child: str) -> set[str]:
+        """The names of the children that match a glob and have a ``child``. None of them is listed."""
+        found = self._file_system().globStatus((self / pattern / child)._hadoop_path())
+        return {path.split("/")[-2] for path in self._paths(found) if path.endswith(f"/{child}")}
+
+    def staging(self) -> OwnFolder:
         """A fresh child to write into before publishing. Spark's readers skip ``_`` folders."""
-        return self / "_staging" / uuid.uuid4().hex
+        return OwnFolder(self.spark, (self / "_staging" / uuid.uuid4().hex).path)
 
     def publish_as(self, target: Folder) -> None:
         """Rename this folder, so that all its files appear under ``target`` at once."""
@@ -75,6 +83,11 @@ class Folder:
         finally:
             stream.close()
 
+    def _paths(self, statuses: JavaObject | None) -> list[str]:
+        """The paths cross from the JVM as one text, {a,b}; a call for each would be slow for long lists."""
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths).strip("{}").split(",")
+
     def _java_class(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, name)
 
@@ -85,14 +98,23 @@ class Folder:
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-class TemporaryFolder(Folder):
-    """A folder that makes itself, under a new unique name, and lasts at most as long as the application."""
+class OwnFolder(Folder):
+    """A folder that this application made under a new unique name. No other kind is ever deleted."""
 
-    def __init__(self, parent: Folder, label: str):
-        super().__init__(parent.spark, (parent / f"{label}-{uuid.uuid4().hex}").path)
-        self.create()
-        self._file_system().deleteOnExit(self._hadoop_path())
+    def moved_to(self, target: Folder) -> OwnFolder:
+        """Publish it as ``target``, which must not exist, and return it under that name."""
+        self.publish_as(target)
+        return OwnFolder(self.spark, target.path)
 
     def discard(self) -> None:
         """Free its space now."""
         self._file_system().delete(self._hadoop_path(), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that makes itself, and lasts at most as long as the application."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, (parent / f"{label}-{uuid.uuid4().hex}").path)
+        self.create()
+        self._file_system().deleteOnExit(self._hadoop_path())

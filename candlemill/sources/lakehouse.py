@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 
 from candlemill import schemas
 from candlemill.sources.scratch import scratch_folder
-from candlemill.sources.tables import BarTable, Table, UpsertTable
+from candlemill.sources.tables import BarTable, DatedTable, Table, UpsertTable
 
-_KINDS = {"gold": BarTable, "upserted_bars": UpsertTable}
+_KINDS = {"gold": BarTable, "upserted_bars": UpsertTable, "silver_archive": DatedTable}
 
 # These tables read as empty while they are missing.
 _SCHEMAS = {"silver": schemas.SILVER, "gold": schemas.BARS, "alerts": schemas.ALERTS}
@@ -28,6 +28,7 @@ class Lakehouse:
         self.rejected_frames = self.table("rejected_frames")
         self.unidentified_records = self.table("unidentified_records")
         self.silver = self.table("silver")
+        self.silver_archive = self.table("silver_archive")
         self.silver_deduplicated = self.table("silver_deduplicated")
         self.silver_clean = self.table("silver_clean")
         self.silver_quarantine = self.table("silver_quarantine")

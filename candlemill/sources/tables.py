@@ -2,13 +2,15 @@
 
 Every row carries the ``commit_version`` that added it, so time travel is a filter. Every write goes
 to a folder of its own, ``commit=<version>_<kind>_<time>_<tag>``, that appears by one rename: readers
-never see half a write, and nothing is overwritten or deleted. A table has one writer at a time and
-needs the atomic rename that Spark's streaming checkpoints need too.
+never see half a write, and nothing is overwritten. A table has one writer at a time and needs the atomic
+rename that Spark's streaming checkpoints need too.
 """
 
 from __future__ import annotations
 
+import re
 import time
+from collections import deque
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
@@ -22,11 +24,21 @@ from candlemill.functions.clock import DAY, period_number
 from candlemill.operators.bars import current_bars
 from candlemill.session import listing_defaults, session_defaults, shuffle_partitions
 from candlemill.sources.archive import no_rows
-from candlemill.sources.folders import Folder
+from candlemill.sources.folders import Folder, OwnFolder, follow_files
 
 _SCHEMA_NOTE = "_schema"
 _IMPORTED_COMMITS = "_commits"
 _FOLLOWED_BASE_NOTE = "followed_base"
+_PACKS = "_packs"
+
+# This many commits of bars are rewritten as one pack, and as many packs as a larger one.
+PACK_COMMITS = 16
+
+_SAFE_SYMBOL = "[A-Z0-9]{1,64}"
+_OTHER_KEY = "-other"
+
+# For up to this many symbols, looking for their folders is cheaper than listing those of all.
+_FEW_SYMBOLS = 8
 
 
 class VersionUnavailable(LookupError):
@@ -36,8 +48,9 @@ class VersionUnavailable(LookupError):
 class Commit(NamedTuple):
     """One write to a table. ``tag`` names the streaming batch that made it, if any.
 
-    ``kind`` is ``create`` for the empty version 0, ``append`` or ``replace`` for a new version, ``import``
-    for all versions up to this one at once, or ``compact`` for a stand-in for those.
+    ``kind`` is ``create`` for the empty version 0, ``append``, ``merge`` or ``replace`` for a new version,
+    ``import`` for all versions up to this one at once, or ``compact`` for a stand-in for those. A ``pack``
+    is a copy of what was added after the version in its ``tag``, up to its own.
     """
 
     version: int
@@ -73,12 +86,11 @@ class Table:
         self.path = path
         self._folder = Folder(spark, path)
         self._declared = schema
+        self._own_copies: deque[OwnFolder] = deque()
 
     def log(self) -> list[Commit]:
         """The table's writes by version. A compaction follows the commit whose version it takes."""
-        labels = (name.removeprefix("commit=") for name in self._folder.names("commit="))
-        commits = map(Commit.from_label, labels)
-        return sorted(commits, key=lambda commit: (commit.version, commit.kind == "compact"))
+        return _commits_in(self._folder)
 
     def latest_version(self) -> int | None:
         """The newest version, or None if the table is missing."""
@@ -88,10 +100,6 @@ class Table:
         """The oldest version that can still be read."""
         return _oldest_version(self.log())
 
-    def has_commit(self, tag: str) -> bool:
-        """Whether the streaming batch with this tag has been committed."""
-        return any(commit.tag == tag for commit in self.log())
-
     def commits(self) -> DataFrame:
         """One row per version: ``commit_version``, ``committed_at`` and ``commit_kind``."""
         log = self.log()
@@ -136,11 +144,11 @@ class Table:
             label = next((commit.label for commit in reversed(log) if commit.is_base), "")
             progress.write_note(_FOLLOWED_BASE_NOTE, label)
 
-        wanted = F.split_part("commit", F.lit("_"), F.lit(2)).isin("append", "import")
+        wanted = F.split_part("commit", F.lit("_"), F.lit(2)).isin("append", "merge", "import")
         if label:
             is_newer = F.col("commit_version") > Commit.from_label(label).version
             wanted = (F.col("commit") == label) | (wanted & is_newer)
-        rows = self.spark.readStream.schema(self._scan_schema(self._schema_at(log[-1])))
+        rows = follow_files(self.spark).schema(self._scan_schema(self._schema_at(log[-1])))
         return rows.parquet(self.path).where(wanted).drop(*self._partition_columns)
 
     def create(self, schema: StructType | None = None) -> Self:
@@ -156,10 +164,28 @@ class Table:
         """
         return self._commit(rows, "append", tag, merge_schema)
 
-    def replace(self, rows: DataFrame, tag: str = "") -> int:
-        """Make ``rows`` the whole table as a new version. Earlier versions stay readable."""
+    def replace(self, rows: DataFrame, tag: str = "", based_on: int | None = None) -> int:
+        """Make ``rows`` the whole table as a new version. Earlier versions stay readable.
+
+        If the rows were derived from the version ``based_on``, that must still be the newest.
+        """
+        if based_on is not None and based_on != self.latest_version():
+            raise RuntimeError(f"Another writer has committed to {self.path} since version {based_on}")
         return self._commit(rows, "replace", tag)
 
+    def append_batch(self, rows: DataFrame, tag: str, merge_schema: bool = False) -> int:
+        """Append a batch of a stateful stream, and return the newest version. An empty batch makes none."""
+        return self._commit(rows, "append", tag, merge_schema, is_stateful=True)
+
+    def refresh(self, rows: DataFrame, tag: str, keep_copies: int, is_stateful: bool = False) -> None:
+        """Replace the table with a stream's batch, and free all but the last ``keep_copies`` such copies.
+
+        Only copies that this very object wrote are freed. Their versions can then no longer be read.
+        """
+        self._commit(rows, "replace", tag, is_stateful=is_stateful)
+        while len(self._own_copies) > max(keep_copies, 1):
+            self._own_copies.popleft().discard()
+
     def insert_missing(self, rows: DataFrame, key: Sequence[str], tag: str = "") -> int:
         """Append, as a new version, the rows whose non-null ``key`` the table lacks."""
         if self.log():
@@ -186,47 +212,65 @@ class Table:
         rows = rows.drop("commit_version")
         self._publish(self._stage(rows, version), rows.schema, version, "compact")
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that compaction has made needless, for the operator to archive or remove.
+    def superseded_folders(self, by: str = "compact") -> list[str]:
+        """The folders before the newest write of the kind ``by``, for the operator to archive or remove.
 
         The library leaves them in place, because a running query may still be reading them.
         """
         log = self.log()
-        newest = max((place for place, commit in enumerate(log) if commit.kind == "compact"), default=0)
+        newest = max((place for place, commit in enumerate(log) if commit.kind == by), default=0)
         return [self._commit_folder(commit).path for commit in log[:newest]]
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str, merge_schema: bool = False) -> int:
+    def _commit(
+        self, rows: DataFrame, kind: str, tag: str, merge_schema: bool = False, is_stateful: bool = False
+    ) -> int:
         log = self.log()
-        for commit in log:
-            if tag and commit.tag == tag:
-                return commit.version
+        if done := [commit.version for commit in log if tag and commit.tag == tag]:
+            if is_stateful:
+                # Spark saves a batch's state only while its rows are read.
+                rows.write.format("noop").mode("append").save()
+            return done[0]
         rows = rows.drop("commit_version")
         schema = rows.schema
-        if log and kind == "append":
+        if log and kind != "replace":
             schema = _widened(self._schema_at(log[-1]), schema, merge_schema)
-        latest = log[-1].version if log else None
-        version = (latest or 0) + 1
+        version = log[-1].version + 1 if log else 1
         staged = self._stage(rows, version)
-        if self.latest_version() != latest:
-            raise RuntimeError(f"Another writer committed to {self.path} during this write")
-        self._publish(staged, schema, version, kind, tag)
+        if is_stateful and kind == "append" and self._is_empty(staged, schema):
+            staged.discard()
+            return version - 1
+        published = self._publish(staged, schema, version, kind, tag)
+        # Of two writers that race for a version, at least the later one sees the other and withdraws.
+        rivals = [name for name in self._folder.names(f"commit={version:012d}_") if "_compact_" not in name]
+        if len(rivals) > 1:
+            published.moved_to(staged).discard()
+            raise RuntimeError(f"Another writer committed version {version} of {self.path}")
+        if kind == "replace":
+            self._own_copies.append(published)
         return version
 
-    def _stage(self, rows: DataFrame, version: int) -> Folder:
+    def _is_empty(self, staged: Folder, schema: StructType) -> bool:
+        if len(self._partition_columns) > 1:
+            return not staged.names(f"{self._partition_columns[1]}=")
+        return self.spark.read.schema(schema).parquet(staged.path).isEmpty()
+
+    def _stage(self, rows: DataFrame, version: int) -> OwnFolder:
         staged = self._folder.staging()
         versioned = rows.withColumn("commit_version", F.lit(version).cast("long"))
         self._writer(versioned).parquet(staged.path)
         return staged
 
-    def _publish(self, staged: Folder, schema: StructType, version: int, kind: str, tag: str = "") -> None:
+    def _publish(
+        self, staged: OwnFolder, schema: StructType, version: int, kind: str, tag: str = ""
+    ) -> OwnFolder:
         staged.write_note(_SCHEMA_NOTE, schema.toNullable().toDDL())
         commit = Commit(version, kind, time.time_ns() // 1_000_000, tag)
-        staged.publish_as(self._commit_folder(commit))
+        return staged.moved_to(self._commit_folder(commit))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
-    def _scan(self, version: int | None) -> DataFrame:
+    def _scan(self, version: int | None, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of a version with their partition columns. Other folders are not even listed."""
         log = self.log()
         if not log and version is None:
@@ -237,28 +281,55 @@ class Table:
         schema = self._schema_at(self._holder_of(version, log))
         reached = [commit for commit in log if commit.version <= version or commit.kind == "import"]
         base = next((commit for commit in reversed(reached) if commit.is_base), None)
-        if base is None:
-            return self._read_commits(reached, schema).where(F.col("commit_version") <= version)
-        later = self._read_commits(reached[reached.index(base) + 1 :], schema)
-        in_range = F.col("commit_version").between(base.version + 1, version)
-        return self._read_commits([base], schema).union(later.where(in_range))
+        added = reached if base is None else reached[reached.index(base) + 1 :]
+        rows = self._read_commits(self._fewest(added), schema, partitions)
+        rows = rows.where(F.col("commit_version") <= version)
+        if base is not None:
+            later = rows.where(F.col("commit_version") > base.version)
+            rows = self._read_commits([base], schema, partitions).union(later)
+        merges = [commit for commit in added if commit.kind == "merge"]
+        return _without_replaced(rows, self._read_commits(merges, schema, partitions)) if merges else rows
+
+    def _fewest(self, commits: Sequence[Commit]) -> Sequence[Commit]:
+        """Writes that hold the rows of some consecutive commits, and perhaps those of their neighbours."""
+        return commits
 
     def _holder_of(self, version: int, log: Sequence[Commit]) -> Commit:
         """The write that made a readable version: its own commit, or the import that includes it."""
-        if not log or not _oldest_version(log) <= version <= log[-1].version:
-            raise VersionUnavailable(f"Version {version} of {self.path} cannot be read")
-        return next(commit for commit in log if commit.version >= version)
-
-    def _read_commits(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
+        if not log:
+            raise VersionUnavailable(f"Version {version} cannot be read: there is no table at {self.path}")
+        if not _oldest_version(log) <= version <= log[-1].version:
+            known = f"{_oldest_version(log)} to {log[-1].version}"
+            raise VersionUnavailable(f"Version {version} cannot be read: the table has versions {known}")
+        holder = next(commit for commit in log if commit.version >= version)
+        if holder.version > version and holder.kind != "import":
+            raise VersionUnavailable(f"Version {version} cannot be read: its copy has expired")
+        return holder
+
+    def _read_commits(
+        self, commits: Sequence[Commit], schema: StructType, partitions: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The rows in some writes, or only in the named ``partitions`` of each."""
         schema = self._scan_schema(schema)
-        if not commits:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        with session_defaults(self.spark, listing_defaults(self.spark)):
-            return reader.parquet(*(self._commit_folder(commit).path for commit in commits))
+        rows = no_rows(self.spark, schema)
+        for parent in dict.fromkeys(map(self._parent_of, commits)):
+            own = [commit for commit in commits if self._parent_of(commit) == parent]
+            folders = names = {f"commit={commit.label}" for commit in own}
+            if partitions is not None:
+                pattern = f"commit={{{','.join(f'{commit.version:012d}' for commit in own)}}}_*"
+                holders = {each: parent.names_holding(pattern, each) & names for each in partitions}
+                folders = {f"{name}/{each}" for each in partitions for name in holders[each]}
+            if folders:
+                reader = self.spark.read.schema(schema).option("basePath", parent.path)
+                with session_defaults(self.spark, listing_defaults(self.spark)):
+                    rows = reader.parquet(*((parent / name).path for name in sorted(folders))).union(rows)
+        return rows
+
+    def _parent_of(self, commit: Commit) -> Folder:
+        return self._folder / _PACKS if commit.kind == "pack" else self._folder
 
     def _commit_folder(self, commit: Commit) -> Folder:
-        return self._folder / f"commit={commit.label}"
+        return self._parent_of(commit) / f"commit={commit.label}"
 
     def _declared_schema(self) -> StructType:
         if self._declared is None:
@@ -281,8 +352,23 @@ class UpsertTable(Table):
     """
 
     def read(self, version: int | None = None) -> DataFrame:
-        """One row per bar at a version; null symbols match each other."""
-        return current_bars(super().read(version))
+        """One row per bar at a version; null symbols match each other. Compacted rows are not regrouped."""
+        rows, compacted = super().read(version), self.oldest_version()
+        recent = current_bars(rows.where(F.col("commit_version") > compacted))
+        if not compacted:
+            return recent
+        return _without_replaced(rows.where(F.col("commit_version") == compacted), recent).union(recent)
+
+
+class DatedTable(Table):
+    """A versioned table whose rows have a ``trade_date``, and are filed by it."""
+
+    _partition_columns = ("commit", "date_key")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rebalancing gathers a date in few files, yet splits a busy one over many tasks."""
+        keyed = rows.withColumn("date_key", F.coalesce(F.col("trade_date").cast("string"), F.lit("none")))
+        return keyed.hint("rebalance", "date_key").write.partitionBy("date_key")
 
 
 class BarTable(Table):
@@ -296,11 +382,53 @@ class BarTable(Table):
 
     def read(self, version: int | None = None, symbols: Sequence[str] | None = None) -> DataFrame:
         """The bars at a version. Naming exact ``symbols`` reads only their partitions."""
-        bars = self._scan(version)
-        if symbols is not None:
-            keys = [_symbol_key(F.lit(symbol)) for symbol in symbols]
-            bars = bars.where(F.col("symbol_key").isin(keys) & F.col("symbol").isin(list(symbols)))
-        return bars.drop(*self._partition_columns)
+        if symbols is None:
+            return super().read(version)
+        keys = sorted({symbol if re.fullmatch(_SAFE_SYMBOL, symbol) else _OTHER_KEY for symbol in symbols})
+        folders = [f"symbol_key={key}" for key in keys] if len(keys) <= _FEW_SYMBOLS else None
+        is_wanted = F.col("symbol_key").isin(keys) & F.col("symbol").isin(list(symbols))
+        return self._scan(version, folders).where(is_wanted).drop(*self._partition_columns)
+
+    def merge(self, bars: DataFrame) -> int:
+        """Add bars as a new version, from which on each is the only row of its symbol and window."""
+        return self._commit(bars, "merge", "")
+
+    def append_batch(self, rows: DataFrame, tag: str, merge_schema: bool = False) -> int:
+        """Append a stream's batch, and pack the commits that it completes."""
+        version = super().append_batch(rows, tag, merge_schema)
+        if version % PACK_COMMITS == 0:
+            self.pack()
+        return version
+
+    def pack(self) -> None:
+        """Copy each complete run of 16, 256, 4,096, ... small commits into a few large files.
+
+        A read then opens a few dozen folders however many commits there are. Rows keep their versions,
+        so unlike a compaction this changes no answer, and it can run beside the writer.
+        """
+        log, packs = self.log(), {(pack.tag, pack.version) for pack in _commits_in(self._folder / _PACKS)}
+        after, newest = 0, log[-1].version if log else 0
+        while newest - after >= PACK_COMMITS:
+            size = PACK_COMMITS
+            while after + size * PACK_COMMITS <= newest:
+                size *= PACK_COMMITS
+            run = [commit for commit in log if _is_packed_in(commit, after, after + size)]
+            if len(run) > 1 and (str(after), after + size) not in packs:
+                schema = self._schema_at(run[-1])
+                rows = self._read_commits(self._fewest(run), schema).drop(*self._partition_columns)
+                self._writer(rows).parquet((staged := self._folder.staging()).path)
+                (self._folder / _PACKS).create()
+                self._publish(staged, schema, after + size, "pack", str(after))
+            after += size
+
+    def _fewest(self, commits: Sequence[Commit]) -> Sequence[Commit]:
+        """Packs nest, so taking the largest first never takes a commit twice."""
+        left, chosen = list(commits), []
+        for pack in sorted(_commits_in(self._folder / _PACKS), key=lambda each: int(each.tag) - each.version):
+            others = [commit for commit in left if not _is_packed_in(commit, int(pack.tag), pack.version)]
+            if len(left) - len(others) > 1:
+                left, chosen = others, [*chosen, pack]
+        return chosen + left
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Gather each symbol's month in one task: few files, yet no task gets a whole history."""
@@ -313,7 +441,23 @@ class BarTable(Table):
 
 def _symbol_key(symbol: Column) -> Column:
     """The symbol if it is safe as a folder name on every file system, else ``-other``."""
-    return F.when(symbol.rlike(r"\A[A-Z0-9]{1,64}\z"), symbol).otherwise("-other")
+    return F.when(symbol.rlike(rf"\A{_SAFE_SYMBOL}\z"), symbol).otherwise(_OTHER_KEY)
+
+
+def _commits_in(folder: Folder) -> list[Commit]:
+    commits = (Commit.from_label(name.removeprefix("commit=")) for name in folder.names("commit="))
+    return sorted(commits, key=lambda commit: (commit.version, commit.kind == "compact"))
+
+
+def _is_packed_in(commit: Commit, after: int, last: int) -> bool:
+    return after < commit.version <= last and commit.kind in ("append", "merge")
+
+
+def _without_replaced(bars: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Leave out the bars that a later one of the ``replacements`` has the symbol and window of."""
+    newer = replacements.select(F.struct(*schemas.BAR_KEY), "commit_version").toDF("_key", "_version")
+    is_replaced = (F.struct(*schemas.BAR_KEY) == F.col("_key")) & F.expr("commit_version < _version")
+    return bars.join(newer, is_replaced, "left_anti")
 
 
 def _oldest_version(log: Sequence[Commit]) -> int:

@@ -4,6 +4,7 @@ Both kinds yield the columns of ``schemas.BRONZE``, so the jobs do not know whic
 """
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Literal
 
@@ -11,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.sources.folders import Folder
+from candlemill.functions.numbers import floor_div
+from candlemill.sources.folders import Folder, follow_files
+from candlemill.sources.scratch import scratch_folder
 
 Start = Literal["earliest", "latest"]
 
 _JOINED_NOTE = "joined_topic"
+_SLICE = "slice"
 
 
 @dataclass(frozen=True)
@@ -57,8 +61,8 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet files. What it publishes has an append time but no offsets.
 
-    ``records_per_file`` is the most that one file holds. Spark's file source throttles by files,
-    so it is needed to honour a limit on the records in a batch.
+    ``records_per_file`` is the most that it publishes in one file. Spark's file source throttles by files,
+    so this says how many to take at a time. :func:`within_limit` splits those that turn out larger.
     """
 
     spark: SparkSession
@@ -81,9 +85,12 @@ class FolderTopic:
             progress.write_note(_JOINED_NOTE, start)
         if max_records is None:
             return self._follow()
-        if self.records_per_file is None or self.records_per_file > max_records:
+        n_files = max_records // (self.records_per_file or max_records)
+        if not n_files:
             raise ValueError(f"Batches of {max_records} need records_per_file of at most that")
-        return self._follow(maxFilesPerTrigger=max_records // self.records_per_file)
+        within_file = floor_div(F.col("_metadata.row_index"), max_records)
+        name = F.format_string("%s-%012d", F.md5("_metadata.file_path"), within_file)
+        return self._follow(maxFilesPerTrigger=n_files).withColumn(_SLICE, name)
 
     def publish(self, events: DataFrame, tag: str = "") -> None:
         """Add each ``event`` as UTF-8, all at once. A repeated ``tag`` adds nothing."""
@@ -100,7 +107,7 @@ class FolderTopic:
         staged.publish_as(target)
 
     def _follow(self, **options: int) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.BRONZE).options(**options)
+        reader = follow_files(self.spark).schema(schemas.BRONZE).options(**options)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def _mark_present_files_as_seen(self, checkpoint: str) -> None:
@@ -123,6 +130,23 @@ def open_topic(spark: SparkSession, address: str, records_per_file: int | None =
     return KafkaTopic(spark, servers, name)
 
 
+def within_limit(batch: DataFrame, max_records: int | None) -> Iterator[DataFrame]:
+    """A batch of a throttled topic in parts of at most ``max_records``, the same ones at every retry.
+
+    Kafka keeps to the limit by itself. Only a batch of oversized files is copied, once, to split it.
+    """
+    if _SLICE not in batch.columns or batch.count() <= max_records:
+        yield batch
+        return
+    folder = scratch_folder(batch.sparkSession, "slices")
+    try:
+        batch.write.partitionBy(_SLICE).parquet(folder.path, mode="append")
+        for name in folder.names(f"{_SLICE}="):
+            yield batch.sparkSession.read.schema(batch.drop(_SLICE).schema).parquet((folder / name).path)
+    finally:
+        folder.discard()
+
+
 def kafka_records(messages: DataFrame) -> DataFrame:
     """The Kafka connector's columns under their Bronze names."""
     return messages.select(

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.clock import HOUR, MINUTE, SECOND, interval_text
+from candlemill.functions.clock import DAY, HOUR, MINUTE, SECOND, interval_text, shifted
 from candlemill.operators.bars import EVENT_ORDER, ohlcv_bars, ohlcv_windows
 from candlemill.operators.silver import valid_trades
 from candlemill.operators.trades import sliding_ticker
 from candlemill.session import session_defaults
+from candlemill.sources.folders import Folder
 from candlemill.sources.tables import BarTable, Table, UpsertTable
 from candlemill.streaming.sinks import AT_ONCE, start_table_sink
 
@@ -25,6 +26,10 @@ WindowStream = Callable[[DataFrame, Table, str, timedelta], StreamingQuery]
 GOLD_TRIGGER = 10 * SECOND
 WATERMARK_DELAY = 10 * SECOND
 
+# More than lies between the year 1 and the epoch.
+_CLOCK_LEAD = 720_000 * DAY
+_CLOCK_NOTE = "clock_lead"
+
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 # Reporting the number of rows in the state costs a read for each write, too much for a row per trade.
@@ -40,7 +45,7 @@ def start_final_bars(
     delay: timedelta = WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Append each bar once, when the watermark reaches its end. Trades after that are dropped."""
-    bars = ohlcv_bars(_watermarked(trades, delay), width)
+    bars = _windowed(trades, delay, checkpoint, lambda timed: ohlcv_bars(timed, width), width)
     return start_table_sink(bars, gold, checkpoint, trigger, merge_schema=True)
 
 
@@ -53,7 +58,8 @@ def start_running_bars(
 ) -> StreamingQuery:
     """Replace the table with all bars after each batch, unfinished ones too. No trade is ever late.
 
-    State and table grow without end; :func:`start_bar_upserts` is the bounded alternative.
+    Only the last few copies are kept, but state and table grow without end;
+    :func:`start_bar_upserts` is the bounded alternative.
     """
     return start_table_sink(ohlcv_windows(trades, width), table, checkpoint, trigger, "complete")
 
@@ -66,9 +72,8 @@ def start_bar_upserts(
     delay: timedelta = HOUR,
 ) -> StreamingQuery:
     """Upsert every bar that gained trades, so that late ones still correct it for up to ``delay``."""
-    bars = ohlcv_bars(
-        _watermarked(trades, delay), n_trades=F.count("*"), last_ingested_at=F.max("ingested_at")
-    )
+    extra = {"n_trades": F.count("*"), "last_ingested_at": F.max("ingested_at")}
+    bars = _windowed(trades, delay, checkpoint, lambda timed: ohlcv_bars(timed, **extra))
     return start_table_sink(bars, table, checkpoint, trigger, "update")
 
 
@@ -84,10 +89,13 @@ def start_deduplicated_bars(
     Resends are merged by grouping. On a stream, ``dropDuplicates`` would not merge them before the
     shuffle, and a storm of copies would all go to one task.
     """
-    identified = _watermarked(valid_trades(trades).where(F.isnotnull("trade_id")), delay)
-    distinct = identified.groupBy("symbol", *EVENT_ORDER, "volume").count()
+
+    def of_distinct(timed: DataFrame) -> DataFrame:
+        return ohlcv_bars(timed.groupBy("symbol", *EVENT_ORDER, "volume").count(), n_trades=F.count("*"))
+
+    bars = _windowed(valid_trades(trades).where(F.isnotnull("trade_id")), delay, checkpoint, of_distinct)
     with session_defaults(trades.sparkSession, _UNCOUNTED_STATE):
-        return start_table_sink(ohlcv_bars(distinct, n_trades=F.count("*")), table, checkpoint, trigger)
+        return start_table_sink(bars, table, checkpoint, trigger)
 
 
 def start_sliding_ticker(
@@ -98,7 +106,7 @@ def start_sliding_ticker(
     delay: timedelta = WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Append, for every minute, each symbol's range, volume and average price over the last five."""
-    windows = sliding_ticker(_watermarked(valid_trades(trades), delay))
+    windows = _windowed(valid_trades(trades), delay, checkpoint, sliding_ticker)
     return start_table_sink(windows, table, checkpoint, trigger)
 
 
@@ -114,22 +122,47 @@ def start_silence_alerts(
 
     Session windows shuffle by symbol alone, so each task merges its own trades into spells first.
     """
-    timed = trades.where(F.isnotnull("symbol") & F.isnotnull("timestamp"))
-    spells = (
-        _watermarked(timed, delay)
-        .groupBy("symbol", F.session_window("timestamp", interval_text(silence)))
-        .agg(F.max("timestamp").alias("last_trade_at"), F.count("*").alias("n_trades"))
-        .select(
-            "symbol",
-            F.col("session_window.start").alias("first_trade_at"),
-            "last_trade_at",
-            F.col("session_window.end").alias("alert_at"),
-            "n_trades",
+
+    def spells(timed: DataFrame) -> DataFrame:
+        return (
+            timed.groupBy("symbol", F.session_window("timestamp", interval_text(silence)))
+            .agg(F.max("timestamp").alias("last_trade_at"), F.count("*").alias("n_trades"))
+            .select(
+                "symbol",
+                F.col("session_window.start").alias("first_trade_at"),
+                "last_trade_at",
+                F.col("session_window.end").alias("alert_at"),
+                "n_trades",
+            )
         )
-    )
+
+    alerts = _windowed(trades.dropna(subset=["symbol", "timestamp"]), delay, checkpoint, spells)
     with session_defaults(trades.sparkSession, _MERGE_SESSIONS_EARLY):
-        return start_table_sink(spells, table, checkpoint, trigger)
+        return start_table_sink(alerts, table, checkpoint, trigger)
 
 
-def _watermarked(trades: DataFrame, delay: timedelta) -> DataFrame:
-    return trades.withWatermark("timestamp", interval_text(delay))
+def _windowed(
+    trades: DataFrame,
+    delay: timedelta,
+    checkpoint: str,
+    aggregate: Callable[[DataFrame], DataFrame],
+    period: timedelta = MINUTE,
+) -> DataFrame:
+    """``aggregate`` of the trades under a watermark, for windows that start every ``period``.
+
+    Spark's watermark starts at the epoch and would drop all trades dated earlier. So the stream runs on a
+    clock that is a whole number of periods ahead, and its results are set back.
+    """
+    lead = -(-_CLOCK_LEAD // period) * period
+    progress = Folder(trades.sparkSession, checkpoint)
+    if progress.read_note(_CLOCK_NOTE) is None:
+        # A checkpoint with state but no note holds windows on the true clock, and has to stay on it.
+        progress.write_note(_CLOCK_NOTE, "none" if (progress / "state").exists() else "ahead")
+    if progress.read_note(_CLOCK_NOTE) == "none":
+        lead = timedelta(0)
+
+    def moved(rows: DataFrame, duration: timedelta) -> DataFrame:
+        instants = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        return rows.withColumns({name: shifted(name, duration) for name in instants})
+
+    return moved(aggregate(moved(trades, lead).withWatermark("timestamp", interval_text(delay))), -lead)

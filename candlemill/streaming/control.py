@@ -1,6 +1,7 @@
 """Running several streams as one job."""
 
 import logging
+import math
 import signal
 import time
 from contextlib import ExitStack
@@ -54,8 +55,11 @@ class Streams:
                 for query in self.queries:
                     self._log_progress(query)
 
-    def stop(self, grace_seconds: float = 60) -> None:
-        """Stop all the streams, letting each first finish the batch that it is writing."""
+    def stop(self, grace_seconds: float = math.inf) -> None:
+        """Stop all the streams, letting each first finish the batch that it is writing.
+
+        A batch that outlasts ``grace_seconds`` is abandoned, and retried at the next start.
+        """
         with ExitStack() as all_stopped:
             for query in self.queries:
                 all_stopped.callback(query.stop)

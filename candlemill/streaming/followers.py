@@ -17,7 +17,7 @@ from candlemill.operators.status import MIN_BARS_TO_REPORT, anomaly_alerts
 from candlemill.schemas import ALERTS, BAR_KEY
 from candlemill.sources.tables import Table
 from candlemill.streaming.bars import GOLD_TRIGGER
-from candlemill.streaming.sinks import start_batches
+from candlemill.streaming.sinks import KEPT_COPIES, start_batches
 
 _CHART_COLUMNS = """
     symbol string, n_bars bigint, seen_version bigint,
@@ -41,7 +41,7 @@ def start_live_charts(
     charts.create(StructType.fromDDL(_CHART_COLUMNS))
 
     def advance(batch: DataFrame, tag: str) -> None:
-        charts.replace(advance_charts(charts.read(), batch), tag)
+        charts.refresh(advance_charts(charts.read(), batch), tag, KEPT_COPIES)
 
     return start_batches(bars, advance, checkpoint, trigger)
 
@@ -108,24 +108,24 @@ def start_scoring(
 
 def start_refit_alerts(
     bars: DataFrame,
-    read_history: Callable[[], DataFrame],
+    read_history: Callable[[], tuple[DataFrame, DataFrame]],
     alerts: Table,
     checkpoint: str,
     trigger: timedelta = GOLD_TRIGGER,
 ) -> StreamingQuery:
     """After each batch, refit on the history so far and alert if a symbol's latest bar is anomalous.
 
-    ``read_history`` returns the followed table's bars with their ``committed_at``. Only the symbols
+    ``read_history`` returns the followed table's bars and its list of commits. Only the symbols
     in a batch are refitted, since the others would get the same forest and verdict as before.
     """
     alerts.create(StructType([*ALERTS, *StructType.fromDDL("alert_date date")]))
 
     def refit(batch: DataFrame, tag: str) -> None:
-        history = read_history()
-        delivered = history.join(batch.select("commit_version").distinct(), "commit_version")
+        history, commits = read_history()
+        delivered = commits.join(batch.select("commit_version").distinct(), "commit_version")
         newest = delivered.agg(F.max(F.unix_micros("committed_at"))).first()[0]
         now = F.timestamp_micros(F.lit(newest).cast("long"))
-        so_far = history.where(F.col("committed_at") <= now)
+        so_far = history.join(commits.where(F.col("committed_at") <= now), "commit_version", "left_semi")
         verdicts = latest_anomaly(so_far, only=batch.select("symbol").distinct())
         raised = anomaly_alerts(verdicts.where("anomaly_detected"))
         record_alerts(alerts, raised.withColumn("alert_date", utc_date(now)), tag)

@@ -1,5 +1,6 @@
 """The main flow: feed frames to Bronze events, to Silver trades, to final Gold bars."""
 
+import time
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -18,12 +19,12 @@ from candlemill.operators.frames import (
     unwrap_frames,
 )
 from candlemill.operators.skew import spread_scan
-from candlemill.operators.status import anomaly_alerts, market_status
+from candlemill.operators.status import market_status, status_alerts
 from candlemill.schemas import SILVER
 from candlemill.sources.lakehouse import Lakehouse
 from candlemill.sources.scratch import cut_lineage
 from candlemill.sources.tables import Table
-from candlemill.sources.topics import Start, Topic
+from candlemill.sources.topics import Start, Topic, within_limit
 from candlemill.streaming.bars import GOLD_TRIGGER, start_final_bars
 from candlemill.streaming.control import Streams
 from candlemill.streaming.sinks import AT_ONCE, start_batches
@@ -68,10 +69,14 @@ def start_silver(
     """Append one typed trade to Silver for every Bronze record, stamped with its batch's time."""
     silver.create(SILVER)
     records = topic.stream(checkpoint, start, max_records)
-    stamped = records.select("payload", F.current_timestamp().alias("ingested_at"))
+    stamped = records.withColumn("ingested_at", F.current_timestamp())
 
     def load(batch: DataFrame, tag: str) -> None:
-        silver.append(to_silver(decode_trades(spread_scan(batch)), "ingested_at"), tag)
+        for number, part in enumerate(within_limit(batch, max_records)):
+            if number:
+                time.sleep(trigger.total_seconds())
+            trades = to_silver(decode_trades(part if max_records else spread_scan(part)), "ingested_at")
+            silver.append(trades, f"{tag}.{number}" if number else tag)
 
     return start_batches(stamped, load, checkpoint, trigger)
 
@@ -130,6 +135,5 @@ def frames_to_status(frames: DataFrame, subscriptions: DataFrame, topic: Topic,
         feed.catch_up()
     catch_up_medallion(topic, lake)
     status = cut_lineage(market_status(lake.gold.read(), subscriptions))
-    flagged = status.where("anomaly_detected").withColumn("price", F.col("close"))
-    record_alerts(lake.alerts, anomaly_alerts(flagged))
+    record_alerts(lake.alerts, status_alerts(status))
     return status

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.clock import DAY, period_number
+from candlemill.sources.folders import follow_files
 from candlemill.sources.scratch import scratch_folder
 from candlemill.sources.topics import FolderTopic
 from candlemill.streaming.control import Streams
@@ -30,16 +31,15 @@ class Replay:
     it whole, however many files it has. Leaving a ``with`` block discards these copies of the rows.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column, records_per_file: int | None = None):
+    def __init__(self, rows: DataFrame, delivery: Column):
         """``delivery`` gives each row a whole number; lower numbers arrive first."""
         self._spark = rows.sparkSession
         self._schema = rows.schema
-        self._records_per_file = records_per_file
         self._folder = scratch_folder(self._spark, "replay")
         self._waiting = self._folder / "waiting"
         self._inbox = (self._folder / "inbox").create()
         writer = rows.withColumn("delivery", delivery.cast("long")).write.partitionBy("delivery")
-        writer.options(maxRecordsPerFile=records_per_file or 0, **_FILE_OPTIONS).parquet(self._waiting.path)
+        writer.options(**_FILE_OPTIONS).parquet(self._waiting.path)
         numbers = (int(name.removeprefix(_PREFIX)) for name in self._waiting.names(_PREFIX))
         self._pending = deque(sorted(numbers))
 
@@ -51,12 +51,12 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The rows as they are delivered."""
-        reader = self._spark.readStream.schema(self._schema)
+        reader = follow_files(self._spark).schema(self._schema)
         return reader.parquet(self._inbox.path, recursiveFileLookup=True)
 
     def topic(self) -> FolderTopic:
         """The inbox as a Bronze topic, for replaying Bronze records."""
-        return FolderTopic(self._spark, self._inbox.path, self._records_per_file)
+        return FolderTopic(self._spark, self._inbox.path)
 
     def deliver_next(self) -> bool:
         """Make one more delivery; False if none is left."""

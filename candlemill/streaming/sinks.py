@@ -17,6 +17,9 @@ OutputMode = Literal["append", "update", "complete"]
 # The trigger that starts a batch as soon as there is something to do.
 AT_ONCE = timedelta(0)
 
+# How many copies of a table that each batch replaces are kept, for readers that are still at work.
+KEPT_COPIES = 10
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 _STREAM_DEFAULTS = {
@@ -65,18 +68,16 @@ def start_table_sink(
     trigger: timedelta = AT_ONCE,
     mode: OutputMode = "append",
     merge_schema: bool = False,
+    keep_copies: int = KEPT_COPIES,
 ) -> StreamingQuery:
-    """Commit each batch to a table as one version: all of it in complete mode, else an addition."""
+    """Commit each batch to a table as one version: all of it in complete mode, else any rows it adds."""
     table.create(stream.schema)
 
     def commit(batch: DataFrame, tag: str) -> None:
-        if table.has_commit(tag):
-            # Spark saves a batch's state only while its rows are read.
-            batch.write.format("noop").mode("append").save()
-        elif mode == "complete":
-            table.replace(batch, tag)
+        if mode == "complete":
+            table.refresh(batch, tag, keep_copies, is_stateful=True)
         else:
-            table.append(batch, tag, merge_schema)
+            table.append_batch(batch, tag, merge_schema)
 
     return start_batches(stream, commit, checkpoint, trigger, mode)
 

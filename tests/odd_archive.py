@@ -38,7 +38,7 @@ def write_archive(folder: Path, tables: dict[str, list[tuple]]) -> str:
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     random = Random(seed)
     bars = _bars(random)
-    return {
+    tables = {
         "feed_frames": _frames(random),
         "feed_subscriptions": [
             (connection, HANDOVER, symbol)
@@ -70,6 +70,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             if symbol is not None
         ],
     }
+    return tables | {"audit_trades": tables["silver_trades"], "audit_bars": bars}
 
 
 def _symbol(random: Random) -> str | None:

@@ -1,6 +1,5 @@
 """The archives that the ready-made queries are checked on, and their results."""
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
@@ -8,14 +7,14 @@ import pytest
 
 from candlemill.plans.catalog import all_queries, expand_sql
 from tests.odd_archive import odd_tables, write_archive
-from tests.support import open_duckdb, records
+from tests.support import open_duckdb, recorded_folder, records
 
 
 @pytest.fixture(scope="session", params=["recorded", "odd", "empty"])
 def archive(request, tmp_path_factory):
     options = request.config.option
     if request.param == "recorded":
-        return os.path.join(os.environ["TEST_DATA_DIR"], options.archive)
+        return recorded_folder(options.archive)
     tables = odd_tables(options.odd_seed) if request.param == "odd" else {}
     return write_archive(tmp_path_factory.mktemp(request.param), tables)
 

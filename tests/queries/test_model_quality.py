@@ -55,12 +55,27 @@ def test_bar_anomaly_scores(result_of, sql):
     assert_mostly_close(pairs)
 
 
-def test_latest_anomaly(result_of):
+def test_latest_anomaly(result_of, sql):
     latest = [rows[-1] for rows in by_symbol(records(result_of("bar_anomaly_scores"))).values()]
     expected = [(row["symbol"], row["window_start"], row["is_anomaly"]) for row in latest]
+    unfit = [bars[-1] for bars in by_symbol(sql("FROM gold_bars")).values() if not can_fit(bars)]
+    expected += [(bar["symbol"], bar["window_start"], False) for bar in unfit]
     assert_rows(result_of("latest_anomaly"), expected, "symbol", "window_start", "anomaly_detected")
 
 
+def test_status_requests_to_alerts(result_of, sql):
+    histories, rows = by_symbol(sql("FROM gold_bars")), result_of("status_requests_to_alerts")
+    flags, seen, expected = {row["symbol"]: row["anomaly_detected"] for row in records(rows)}, set(), []
+    assert all(flag in latest_flags(histories[symbol]) for symbol, flag in flags.items())
+    for request in sql("FROM api_requests WHERE endpoint = 'status' ORDER BY requested_at, request_id"):
+        symbol = request["symbol"] and request["symbol"].upper()
+        bar = histories[symbol][-1] if len(histories[symbol]) >= 2 else {}
+        verdict = flags[symbol], flags[symbol] and symbol not in seen
+        expected.append((request["request_id"], symbol, bar.get("window_start"), bar.get("close"), *verdict))
+        seen.add(symbol)
+    assert_rows(rows, expected)
+
+
 def test_market_status(result_of, sql):
     histories, expected = by_symbol(sql("FROM gold_bars")), []
     rows = keyed(result_of("market_status"), "symbol")

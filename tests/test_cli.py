@@ -45,6 +45,7 @@ def test_status_versions_and_history(run):
 
     assert status["ai_analysis"] == {"anomaly_detected": True, "status": "Warning: Unusual Activity!"}
     assert len(run("versions {lake} --all")) == versions["latest_version"] + 1
+    assert run(f"headlines {{lake}} --version {versions['latest_version']}")[0]["price_text"] == "$500.00"
     assert history["data"][-1] == {"time": "12:30 AM", "price": status["metrics"]["close"]}
 
 
@@ -94,8 +95,12 @@ def test_another_lake_is_filled_and_maintained(run):
     run(f"rebuild {{topic}} {other} --width 3600")
     superseded = run(f"compact gold {other} --version 3")
     assert len(superseded) == 4 and all("/elsewhere/" in folder for folder in superseded)
+    run(f"pack {other}")
     assert len(run(f"show gold {other}")) == 1
 
+    assert len(run(f"archive {other} --before 9999-01-01")) == 2
+    assert [len(run(f"show {name} {other}")) for name in ("silver", "silver_archive")] == [0, 33]
+
 
 def test_a_report_says_when_it_prints_only_some_rows(run, tmp_path, capsys):
     archive = write_archive(tmp_path, {"gold_bars": [bar(minute, 1.0) for minute in range(3)]})

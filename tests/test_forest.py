@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions import trees
 from candlemill.jobs.alerting import StoredDetector, alert_on_latest_bars
+from candlemill.jobs.serving import serve_status
 from candlemill.models import forest
 from candlemill.models.evaluation import walk_forward
 from candlemill.streaming.control import Streams
@@ -31,7 +32,7 @@ def scores_of(bars):
 def test_scores_equal_walking_each_stored_tree_node_by_node():
     random = np.random.default_rng(1)
     rows = pa.table({"x": random.integers(0, 9, 400).astype(float), "y": random.lognormal(size=400)})
-    fitted = trees.fit(rows, seed=1, n_trees=10, max_sample_size=64)
+    fitted = trees.fit(rows, random.integers(1, trees.N_LOTS, 400), seed=1, n_trees=10, max_sample_size=64)
     on_splits = [split for split in fitted["splits"][0].as_py() if split < INF]
     probes = pa.concat_tables([rows, pa.table({"x": [*on_splits, INF, -INF], "y": [*on_splits, -INF, INF]})])
 
@@ -76,6 +77,33 @@ def test_a_history_too_long_for_one_pool_is_sampled_evenly(spark):
     assert scored[0]["cut"] == pytest.approx(cut, abs=TOLERANCE)
 
 
+def test_trees_sample_a_long_history_as_if_one_task_saw_all_of_it(spark):
+    features = forest.bar_features(bars_of(spark, calm(120_000)))
+    drawn = forest.with_lots(features)
+    from_all = forest.forest_grower()(drawn.toArrow())
+
+    assert tuples(forest.fit_forests(features), "tree", "splits") == tuples(from_all, "tree", "splits")
+    assert drawn.where(forest.may_be_sampled(F.lit(120_000))).count() < 51_200
+
+
+def test_symbols_without_a_model_are_not_anomalous(spark):
+    rows = [*calm(50), bar(50, 1e6), *calm(8, "FEW"), bar(8, 1e6, "FEW")]
+    rows += [*calm(50, "SPOILT"), bar(50, INF, "SPOILT")]
+    expected = [("AAA", 1e6, True), ("FEW", 1e6, False), ("SPOILT", INF, False)]
+    assert_rows(forest.latest_anomaly(bars_of(spark, rows)), expected, "symbol", "price", "anomaly_detected")
+
+
+def test_a_status_request_alerts_once_and_outlives_a_failed_alert(caplog, spark, lake):
+    rows = [*calm(50), bar(50, 1e6), *calm(50, "UNASKED"), bar(50, 1e6, "UNASKED")]
+    lake.gold.append(bars_of(spark, rows))
+    unfit_table = lake.table("numbers").create(spark.range(0).schema)
+    for alerts in (unfit_table, lake.alerts, lake.alerts):
+        assert serve_status(lake.gold, ["aaa"], alerts).first().ai_analysis.anomaly_detected
+
+    assert caplog.text.count("Could not record alerts") == 1
+    assert_rows(lake.alerts.read(), [("AAA", 1e6, 1)], "symbol", "price", "commit_version")
+
+
 def test_only_an_extreme_latest_bar_alerts_and_only_once(spark, lake):
     rows = [*calm(50), bar(50, 1234.5, volume=900.0)]
     rows += [*calm(8, "FEW"), bar(8, 1e6, "FEW")]
@@ -101,7 +129,7 @@ def test_a_minute_that_is_committed_again_after_a_restart_does_not_alert_again(s
     assert_rows(lake.alerts.read(), [(500.0,)], "price")
 
 
-def test_walking_forward_never_looks_ahead_and_can_be_continued(spark):
+def test_walking_forward_never_looks_ahead_and_can_be_continued_or_sharded(monkeypatch, spark):
     four_days = calm(96, step=60)
     at_once = tuples(walk_forward(bars_of(spark, four_days)))
     early = tuples(walk_forward(bars_of(spark, four_days[:48])))
@@ -110,3 +138,5 @@ def test_walking_forward_never_looks_ahead_and_can_be_continued(spark):
     assert len(at_once) == 3
     assert early[0][:4] == at_once[0][:4] and early[0][4:] == pytest.approx(at_once[0][4:])
     assert_rows(late, at_once[1:])
+    monkeypatch.setattr(forest, "BARS_PER_SHARD", 20)
+    assert_rows(walk_forward(bars_of(spark, four_days)), at_once)

@@ -1,5 +1,8 @@
 """Maintenance jobs must be safe to run again, and requests must be answered in any state of Gold."""
 
+from pathlib import Path
+from random import Random
+
 import pytest
 
 from candlemill import schemas
@@ -47,10 +50,59 @@ def test_a_repair_is_one_new_version_and_repeating_it_writes_no_bar(spark, lake)
     assert lake.gold.added_by(3).isEmpty()
 
 
+def test_a_repaired_bar_replaces_the_wrong_ones_however_the_trades_are_partitioned(spark, lake):
+    for close in (998.0, 999.0):
+        lake.gold.append(bars_of(spark, [bar(0, close), bar(60, close)]))
+    random = Random(1)
+    trades = trades_of(spark, [trade(n / 4, 10.0, volume=random.random()) for n in range(2_400)])
+
+    for n_partitions in (3, 7):
+        maintenance.repair_gold(lake.gold, trades.repartition(n_partitions))
+
+    [history] = records(serving.serve_price_history(lake.gold, 4, ["aaa"]))
+    assert [point["price"] for point in history["data"]] == [*[10.0] * 10, 998.0, 999.0]
+    assert [lake.gold.read(version).count() for version in (2, 3)] == [4, 12]
+    assert lake.gold.added_by(4).isEmpty()
+
+
+def test_archiving_loses_and_doubles_nothing_when_it_stops_midway(monkeypatch, spark, lake):
+    def stop(*arguments, **named):
+        raise InterruptedError
+
+    old, recent = [trade(0, 1.0), trade(0, 1.0), trade(None, NAN)], trade(90_000, 2.0)
+    late = trade(5, 3.0, ingested=50)
+    lake.silver.append(trades_of(spark, [*old, recent]))
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(lake.silver, "replace", stop)
+        maintenance.archive_old_trades(lake.silver, lake.silver_archive, at(10))
+    lake.silver.append(trades_of(spark, [late]))
+    for _ in range(2):
+        maintenance.archive_old_trades(lake.silver, lake.silver_archive, at(days=1))
+
+    assert_rows(lake.silver.read(), [recent], *schemas.SILVER.names)
+    assert_rows(lake.silver_archive.read(), [*old, late], *schemas.SILVER.names)
+    folders = {Path(file).parent.name for file in lake.silver_archive.read().inputFiles()}
+    assert folders == {"date_key=2025-01-01", "date_key=none"}
+
+
+def test_headlines_at_a_version_or_the_reason_why_not(spark, lake):
+    for close in (1234.5, 9.0):
+        lake.gold.create().append(bars_of(spark, [bar(0, close)]))
+
+    def answer(version, symbols):
+        served = serving.serve_headlines(lake.gold, version, symbols)
+        return tuples(served, "symbol", "status", "price_text", "message")
+
+    assert answer(1, ["aaa", "b"]) == [("AAA", "success", "$1,234.50", None), ("B", "empty", None, None)]
+    message = "Version 7 cannot be read: the table has versions 0 to 2"
+    assert answer(7, None) == [(None, "error", None, message)]
+
+
 def test_without_gold_symbols_wait_and_versions_are_errors(lake):
     assert_rows(serving.serve_status(lake.gold, ["aaa"]), [("AAA", "waiting", None, None, None)])
     assert_rows(serving.serve_latest_version(lake.gold), [(0, None, "no table")])
-    assert_rows(serving.serve_price_history(lake.gold, 0, ["aaa"]), [("AAA", "error", 0, [])])
+    message = f"Version 0 cannot be read: there is no table at {lake.gold.path}"
+    assert_rows(serving.serve_price_history(lake.gold, 0, ["aaa"]), [("AAA", "error", 0, [], message)])
 
 
 def test_a_status_needs_two_bars_and_nests_its_metrics(spark, lake):

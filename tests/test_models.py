@@ -53,16 +53,23 @@ def test_without_both_classes_every_bar_gets_even_odds(spark):
     assert_rows(scored, [(0.5,), (0.5,)], "probability")
 
 
-def test_other_features_than_the_move_count_only_if_the_labels_support_them(spark):
+def test_a_feature_counts_only_as_the_labels_support_it(spark):
     random = Random(7)
     points = [(random.random(), random.random(), random.random()) for _ in range(300)]
-    noisy = examples_of(spark, [(*point, random.random() < 0.3) for point in points])
     by_volume = examples_of(spark, [(*point, point[2] > 0.7) for point in points])
 
-    cautious = incidents.fit_incident_model(noisy).first()
+    weights = incidents.fit_incident_model(by_volume).first()
 
-    assert cautious.move > 0 and cautious.move_surprise == cautious.volume_surge == 0
-    assert incidents.fit_incident_model(by_volume).first().volume_surge > 1
+    assert weights.volume_surge > 1 and weights.move == weights.move_surprise == 0
+
+
+def test_flipped_labels_reverse_the_ranking(spark):
+    def ranking(flip):
+        examples = examples_of(spark, [(n / 50, 0.0, 0.0, (n > 35) != flip) for n in range(50)])
+        scored = incidents.with_incident_probability(examples, incidents.fit_incident_model(examples))
+        return [move for _, move in tuples(scored, "probability", "move")]
+
+    assert ranking(False) == ranking(True)[::-1] == [n / 50 for n in range(50)]
 
 
 def test_later_bars_change_no_incident_feature(spark):

@@ -1,17 +1,17 @@
 """Properties of the physical plans that decide how the queries scale."""
 
-import os
 import re
 
 import pytest
 
+from candlemill.operators import skew
 from candlemill.plans.catalog import all_queries
-from tests.support import physical_plan
+from tests.support import physical_plan, recorded_folder
 
 
 @pytest.fixture
 def plan_of(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    data_dir = recorded_folder("sf0.001")
     return lambda name: physical_plan(all_queries()[name](spark, data_dir))
 
 
@@ -50,3 +50,25 @@ def test_only_the_rows_that_border_on_a_gap_are_shuffled(plan_of):
 @pytest.mark.parametrize("name", ["running_daily_vwap", "turnover_bars", "trade_markouts", "max_drawdown"])
 def test_ordered_queries_need_no_join_no_python_and_no_single_task(plan_of, name):
     assert not re.search("Join|Cartesian|Python|Pandas|Arrow|SinglePartition", plan_of(name))
+
+
+def test_a_status_scans_gold_twice(monkeypatch, plan_of):
+    plans, cut_lineage = [], skew.cut_lineage
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return cut_lineage(rows)
+
+    monkeypatch.setattr(skew, "cut_lineage", recorded)
+    plans.append(plan_of("market_status"))
+    assert len(re.findall("FileScan.*gold_bars", "\n".join(plans))) == 2
+
+
+@pytest.mark.parametrize("name", ["price_history_at_version", "time_travel_headlines"])
+def test_time_travel_shuffles_only_the_bars_that_a_request_can_reach(plan_of, name):
+    above_scans = re.split("FileScan.*gold_bars", plan_of(name))[:-1]
+    assert above_scans and all("<= reach" in each.rpartition("Exchange")[2] for each in above_scans)
+
+
+def test_a_price_history_reads_the_given_bars_in_place(plan_of):
+    assert re.search(r"FileScan.*gold_bars.*LessThanOrEqual\(commit_version", plan_of("price_history"))

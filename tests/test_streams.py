@@ -1,6 +1,7 @@
 """Streams under late data, restarts and failures. Most are restarted for every delivery."""
 
 import logging
+import os
 import signal
 import time
 from pathlib import Path
@@ -9,14 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from candlemill.functions.clock import HOUR
+from candlemill.functions.clock import HOUR, SECOND
+from candlemill.jobs.maintenance import compact_files
 from candlemill.sources.feed import stream_frames, symbol_rows
 from candlemill.sources.tables import Table
 from candlemill.sources.topics import FolderTopic
 from candlemill.streaming import bars, followers, medallion
 from candlemill.streaming.control import Streams
 from candlemill.streaming.sinks import AT_ONCE, start_batches
-from tests.support import assert_rows, at, bar, bars_of, event, events_of, trade, trades_of, tuples
+from tests.support import MIDNIGHT, assert_rows, at, bar, bars_of, event, events_of, trade, trades_of, tuples
 
 CANDLE = ("window_start", "open", "high", "low", "close", "total_volume")
 
@@ -42,14 +44,14 @@ def deliver(lake, start, trades, name="windows"):
 def crash_after_writing(monkeypatch, table):
     """Fail the first batch that commits rows to the table, before Spark can record it as done."""
 
-    def append(rows, *arguments):
-        version = Table.append(table, rows, *arguments)
+    def commit(*arguments, **named):
+        version = Table._commit(table, *arguments, **named)
         if not table.added_by(version).isEmpty():
             monkeypatch.undo()
             raise ConnectionError("crashed after the commit")
         return version
 
-    monkeypatch.setattr(table, "append", append)
+    monkeypatch.setattr(table, "_commit", commit)
 
 
 def test_restarts_keep_open_bars_and_drop_only_trades_whose_bar_is_final(spark, lake, topic):
@@ -132,6 +134,70 @@ def test_a_backfill_keeps_to_its_limit_and_a_rerun_adds_nothing(spark, lake, top
     assert max(sizes) <= 5
 
 
+def test_a_backfill_splits_an_oversized_file_even_across_a_crash(monkeypatch, spark, lake):
+    events = events_of(spark, [event(0, n) for n in range(3_500)])
+    FolderTopic(spark, lake.path("bronze")).publish(events.coalesce(1))
+    topic = FolderTopic(spark, lake.path("bronze"), records_per_file=1_000)
+
+    def backfill():
+        catch_up(medallion.start_backfill(topic, lake.silver, lake.checkpoint("silver"), trigger=AT_ONCE))
+
+    crash_after_writing(monkeypatch, lake.silver)
+    with pytest.raises(StreamingQueryException):
+        backfill()
+    backfill()
+
+    assert tuples(lake.silver.read(), "price") == [(float(n),) for n in range(3_500)]
+    assert tuples(lake.silver.read().groupBy("commit_version").count(), "count") == [(500,), *[(1_000,)] * 3]
+
+
+def test_a_restored_old_file_still_reaches_silver(spark, lake, topic):
+    for tag in ("recent", "restored"):
+        topic.publish(events_of(spark, [event(0, 1)]), tag)
+        for file in Path(topic.path).glob("batch-restored/*"):
+            os.utime(file, (0, time.time() - 400 * 86_400))
+        catch_up(medallion.start_silver(topic, lake.silver, lake.checkpoint("silver"), "earliest", AT_ONCE))
+    assert lake.silver.read().count() == 2
+
+
+def test_gold_is_readable_while_both_streams_run_on_their_triggers(spark, lake, topic):
+    with medallion.start_medallion(topic, lake) as live:
+        topic.publish(events_of(spark, [event(5, 10), event(75, 20)]))
+        deadline = time.monotonic() + 120
+        while not lake.gold.latest_version() and time.monotonic() < deadline:
+            assert not live.wait(0.5)
+
+        assert_rows(lake.gold.read(1), [(at(0), 10.0, 10.0, 10.0, 10.0, 1.0)], *CANDLE)
+        assert all(query.isActive for query in live.queries)
+        triggers = [query._jsq.streamingQuery().trigger() for query in live.queries]
+        assert [trigger.intervalMs() for trigger in triggers] == [5_000, 10_000]
+
+
+@pytest.mark.parametrize(
+    ("start", "measure", "expected"),
+    [
+        (bars.start_final_bars, "total_volume", 3),
+        (bars.start_bar_upserts, "n_trades", 4),
+        (bars.start_deduplicated_bars, "n_trades", 3),
+        (bars.start_sliding_ticker, "n_trades", 15),
+        (bars.start_silence_alerts, "n_trades", 3),
+    ],
+)
+def test_a_first_delivery_keeps_trades_at_and_before_the_epoch(lake, start, measure, expected):
+    epoch = -MIDNIGHT.timestamp()
+    deliver(lake, start, [trade(second, 1.0, 1) for second in (epoch - 10**9, epoch - 400, epoch, 0)])
+    assert tuples(lake.table("windows").read().agg(F.sum(measure))) == [(expected,)]
+
+
+def test_bars_of_any_width_stay_aligned_to_the_epoch(lake):
+    def start(*arguments):
+        return bars.start_final_bars(*arguments, width=7 * SECOND)
+
+    epoch = -MIDNIGHT.timestamp()
+    deliver(lake, start, [trade(epoch - 1, 1.0), trade(0, 1.0)])
+    assert_rows(lake.table("windows").read(), [(at(epoch - 7),)], "window_start")
+
+
 def test_a_crash_between_quarantine_and_topic_loses_and_repeats_no_frame(monkeypatch, spark, lake, topic):
     inbox = Path(lake.path("frames"))
     inbox.mkdir(parents=True)
@@ -174,6 +240,8 @@ def test_upserts_correct_a_bar_for_an_hour_and_write_only_what_changed(lake):
     expected = [(at(0), 1.0, 1), (at(60), 2.0, 2), (at(3660), 1.0, 1)]
     assert_rows(lake.table("upserted_bars").read(), expected, "window_start", "close", "n_trades")
     assert lake.spark.read.parquet(*lake.table("upserted_bars").read().inputFiles()).count() == 4
+    compact_files(lake.table("upserted_bars"), 1)
+    assert_rows(lake.table("upserted_bars").read(), expected, "window_start", "close", "n_trades")
 
 
 def test_a_resend_counts_once_across_a_restart(lake):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.jobs.maintenance import compact_files, compact_history
+from candlemill.sources import tables
 from candlemill.sources.folders import Folder
 from candlemill.sources.tables import VersionUnavailable
 from candlemill.streaming.control import Streams
@@ -94,6 +95,47 @@ def test_any_symbol_survives_partitioning_and_named_ones_prune_it(spark, lake):
     assert_rows(lake.gold.read(), rows)
     assert_rows(some, [("007",), ("aaa",)], "symbol")
     assert "PartitionFilters: [symbol_key" in physical_plan(some)
+    assert {Path(file).parent.name for file in some.inputFiles()} == {"symbol_key=007", "symbol_key=-other"}
+    assert lake.gold.read(symbols=["CCC"]).isEmpty()
+
+
+def test_a_stream_packs_its_commits_and_every_version_stays(monkeypatch, spark, lake):
+    monkeypatch.setattr(tables, "PACK_COMMITS", 3)
+    rows = [bar(version, float(version), version=version) for version in range(1, 14)]
+    for row in rows:
+        lake.gold.create().append_batch(bars_of(spark, [row]), f"query.{row[-1]}")
+
+    assert lake.gold.append_batch(bars_of(spark, []), "query.14") == lake.gold.latest_version() == 13
+    assert len(lake.gold.read(symbols=["AAA"]).inputFiles()) == 3
+    for version in (0, 1, 5, 9, 11, 13):
+        assert_rows(lake.gold.read(version), rows[:version])
+    compact_history(lake.gold, 4)
+    assert_rows(lake.gold.read(), [(*row[:-1], max(row[-1], 4)) for row in rows])
+
+
+def test_two_writers_cannot_share_a_version(monkeypatch, spark, lake, numbers):
+    publish = numbers._publish
+
+    def overtaken(*arguments):
+        lake.table("numbers").append(spark.range(4, 5))
+        return publish(*arguments)
+
+    monkeypatch.setattr(numbers, "_publish", overtaken)
+    with pytest.raises(RuntimeError, match="Another writer"):
+        numbers.append(spark.range(9, 10))
+
+    assert [commit.version for commit in numbers.log()] == [0, 1, 2, 3, 4]
+    assert ids(numbers.read()) == [1, 2, 3, 4]
+
+
+def test_a_refreshed_table_keeps_only_its_last_copies(spark, numbers):
+    for number in range(4, 9):
+        numbers.refresh(spark.range(number, number + 1), f"query.{number}", keep_copies=2)
+
+    assert [commit.version for commit in numbers.log()] == [0, 1, 2, 3, 7, 8]
+    assert ids(numbers.read(7)) == [7]
+    with pytest.raises(VersionUnavailable, match="expired"):
+        numbers.read(5)
 
 
 def test_an_imported_history_keeps_its_versions_and_can_be_continued(spark, lake):
