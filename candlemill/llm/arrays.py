@@ -57,6 +57,11 @@ def by_size(batches: Batches, sizes: Callable[[pa.RecordBatch], pa.Array], limit
             yield batch.slice(start, stop - start)
 
 
+def single_rows(batches: Batches) -> Batches:
+    """The same rows one at a time, for rows that are large."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
 def whole_groups(batches: Batches, key: str) -> Batches:
     """Recut batches that are sorted by ``key`` so that no group is split. The groups must be small."""
     rest = None
@@ -106,6 +111,11 @@ def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def as_cells(**arrays: np.ndarray) -> dict[str, list[bytes]]:
+    """Binary columns of a single row, each holding the bytes of one array."""
+    return {name: [values.tobytes()] for name, values in arrays.items()}
+
+
 def unpacked(column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) -> np.ndarray:
     """The values in all rows of a binary column without nulls, end to end."""
     return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype)

@@ -55,7 +55,8 @@ def candidate_groups(sets: DataFrame, threshold: float, recall: float, workspace
     """
     n_trees = trees_for(threshold, recall)
     roots = sets.withColumn("node", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-    growing = roots.withColumns({"position": F.col("node") * (N_MINHASHES // n_trees), "size": F.lit(math.inf)})
+    first_position = F.col("node") * (N_MINHASHES // n_trees)
+    growing = roots.withColumns({"position": first_position, "size": F.lit(math.inf)})
     leaves, crowds = [], []
     for depth in range(1, _MAX_DEPTH + 1):
         children = workspace.store(_branched(growing))

@@ -19,7 +19,9 @@ _HASH_BITS = 63
 _HEX_DIGITS = 16
 
 
-def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> DataFrame:
+def fingerprint_documents(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE
+) -> DataFrame:
     """Each document's ``doc_id`` and ``sketch``."""
     return document_texts(docs).select("doc_id", sketch(F.col("text"), shingle_words, scale).alias("sketch"))
 

@@ -6,23 +6,24 @@ probability of its suffix times the context's backoff weight, which is exactly w
 probabilities sum to 1. A context that no discount frees anything in counts one sighting more, and frees
 that. Unseen words share what the single words free, as if there were one more of them than seen ones.
 
-There is a table for each order, partitioned into shards by the hash of the n-gram, so no word is hot in
-it. A block of documents asks each shard once for its distinct n-grams, and is scored from the answers.
+There is a partitioned table for each order (see :mod:`candlemill.llm.ngram_tables`). A block of documents
+looks up its distinct n-grams there, and its tokens are then scored from the answers.
 """
 
 import json
 import math
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import Batches, offsets_of, packed, sorted_distinct, stripes, unpacked
+from candlemill.llm.arrays import Batches, as_cells, single_rows, stripes, unpacked
 from candlemill.llm.corpus import document_texts
-from candlemill.llm.ngrams import BLOCKS, Block, gram_keys, summed_by_key, to_blocks
+from candlemill.llm.ngram_tables import ENTRIES, NgramTable, paired, shard_of, summed_by_key, values_of
+from candlemill.llm.ngrams import BLOCKS, Block, gram_keys, to_blocks
 from candlemill.llm.workspace import Workspace, stored, union_all
 from candlemill.session import shuffle_partitions
 from candlemill.sources.folders import Folder
@@ -38,7 +39,6 @@ SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score dou
 # A table holds for each n-gram its count and, below the highest order, the two masses that make up its
 # backoff weight as a context: what its successors' discounts freed, and what they keep one order lower.
 _COUNT, _FREED, _LOWER_KEPT = range(3)
-_TABLE = "shard int, keys binary, values binary"
 _COUNTS = "shard int, contexts binary, suffixes binary, counts binary"
 _SUMMARY = "summary.json"
 
@@ -70,16 +70,17 @@ class Summary:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A summary, and for each order a table with one row of sorted keys and their values per shard."""
+    """A summary, and a table for each order."""
 
     summary: Summary
-    tables: list[DataFrame]
+    tables: list[NgramTable]
 
     def save(self, path: str) -> None:
         """Write the model into a new folder."""
         for n, table in enumerate(self.tables, 1):
-            table.write.parquet(f"{path}/order-{n}", compression="zstd")
-        Folder(self.tables[0].sparkSession, path).write_note(_SUMMARY, json.dumps(asdict(self.summary)))
+            table.rows.write.parquet(f"{path}/order-{n}", compression="zstd")
+        folder = Folder(self.tables[0].rows.sparkSession, path)
+        folder.write_note(_SUMMARY, json.dumps(asdict(self.summary)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
@@ -87,8 +88,9 @@ class KatzModel:
         if (note := Folder(spark, path).read_note(_SUMMARY)) is None:
             raise FileNotFoundError(f"No language model in {path}")
         summary = Summary(**json.loads(note))
-        reader = spark.read.schema(_TABLE)
-        return cls(summary, [reader.parquet(f"{path}/order-{n}") for n in range(1, summary.order + 1)])
+        reader, orders = spark.read.schema(ENTRIES), range(1, summary.order + 1)
+        tables = [(reader.parquet(f"{path}/order-{n}"), summary.width(n), summary.n_shards) for n in orders]
+        return cls(summary, [NgramTable(*each) for each in tables])
 
 
 def good_turing_discounts(n_with_count: dict[int, int]) -> list[float]:
@@ -116,10 +118,10 @@ def fit_katz(docs: DataFrame, order: int = ORDER) -> KatzModel:
         summary = _summarised(counts, n_shards)
         tables = []
         for n in range(1, order + 1):
-            entries = _count_entries(counts[n - 1], summary.width(n))
+            table = NgramTable(_count_entries(counts[n - 1], summary.width(n)), summary.width(n), n_shards)
             if n < order:
-                entries = entries.union(workspace.store(_backoff_entries(counts[n], entries, n + 1, summary)))
-            tables.append(stored(_merged(entries, summary.width(n), n_shards) if n < order else entries))
+                table = table.plus(workspace.store(_backoff_entries(counts[n], table, n + 1, summary)))
+            tables.append(replace(table, rows=stored(table.rows)))
         return KatzModel(summary, tables)
 
 
@@ -139,64 +141,44 @@ def score_documents(docs: DataFrame, model: KatzModel, n_waves: int = 4) -> Data
         with Workspace() as workspace:
             part = texts.where(F.pmod(F.xxhash64("doc_id"), n_waves) == number)
             blocks = workspace.store(part.mapInArrow(to_blocks, BLOCKS))
-            answers = [
-                workspace.store(_answered(blocks, _gram_keys_of(n), table, n, summary))
+            answers = union_all(
+                workspace.store(table.answers(blocks, _gram_keys_of(n))).withColumn("n", F.lit(n))
                 for n, table in enumerate(model.tables, 1)
-            ]
-            return stored(_paired(blocks, union_all(answers), "block", summary.n_shards).applyInArrow(score, SCORES))
+            )
+            return stored(paired(blocks, answers, "block", summary.n_shards).applyInArrow(score, SCORES))
 
     return union_all([wave(number) for number in range(n_waves)])
 
 
-def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """Shards are ranges of keys, so the answers to sorted keys are sorted when they are taken by shard."""
-    return (keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
-
-
-def _single_rows(batches: Batches) -> Iterable[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-
-
-def _paired(left: DataFrame, right: DataFrame, key: str, n_tasks: int):
-    sides = [side.repartition(n_tasks, key).groupBy(key) for side in (left, right)]
-    return sides[0].cogroup(sides[1])
-
-
 def _counted(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
     """One row for each shard with its n-grams' counts, and how many n-grams have each small count."""
 
     def count_blocks(batches: Batches) -> Batches:
-        for row in _single_rows(batches):
+        for row in single_rows(batches):
             *_, grams = Block.of(row).grams(n)
             keys = grams.keys
             at, counts = summed_by_key(keys, np.ones(len(keys), np.int32))
             # In order of context, equal contexts stand together and compress well.
             order = np.argsort(grams.contexts[at])
             at, counts = at[order], counts[order].astype(np.int32)
-            shards = _shard_of(keys[at], n_shards)
+            shards = shard_of(keys[at], n_shards)
             yield stripes(shards, contexts=grams.contexts[at], suffixes=grams.suffixes[at], counts=counts)
 
     def count_shard(rows: pa.Table) -> pa.Table:
         contexts, suffixes = unpacked(rows["contexts"], np.uint64), unpacked(rows["suffixes"], np.uint64)
         partial = unpacked(rows["counts"], np.int32).astype(np.int64)
         at, counts = summed_by_key(gram_keys(contexts, suffixes), partial)
-        parts = {"contexts": contexts[at], "suffixes": suffixes[at], "counts": counts}
-        return pa.table(
-            {
-                "shard": rows["shard"][:1],
-                **{name: [part.tobytes()] for name, part in parts.items()},
-                "total": [counts.sum()],
-                "n_with_count": [np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2))],
-            }
-        )
+        cells = as_cells(contexts=contexts[at], suffixes=suffixes[at], counts=counts)
+        small = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2))
+        return pa.table({"shard": rows["shard"][:1], **cells, "total": [counts.sum()], "histogram": [small]})
 
-    partial_counts = blocks.mapInArrow(count_blocks, _COUNTS).repartition(n_shards, "shard")
-    return partial_counts.groupBy("shard").applyInArrow(count_shard, f"{_COUNTS}, total long, n_with_count array<long>")
+    by_shard = blocks.mapInArrow(count_blocks, _COUNTS).repartition(n_shards, "shard").groupBy("shard")
+    return by_shard.applyInArrow(count_shard, f"{_COUNTS}, total long, histogram array<long>")
 
 
 def _summarised(counts: list[DataFrame], n_shards: int) -> Summary:
     histograms = [
-        dict(table.select(F.posexplode("n_with_count")).groupBy("pos").sum("col").collect()) for table in counts
+        dict(table.select(F.posexplode("histogram")).groupBy("pos").sum("col").collect()) for table in counts
     ]
     discounts = [good_turing_discounts(histogram) for histogram in histograms]
     freed = sum((1 - share) * count * histograms[0].get(count, 0) for count, share in enumerate(discounts[0]))
@@ -208,38 +190,29 @@ def _count_entries(counts: DataFrame, width: int) -> DataFrame:
     """A table of the counts alone."""
 
     def entries(batches: Batches) -> Batches:
-        for row in _single_rows(batches):
+        for row in single_rows(batches):
             keys = gram_keys(unpacked(row["contexts"], np.uint64), unpacked(row["suffixes"], np.uint64))
             values = np.zeros((len(keys), width))
             values[:, _COUNT] = unpacked(row["counts"], np.int64)
-            yield pa.record_batch({"shard": row["shard"], "keys": [keys.tobytes()], "values": [values.tobytes()]})
+            yield pa.record_batch({"shard": row["shard"], **as_cells(keys=keys, values=values)})
 
-    return counts.mapInArrow(entries, _TABLE)
+    return counts.mapInArrow(entries, ENTRIES)
 
 
-def _backoff_entries(counts: DataFrame, lower_table: DataFrame, n: int, summary: Summary) -> DataFrame:
+def _backoff_entries(counts: DataFrame, lower_table: NgramTable, n: int, summary: Summary) -> DataFrame:
     """What the n-grams of each shard add to the two masses of their contexts, in the table below them."""
 
     def masses(row: pa.Table, answers: pa.Table) -> pa.Table:
         contexts, own = unpacked(row["contexts"], np.uint64), unpacked(row["counts"], np.int64)
         values = np.zeros((len(own), summary.width(n - 1)))
         values[:, _FREED] = own - summary.kept(n, own)
-        values[:, _LOWER_KEPT] = summary.kept(n - 1, _values_of(_suffixes_of(row), answers, n - 1, summary)[:, _COUNT])
+        values[:, _LOWER_KEPT] = summary.kept(n - 1, values_of(_suffixes_of(row), answers)[:, _COUNT])
         at, sums = summed_by_key(contexts, values)
-        return pa.table(stripes(_shard_of(contexts[at], summary.n_shards), keys=contexts[at], values=sums))
+        return pa.table(stripes(shard_of(contexts[at], summary.n_shards), keys=contexts[at], values=sums))
 
     askers = counts.select(F.col("shard").cast("long").alias("block"), "contexts", "suffixes", "counts")
-    answers = _answered(askers.select("block", "suffixes"), _suffixes_of, lower_table, n - 1, summary)
-    return _paired(askers, answers, "block", summary.n_shards).applyInArrow(masses, _TABLE)
-
-
-def _merged(entries: DataFrame, width: int, n_shards: int) -> DataFrame:
-    def merge(rows: pa.Table) -> pa.Table:
-        keys = unpacked(rows["keys"], np.uint64)
-        at, sums = summed_by_key(keys, unpacked(rows["values"], float).reshape(-1, width))
-        return pa.table({"shard": rows["shard"][:1], "keys": [keys[at].tobytes()], "values": [sums.tobytes()]})
-
-    return entries.repartition(n_shards, "shard").groupBy("shard").applyInArrow(merge, _TABLE)
+    answers = lower_table.answers(askers.select("block", "suffixes"), _suffixes_of)
+    return paired(askers, answers, "block", summary.n_shards).applyInArrow(masses, ENTRIES)
 
 
 def _suffixes_of(row: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -250,43 +223,10 @@ def _gram_keys_of(n: int) -> Callable[[pa.RecordBatch], np.ndarray]:
     return lambda row: list(Block.of(row).grams(n))[-1].keys
 
 
-def _answered(
-    askers: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], table: DataFrame, n: int, summary: Summary
-) -> DataFrame:
-    """For each asking ``block`` and each shard, the table's values for the distinct keys it has there."""
-
-    def ask(batches: Batches) -> Batches:
-        for row in _single_rows(batches):
-            keys = sorted_distinct(keys_of(row))
-            questions = stripes(_shard_of(keys, summary.n_shards), keys=keys)
-            yield questions.append_column("block", pa.repeat(row["block"][0], len(questions)))
-
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        known = unpacked(shard["keys"], np.uint64)
-        values = unpacked(shard["values"], float).reshape(-1, summary.width(n))
-        asked = unpacked(questions["keys"], np.uint64)
-        found = np.zeros((len(asked), values.shape[1]))
-        if len(known):
-            at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
-            np.multiply(values[at], (known[at] == asked)[:, None], out=found)
-        offsets = offsets_of(pa.compute.binary_length(questions["keys"]).to_numpy()) // asked.itemsize
-        return questions.select(["shard", "block"]).append_column("values", packed(found, offsets))
-
-    questions = askers.mapInArrow(ask, "shard int, keys binary, block long")
-    answers = _paired(questions, table, "shard", summary.n_shards).applyInArrow(answer, "shard int, block long, values binary")
-    return answers.withColumn("n", F.lit(n))
-
-
-def _values_of(keys: np.ndarray, answers: pa.Table, n: int, summary: Summary) -> np.ndarray:
-    """A row of values for each of a block's keys of order ``n``; zeros for one that the table lacks."""
-    parts = answers.filter(answers["n"].to_numpy() == n).sort_by("shard")["values"]
-    return unpacked(parts, float).reshape(-1, summary.width(n))[np.unique(keys, return_inverse=True)[1]]
-
-
 def _scored(block: Block, answers: pa.Table, summary: Summary) -> pa.Table:
     """Evaluate the recursion for all tokens at once, each order building on the one below."""
     grams = block.grams(summary.order)
-    entries = _values_of(next(grams).keys, answers, 1, summary)
+    entries = values_of(next(grams).keys, answers.filter(answers["n"].to_numpy() == 1))
     word_counts = entries[:, _COUNT]
     totals = np.full(len(entries), summary.n_tokens + (summary.freed_by_words == 0), float)
     unseen = (summary.freed_by_words or 1) / (summary.n_words + 1)
@@ -296,7 +236,7 @@ def _scored(block: Block, answers: pa.Table, summary: Summary) -> pa.Table:
         # A token's context ends at the token before it. Before a text's first word stands an end token.
         seen, freed, lower_kept = np.roll(entries, 1, axis=0)[own.tokens].T
         entries = np.zeros((len(entries), summary.width(n)))
-        entries[own.tokens] = _values_of(own.keys, answers, n, summary)
+        entries[own.tokens] = values_of(own.keys, answers.filter(answers["n"].to_numpy() == n))
         counts, total = entries[own.tokens, _COUNT], seen + (freed == 0)
         backoff = (freed + (freed == 0)) / total / (1 - lower_kept / totals[own.tokens])
         backed_off = backoff * probability[own.tokens]

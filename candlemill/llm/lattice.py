@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.expressions import let
-from candlemill.llm.piece_model import Piece, PieceModel
+from candlemill.llm.piece_model import PieceModel
 
 _PIECES = "piece string, id int, score float, left array<float>, right array<float>"
 
@@ -31,7 +31,8 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     size is the model's.
     """
     pieces = model.pieces()
-    table = words.sparkSession.createDataFrame(pa.table(list(map(list, zip(*pieces))), Piece._fields), _PIECES)
+    rows = pa.Table.from_pylist([each._asdict() for each in pieces])
+    table = words.sparkSession.createDataFrame(rows, _PIECES)
     longest = max(len(each.piece) for each in pieces)
     unknown_score = min(each.score for each in pieces) - _UNKNOWN_PENALTY
 
@@ -97,7 +98,8 @@ def _viterbi(edges: Column, n_chars: Column, is_unigram: bool) -> Column:
         arriving = F.transform(F.filter(edges, lambda edge: edge.end == end), extended)
         return F.concat(paths, F.transform(F.array(F.array_max(arriving)), settled))
 
-    return F.aggregate(F.sequence(F.lit(1), n_chars), F.array(origin), advance, lambda paths: F.element_at(paths, -1).ids)
+    positions = F.sequence(F.lit(1), n_chars)
+    return F.aggregate(positions, F.array(origin), advance, lambda paths: F.element_at(paths, -1).ids)
 
 
 def _with_bytes(path: Column, word: Column, first_byte_id: int) -> Column:
@@ -106,4 +108,7 @@ def _with_bytes(path: Column, word: Column, first_byte_id: int) -> Column:
         in_bytes = F.transform(digits, lambda pair: F.conv(pair, 16, 10).cast("int") + first_byte_id)
         return F.when(each >= 0, F.array(each)).otherwise(in_bytes)
 
-    return let(path, lambda ids: F.when(F.array_min(ids) >= 0, ids).otherwise(F.flatten(F.transform(ids, spelled))))
+    def all_spelled(ids: Column) -> Column:
+        return F.when(F.array_min(ids) >= 0, ids).otherwise(F.flatten(F.transform(ids, spelled)))
+
+    return let(path, all_spelled)

@@ -11,7 +11,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import ceil_div
@@ -31,6 +31,8 @@ RECALL = 0.9995
 TILE_SHINGLES = 1_000_000
 TILE_SETS = 256
 
+_SIGNED = "doc_id long, n_shingles long, digest binary, signature binary, sketch binary"
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, recall: float = RECALL
@@ -54,12 +56,9 @@ def near_duplicate_groups(
 
         lowest = lowest_connected(links).withColumnRenamed("node", "doc_id")
         components = sets.join(lowest, "doc_id", "left").select("digest", F.coalesce("lower", "doc_id"))
-        component_id = F.coalesce("component_id", "doc_id")
-        return stored(
-            join_lookup(signed, components.toDF("digest", "component_id"), ["digest"], "left").select(
-                "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
-            )
-        )
+        members = join_lookup(signed, components.toDF("digest", "lowest"), ["digest"], "left")
+        members = members.select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
+        return stored(members.withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
@@ -83,7 +82,7 @@ def _signed(texts: DataFrame, shingle_words: int) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, signature binary, sketch binary")
+    return texts.mapInArrow(sign, _SIGNED)
 
 
 def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -100,7 +99,8 @@ def _links(groups: DataFrame, sets: DataFrame, threshold: float, workspace: Work
     doc_id, pivot = F.col("doc_id"), F.col("pivot")
     followers = groups.where(doc_id != pivot).groupBy("doc_id", "n_shingles").agg(F.min(pivot).alias("pivot"))
     pivots = groups.where(doc_id == pivot).select(followers.columns).distinct()
-    stars = followers.union(pivots).withColumns({"group": pivot, "label": doc_id, "is_probe": doc_id == pivot})
+    roles = {"group": pivot, "label": doc_id, "is_probe": doc_id == pivot}
+    stars = followers.union(pivots).withColumns(roles)
     to_pivots = workspace.store(_compared(workspace.store(stars), sets, threshold))
 
     labelled = groups.join(to_pivots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -146,7 +146,7 @@ def _tiled(members: DataFrame) -> DataFrame:
     )
     n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
     row, column = F.pmod(F.hash("doc_id"), n_rows), F.pmod(F.xxhash64("doc_id"), n_columns)
-    first_of_row: Column = row * n_columns
+    first_of_row = row * n_columns
     across = F.sequence(first_of_row, first_of_row + n_columns - 1)
     down = F.sequence(column, n_rows * n_columns - 1, n_columns)
     tiles = F.when(F.col("is_probe"), F.array_union(across, down)).otherwise(down)

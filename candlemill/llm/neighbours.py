@@ -74,7 +74,9 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     return exact.join(found, ["query_id", "vec_id"], "left_semi").count() / n_exact if n_exact else 1.0
 
 
-def _prepared(vectors: DataFrame, queries: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame, int]:
+def _prepared(
+    vectors: DataFrame, queries: DataFrame, workspace: Workspace
+) -> tuple[DataFrame, DataFrame, int]:
     """The usable rows of both tables, each ``vector`` as the bytes of equally many doubles, and how many."""
 
     def usable(table: DataFrame) -> DataFrame:
@@ -90,10 +92,10 @@ def _prepared(vectors: DataFrame, queries: DataFrame, workspace: Workspace) -> t
         for batch in batches:
             matrix, lengths = np.zeros((len(batch), dimension)), batch["embedding"].value_lengths().to_numpy()
             matrix[np.arange(dimension) < lengths[:, None]] = batch["embedding"].flatten().to_numpy()
-            yield pa.record_batch({"vec_id": batch["vec_id"], "vector": packed(matrix, np.arange(len(batch) + 1))})
+            yield batch.select(["vec_id"]).append_column("vector", packed(matrix, np.arange(len(batch) + 1)))
 
-    padded = [workspace.store(table.mapInArrow(pad, "vec_id long, vector binary")) for table in (vectors, queries)]
-    return *padded, dimension
+    padded = [table.mapInArrow(pad, "vec_id long, vector binary") for table in (vectors, queries)]
+    return *map(workspace.store, padded), dimension
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -160,7 +162,8 @@ def _search(rows: DataFrame, probes: DataFrame, k: int) -> DataFrame:
                 if n_held:
                     held_rows.append(batch[start : start + n_held])
                 if held_rows and start + n_held < stop:
-                    yield from _best_in_block(pa.Table.from_batches(held_rows), batch[start + n_held : stop], k)
+                    passing_rows = batch[start + n_held : stop]
+                    yield from _best_in_block(pa.Table.from_batches(held_rows), passing_rows, k)
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, scores = np.empty(0, np.int64), np.empty(0)
@@ -170,7 +173,8 @@ def _search(rows: DataFrame, probes: DataFrame, k: int) -> DataFrame:
             best = np.argsort(-scores, kind="stable")[:k]
             ids, scores = ids[best], scores[best]
         ranks = np.arange(1, len(ids) + 1, dtype=np.int32)
-        yield pa.record_batch({"query_id": pa.repeat(key[0], len(ids)), "rank": ranks, "vec_id": ids, "score": scores})
+        best_rows = {"rank": ranks, "vec_id": ids, "score": scores}
+        yield pa.record_batch({"query_id": pa.repeat(key[0], len(ids)), **best_rows})
 
     shortlists = (
         both.select(F.xxhash64("bucket", "part").alias("block"), "is_probe", "vec_id", "vector")

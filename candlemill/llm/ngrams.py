@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from candlemill.llm.arrays import Batches, bounded, mix, offsets_of, run_starts, split_words, unpacked
+from candlemill.llm.arrays import Batches, as_cells, bounded, mix, offsets_of, split_words, unpacked
 
 BLOCKS = "block long, doc_ids binary, n_words binary, vocabulary binary, codes binary"
 BLOCK_BYTES = 8 * 1024 * 1024
@@ -24,7 +24,7 @@ _END = np.uint64(0x2020202020202020)
 class Grams(NamedTuple):
     """The n-grams of one order: which tokens end one, and the keys of their contexts and suffixes."""
 
-    tokens: np.ndarray
+    tokens: np.ndarray | slice
     contexts: np.ndarray
     suffixes: np.ndarray
 
@@ -47,7 +47,8 @@ class Block:
         """Unpack one row of ``BLOCKS``, ending each document with the end token."""
         n_words = unpacked(row["n_words"], np.int64)
         words = unpacked(row["vocabulary"], np.uint64)[unpacked(row["codes"], np.int32)]
-        return cls(unpacked(row["doc_ids"], np.int64), n_words + 1, np.insert(words, np.cumsum(n_words), _END))
+        tokens = np.insert(words, np.cumsum(n_words), _END)
+        return cls(unpacked(row["doc_ids"], np.int64), n_words + 1, tokens)
 
     def grams(self, order: int) -> Iterator[Grams]:
         """The n-grams of each order from 1 up. None reaches further back than the start of its text."""
@@ -71,17 +72,11 @@ def to_blocks(batches: Batches) -> Batches:
     """Pack documents into rows of ``BLOCKS``, with A to Z in lower case. The first id names a block."""
     for batch in bounded(batches, n_bytes=BLOCK_BYTES):
         words, doc_ids = split_words(pc.ascii_lower(batch["text"])), batch["doc_id"].to_numpy()
-        parts = {"doc_ids": doc_ids, "n_words": np.diff(words.offsets), "vocabulary": words.hashes(), "codes": words.codes}
-        yield pa.record_batch({"block": doc_ids[:1], **{name: [part.tobytes()] for name, part in parts.items()}})
+        sizes, hashes = np.diff(words.offsets), words.hashes()
+        cells = as_cells(doc_ids=doc_ids, n_words=sizes, vocabulary=hashes, codes=words.codes)
+        yield pa.record_batch({"block": doc_ids[:1], **cells})
 
 
 def gram_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     """The keys of n-grams. The empty context is 0, which leaves a single word its own key."""
     return mix(contexts) + suffixes
-
-
-def summed_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct key in ascending order, one place where it stands and the sum of its values."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return order[starts], np.add.reduceat(values[order], starts) if len(keys) else values

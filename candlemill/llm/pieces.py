@@ -36,7 +36,9 @@ _COMBINED_WORDS = 600_000
 _DECODED_IDS = 1_000_000
 
 
-def encode_pieces(docs: DataFrame, model_file: str = DEFAULT_MODEL, common_words: int = COMMON_WORDS) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str = DEFAULT_MODEL, common_words: int = COMMON_WORDS
+) -> DataFrame:
     """Each document's ``doc_id`` and ``ids``, without start or end marks. An empty text has no ids."""
     spark, texts = docs.sparkSession, document_texts(docs)
     proto = Path(tokenizer_path(model_file)).read_bytes()
@@ -64,7 +66,8 @@ def encode_pieces(docs: DataFrame, model_file: str = DEFAULT_MODEL, common_words
         model = PieceModel(proto)
         for batch in by_size(batches, lambda rows: rows["n_bytes"], BATCH_BYTES):
             plain = [zstandard.decompress(each).decode() for each in batch["text"].to_pylist()]
-            known = pa.concat_tables([common.value, pa.Table.from_struct_array(batch["rare"].flatten()).cast(common.value.schema)])
+            own = pa.Table.from_struct_array(batch["rare"].flatten())
+            known = pa.concat_tables([common.value, own.cast(common.value.schema)])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": _ids_of(plain, known, model)})
 
     return _compressed(texts).join(rare, "doc_id", "left").mapInArrow(assemble, "doc_id long, ids array<int>")
@@ -83,7 +86,8 @@ def decode_pieces(encoded: DataFrame, model_file: str = DEFAULT_MODEL) -> DataFr
         for batch in by_size(batches, lambda rows: rows["ids"].value_lengths(), _DECODED_IDS):
             offsets = offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy()).astype(np.int32)
             parts = pa.ListArray.from_arrays(offsets, surfaces.take(batch["ids"].flatten()).fill_null(b""))
-            texts = [each.decode(errors="replace").removeprefix(prefix) for each in pc.binary_join(parts, b"").to_pylist()]
+            joined = pc.binary_join(parts, b"").to_pylist()
+            texts = [each.decode(errors="replace").removeprefix(prefix) for each in joined]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.mapInArrow(decode, encoded.withColumn("text", F.lit(None).cast("string")).schema)
@@ -128,19 +132,22 @@ def _compressed(texts: DataFrame) -> DataFrame:
         compressor = zstandard.ZstdCompressor(level=1)
         for batch in bounded(batches):
             frames = [compressor.compress(text) for text in batch["text"].cast(pa.binary()).to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": pc.binary_length(batch["text"]), "text": frames})
+            n_bytes = pc.binary_length(batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "text": frames})
 
     return texts.mapInArrow(compress, "doc_id long, n_bytes int, text binary")
 
 
 def _ids_of(texts: list[str], known: pa.Table, model: PieceModel) -> pa.Array:
     words = model.split(texts)
-    per_word = known["ids"].take(pc.index_in(words.distinct, known["word"])).combine_chunks().take(words.codes)
+    per_distinct = known["ids"].take(pc.index_in(words.distinct, known["word"])).combine_chunks()
+    per_word = per_distinct.take(words.codes)
     offsets = offsets_of(per_word.value_lengths().fill_null(0).to_numpy())[words.offsets]
     ids = pa.ListArray.from_arrays(offsets.astype(np.int32), per_word.flatten())
     has_long_word = np.diff(offsets_of(per_word.is_null().to_numpy(zero_copy_only=False))[words.offsets]) > 0
     if not has_long_word.any():
         return ids
-    by_library = pa.array([model.processor.encode(texts[at]) for at in np.flatnonzero(has_long_word)], ids.type)
+    long_texts = [texts[at] for at in np.flatnonzero(has_long_word)]
+    by_library = pa.array(model.processor.encode(long_texts, num_threads=1), ids.type)
     places = np.where(has_long_word, len(ids) + np.cumsum(has_long_word) - 1, np.arange(len(ids)))
     return pa.concat_arrays([ids, by_library]).take(places)

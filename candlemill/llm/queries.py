@@ -98,7 +98,7 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(read_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
-        F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start).alias("n_removed"),
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -123,5 +123,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and a checksum of the text that they decode to."""
     return decode_pieces(encode_pieces(read_table(spark, data_dir))).select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256")
+        "doc_id",
+        F.size("ids").cast("long").alias("n_pieces"),
+        "ids",
+        F.sha2("text", 256).alias("decoded_sha256"),
     )

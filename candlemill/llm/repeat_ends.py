@@ -21,7 +21,9 @@ _SPANS = "doc_id long, start int, end int"
 _STRIPES = "shard int, hashes binary, seeds binary, doc_ids binary, starts binary"
 
 
-def repeated_windows(texts: DataFrame, anchors: DataFrame, windows: Windows, workspace: Workspace) -> DataFrame:
+def repeated_windows(
+    texts: DataFrame, anchors: DataFrame, windows: Windows, workspace: Workspace
+) -> DataFrame:
     """Spans that cover exactly those windows of the anchors that equal another of their windows."""
     n_shards = shuffle_partitions(texts.sparkSession)
 
@@ -52,7 +54,8 @@ def repeated_windows(texts: DataFrame, anchors: DataFrame, windows: Windows, wor
     stretches = workspace.store(_stretches(texts, anchors, windows))
     by_seed = stretches.repartitionByRange(n_shards, *order).sortWithinPartitions(order)
     compared = workspace.store(by_seed.mapInArrow(within_batches, f"{_SPANS}, {_STRIPES}"))
-    found_later = spread_groups(compared.where("shard IS NOT NULL"), "shard").applyInArrow(across_batches, _SPANS)
+    sent_on = spread_groups(compared.where("shard IS NOT NULL"), "shard")
+    found_later = sent_on.applyInArrow(across_batches, _SPANS)
     return compared.where("shard IS NULL").select(found_later.columns).union(found_later)
 
 

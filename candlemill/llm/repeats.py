@@ -48,7 +48,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Each document's ``doc_id``, ``n_bytes``, removed ``spans`` in order, and the bytes that are ``kept``."""
+    """Each document's ``doc_id``, ``n_bytes``, removed ``spans`` in order, and the ``kept`` bytes."""
     text = F.col("text").cast("binary")
     return _with_spans(document_texts(docs), repeated_spans(docs, min_bytes)).select(
         "doc_id",
@@ -117,7 +117,8 @@ def _anchors(texts: DataFrame, windows: Windows) -> DataFrame:
 def _tied_past_threshold(tied: DataFrame, windows: Windows, workspace: Workspace) -> DataFrame:
     """Prefix doubling. A suffix's ``rank`` stands for its bytes from ``start`` to ``end``."""
     start, end = F.col("start"), F.col("end")
-    suffixes = tied.select("doc_id", "index", start, (start + windows.seed_bytes).alias("end"), F.col("seed").alias("rank"))
+    seed_end = (start + windows.seed_bytes).alias("end")
+    suffixes = tied.select("doc_id", "index", start, seed_end, F.col("seed").alias("rank"))
     finished = []
     for number in range(_MAX_PASSES):
         further_on = union_all([suffixes, *finished]).select(
@@ -163,6 +164,6 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _uncovered(anchors: DataFrame, spans: DataFrame, windows: Windows) -> DataFrame:
     """The anchors whose windows are not wholly inside one of the spans."""
     needed_to = F.col("first_window") + F.col("n_windows") + windows.size - 1
-    needs = anchors.select("doc_id", "seed", F.col("first_window").alias("start"), needed_to.alias("needed_to"))
+    needs = anchors.withColumns({"start": F.col("first_window"), "needed_to": needed_to})
     covered_to = F.max("end").over(Window.partitionBy("doc_id").orderBy("start"))
     return union_all([spans, needs]).withColumn("end", covered_to).where("needed_to > coalesce(end, 0)")

@@ -156,7 +156,8 @@ def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
     def between(chars: Column, start: Column, end: Column) -> Column:
         # With four bytes to each code point, a stretch is found without walking the text up to it.
         byte_order_mark = F.lit(b"\x00\x00\xfe\xff")
-        return F.decode(F.concat(byte_order_mark, F.substring(chars, 4 * start + 1, 4 * (end - start))), "UTF-32")
+        stretch = F.substring(chars, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(byte_order_mark, stretch), "UTF-32")
 
     def gaps(chars: Column) -> Column:
         def gap(covered_to: Column, index: Column) -> Column:

@@ -58,7 +58,8 @@ def write_token_files(
                 yield pa.record_batch({"doc_id": batch["doc_id"], **places})
             writer.finish()
 
-    shards = document_texts(docs).repartitionByRange(n_shards or shuffle_partitions(docs.sparkSession), "doc_id")
+    n_shards = n_shards or shuffle_partitions(docs.sparkSession)
+    shards = document_texts(docs).repartitionByRange(n_shards, "doc_id")
     index = shards.sortWithinPartitions("doc_id").mapInArrow(write_shard, DOCUMENT_INDEX)
     index.write.parquet(f"{path}/documents")
 

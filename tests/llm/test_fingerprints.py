@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.llm import fingerprints
-from candlemill.llm.fingerprints import containment, fingerprint_documents, merge_sketches, resemblance, sketch
+from candlemill.llm.fingerprints import containment, fingerprint_documents, resemblance, sketch
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import physical_plan, records, table, tuples
 
@@ -19,7 +19,8 @@ def test_a_sketch_is_every_shingle_hash_below_the_fraction(spark):
     docs = documents(spark, texts)
     whole, scaled = (dict(tuples(fingerprint_documents(docs, scale=scale))) for scale in (1, 8))
 
-    assert {each: len(hashes) for each, hashes in whole.items()} == {each: len(shingles(texts[each])) for each in texts}
+    assert whole.keys() == texts.keys()
+    assert all(len(whole[each]) == len(shingles(text)) for each, text in texts.items())
     assert scaled == {each: [value for value in hashes if value < 2**60] for each, hashes in whole.items()}
     assert scaled[3] == scaled[4] == sorted(scaled[3])
     assert len(scaled[2]) == pytest.approx(len(whole[2]) / 8, rel=0.05)
@@ -43,7 +44,7 @@ def test_sketches_merge_and_survive_as_text(spark):
     head, tail, whole = (sketch(F.lit(" ".join(part))) for part in (words[:204], words[200:], words))
     empty = sketch(F.lit(None))
     row = spark.range(1).select(
-        merge_sketches(head, tail) == whole,
+        fingerprints.merge_sketches(head, tail) == whole,
         fingerprints.sketch_from_text(fingerprints.sketch_to_text(whole)) == whole,
         resemblance(empty, empty),
         resemblance(empty, whole),

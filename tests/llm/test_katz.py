@@ -25,7 +25,7 @@ def textbook_scorer(texts, order):
             for first in range(max(at - order + 1, 0), at + 1):
                 after[tokens[first:at]][tokens[at]] += 1
     discounts = [
-        good_turing_discounts(Counter(c for context in after if len(context) == n for c in after[context].values()))
+        good_turing_discounts(Counter(c for each in after if len(each) == n for c in after[each].values()))
         for n in range(order)
     ]
     words = [*after[()], *(("unseen", each) for each in range(len(after[()]) + 1))]
@@ -76,7 +76,8 @@ def test_scores_equal_the_textbook_models(spark, tmp_path, order):
 
 
 def test_the_recorded_corpus(spark, corpus_dir):
-    found, expected = language_model_scores(spark, corpus_dir).toArrow(), duckdb_rows(UNIGRAM_SCORES_SQL, corpus_dir)
+    found = language_model_scores(spark, corpus_dir).toArrow()
+    expected = duckdb_rows(UNIGRAM_SCORES_SQL, corpus_dir)
     assert_rows(found, tuples(expected), *expected.schema.names)
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 7 == 2) for row in records(found))
     assert all(-math.inf < row["score"] < 0 for row in records(found))

@@ -18,7 +18,8 @@ VECTORS = "vec_id long, embedding array<double>, score string, bucket int"
 def by_brute_force(vectors, query_ids, k):
     rows = []
     for query in query_ids:
-        ranked = sorted((-math.fsum(vectors[query] * vector), each) for each, vector in enumerate(vectors) if each != query)
+        others = (each for each in range(len(vectors)) if each != query)
+        ranked = sorted((-math.fsum(vectors[query] * vectors[each]), each) for each in others)
         rows += [(query, rank, each, -negated) for rank, (negated, each) in enumerate(ranked[:k], 1)]
     return rows
 
@@ -60,7 +61,7 @@ def test_unequal_norms_and_a_crowd_of_equal_vectors(spark, monkeypatch):
 
 
 def test_odd_vectors_take_no_part_and_few_are_all_returned(spark):
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [2.0]), (3, [2.0, 5.0]), (None, [9.0, 9.0])]
+    rows = [*[(0, [1.0, 0.0])] * 2, (1, [-1.0, 0.0]), (2, [2.0]), (3, [2.0, 5.0]), (None, [9.0, 9.0])]
     rows += enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]], 4)
     vectors = table(spark, VECTORS, rows)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 4 = 0"))

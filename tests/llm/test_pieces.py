@@ -64,7 +64,8 @@ def test_a_unigram_model_gets_the_best_scoring_path_without_python(spark, proto)
     assert model.is_unigram and not any(name in physical_plan(encoded) for name in ("Python", "InArrow"))
     for word, ids in tuples(encoded):
         assert model.processor.decode(ids) == word[1:]
-        assert sum(model.processor.get_score(ids)) == sum(model.processor.get_score(model.processor.encode(word[1:])))
+        best = model.processor.encode(word[1:])
+        assert sum(model.processor.get_score(ids)) == sum(model.processor.get_score(best))
 
 
 def test_decoding_nulls_marks_and_broken_bytes(spark, library):

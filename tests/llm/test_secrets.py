@@ -18,7 +18,7 @@ from tests.support import keyed, physical_plan, records, table
 
 # Each kind's pattern, the group that is the secret, and its least length.
 RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -60,7 +60,7 @@ def test_the_recorded_corpus_without_python(spark, corpus_dir, corpus):
 
 def test_patterns_on_odd_jumbled_and_long_texts(spark, model):
     rng = random.Random(1)
-    parts = ["token", "API_KEY", "Passwd", "ſecret", "=", ":", " ", '"', "'", "😀", "\n", "abc", "AKIA", HEX, ACCESS]
+    parts = ["token", "API_KEY", "Passwd", "ſecret", *"=: \"'😀\n", "abc", "AKIA", HEX, ACCESS]
     texts = {**ODD_TEXTS, **{each: "".join(rng.choices(parts, k=25)) for each in range(500)}}
     texts |= {600: "token: token : abcdefgh", 601: f"é {HEX} " * 5_000, 602: "a" * 200_000}
     found = spans_of(spark, texts, model)
@@ -79,7 +79,8 @@ def test_the_model_tells_unseen_keys_from_unseen_names(spark, model):
         Donaudampfschifffahrt convertUtf8ToLatin1String 4111111111111111
     """.split()
     found = spans_of(spark, dict(enumerate(f"see {each}." for each in keys + names)), model)
-    assert sum(found[each] == [("random", 4, 4 + len(key))] for each, key in enumerate(keys)) >= 0.95 * len(keys)
+    n_caught = sum(found[each] == [("random", 4, 4 + len(key))] for each, key in enumerate(keys))
+    assert n_caught >= 0.95 * len(keys)
     assert [name for each, name in enumerate(names, len(keys)) if found[each]] == []
 
 
@@ -94,7 +95,8 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark, model):
 
 
 def test_a_model_without_both_labels_adds_nothing(spark):
-    samples = table(spark, "sample string, is_random boolean", [(RANDOM, True), (None, False), ("word", None)])
+    rows = [(RANDOM, True), (None, False), ("word", None)]
+    samples = table(spark, "sample string, is_random boolean", rows)
     model = fit_secret_model(samples)
     assert spans_of(spark, {1: f"{RANDOM} {HEX}"}, model) == {1: [("hex", 25, 57)]}
     assert spans_of(spark, {}, model) == {}

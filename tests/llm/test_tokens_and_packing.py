@@ -26,7 +26,11 @@ from tests.support import assert_rows, records, table
 @pytest.fixture(scope="module")
 def ids_of():
     tokenizer = Tokenizer.from_file(tokenizer_path(DEFAULT_TOKENIZER))
-    return lambda text, end: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
+
+    def encode(text, end_id):
+        return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id], "<u4")
+
+    return encode
 
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
@@ -140,7 +144,8 @@ def test_token_files_of_odd_documents_ignore_a_failed_attempt(spark, tmp_path, i
 
     expected = in_stream_order(texts, ids_of, bytes)
     assert_rows(read_token_files(spark, str(tmp_path)), expected)
-    assert len(shards) == 4 and sum(each.stat().st_size for each in shards) < 2 * sum(row[2] for row in expected)
+    assert len(shards) == 4
+    assert sum(each.stat().st_size for each in shards) < 2 * sum(row[2] for row in expected)
 
 
 def test_token_files_of_an_empty_table(spark, tmp_path):

@@ -38,7 +38,7 @@ def prose(seed, n_words, lang="aa"):
 def documents(spark, texts, langs=None):
     """The texts by id. A row without id, a repeated row and a lesser text for a used id come on top."""
     rows = [
-        {"doc_id": doc_id, "text": text, "lang": (langs or {}).get(doc_id), "n_chars": text and len(text) or 0}
+        {"doc_id": doc_id, "text": text, "lang": (langs or {}).get(doc_id), "n_chars": len(text or "")}
         for doc_id, text in texts.items()
     ]
     if rows:
