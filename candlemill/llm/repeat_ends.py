@@ -61,12 +61,20 @@ def repeated_windows(
 
 def _stretches(texts: DataFrame, anchors: DataFrame, windows: Windows) -> DataFrame:
     places = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "first_window", "n_windows")))
-    stretch = F.substring("text", F.col("first_window") + 1, F.col("n_windows") + windows.size - 1)
-    return (
-        texts.join(places.toDF("doc_id", "places"), "doc_id")
-        .select("doc_id", "text", F.inline("places"))
-        .select("seed", "doc_id", "first_window", stretch.alias("stretch"))
-    )
+
+    def cut(batches: Batches) -> Batches:
+        for batch in bounded(batches):
+            texts_of_batch, own = batch["text"].to_pylist(), batch["places"].flatten()
+            owner = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())
+            starts = own.field("first_window").to_numpy()
+            ends = starts + own.field("n_windows").to_numpy() + windows.size - 1
+            bounds = zip(owner.tolist(), starts.tolist(), ends.tolist())
+            stretches = [texts_of_batch[each][start:end] for each, start, end in bounds]
+            names = {"seed": own.field("seed"), "doc_id": batch["doc_id"].take(owner), "first_window": starts}
+            yield pa.record_batch({**names, "stretch": stretches})
+
+    with_places = texts.join(places.toDF("doc_id", "places"), "doc_id")
+    return with_places.mapInArrow(cut, "seed long, doc_id long, first_window int, stretch binary")
 
 
 def _ties(hashes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

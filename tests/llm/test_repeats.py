@@ -57,7 +57,7 @@ def test_odd_texts_overlaps_and_the_exact_threshold(spark):
     texts = {
         **ODD_TEXTS,
         **{1: f"<{a[:199]}>", 2: f"[{a[:199]}]", 3: f"<{b[:200]}>", 4: b[:200]},
-        **{5: "x" * 200, 6: "y" * 201, 7: "ab" * 20_000, 8: f"{c}|{c}"},
+        **{5: "x" * 200, 6: "y" * 201, 7: "abcde" * 100_000, 8: f"{c}|{c}"},
         **{9: d[:150], 10: d[150:300], 11: d[:300], 12: "é" * 101 + "è", 13: f"{prose(9, 30_000)}{c[:250]}"},
     }
     found = removed(spark, texts, 200)

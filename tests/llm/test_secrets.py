@@ -10,11 +10,12 @@ import string
 
 import pytest
 
+from candlemill.llm.corpus import read_table
 from candlemill.llm.queries import secret_spans
 from candlemill.llm.secret_samples import labelled_samples
 from candlemill.llm.secrets import find_secrets, fit_secret_model, redact_secrets
 from tests.llm.texts import ODD_TEXTS, documents, prose
-from tests.support import keyed, physical_plan, records, table
+from tests.support import keyed, physical_plan, recorded_folder, records, table, tuples
 
 # Each kind's pattern, the group that is the secret, and its least length.
 RULES = {
@@ -45,7 +46,9 @@ def model(spark):
     return fit_secret_model(labelled_samples(documents(spark, {each: prose(each, 50) for each in range(20)})))
 
 
-def test_the_recorded_corpus_without_python(spark, corpus_dir, corpus):
+def test_the_recorded_corpus_without_python(spark):
+    corpus_dir = recorded_folder("sf0.01")
+    corpus = dict(tuples(read_table(spark, corpus_dir), "doc_id", "text"))
     result = secret_spans(spark, corpus_dir)
     found = keyed(result, "doc_id")
     assert found.keys() == corpus.keys() and any(row["n_assign"] for row in found.values())
