@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the documents that they keep, with the
 columns that they were given. Odd rows are treated as :mod:`candlemill.llm` describes.
+
+Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``, or the same way with ``spark-submit``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from candlemill.llm.secret_samples import labelled_samples
 from candlemill.llm.secrets import fit_secret_model, redact_secrets
 from candlemill.llm.workspace import Workspace, stored
 from candlemill.operators.skew import join_lookup
+from candlemill.session import build_session
 
 # Below a half, so that a text written evenly in two known languages stays.
 MIN_LANGUAGE_SCORE = 0.4
@@ -71,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = workspace.store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Write the packed sequences of a corpus as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
