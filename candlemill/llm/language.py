@@ -21,7 +21,7 @@ from candlemill.llm.workspace import Workspace
 from candlemill.operators.skew import spread_groups
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
+MAX_LANGUAGES = 200
 
 _LETTER = r"\p{L}"
 _MAX_GRAM_CHARS = 4
@@ -164,7 +164,7 @@ def _examples(labelled: DataFrame, sizes: dict[str, int], per_language: int) ->
         return F.pmod(F.xxhash64("doc_id", F.lit(purpose)), 2**40) / 2**40
 
     label = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
-    size = F.lit(list(sizes.values()))[label]
+    size = F.get(F.lit(list(sizes.values())), label)
     n_shards = math.ceil(sum(min(count, per_language) for count in sizes.values()) / _SHARD_EXAMPLES)
     # A language with only a handful of examples needs them all for its weights.
     calibrates = (uniform("calibration") < _CALIBRATION_SHARE) & (size * _CALIBRATION_SHARE >= 1)
