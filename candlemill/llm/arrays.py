@@ -55,6 +55,8 @@ def by_size(batches: Batches, sizes: Callable[[pa.RecordBatch], pa.Array], limit
         n_parts = before[-1] // limit + 1
         for start, stop in runs(before[:-1] * n_parts // (before[-1] + 1)):
             yield batch.slice(start, stop - start)
+    # The worker now waits for another task, and should not hold on to memory meanwhile.
+    pa.default_memory_pool().release_unused()
 
 
 def single_rows(batches: Batches) -> Batches:

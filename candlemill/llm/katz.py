@@ -14,15 +14,17 @@ import json
 import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import Batches, as_cells, single_rows, stripes, unpacked
 from candlemill.llm.corpus import document_texts
-from candlemill.llm.ngram_tables import ENTRIES, NgramTable, paired, shard_of, summed_by_key, values_of
+from candlemill.llm.ngram_tables import ENTRIES, NgramTable, grouped, shard_of, summed_by_key, values_of
 from candlemill.llm.ngrams import BLOCKS, Block, gram_keys, to_blocks
 from candlemill.llm.workspace import Workspace, stored, union_all
 from candlemill.session import shuffle_partitions
@@ -31,8 +33,11 @@ from candlemill.sources.folders import Folder
 ORDER = 2
 MAX_DISCOUNTED = 5
 
-# There is a shard for this much training text, and at least one for each shuffle partition.
-SHARD_TEXT_BYTES = 12 * 1024 * 1024
+# There is a shard for this much training text, and at least two for each shuffle partition.
+SHARD_TEXT_BYTES = 4 * 1024 * 1024
+
+# Large shuffles are done in this many parts, one after the other, so that less disk is taken at a time.
+WAVES = 3
 
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -103,34 +108,38 @@ def good_turing_discounts(n_with_count: dict[int, int]) -> list[float]:
     return [(ratio - trusted) / (1 - trusted) if trusted < ratio < 1 else 1.0 for ratio in ratios]
 
 
-def fit_katz(docs: DataFrame, order: int = ORDER) -> KatzModel:
+def fit_katz(docs: DataFrame, order: int = ORDER, n_waves: int = WAVES) -> KatzModel:
     """Count all n-grams up to ``order`` in all documents. Nothing is pruned.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token.
     """
     texts = document_texts(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / SHARD_TEXT_BYTES))
+    n_shards = max(2 * shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / SHARD_TEXT_BYTES))
     with Workspace() as workspace:
+
+        def in_waves(step: Callable[[range], DataFrame]) -> DataFrame:
+            bounds = [n_shards * wave // n_waves for wave in range(n_waves + 1)]
+            return union_all(workspace.store(step(range(*due))) for due in pairwise(bounds))
+
         with Workspace() as counting:
             blocks = counting.store(texts.mapInArrow(to_blocks, BLOCKS))
-            counts = [workspace.store(_counted(blocks, n, n_shards)) for n in range(1, order + 1)]
+            counts = [in_waves(partial(_counted, blocks, n, n_shards)) for n in range(1, order + 1)]
         summary = _summarised(counts, n_shards)
         tables = []
         for n in range(1, order + 1):
             table = NgramTable(_count_entries(counts[n - 1], summary.width(n)), summary.width(n), n_shards)
             if n < order:
-                table = table.plus(workspace.store(_backoff_entries(counts[n], table, n + 1, summary)))
+                table = table.plus(in_waves(partial(_backoff_entries, counts[n], table, n + 1, summary)))
             tables.append(replace(table, rows=stored(table.rows)))
         return KatzModel(summary, tables)
 
 
-def score_documents(docs: DataFrame, model: KatzModel, n_waves: int = 4) -> DataFrame:
+def score_documents(docs: DataFrame, model: KatzModel, n_waves: int = WAVES) -> DataFrame:
     """Each document's ``doc_id``, ``n_tokens``, ``n_known`` tokens, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the text with its end token, and ``base_score`` the same under
-    single words smoothed by adding one. Both are finite. The documents are scored in ``n_waves`` parts, one
-    after the other, so that only one part's questions and answers take up disk at a time.
+    single words smoothed by adding one. Both are finite.
     """
     texts, summary = document_texts(docs), model.summary
 
@@ -145,34 +154,38 @@ def score_documents(docs: DataFrame, model: KatzModel, n_waves: int = 4) -> Data
                 workspace.store(table.answers(blocks, _gram_keys_of(n))).withColumn("n", F.lit(n))
                 for n, table in enumerate(model.tables, 1)
             )
-            return stored(paired(blocks, answers, "block", summary.n_shards).applyInArrow(score, SCORES))
+            return stored(_with_answers(blocks, answers).applyInArrow(score, SCORES))
 
     return union_all([wave(number) for number in range(n_waves)])
 
 
-def _counted(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
-    """One row for each shard with its n-grams' counts, and how many n-grams have each small count."""
+def _with_answers(askers: DataFrame, answers: DataFrame) -> PandasCogroupedOps:
+    n_blocks = askers.count()
+    return grouped(askers, ["block"], n_blocks).cogroup(grouped(answers, ["block"], n_blocks))
+
+
+def _counted(blocks: DataFrame, n: int, n_shards: int, due: range) -> DataFrame:
+    """One row for each due shard with its n-grams' counts, and how many n-grams have each small count."""
 
     def count_blocks(batches: Batches) -> Batches:
         for row in single_rows(batches):
-            *_, grams = Block.of(row).grams(n)
-            keys = grams.keys
-            at, counts = summed_by_key(keys, np.ones(len(keys), np.int32))
-            # In order of context, equal contexts stand together and compress well.
-            order = np.argsort(grams.contexts[at])
-            at, counts = at[order], counts[order].astype(np.int32)
-            shards = shard_of(keys[at], n_shards)
-            yield stripes(shards, contexts=grams.contexts[at], suffixes=grams.suffixes[at], counts=counts)
+            contexts, suffixes, counts = Block.of(row).occurrences(n)
+            keys = gram_keys(contexts, suffixes)
+            shards = shard_of(keys, n_shards)
+            own = np.flatnonzero((shards >= due.start) & (shards < due.stop))
+            first, sums = summed_by_key(keys[own], counts[own])
+            at, sums = own[first], sums.astype(np.int32)
+            yield stripes(shards[at], contexts=contexts[at], suffixes=suffixes[at], counts=sums)
 
     def count_shard(rows: pa.Table) -> pa.Table:
         contexts, suffixes = unpacked(rows["contexts"], np.uint64), unpacked(rows["suffixes"], np.uint64)
-        partial = unpacked(rows["counts"], np.int32).astype(np.int64)
-        at, counts = summed_by_key(gram_keys(contexts, suffixes), partial)
+        of_blocks = unpacked(rows["counts"], np.int32).astype(np.int64)
+        at, counts = summed_by_key(gram_keys(contexts, suffixes), of_blocks)
         cells = as_cells(contexts=contexts[at], suffixes=suffixes[at], counts=counts)
         small = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2))
         return pa.table({"shard": rows["shard"][:1], **cells, "total": [counts.sum()], "histogram": [small]})
 
-    by_shard = blocks.mapInArrow(count_blocks, _COUNTS).repartition(n_shards, "shard").groupBy("shard")
+    by_shard = grouped(blocks.mapInArrow(count_blocks, _COUNTS), ["shard"], n_shards)
     return by_shard.applyInArrow(count_shard, f"{_COUNTS}, total long, histogram array<long>")
 
 
@@ -199,8 +212,10 @@ def _count_entries(counts: DataFrame, width: int) -> DataFrame:
     return counts.mapInArrow(entries, ENTRIES)
 
 
-def _backoff_entries(counts: DataFrame, lower_table: NgramTable, n: int, summary: Summary) -> DataFrame:
-    """What the n-grams of each shard add to the two masses of their contexts, in the table below them."""
+def _backoff_entries(
+    counts: DataFrame, lower_table: NgramTable, n: int, summary: Summary, due: range
+) -> DataFrame:
+    """What each due shard's n-grams add to the two masses of their contexts, in the table below them."""
 
     def masses(row: pa.Table, answers: pa.Table) -> pa.Table:
         contexts, own = unpacked(row["contexts"], np.uint64), unpacked(row["counts"], np.int64)
@@ -210,9 +225,10 @@ def _backoff_entries(counts: DataFrame, lower_table: NgramTable, n: int, summary
         at, sums = summed_by_key(contexts, values)
         return pa.table(stripes(shard_of(contexts[at], summary.n_shards), keys=contexts[at], values=sums))
 
-    askers = counts.select(F.col("shard").cast("long").alias("block"), "contexts", "suffixes", "counts")
+    counts = counts.where(F.col("shard").between(due.start, due.stop - 1))
+    askers = counts.selectExpr("bigint(shard) AS block", "contexts", "suffixes", "counts")
     answers = lower_table.answers(askers.select("block", "suffixes"), _suffixes_of)
-    return paired(askers, answers, "block", summary.n_shards).applyInArrow(masses, ENTRIES)
+    return _with_answers(askers, answers).applyInArrow(masses, ENTRIES)
 
 
 def _suffixes_of(row: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -220,19 +236,19 @@ def _suffixes_of(row: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _gram_keys_of(n: int) -> Callable[[pa.RecordBatch], np.ndarray]:
-    return lambda row: list(Block.of(row).grams(n))[-1].keys
+    return lambda row: gram_keys(*Block.of(row).occurrences(n)[:2])
 
 
 def _scored(block: Block, answers: pa.Table, summary: Summary) -> pa.Table:
     """Evaluate the recursion for all tokens at once, each order building on the one below."""
-    grams = block.grams(summary.order)
-    entries = values_of(next(grams).keys, answers.filter(answers["n"].to_numpy() == 1))
+    entries = values_of(block.words, answers.filter(answers["n"].to_numpy() == 1)).take(block.codes, 0)
     word_counts = entries[:, _COUNT]
     totals = np.full(len(entries), summary.n_tokens + (summary.freed_by_words == 0), float)
     unseen = (summary.freed_by_words or 1) / (summary.n_words + 1)
     probability = np.where(word_counts > 0, summary.kept(1, word_counts), unseen) / totals
 
-    for n, own in enumerate(grams, 2):
+    for n in range(2, summary.order + 1):
+        own = block.grams(n)
         # A token's context ends at the token before it. Before a text's first word stands an end token.
         seen, freed, lower_kept = np.roll(entries, 1, axis=0)[own.tokens].T
         entries = np.zeros((len(entries), summary.width(n)))

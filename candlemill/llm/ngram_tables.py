@@ -10,13 +10,17 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from candlemill.llm import arrays
 from candlemill.llm.arrays import Batches, as_cells, single_rows, stripes, unpacked
+from candlemill.session import shuffle_partitions
 
 ENTRIES = "shard int, keys binary, values binary"
 
+_GROUPS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class NgramTable:
@@ -35,11 +39,15 @@ class NgramTable:
             at, sums = summed_by_key(keys, unpacked(rows["values"], float).reshape(-1, width))
             return pa.table({"shard": rows["shard"][:1], **as_cells(keys=keys[at], values=sums)})
 
-        by_shard = self.rows.union(entries).repartition(self.n_shards, "shard").groupBy("shard")
+        by_shard = grouped(self.rows.union(entries), ["shard"], self.n_shards)
         return replace(self, rows=by_shard.applyInArrow(merge, ENTRIES))
 
     def answers(self, askers: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-        """For each asking ``block`` and each ``shard``, the ``values`` of its keys, for :func:`values_of`."""
+        """For each asking ``block`` and each ``shard``, the ``values`` of its keys, for :func:`values_of`.
+
+        Where there are more askers than shards, they are dealt into lanes that each get a copy of the table,
+        so that a small table never draws a large corpus into a few tasks.
+        """
         width, n_shards = self.width, self.n_shards
 
         def ask(batches: Batches) -> Batches:
@@ -58,9 +66,12 @@ class NgramTable:
             offsets = arrays.offsets_of(pc.binary_length(questions["keys"]).to_numpy()) // asked.itemsize
             return questions.select(["shard", "block"]).append_column("values", arrays.packed(found, offsets))
 
+        n_lanes = askers.count() // (n_shards + 1) + 1
         questions = askers.mapInArrow(ask, "shard int, keys binary, block long")
-        by_shard = paired(questions, self.rows, "shard", n_shards)
-        return by_shard.applyInArrow(answer, "shard int, block long, values binary")
+        questions = questions.withColumn("lane", F.pmod(F.hash("block"), n_lanes))
+        copies = self.rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+        asking, held = (grouped(side, ["shard", "lane"], n_shards * n_lanes) for side in (questions, copies))
+        return asking.cogroup(held).applyInArrow(answer, "shard int, block long, values binary")
 
 
 def values_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
@@ -81,7 +92,7 @@ def summed_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.
     return order[starts], np.add.reduceat(values.take(order, 0), starts)
 
 
-def paired(left: DataFrame, right: DataFrame, key: str, n_tasks: int) -> PandasCogroupedOps:
-    """Both sides grouped by ``key`` over a fixed number of tasks."""
-    sides = [side.repartition(n_tasks, key).groupBy(key) for side in (left, right)]
-    return sides[0].cogroup(sides[1])
+def grouped(rows: DataFrame, keys: list[str], n_groups: int) -> GroupedData:
+    """Rows grouped by ``keys``, over enough tasks for that many groups of some megabytes each."""
+    n_tasks = max(shuffle_partitions(rows.sparkSession), n_groups // _GROUPS_PER_TASK)
+    return rows.repartition(n_tasks, *keys).groupBy(keys)

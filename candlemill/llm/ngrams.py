@@ -4,7 +4,6 @@ A word's key is its 64-bit hash. The key of a longer n-gram is made from those o
 the last word, and its *suffix*, all but the first. The end token also stands before a text's first word.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +14,6 @@ import pyarrow.compute as pc
 from candlemill.llm.arrays import Batches, as_cells, bounded, mix, offsets_of, split_words, unpacked
 
 BLOCKS = "block long, doc_ids binary, n_words binary, vocabulary binary, codes binary"
-BLOCK_BYTES = 8 * 1024 * 1024
 
 # No word holds a space, so this is as good as the hash of a word that cannot occur.
 _END = np.uint64(0x2020202020202020)
@@ -36,32 +34,37 @@ class Grams(NamedTuple):
 
 @dataclass(frozen=True)
 class Block:
-    """Some documents, with how many tokens each has and the keys of all those tokens in a row."""
+    """Some documents, with how many tokens each has. The keys of all their tokens are ``words[codes]``."""
 
     doc_ids: np.ndarray
     n_tokens: np.ndarray
-    tokens: np.ndarray
+    words: np.ndarray
+    codes: np.ndarray
 
     @classmethod
     def of(cls, row: pa.Table | pa.RecordBatch) -> "Block":
         """Unpack one row of ``BLOCKS``, ending each document with the end token."""
-        n_words = unpacked(row["n_words"], np.int64)
-        words = unpacked(row["vocabulary"], np.uint64)[unpacked(row["codes"], np.int32)]
-        tokens = np.insert(words, np.cumsum(n_words), _END)
-        return cls(unpacked(row["doc_ids"], np.int64), n_words + 1, tokens)
-
-    def grams(self, order: int) -> Iterator[Grams]:
-        """The n-grams of each order from 1 up. None reaches further back than the start of its text."""
-        starts = offsets_of(self.n_tokens)[:-1]
-        position = np.arange(len(self.tokens)) - np.repeat(starts, self.n_tokens)
-        contexts, suffixes = np.zeros_like(self.tokens), self.tokens
-        for n in range(1, order + 1):
-            tokens = slice(None) if n <= 2 else position >= n - 2
-            yield Grams(tokens, contexts[tokens], suffixes[tokens])
-            if n < order:
-                suffixes = gram_keys(contexts, suffixes)
-                contexts = np.roll(suffixes, 1)
-                contexts[starts] = _END
+        n_words, words = unpacked(row["n_words"], np.int64), unpacked(row["vocabulary"], np.uint64)
+        codes = np.insert(unpacked(row["codes"], np.int32), np.cumsum(n_words), len(words))
+        return cls(unpacked(row["doc_ids"], np.int64), n_words + 1, np.append(words, _END), codes)
+
+    def grams(self, n: int) -> Grams:
+        """The n-grams of order 2 or more. None reaches further back than the start of its text."""
+        starts, contexts, suffixes = offsets_of(self.n_tokens)[:-1], None, self.words.take(self.codes)
+        for _ in range(n - 1):
+            suffixes = suffixes if contexts is None else gram_keys(contexts, suffixes)
+            contexts = np.roll(suffixes, 1)
+        if n == 2:
+            return Grams(slice(None), contexts, suffixes)
+        tokens = np.arange(len(self.codes)) - np.repeat(starts, self.n_tokens) >= n - 2
+        return Grams(tokens, contexts[tokens], suffixes[tokens])
+
+    def occurrences(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Contexts, suffixes and counts of the n-grams of any order. An n-gram may be listed repeatedly."""
+        if n == 1:
+            return np.zeros_like(self.words), self.words, np.bincount(self.codes)
+        _, contexts, suffixes = self.grams(n)
+        return contexts, suffixes, np.ones(len(suffixes), np.int32)
 
     def per_document(self, values: np.ndarray) -> np.ndarray:
         """The sum of a value for each token over each document."""
@@ -70,7 +73,7 @@ class Block:
 
 def to_blocks(batches: Batches) -> Batches:
     """Pack documents into rows of ``BLOCKS``, with A to Z in lower case. The first id names a block."""
-    for batch in bounded(batches, n_bytes=BLOCK_BYTES):
+    for batch in bounded(batches):
         words, doc_ids = split_words(pc.ascii_lower(batch["text"])), batch["doc_id"].to_numpy()
         sizes, hashes = np.diff(words.offsets), words.hashes()
         cells = as_cells(doc_ids=doc_ids, n_words=sizes, vocabulary=hashes, codes=words.codes)

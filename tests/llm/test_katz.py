@@ -10,6 +10,7 @@ import pytest
 
 from candlemill.llm.katz import KatzModel, fit_katz, good_turing_discounts, score_documents
 from candlemill.llm.queries import UNIGRAM_SCORES_SQL, language_model_scores
+from candlemill.session import session_defaults
 from tests.llm.texts import ODD_TEXTS, documents, duckdb_rows
 from tests.support import assert_rows, records, tuples
 
@@ -66,12 +67,14 @@ def test_discounts_free_as_much_as_there_are_singletons():
 def test_scores_equal_the_textbook_models(spark, tmp_path, order):
     training = {**ODD_TEXTS, **zipf_texts(0, 300)}
     texts = {**ODD_TEXTS, **zipf_texts(1_000, 40), 5: training[5], 6: "w1 w2 new " * 20_000}
-    fit_katz(documents(spark, training), order).save(str(tmp_path))
+    fit_katz(documents(spark, training), order, n_waves=1).save(str(tmp_path))
     model = KatzModel.load(spark, str(tmp_path))
 
     score = textbook_scorer(training.values(), order)
     assert all(min(shares) < 1 for shares in model.summary.discounts)
-    scores = score_documents(documents(spark, texts), model, n_waves=1)
+    # Tiny batches make more blocks than there are shards.
+    with session_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        scores = score_documents(documents(spark, texts), model, n_waves=1)
     assert_rows(scores, [(doc_id, score(text)) for doc_id, text in texts.items()], "doc_id", "score")
 
 
@@ -84,6 +87,6 @@ def test_the_recorded_corpus(spark, corpus_dir):
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
-    model = fit_katz(documents(spark, {}))
+    model = fit_katz(documents(spark, {}), n_waves=1)
     assert tuples(score_documents(documents(spark, {1: "a b"}), model, n_waves=1)) == [(1, 3, 0, 0.0, 0.0)]
     assert score_documents(documents(spark, {}), model, n_waves=1).isEmpty()
