@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import Batches, mix, unpacked, whole_groups
-from candlemill.llm.shingles import N_MINHASHES, lowest_linked
+from candlemill.llm.shingles import N_MINHASHES, SKETCH_CONFUSION, agreements, lowest_linked
 from candlemill.llm.workspace import Workspace, union_all
 from candlemill.operators.skew import Lookup
 from candlemill.session import shuffle_partitions
@@ -50,7 +50,7 @@ def trees_for(threshold: float, recall: float) -> int:
 def candidate_groups(sets: DataFrame, threshold: float, recall: float, workspace: Workspace) -> DataFrame:
     """Groups such that two sets at the threshold share one with probability ``recall``.
 
-    ``sets`` has ``doc_id``, ``n_shingles``, ``signature`` and ``sketch``, the signature's low bytes. The
+    ``sets`` has ``doc_id``, ``n_shingles``, ``signature`` and ``sketch``, a shorter form of it. The
     result has a row for each member of each ``group``, whose lowest ``doc_id`` is its ``pivot``.
     """
     n_trees = trees_for(threshold, recall)
@@ -95,19 +95,19 @@ def _branched(members: DataFrame) -> DataFrame:
 
 def _screened(leaves: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Compare all sketches in each leaf, and group the sets that might be linked."""
-    missed = np.cumsum(_agreement_odds(threshold))
+    missed = np.cumsum(_agreement_odds(threshold + (1 - threshold) * SKETCH_CONFUSION))
     min_agreeing = int(np.searchsorted(missed, (1 - recall) * _SCREENING_SHARE))
 
     def screen(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "node"):
             node, doc_id, size = (batch[name].to_numpy() for name in ("node", "doc_id", "n_shingles"))
-            sketch = unpacked(batch["sketch"], np.uint8).reshape(len(batch), N_MINHASHES)
+            sketch = unpacked(batch["sketch"], np.uint8).reshape(len(batch), -1)
             pairs = []
             for gap in range(1, LEAF_SIZE):
                 sizes = size[:-gap], size[gap:]
                 fits = np.minimum(*sizes) + 1 > threshold * np.maximum(*sizes)
                 first = np.flatnonzero((node[:-gap] == node[gap:]) & fits)
-                first = first[(sketch[first] == sketch[first + gap]).sum(1, np.uint8) >= min_agreeing]
+                first = first[agreements(sketch[first], sketch[first + gap]) >= min_agreeing]
                 pairs.append(np.stack([first, first + gap]))
             lowest = lowest_linked(len(batch), *np.hstack(pairs))
             # A group is named after its members, so the leaves that found the same one give equal rows.

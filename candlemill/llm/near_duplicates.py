@@ -18,7 +18,7 @@ from candlemill.functions.numbers import ceil_div
 from candlemill.llm.arrays import Batches, bounded, packed, unpacked
 from candlemill.llm.chosen_paths import candidate_groups
 from candlemill.llm.corpus import document_texts, unique_rows
-from candlemill.llm.shingles import lowest_linked, overlaps, shingle_sets, signature
+from candlemill.llm.shingles import lowest_linked, overlaps, shingle_sets, signature, sketches
 from candlemill.llm.workspace import Workspace, stored
 from candlemill.operators.components import lowest_connected
 from candlemill.operators.skew import join_lookup, spread_groups
@@ -45,20 +45,16 @@ def near_duplicate_groups(
     """
     texts = document_texts(docs)
     with Workspace() as workspace:
-        signed = workspace.store(_signed(texts, shingle_words))
-        of_set = [F.first(name).alias(name) for name in ("n_shingles", "signature", "sketch")]
-        sets = workspace.store(
-            signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *of_set)
-        )
-        groups = workspace.store(candidate_groups(sets, threshold, recall, workspace))
+        with Workspace() as searching:
+            members, sets = _distinct_sets(_signed(texts, shingle_words), searching)
+            members = workspace.store(members)
+            groups = workspace.store(candidate_groups(sets, threshold, recall, searching))
         suspects = join_lookup(texts, groups.select("doc_id").distinct(), ["doc_id"], "left_semi")
         links = _links(groups, workspace.store(_full_sets(suspects, shingle_words)), threshold, workspace)
 
-        lowest = lowest_connected(links).withColumnRenamed("node", "doc_id")
-        components = sets.join(lowest, "doc_id", "left").select("digest", F.coalesce("lower", "doc_id"))
-        members = join_lookup(signed, components.toDF("digest", "lowest"), ["digest"], "left")
-        members = members.select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
-        return stored(members.withColumn("kept", F.col("doc_id") == F.col("component_id")))
+        linked = join_lookup(members, lowest_connected(links), ["node"], "left")
+        components = linked.select("doc_id", "n_shingles", F.coalesce("lower", "node").alias("component_id"))
+        return stored(components.withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
@@ -78,13 +74,25 @@ def _signed(texts: DataFrame, shingle_words: int) -> DataFrame:
                     "n_shingles": [len(each) for each in sets],
                     "digest": [xxhash.xxh3_128_digest(each.tobytes()) for each in sets],
                     "signature": packed(signatures, rows),
-                    "sketch": packed(signatures.astype(np.uint8), rows),
+                    "sketch": packed(sketches(signatures), rows),
                 }
             )
 
     return texts.mapInArrow(sign, _SIGNED)
 
 
+def _distinct_sets(signed: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The documents, each with the ``node`` that stands for its set, and the non-empty sets of those."""
+    of_set = [F.first(name).alias(name) for name in ("n_shingles", "signature", "sketch")]
+    with Workspace() as signing:
+        signed = signing.store(signed)
+        by_set = signed.where("n_shingles > 0").groupBy("digest")
+        sets = workspace.store(by_set.agg(F.min("doc_id").alias("doc_id"), *of_set))
+        named = signed.join(sets.selectExpr("digest", "doc_id AS node"), "digest", "left")
+        members = named.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
+        return workspace.store(members), sets
+
+
 def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     def shingle(batches: Batches) -> Batches:
         for batch in bounded(batches):

@@ -11,6 +11,9 @@ from candlemill.llm.arrays import mix, run_starts, runs, sorted_distinct, split_
 
 N_MINHASHES = 128
 
+# The odds that two different minwise tokens look alike in a sketch.
+SKETCH_CONFUSION = 1 / 16
+
 _MULTIPLIERS = (mix(np.arange(1, N_MINHASHES + 1, dtype=np.uint64)).astype(np.uint32) | 1)[:, None]
 _CHUNK = 2048
 
@@ -38,6 +41,17 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def sketches(signatures: np.ndarray) -> np.ndarray:
+    """Signatures cut down to four bits for each position, two positions to a byte."""
+    return (signatures[:, ::2] << 4 | signatures[:, 1::2] & 15).astype(np.uint8)
+
+
+def agreements(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many positions each sketch of ``left`` agrees with the one beside it in ``right``."""
+    differences = left ^ right
+    return (differences < 16).sum(1, np.uint8) + (differences & 15 == 0).sum(1, np.uint8)
+
+
 def overlaps(shingles: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many shingles each set numbered in ``left`` shares with each other one in ``right``.
 
