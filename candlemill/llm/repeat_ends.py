@@ -29,6 +29,7 @@ def repeated_windows(
 
     def within_batches(batches: Batches) -> Batches:
         for batch in bounded(batches, "stretch"):
+            copies, batch = _without_copies(batch)
             n_bytes = pc.binary_length(batch["stretch"]).to_numpy()
             n_windows = n_bytes - windows.size + 1
             owner = np.repeat(np.arange(len(batch)), n_windows)
@@ -43,7 +44,8 @@ def repeated_windows(
             sent = np.sort(distinct[np.isin(seeds[distinct], seeds[[0, -1]])])
             columns = {"hashes": hashes, "seeds": seeds, "doc_ids": doc_ids, "starts": starts}
             onward = stripes(hashes[sent] % n_shards, **{name: each[sent] for name, each in columns.items()})
-            yield from pa.concat_tables([spans, pa.table(onward)], promote_options="default").to_batches()
+            found = pa.concat_tables([copies, spans, pa.table(onward)], promote_options="default")
+            yield from found.to_batches()
 
     def across_batches(shard: pa.Table) -> pa.Table:
         is_tied, _ = _ties(unpacked(shard["hashes"], np.uint64), unpacked(shard["seeds"], np.int64))
@@ -77,6 +79,15 @@ def _stretches(texts: DataFrame, anchors: DataFrame, windows: Windows) -> DataFr
     return with_places.mapInArrow(cut, "seed long, doc_id long, first_window int, stretch binary")
 
 
+def _without_copies(batch: pa.RecordBatch) -> tuple[pa.Table, pa.RecordBatch]:
+    """Spans over the stretches that occur twice as a whole, and one stretch of each kind."""
+    kinds = batch["stretch"].dictionary_encode().indices.to_numpy()
+    _, firsts, counts = np.unique(kinds, return_index=True, return_counts=True)
+    starts, ends = batch["first_window"], pc.add(batch["first_window"], pc.binary_length(batch["stretch"]))
+    spans = pa.table({"doc_id": batch["doc_id"], "start": starts, "end": ends})
+    return spans.filter(counts[kinds] > 1), batch.take(firsts)
+
+
 def _ties(hashes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which windows equal another in both hashes, and the place of one window of each kind."""
     order = np.argsort(hashes)

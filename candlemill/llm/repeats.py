@@ -20,6 +20,7 @@ from candlemill.llm.arrays import Batches, bounded
 from candlemill.llm.corpus import document_texts, recounted, unique_rows
 from candlemill.llm.repeat_ends import repeated_windows
 from candlemill.llm.workspace import Workspace, stored, union_all
+from candlemill.operators.skew import join_lookup
 
 MIN_BYTES = 200
 
@@ -35,13 +36,17 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """
     windows = Windows(min_bytes)
     texts = document_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    texts = texts.where(F.length("text") >= min_bytes)
     with Workspace() as workspace:
+        copies = workspace.store(_whole_copies(texts, workspace))
+        texts = join_lookup(texts, copies.where("NOT is_first").select("doc_id"), ["doc_id"], "left_anti")
         with Workspace() as seeding:
             anchors = seeding.store(_anchors(texts, windows))
             seeds = seeding.store(anchors.groupBy("seed").count().where("count > 1").select("seed"))
             tied = workspace.store(anchors.join(seeds, "seed"))
         with Workspace() as doubling:
-            insides = workspace.store(_merged(_tied_past_threshold(tied, windows, doubling)))
+            certain = union_all([copies, _tied_past_threshold(tied, windows, doubling)])
+            insides = workspace.store(_merged(certain))
         open_seeds = workspace.store(_uncovered(tied, insides, windows).select("seed").distinct())
         ends = repeated_windows(texts, tied.join(open_seeds, "seed"), windows, workspace)
         return stored(_merged(insides.unionByName(ends)))
@@ -92,6 +97,15 @@ def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array((None if each is None else each.decode(errors="ignore") for each in kept), pa.string())
 
 
+def _whole_copies(texts: DataFrame, workspace: Workspace) -> DataFrame:
+    """A span over each text that occurs twice. Only the copy that ``is_first`` needs its suffixes ranked."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = workspace.store(texts.select("doc_id", digest, F.length("text").alias("end")))
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
+    copies = join_lookup(digests, groups.where("n_copies > 1"), ["digest"])
+    return copies.selectExpr("doc_id", "0 AS start", "end", "doc_id = first AS is_first")
+
+
 def _anchors(texts: DataFrame, windows: Windows) -> DataFrame:
     """Each anchor with its ``index`` in the document, its ``start``, its windows and its ``seed`` rank."""
 
@@ -111,7 +125,7 @@ def _anchors(texts: DataFrame, windows: Windows) -> DataFrame:
             )
 
     schema = ", ".join(["doc_id long", "seed long", *(f"{name} int" for name in _ANCHOR_COLUMNS)])
-    return texts.where(F.length("text") >= windows.size).mapInArrow(choose, schema)
+    return texts.mapInArrow(choose, schema)
 
 
 def _tied_past_threshold(tied: DataFrame, windows: Windows, workspace: Workspace) -> DataFrame:
