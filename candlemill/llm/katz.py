@@ -27,14 +27,14 @@ from candlemill.llm.corpus import document_texts
 from candlemill.llm.ngram_tables import ENTRIES, NgramTable, grouped, shard_of, summed_by_key, values_of
 from candlemill.llm.ngrams import BLOCKS, Block, gram_keys, to_blocks
 from candlemill.llm.workspace import Workspace, stored, union_all
-from candlemill.session import shuffle_partitions
 from candlemill.sources.folders import Folder
 
 ORDER = 2
 MAX_DISCOUNTED = 5
 
-# There is a shard for this much training text, and at least two for each shuffle partition.
+# There is a shard for this much training text. Each block sends a row to each shard, so more only cost.
 SHARD_TEXT_BYTES = 4 * 1024 * 1024
+MIN_SHARDS = 8
 
 # Large shuffles are done in this many parts, one after the other, so that less disk is taken at a time.
 WAVES = 3
@@ -115,7 +115,7 @@ def fit_katz(docs: DataFrame, order: int = ORDER, n_waves: int = WAVES) -> KatzM
     """
     texts = document_texts(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(2 * shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / SHARD_TEXT_BYTES))
+    n_shards = max(MIN_SHARDS, math.ceil(n_bytes / SHARD_TEXT_BYTES))
     with Workspace() as workspace:
 
         def in_waves(step: Callable[[range], DataFrame]) -> DataFrame:
