@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` definition, as the bytes of little-endian unsigned 32-bit integers."""
 
 import os
+import string
 import struct
 from pathlib import Path
 
@@ -17,11 +18,15 @@ ID_BYTES = 4
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # How many words a Python worker remembers the ids of, and how long they may be.
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 250_000
 _CACHED_WORD_CHARS = 32
 
-# A text whose ids change if a tokenizer takes any notice of the white space between words.
-_PROBE = " one  two\n\nthree\tIt's 12 3, (a) . b\r\nnew york \x0b\x0c é ́x "
+# Byte-level vocabularies write the bytes that are not printable in Latin-1 as the characters from 256 on.
+_BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+# A text that gets other ids word by word unless the tokenizer drops white space, ignores case, keeps
+# letters apart from punctuation and has a byte-level vocabulary.
+_PROBE = " one  Two\n\nthree\tIt's 12 3, (a) . b\r\nnew york \x0b\x0c Größe, ÉTÉ... aquí! là \u0301x etc.' "
 
 
 def tokenizer_path(name: str) -> str:
@@ -45,7 +50,7 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for whole texts.
 
     A tokenizer that drops white space gives a word the same ids everywhere, so each distinct word is
-    encoded only once. Any other tokenizer is handed the texts as they are.
+    encoded only once. A tokenizer that fails this on a probe is handed the texts as they are.
     """
 
     def __init__(self, definition: str):
@@ -54,6 +59,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenize = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
         self._by_word = self._encode_words(pa.array([_PROBE]))[0].as_py() == self._encode_text(_PROBE)
 
@@ -72,11 +78,18 @@ class Encoder:
         return words.replaced_by(pa.array(ids, pa.binary()))
 
     def _learn(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha() and word.islower():
-            # Such a word needs no normalising or splitting, which take most of the time.
-            ids = _as_bytes([token.id for token in self._tokenizer.model.tokenize(word)])
-        else:
+        """Latin words skip the library's normalising and splitting, which take most of its time."""
+        stem = word.rstrip(string.punctuation)
+        if not (stem.isalpha() and (stem.isascii() or max(stem) <= "ÿ")):
             ids = self._encode_text(word)
+        elif marks := word[len(stem) :]:
+            known = self._known.get
+            return (known(stem) or self._learn(stem)) + (known(marks) or self._learn(marks))
+        else:
+            symbols = word.lower()
+            if not word.isascii():
+                symbols = symbols.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            ids = _as_bytes([token.id for token in self._tokenize(symbols)])
         if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_CHARS:
             self._known[word] = ids
         return ids

@@ -9,7 +9,7 @@ from itertools import accumulate, product
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -40,6 +40,7 @@ def test_the_encoder_gives_the_tokenizers_ids(name):
 
     @settings(deadline=None, max_examples=300)
     @given(st.text(" \n\t\x0b\x1c\xa0́aAbΣİ'st1.<|") | st.text() | st.just(ODD_TEXTS[2**62]))
+    @example("İ< İt. ª! µ, ÿ's ÀÐ'")
     def check(text):
         ids = np.frombuffer(encoder.encode(pa.array([text]), 7)[0].as_py(), "<u4")
         assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
