@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.expressions import let
 from candlemill.llm.piece_model import PieceModel
+from candlemill.session import shuffle_partitions
 
 _PIECES = "piece string, id int, score float, left array<float>, right array<float>"
+_PATH = "struct<score: double, ids: array<int>, left: array<float>>"
+
+# A task groups the edges of about this many words. With the settings, it does so without sorting them.
+WORDS_PER_TASK = 5_000
+LATTICE_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * WORDS_PER_TASK)}
 
 # A character without a piece scores this far below the worst piece.
 _UNKNOWN_PENALTY = 10
@@ -27,8 +33,7 @@ _UNKNOWN_PENALTY = 10
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Each ``word`` with its ``ids``. Words are distinct and not empty.
 
-    The edges are never shuffled if ``words`` is partitioned by word. The piece table is broadcast; its
-    size is the model's.
+    The words are shuffled, and their edges never. The piece table is broadcast; its size is the model's.
     """
     pieces = model.pieces()
     rows = pa.Table.from_pylist([each._asdict() for each in pieces])
@@ -37,8 +42,10 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     unknown_score = min(each.score for each in pieces) - _UNKNOWN_PENALTY
 
     start, end, n_chars = F.col("start"), F.col("end"), F.length("word")
+    n_tasks = max(shuffle_partitions(words.sparkSession), words.count() // WORDS_PER_TASK)
     substrings = (
-        words.select("word", F.explode(F.sequence(F.lit(0), n_chars - 1)).alias("start"))
+        words.repartition(n_tasks, "word")
+        .select("word", F.explode(F.sequence(F.lit(0), n_chars - 1)).alias("start"))
         .withColumn("tail", F.substring("word", start + 1, longest))
         .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("tail"))))
         .select("word", start, (start + F.col("size")).alias("end"), F.left("tail", "size").alias("piece"))
@@ -58,48 +65,53 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .groupBy("word")
         .agg(F.collect_list(edge).alias("edges"))
     )
-    path = _viterbi(F.col("edges"), n_chars, model.is_unigram)
+    path = let(F.sort_array("edges"), lambda edges: _best_path(edges, n_chars, model.is_unigram))
     return lattices.select("word", _with_bytes(path, F.col("word"), model.first_byte_id).alias("ids"))
 
 
-def _viterbi(edges: Column, n_chars: Column, is_unigram: bool) -> Column:
-    """The ids on the best path. The fold's state holds the best path to each position so far."""
-    origin = F.struct(
-        F.lit(True).alias("allowed"),
-        F.lit(0.0).alias("score"),
-        F.lit(0).alias("size"),
-        F.array().cast("array<int>").alias("ids"),
-        F.slice(edges, 1, 0).alias("rivals"),
-    )
+def _best_path(edges: Column, n_chars: Column, is_unigram: bool) -> Column:
+    """The ids on the best path through edges that are sorted by start and end."""
+
+    def first_edges(starts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), n_chars), lambda at: F.array_position(starts, at).cast("int"))
+
+    firsts = let(F.concat(edges.start, F.array(n_chars)), first_edges)
+    return let(firsts, lambda each: _viterbi(edges, each, is_unigram))
+
+
+def _viterbi(edges: Column, firsts: Column, is_unigram: bool) -> Column:
+    """Fold from the word's end to its start. The state holds the best path from each later position on.
+
+    ``firsts`` says where the edges from each position begin.
+    """
+
+    def path(score: Column, ids: Column, left: Column) -> Column:
+        return F.struct(score.alias("score"), ids.alias("ids"), left.alias("left"))
+
+    def starting_in(start: Column, stop: Column) -> Column:
+        return F.slice(edges, firsts[start], firsts[stop] - firsts[start])
+
+    def advance(paths: Column, start: Column) -> Column:
+        def improved(best: Column, edge: Column) -> Column:
+            rest = paths[edge.end - start - 1]
+            score = edge.score + rest.score
+
+            def comes_first(merge: Column) -> Column:
+                finds_its_left = -merge.score < edge.right[edge.end - merge.start - 1]
+                finds_its_right = -merge.score <= F.get(rest.left, merge.end - edge.end - 1)
+                return (merge.end > edge.end) & finds_its_left & finds_its_right
+
+            if is_unigram:
+                wins = best.isNull() | (score > best.score)
+            else:
+                wins = best.isNull() & ~F.exists(starting_in(start, edge.end), comes_first).eqNullSafe(True)
+            return F.when(wins, path(score, F.concat(F.array(edge.id), rest.ids), edge.left)).otherwise(best)
+
+        longest_first = F.reverse(starting_in(start, start + 1))
+        return F.concat(F.array(F.aggregate(longest_first, F.lit(None).cast(_PATH), improved)), paths)
 
-    def advance(paths: Column, end: Column) -> Column:
-        def extended(edge: Column) -> Column:
-            def comes_first(rival: Column) -> Column:
-                return (rival.end <= edge.end) & (-rival.score <= edge.left[rival.end - edge.start - 1])
-
-            before = paths[edge.start]
-            return F.struct(
-                (~F.exists(before.rivals, comes_first)).alias("allowed"),
-                (before.score + edge.score).alias("score"),
-                (end - edge.start).alias("size"),
-                edge.alias("edge"),
-            )
-
-        def settled(best: Column) -> Column:
-            def is_rival(other: Column) -> Column:
-                crosses = (other.start < end) & (other.end > end) & (other.start >= best.edge.start)
-                return crosses & (-other.score < best.edge.right[end - other.start - 1])
-
-            # The rivals are the merges across this position that the last piece does not forestall.
-            rivals = origin.rivals if is_unigram else F.filter(edges, is_rival)
-            ids = F.concat(paths[best.edge.start].ids, F.array(best.edge.id))
-            return best.dropFields("edge").withField("ids", ids).withField("rivals", rivals)
-
-        arriving = F.transform(F.filter(edges, lambda edge: edge.end == end), extended)
-        return F.concat(paths, F.transform(F.array(F.array_max(arriving)), settled))
-
-    positions = F.sequence(F.lit(1), n_chars)
-    return F.aggregate(positions, F.array(origin), advance, lambda paths: F.element_at(paths, -1).ids)
+    at_the_end = F.array(path(F.lit(0.0), F.array(), F.array()).cast(_PATH))
+    return F.aggregate(F.sequence(F.size(firsts) - 2, F.lit(0)), at_the_end, advance)[0].ids
 
 
 def _with_bytes(path: Column, word: Column, first_byte_id: int) -> Column:

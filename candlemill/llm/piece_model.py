@@ -6,11 +6,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from candlemill.llm.arrays import Words, offsets_of
 
-SPACE = "▁"
+# The library writes a space as this mark. Pieces and words here have plain spaces instead.
+_SPACE_MARK = "▁"
+
+# A text that every usual normalisation changes.
+_PROBE = "  Aﬁ①é\t\x07  x\n"
 
 
 class Piece(NamedTuple):
@@ -38,7 +43,9 @@ class PieceModel:
             raise ValueError("The model has no byte fallback, so it cannot encode every text")
         ids = list(range(processor.get_piece_size()))
         kinds = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
-        self._pieces = processor.id_to_piece(ids)
+        self._pieces = [piece.replace(_SPACE_MARK, " ") for piece in processor.id_to_piece(ids)]
+        self.prefix = " " * processor.normalize("a").startswith(_SPACE_MARK)
+        self._normalises = processor.normalize(_PROBE).replace(_SPACE_MARK, " ") != self.prefix + _PROBE
         is_special = np.any([is_kind(ids) for is_kind in kinds], axis=0)
         self._id_of = {self._pieces[each]: each for each in np.flatnonzero(~is_special).tolist()}
         # Which bytes may follow each other within one piece, or within one character.
@@ -66,15 +73,20 @@ class PieceModel:
     def surfaces(self) -> pa.Array:
         """The bytes that each id stands for."""
         found = [
-            (piece.replace(SPACE, " ") if piece in self._id_of else self.processor.decode([each])).encode()
+            (piece if piece in self._id_of else self.processor.decode([each])).encode()
             for each, piece in enumerate(self._pieces)
         ]
         found[self.first_byte_id : self.first_byte_id + 256] = [bytes([byte]) for byte in range(256)]
         return pa.array(found, pa.binary())
 
-    def split(self, texts: list[str]) -> Words:
+    def split(self, texts: pa.Array) -> Words:
         """Normalise texts and cut them wherever no piece can span the cut, so that words encode alone."""
-        normal = [text.encode() for text in self.processor.normalize(texts)]
+        if self._normalises:
+            texts = pa.array(self.processor.normalize(texts.to_pylist()), pa.string())
+        else:
+            prefixed = pc.binary_join_element_wise(self.prefix, texts, "")
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
+        normal = [text.replace(_SPACE_MARK.encode(), b" ") for text in texts.cast(pa.binary()).to_pylist()]
         data, starts = b"".join(normal), offsets_of([len(text) for text in normal])
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joins[_byte_pairs(data)]

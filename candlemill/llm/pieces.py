@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import BATCH_BYTES, Batches, bounded, by_size, offsets_of
 from candlemill.llm.corpus import document_texts
-from candlemill.llm.lattice import encode_words
-from candlemill.llm.piece_model import SPACE, PieceModel
+from candlemill.llm.lattice import LATTICE_SETTINGS, encode_words
+from candlemill.llm.piece_model import PieceModel
 from candlemill.llm.tokens import tokenizer_path
 from candlemill.llm.workspace import Workspace, stored
-from candlemill.session import shuffle_partitions
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -28,33 +27,34 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_WORD_CHARS = 96
 
 # At most this many words are broadcast, and only those of at most this many bytes.
-COMMON_WORDS = 400_000
+COMMON_WORDS = 1_000_000
 COMMON_WORD_BYTES = 32
 
-# How many word counts a task adds up at once, and how many ids it decodes at once.
-_COMBINED_WORDS = 600_000
+# How many ids a task decodes at once.
 _DECODED_IDS = 1_000_000
 
 
 def encode_pieces(
-    docs: DataFrame, model_file: str = DEFAULT_MODEL, common_words: int = COMMON_WORDS
+    docs: DataFrame, model_file: str = DEFAULT_MODEL, common_words: int = COMMON_WORDS, decoded: bool = False
 ) -> DataFrame:
-    """Each document's ``doc_id`` and ``ids``, without start or end marks. An empty text has no ids."""
+    """Each document's ``doc_id`` and ``ids``, without start or end marks. An empty text has no ids.
+
+    ``decoded`` adds what :func:`decode_pieces` would, without a second Python worker in every task.
+    """
     spark, texts = docs.sparkSession, document_texts(docs)
     proto = Path(tokenizer_path(model_file)).read_bytes()
     with Workspace() as workspace:
         counts = workspace.store(_word_counts(texts, proto))
-        by_word = counts.select("word").repartition(shuffle_partitions(spark), "word")
-        encoded = workspace.store(encode_words(by_word, PieceModel(proto)))
-        commonest = encoded.join(_commonest(counts, common_words), "word").toArrow().combine_chunks()
-        common = spark.sparkContext.broadcast(commonest)
+        encoded = workspace.store(encode_words(counts, PieceModel(proto)), LATTICE_SETTINGS)
+        commonest = workspace.store(encoded.join(_commonest(counts, common_words), "word"))
+        common = spark.sparkContext.broadcast(commonest.toArrow().combine_chunks())
 
         def rare_words(batches: Batches) -> Batches:
             model = PieceModel(proto)
             for batch in bounded(batches):
-                words = model.split(batch["text"].to_pylist())
-                is_rare = pc.invert(pc.is_in(words.distinct, common.value["word"]))
-                at = np.flatnonzero(is_rare.to_numpy(zero_copy_only=False)[words.codes])
+                words = model.split(batch["text"])
+                is_rare = _places(words.distinct, common.value["word"]) < 0
+                at = np.flatnonzero(is_rare[words.codes])
                 doc_ids = batch["doc_id"].take(np.searchsorted(words.offsets, at, "right") - 1)
                 uses = pa.table({"doc_id": doc_ids, "word": words.distinct.take(words.codes[at])})
                 yield from uses.group_by(uses.column_names, use_threads=False).aggregate([]).to_batches()
@@ -63,14 +63,17 @@ def encode_pieces(
         rare = stored(uses.groupBy("doc_id").agg(F.collect_list(F.struct("word", "ids")).alias("rare")))
 
     def assemble(batches: Batches) -> Batches:
-        model = PieceModel(proto)
+        model, decompressor = PieceModel(proto), zstandard.ZstdDecompressor()
         for batch in by_size(batches, lambda rows: rows["n_bytes"], BATCH_BYTES):
-            plain = [zstandard.decompress(each).decode() for each in batch["text"].to_pylist()]
+            plain = pa.array(map(decompressor.decompress, batch["text"].to_pylist()), pa.string())
             own = pa.Table.from_struct_array(batch["rare"].flatten())
             known = pa.concat_tables([common.value, own.cast(common.value.schema)])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": _ids_of(plain, known, model)})
 
-    return _compressed(texts).join(rare, "doc_id", "left").mapInArrow(assemble, "doc_id long, ids array<int>")
+    with_rare, schema = _compressed(texts).join(rare, "doc_id", "left"), "doc_id long, ids array<int>"
+    if decoded:
+        return with_rare.mapInArrow(lambda rows: _decoded(proto, assemble(rows)), f"{schema}, text string")
+    return with_rare.mapInArrow(assemble, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str = DEFAULT_MODEL) -> DataFrame:
@@ -79,39 +82,38 @@ def decode_pieces(encoded: DataFrame, model_file: str = DEFAULT_MODEL) -> DataFr
     Bytes that form no character become U+FFFD. An id that the model lacks is an error.
     """
     proto, encoded = Path(tokenizer_path(model_file)).read_bytes(), encoded.drop("text")
+    schema = encoded.withColumn("text", F.lit(None).cast("string")).schema
+    return encoded.mapInArrow(lambda batches: _decoded(proto, batches), schema)
 
-    def decode(batches: Batches) -> Batches:
-        model = PieceModel(proto)
-        surfaces, prefix = model.surfaces(), " " * model.processor.normalize("a").startswith(SPACE)
-        for batch in by_size(batches, lambda rows: rows["ids"].value_lengths(), _DECODED_IDS):
-            offsets = offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-            parts = pa.ListArray.from_arrays(offsets, surfaces.take(batch["ids"].flatten()).fill_null(b""))
-            joined = pc.binary_join(parts, b"").to_pylist()
-            texts = [each.decode(errors="replace").removeprefix(prefix) for each in joined]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    return encoded.mapInArrow(decode, encoded.withColumn("text", F.lit(None).cast("string")).schema)
+def _decoded(proto: bytes, batches: Batches) -> Batches:
+    model = PieceModel(proto)
+    surfaces = model.surfaces()
+    for batch in by_size(batches, lambda rows: rows["ids"].value_lengths(), _DECODED_IDS):
+        offsets = offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy()).astype(np.int32)
+        parts = pa.ListArray.from_arrays(offsets, surfaces.take(batch["ids"].flatten()).fill_null(b""))
+        joined = pc.binary_join(parts, b"").to_pylist()
+        texts = [each.decode(errors="replace").removeprefix(model.prefix) for each in joined]
+        yield batch.append_column("text", pa.array(texts, pa.string()))
 
 
 def _word_counts(texts: DataFrame, proto: bytes) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        model, counted = PieceModel(proto), []
+        model = PieceModel(proto)
         for batch in bounded(batches):
-            words = model.split(batch["text"].to_pylist())
-            own = pa.table({"word": words.distinct, "n": np.bincount(words.codes)})
-            counted.append(own.filter(pc.less_equal(pc.utf8_length(own["word"]), MAX_WORD_CHARS)))
-            if sum(map(len, counted)) > _COMBINED_WORDS:
-                yield from _combined(counted)
-                counted = []
-        if counted:
-            yield from _combined(counted)
+            words = model.split(batch["text"])
+            counts = pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
+            yield counts.filter(pc.less_equal(pc.utf8_length(words.distinct), MAX_WORD_CHARS))
 
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _combined(counted: list[pa.Table]) -> list[pa.RecordBatch]:
-    sums = pa.concat_tables(counted).group_by("word", use_threads=False).aggregate([("n", "sum")])
-    return sums.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches()
+def _places(words: pa.Array, known: pa.ChunkedArray) -> np.ndarray:
+    """Where each distinct word stands in ``known``, or -1. Only the shorter list, the words, is hashed."""
+    matches = pc.index_in(known, words).fill_null(len(words)).to_numpy()
+    places = np.full(len(words) + 1, -1)
+    places[matches] = np.arange(len(known))
+    return places[:-1]
 
 
 def _commonest(counts: DataFrame, limit: int) -> DataFrame:
@@ -138,16 +140,16 @@ def _compressed(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(compress, "doc_id long, n_bytes int, text binary")
 
 
-def _ids_of(texts: list[str], known: pa.Table, model: PieceModel) -> pa.Array:
+def _ids_of(texts: pa.Array, known: pa.Table, model: PieceModel) -> pa.Array:
     words = model.split(texts)
-    per_distinct = known["ids"].take(pc.index_in(words.distinct, known["word"])).combine_chunks()
-    per_word = per_distinct.take(words.codes)
+    rows = _places(words.distinct, known["word"])
+    per_word = known["ids"].take(pa.array(rows, mask=rows < 0)).combine_chunks().take(words.codes)
     offsets = offsets_of(per_word.value_lengths().fill_null(0).to_numpy())[words.offsets]
     ids = pa.ListArray.from_arrays(offsets.astype(np.int32), per_word.flatten())
     has_long_word = np.diff(offsets_of(per_word.is_null().to_numpy(zero_copy_only=False))[words.offsets]) > 0
     if not has_long_word.any():
         return ids
-    long_texts = [texts[at] for at in np.flatnonzero(has_long_word)]
+    long_texts = texts.filter(has_long_word).to_pylist()
     by_library = pa.array(model.processor.encode(long_texts, num_threads=1), ids.type)
     places = np.where(has_long_word, len(ids) + np.cumsum(has_long_word) - 1, np.arange(len(ids)))
     return pa.concat_arrays([ids, by_library]).take(places)

@@ -12,7 +12,7 @@ from candlemill.llm.language import fit_language_model, identify_languages
 from candlemill.llm.near_duplicates import near_duplicate_groups
 from candlemill.llm.neighbours import nearest_neighbours
 from candlemill.llm.packing import cut_pieces, place_pieces
-from candlemill.llm.pieces import decode_pieces, encode_pieces
+from candlemill.llm.pieces import encode_pieces
 from candlemill.llm.repeats import remove_repeats
 from candlemill.llm.secret_samples import labelled_samples
 from candlemill.llm.secrets import find_secrets, fit_secret_model
@@ -122,7 +122,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and a checksum of the text that they decode to."""
-    return decode_pieces(encode_pieces(read_table(spark, data_dir))).select(
+    return encode_pieces(read_table(spark, data_dir), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_pieces"),
         "ids",

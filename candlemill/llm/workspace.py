@@ -1,7 +1,7 @@
 """Intermediate tables of one operator, kept in the cluster's shared folder."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.sources.folders import TemporaryFolder
 from candlemill.sources.scratch import scratch_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Without this, shuffle files stay on the executors until a garbage collection happens to run.
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Workspace:
@@ -28,12 +29,12 @@ class Workspace:
         for folder in self._folders:
             folder.discard()
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, as Parquet, and free the shuffle files that this needed."""
+    def store(self, rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute ``rows`` once, as Parquet and with any SQL ``settings``, and then free their shuffles."""
         spark = rows.sparkSession
         folder = scratch_folder(spark, "table")
         self._folders.append(folder)
-        with _shuffles_freed(spark):
+        with _applied(spark, {**_SHUFFLE_CLEANUP, **(settings or {})}):
             rows.write.parquet(folder.path, mode="append", compression="zstd")
         return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -49,13 +50,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 @contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Without this, shuffle files stay on the executors until a garbage collection happens to run."""
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. They change no result, so no other job has to wait."""
+    with ExitStack() as restore:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                restore.callback(spark.conf.unset, key)
         yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)

@@ -58,7 +58,7 @@ def test_odd_texts_runs_and_glued_pieces_with_few_broadcast_words(spark, library
 
 def test_a_unigram_model_gets_the_best_scoring_path_without_python(spark, proto):
     model = PieceModel(proto + AS_UNIGRAM)
-    words = {f"▁{word}" for lang in ("aa", "cc") for word in prose(1, 300, lang).split() if word[0].isascii()}
+    words = {f" {word}" for lang in ("aa", "cc") for word in prose(1, 300, lang).split() if word[0].isascii()}
     encoded = encode_words(table(spark, "word string", [(word,) for word in words]), model)
 
     assert model.is_unigram and not any(name in physical_plan(encoded) for name in ("Python", "InArrow"))
