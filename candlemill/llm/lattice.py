@@ -10,6 +10,7 @@ Merwe, "Formalizing BPE Tokenization", 2023).
 """
 
 import math
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from candlemill.llm.piece_model import PieceModel
 from candlemill.session import shuffle_partitions
 
 _PIECES = "piece string, id int, score float, left array<float>, right array<float>"
-_PATH = "struct<score: double, ids: array<int>, left: array<float>>"
+_PATH = "struct<score: double, ids: array<int>, right: array<float>>"
 
 # A task groups the edges of about this many words. With the settings, it does so without sorting them.
 WORDS_PER_TASK = 5_000
@@ -45,15 +46,14 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     n_tasks = max(shuffle_partitions(words.sparkSession), words.count() // WORDS_PER_TASK)
     substrings = (
         words.repartition(n_tasks, "word")
-        .select("word", F.explode(F.sequence(F.lit(0), n_chars - 1)).alias("start"))
-        .withColumn("tail", F.substring("word", start + 1, longest))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("tail"))))
-        .select("word", start, (start + F.col("size")).alias("end"), F.left("tail", "size").alias("piece"))
+        .select("word", F.explode(F.sequence(F.lit(1), n_chars)).alias("end"))
+        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+        .withColumn("piece", F.substring("word", start + 1, end - start))
     )
     whole = F.array(F.lit(math.inf).cast("float"))
     edge = F.struct(
-        start,
         end,
+        start,
         # A character without a piece is an edge too. It carries minus its position, to be spelled in bytes.
         F.coalesce("id", -end).alias("id"),
         F.coalesce("score", F.lit(unknown_score).cast("float")).alias("score"),
@@ -62,56 +62,63 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     lattices = (
         substrings.join(F.broadcast(table), "piece", "left")
         .where(F.col("id").isNotNull() | (end - start == 1))
+        # Exploding builds the edge in generated code. Inside the aggregate it would be interpreted.
+        .select("word", F.explode(F.array(edge)).alias("edge"))
         .groupBy("word")
-        .agg(F.collect_list(edge).alias("edges"))
+        .agg(F.collect_list("edge").alias("edges"))
     )
-    path = let(F.sort_array("edges"), lambda edges: _best_path(edges, n_chars, model.is_unigram))
+    path = let(F.sort_array("edges"), _best_scoring_path if model.is_unigram else _merged_path)
     return lattices.select("word", _with_bytes(path, F.col("word"), model.first_byte_id).alias("ids"))
 
 
-def _best_path(edges: Column, n_chars: Column, is_unigram: bool) -> Column:
-    """The ids on the best path through edges that are sorted by start and end."""
+def _viterbi(edges: Column, relax: Callable[[Column, Column], Column]) -> Column:
+    """The ids on the best path through edges that are sorted by end, the longest first.
 
-    def first_edges(starts: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), n_chars), lambda at: F.array_position(starts, at).cast("int"))
+    The fold's state holds the best path to each position reached so far.
+    """
+    at_the_start = F.array(_path(F.lit(0.0), F.array(), F.array()).cast(_PATH))
+    return F.element_at(F.aggregate(edges, at_the_start, relax), -1).ids
 
-    firsts = let(F.concat(edges.start, F.array(n_chars)), first_edges)
-    return let(firsts, lambda each: _viterbi(edges, each, is_unigram))
 
+def _best_scoring_path(edges: Column) -> Column:
+    def relax(paths: Column, edge: Column) -> Column:
+        before = paths[edge.start]
+        score = before.score + edge.score
+        longer = _path(score, F.array_append(before.ids, edge.id), edge.right)
+        wins = (F.size(paths) == edge.end) | (score > F.get(paths, edge.end).score)
+        return F.when(wins, F.array_append(F.slice(paths, 1, edge.end), longer)).otherwise(paths)
 
-def _viterbi(edges: Column, firsts: Column, is_unigram: bool) -> Column:
-    """Fold from the word's end to its start. The state holds the best path from each later position on.
+    return _viterbi(edges, relax)
 
-    ``firsts`` says where the edges from each position begin.
-    """
 
-    def path(score: Column, ids: Column, left: Column) -> Column:
-        return F.struct(score.alias("score"), ids.alias("ids"), left.alias("left"))
+def _merged_path(edges: Column) -> Column:
+    """Just one edge into each position is not barred, so the last to be tried, a character, needs no test."""
+
+    def first_edges(ends: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), beyond), lambda end: F.array_position(ends, end).cast("int"))
 
-    def starting_in(start: Column, stop: Column) -> Column:
-        return F.slice(edges, firsts[start], firsts[stop] - firsts[start])
+    def relax(paths: Column, edge: Column, firsts: Column) -> Column:
+        before = paths[edge.start]
 
-    def advance(paths: Column, start: Column) -> Column:
-        def improved(best: Column, edge: Column) -> Column:
-            rest = paths[edge.end - start - 1]
-            score = edge.score + rest.score
+        def comes_first(merge: Column) -> Column:
+            finds_its_left = -merge.score < F.get(before.right, edge.start - merge.start - 1)
+            finds_its_right = -merge.score <= edge.left[merge.end - edge.start - 1]
+            return (merge.start < edge.start) & finds_its_right & finds_its_left
 
-            def comes_first(merge: Column) -> Column:
-                finds_its_left = -merge.score < edge.right[edge.end - merge.start - 1]
-                finds_its_right = -merge.score <= F.get(rest.left, merge.end - edge.end - 1)
-                return (merge.end > edge.end) & finds_its_left & finds_its_right
+        # The last two edges into this one's end are no longer than it, and so cannot cross its start.
+        ending_inside = F.slice(edges, firsts[edge.start], firsts[edge.end] - firsts[edge.start] - 2)
+        needs_no_test = (edge.start == 0) | (F.size(edge.left) == 1)
+        is_open = needs_no_test | ~F.exists(ending_inside, comes_first).eqNullSafe(True)
+        longer = _path(F.lit(0.0), F.array_append(before.ids, edge.id), edge.right)
+        return F.when((F.size(paths) == edge.end) & is_open, F.array_append(paths, longer)).otherwise(paths)
 
-            if is_unigram:
-                wins = best.isNull() | (score > best.score)
-            else:
-                wins = best.isNull() & ~F.exists(starting_in(start, edge.end), comes_first).eqNullSafe(True)
-            return F.when(wins, path(score, F.concat(F.array(edge.id), rest.ids), edge.left)).otherwise(best)
+    beyond = F.element_at(edges, -1).end + 1
+    firsts = let(F.array_append(edges.end, beyond), first_edges)
+    return let(firsts, lambda each: _viterbi(edges, lambda paths, edge: relax(paths, edge, each)))
 
-        longest_first = F.reverse(starting_in(start, start + 1))
-        return F.concat(F.array(F.aggregate(longest_first, F.lit(None).cast(_PATH), improved)), paths)
 
-    at_the_end = F.array(path(F.lit(0.0), F.array(), F.array()).cast(_PATH))
-    return F.aggregate(F.sequence(F.size(firsts) - 2, F.lit(0)), at_the_end, advance)[0].ids
+def _path(score: Column, ids: Column, right: Column) -> Column:
+    return F.struct(score.alias("score"), ids.alias("ids"), right.alias("right"))
 
 
 def _with_bytes(path: Column, word: Column, first_byte_id: int) -> Column:

@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import BATCH_BYTES, Batches, bounded, by_size, offsets_of
+from candlemill.llm.arrays import Batches, bounded, by_size, offsets_of
 from candlemill.llm.corpus import document_texts
 from candlemill.llm.lattice import LATTICE_SETTINGS, encode_words
 from candlemill.llm.piece_model import PieceModel
@@ -30,8 +30,9 @@ MAX_WORD_CHARS = 96
 COMMON_WORDS = 1_000_000
 COMMON_WORD_BYTES = 32
 
-# How many ids a task decodes at once.
-_DECODED_IDS = 1_000_000
+# How much text a task turns into ids at once, and how many ids it decodes at once.
+_ENCODED_BYTES = 2 * 1024 * 1024
+_DECODED_IDS = 200_000
 
 
 def encode_pieces(
@@ -64,7 +65,7 @@ def encode_pieces(
 
     def assemble(batches: Batches) -> Batches:
         model, decompressor = PieceModel(proto), zstandard.ZstdDecompressor()
-        for batch in by_size(batches, lambda rows: rows["n_bytes"], BATCH_BYTES):
+        for batch in by_size(batches, lambda rows: rows["n_bytes"], _ENCODED_BYTES):
             plain = pa.array(map(decompressor.decompress, batch["text"].to_pylist()), pa.string())
             own = pa.Table.from_struct_array(batch["rare"].flatten())
             known = pa.concat_tables([common.value, own.cast(common.value.schema)])
