@@ -42,7 +42,8 @@ PLACEHOLDER = "[SECRET]"
 _CLASS_SHARE = 0.2
 _CLASS_SIGHTINGS = 20
 
-_SPANS = "array<struct<start:int,kind:int,end:int>>"
+# The secret itself lies from ``start`` to ``end``. Its match starts earlier if it includes a name.
+_SPANS = "array<struct<start:int,kind:int,end:int,match_start:int>>"
 
 
 @dataclass(frozen=True)
@@ -78,11 +79,15 @@ def fit_secret_model(samples: DataFrame) -> SecretModel:
 def find_secrets(docs: DataFrame, model: SecretModel, min_bits: float = MIN_EVIDENCE_BITS) -> DataFrame:
     """Each document's ``doc_id`` and ``spans``: structs of ``kind``, ``start`` and ``end``.
 
-    Positions count code points from 0 and the end is excluded. An ``assign`` span covers the value alone.
-    Spans are ordered by start and then as in ``KINDS``; only those of different kinds can overlap.
+    Positions count code points from 0 and the end is excluded. An ``assign`` span covers its whole match,
+    from the name to the end of the value. Spans are ordered by start and then as in ``KINDS``; only those
+    of different kinds can overlap.
     """
+    matches = F.transform(
+        _spans(F.col("text"), model, min_bits), lambda span: span.withField("start", span.match_start)
+    )
     spans = F.transform(
-        _spans(F.col("text"), model, min_bits),
+        F.sort_array(matches),
         lambda span: F.struct(
             F.lit(list(KINDS))[span.kind].alias("kind"), span.start.alias("start"), span.end.alias("end")
         ),
@@ -93,9 +98,9 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_bits: float = MIN_EVID
 def redact_secrets(
     docs: DataFrame, model: SecretModel, min_bits: float = MIN_EVIDENCE_BITS, placeholder: str = PLACEHOLDER
 ) -> DataFrame:
-    """The documents with all their columns, and ``placeholder`` for each stretch that spans cover.
+    """The documents with all their columns, and ``placeholder`` for each stretch that secrets cover.
 
-    Texts without a secret, null ones among them, stay as they are.
+    An assignment keeps its name. Texts without a secret, null ones among them, stay as they are.
     """
     text = F.col("text")
     redacted = let(
@@ -115,9 +120,11 @@ def _spans(text: Column, model: SecretModel, min_bits: float) -> Column:
     candidate = f"(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{{MIN_RANDOM_CHARS},}}"
     by_model = _matches(text, "random", candidate, 0, lambda token: model.evidence(token) >= min_bits)
 
+    def as_random(span: Column) -> Column:
+        return span.withField("kind", F.lit(KINDS.index("random"))).withField("match_start", span.start)
+
     def with_new(known: Column) -> Column:
-        as_random = F.transform(known, lambda span: span.withField("kind", F.lit(KINDS.index("random"))))
-        return F.concat(known, F.array_except(by_model, as_random))
+        return F.concat(known, F.array_except(by_model, F.transform(known, as_random)))
 
     return F.sort_array(let(by_pattern, with_new))
 
@@ -134,20 +141,22 @@ def _matches(
     Spark reports no positions, so they are added up from the lengths of the matches and of the gaps.
     """
 
-    def located(values: Column) -> Column:
-        gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), 0)
+    def located(values: Column, matches: Column) -> Column:
+        gaps = F.split(text, pattern)
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(F.concat_ws("", gap, match)))
 
-        def span(value: Column, end: Column) -> Column:
-            return F.when(accepts(value), F.struct(end - F.length(value), F.lit(KINDS.index(kind)), end))
+        def span(end: Column, index: Column) -> Column:
+            start, match_start = end - F.length(values[index]), end - F.length(matches[index])
+            return F.when(accepts(values[index]), F.struct(start, F.lit(KINDS.index(kind)), end, match_start))
 
         ends = F.slice(accumulated(steps, operator.add), 2, F.size(values))
-        return F.array_compact(F.zip_with(values, ends, span)).cast(_SPANS)
+        return F.array_compact(F.transform(ends, span)).cast(_SPANS)
 
-    return let(
-        F.regexp_extract_all(text, F.lit(pattern), group),
-        lambda values: F.when(F.exists(values, accepts), located(values)).otherwise(F.array().cast(_SPANS)),
-    )
+    def accepted(values: Column) -> Column:
+        spans = let(F.regexp_extract_all(text, F.lit(pattern), 0), lambda matches: located(values, matches))
+        return F.when(F.exists(values, accepts), spans).otherwise(F.array().cast(_SPANS))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), group), accepted)
 
 
 def _redacted(text: Column, spans: Column, placeholder: str) -> Column:

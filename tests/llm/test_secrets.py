@@ -28,7 +28,7 @@ HEX, ACCESS, RANDOM = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2, "q7Zk2Xv9
 
 def by_python(text):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, least)) in enumerate(RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -72,6 +72,15 @@ def test_patterns_on_odd_jumbled_and_long_texts(spark, model):
     }
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, model):
+    texts = {1: f'😀 Token = "{HEX}"', 2: f"my_api_key:{RANDOM}", 3: "secret=short passwd=longer"}
+    assert spans_of(spark, texts, model) == {
+        1: [("assign", 2, 43), ("hex", 11, 43)],
+        2: [("assign", 3, 35)],
+        3: [("assign", 13, 26)],
+    }
+
+
 def test_the_model_tells_unseen_keys_from_unseen_names(spark, model):
     rng = random.Random(2)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", string.hexdigits]
