@@ -3,22 +3,30 @@
 Both kinds yield the columns of ``schemas.BRONZE``, so the jobs do not know which one they use.
 """
 
+import math
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.functions.numbers import floor_div
+from candlemill.session import shuffle_partitions
 from candlemill.sources.folders import Folder, follow_files
-from candlemill.sources.scratch import scratch_folder
 
 Start = Literal["earliest", "latest"]
 
+PART = "part"
+
+# How much of a topic's files is split into parts at a time, if their record counts are not declared.
+READ_AHEAD_BYTES = 64 * 1024 * 1024
+
 _JOINED_NOTE = "joined_topic"
+_FILE = "file"
 _SLICE = "slice"
 
 
@@ -62,7 +70,8 @@ class FolderTopic:
     """A topic kept as Parquet files. What it publishes has an append time but no offsets.
 
     ``records_per_file`` is the most that it publishes in one file. Spark's file source throttles by files,
-    so this says how many to take at a time. :func:`within_limit` splits those that turn out larger.
+    so this says how many to take at a time; without it they are taken by their bytes. Either way,
+    :func:`within_limit` splits what turns out to hold too many records.
     """
 
     spark: SparkSession
@@ -85,12 +94,14 @@ class FolderTopic:
             progress.write_note(_JOINED_NOTE, start)
         if max_records is None:
             return self._follow()
-        n_files = max_records // (self.records_per_file or max_records)
-        if not n_files:
+        if not self.records_per_file:
+            records = self._follow(maxBytesPerTrigger=READ_AHEAD_BYTES)
+        elif n_files := max_records // self.records_per_file:
+            records = self._follow(maxFilesPerTrigger=n_files)
+        else:
             raise ValueError(f"Batches of {max_records} need records_per_file of at most that")
         within_file = floor_div(F.col("_metadata.row_index"), max_records)
-        name = F.format_string("%s-%012d", F.md5("_metadata.file_path"), within_file)
-        return self._follow(maxFilesPerTrigger=n_files).withColumn(_SLICE, name)
+        return records.withColumns({_FILE: F.col("_metadata.file_path"), _SLICE: within_file})
 
     def publish(self, events: DataFrame, tag: str = "") -> None:
         """Add each ``event`` as UTF-8, all at once. A repeated ``tag`` adds nothing."""
@@ -130,21 +141,23 @@ def open_topic(spark: SparkSession, address: str, records_per_file: int | None =
     return KafkaTopic(spark, servers, name)
 
 
-def within_limit(batch: DataFrame, max_records: int | None) -> Iterator[DataFrame]:
-    """A batch of a throttled topic in parts of at most ``max_records``, the same ones at every retry.
+def within_limit(batch: DataFrame, max_records: int | None) -> tuple[DataFrame, int]:
+    """A batch of a throttled topic with each record's ``PART``, from 0, and the number of parts.
 
-    Kafka keeps to the limit by itself. Only a batch of oversized files is copied, once, to split it.
+    A part has at most ``max_records``, the same ones at every retry. Kafka keeps to the limit by itself.
+    A batch of files that exceeds it has a part for each slice of each file, dealt out over the tasks.
     """
-    if _SLICE not in batch.columns or batch.count() <= max_records:
-        yield batch
-        return
-    folder = scratch_folder(batch.sparkSession, "slices")
-    try:
-        batch.write.partitionBy(_SLICE).parquet(folder.path, mode="append")
-        for name in folder.names(f"{_SLICE}="):
-            yield batch.sparkSession.read.schema(batch.drop(_SLICE).schema).parquet((folder / name).path)
-    finally:
-        folder.discard()
+    spark, sizes = batch.sparkSession, {}
+    if _SLICE in batch.columns:
+        counts = batch.groupBy(_FILE).count().select(F.md5(_FILE), _FILE, "count")
+        sizes = {file: n_records for _, file, n_records in sorted(counts.collect())}
+    if not sizes or sum(sizes.values()) <= max_records:
+        return batch.withColumn(PART, F.lit(0)), 1
+    *firsts, n_parts = accumulate((math.ceil(size / max_records) for size in sizes.values()), initial=0)
+    files = spark.createDataFrame(pa.table({_FILE: list(sizes), PART: firsts}))
+    part = (F.col(PART) + F.col(_SLICE)).cast("int")
+    numbered = batch.join(F.broadcast(files), _FILE).withColumn(PART, part).drop(_FILE, _SLICE)
+    return numbered.repartitionById(min(n_parts, shuffle_partitions(spark)), PART), n_parts
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:

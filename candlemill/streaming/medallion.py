@@ -1,6 +1,5 @@
 """The main flow: feed frames to Bronze events, to Silver trades, to final Gold bars."""
 
-import time
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -24,7 +23,7 @@ from candlemill.schemas import SILVER
 from candlemill.sources.lakehouse import Lakehouse
 from candlemill.sources.scratch import cut_lineage
 from candlemill.sources.tables import Table
-from candlemill.sources.topics import Start, Topic, within_limit
+from candlemill.sources.topics import PART, Start, Topic, within_limit
 from candlemill.streaming.bars import GOLD_TRIGGER, start_final_bars
 from candlemill.streaming.control import Streams
 from candlemill.streaming.sinks import AT_ONCE, start_batches
@@ -72,11 +71,13 @@ def start_silver(
     stamped = records.withColumn("ingested_at", F.current_timestamp())
 
     def load(batch: DataFrame, tag: str) -> None:
-        for number, part in enumerate(within_limit(batch, max_records)):
-            if number:
-                time.sleep(trigger.total_seconds())
-            trades = to_silver(decode_trades(part if max_records else spread_scan(part)), "ingested_at")
-            silver.append(trades, f"{tag}.{number}" if number else tag)
+        parts, n_parts = within_limit(batch if max_records else spread_scan(batch), max_records)
+        trades = to_silver(decode_trades(parts), "ingested_at", PART)
+        if n_parts == 1:
+            silver.append(trades.drop(PART), tag)
+        else:
+            tags = [tag, *(f"{tag}.{number}" for number in range(1, n_parts))]
+            silver.append_parts(trades, PART, tags, trigger)
 
     return start_batches(stamped, load, checkpoint, trigger)
 

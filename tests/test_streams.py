@@ -4,6 +4,7 @@ import logging
 import os
 import signal
 import time
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -151,6 +152,40 @@ def test_a_backfill_splits_an_oversized_file_even_across_a_crash(monkeypatch, sp
     assert tuples(lake.silver.read().groupBy("commit_version").count(), "count") == [(500,), *[(1_000,)] * 3]
 
 
+def test_a_backfill_needs_no_more_jobs_for_more_commits(spark, lake):
+    topic = FolderTopic(spark, lake.path("bronze"))
+    topic.publish(events_of(spark, [event(0, n) for n in range(60)]).coalesce(1))
+
+    def n_jobs(limit):
+        silver, checkpoint = lake.table(f"by_{limit}"), lake.checkpoint(f"by_{limit}")
+        query = catch_up(medallion.start_backfill(topic, silver, checkpoint, limit, AT_ONCE))
+        expected = [(float(n), 1 + n // limit) for n in range(60)]
+        assert_rows(silver.read(), expected, "price", "commit_version")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId))
+
+    assert 0 < n_jobs(3) <= n_jobs(30)
+
+
+def test_a_paced_backfill_resumes_in_the_middle_of_oversized_files(monkeypatch, spark, lake):
+    for prices in (range(9), range(9, 14)):
+        events = events_of(spark, [event(0, price) for price in prices])
+        FolderTopic(spark, lake.path("bronze")).publish(events.coalesce(1))
+    topic = FolderTopic(spark, lake.path("bronze"), records_per_file=2)
+
+    def backfill():
+        catch_up(medallion.start_backfill(topic, lake.silver, lake.checkpoint("silver"), 4, SECOND / 4))
+
+    crash_after_writing(monkeypatch, lake.silver)
+    with pytest.raises(StreamingQueryException):
+        backfill()
+    assert lake.silver.read().count() == 4
+    backfill()
+
+    assert tuples(lake.silver.read(), "price") == [(float(n),) for n in range(14)]
+    assert tuples(lake.silver.read().groupBy("commit_version").count(), "count") == [(1,)] * 2 + [(4,)] * 3
+    assert all(later.epoch_ms - earlier.epoch_ms >= 250 for earlier, later in pairwise(lake.silver.log()[2:]))
+
+
 def test_a_restored_old_file_still_reaches_silver(spark, lake, topic):
     for tag in ("recent", "restored"):
         topic.publish(events_of(spark, [event(0, 1)]), tag)
