@@ -70,7 +70,7 @@ def candidate_groups(sets: DataFrame, threshold: float, recall: float, workspace
             break
         growing = in_large.where(~stalled).join(sets.select("doc_id", "signature"), "doc_id")
     sketched = union_all(leaves).join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
-    return union_all([_screened(sketched, threshold, recall).distinct(), *crowds])
+    return union_all([screened(sketched, threshold, recall).distinct(), *crowds])
 
 
 def _agreement_odds(similarity: float) -> np.ndarray:
@@ -93,7 +93,7 @@ def _branched(members: DataFrame) -> DataFrame:
     )
 
 
-def _screened(leaves: DataFrame, threshold: float, recall: float) -> DataFrame:
+def screened(leaves: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Compare all sketches in each leaf, and group the sets that might be linked."""
     missed = np.cumsum(_agreement_odds(threshold + (1 - threshold) * SKETCH_CONFUSION))
     min_agreeing = int(np.searchsorted(missed, (1 - recall) * _SCREENING_SHARE))

@@ -2,8 +2,9 @@
 
 Documents with equal sets are joined as one. The members of a candidate group are first compared with one
 pivot, which settles a group of near copies of any size in linear time. Only those that this leaves apart
-from the group's majority are compared with all its members, in tiles of bounded size. A tile reports just
-enough links to connect what it found, so the pairs of a group are never listed.
+from the group's majority are compared with all its members, in tiles of bounded size. If they are too many
+for one tile, :mod:`candlemill.llm.crowds` first breaks the group up and gives its core a better pivot.
+A tile reports just enough links to connect what it found, so the pairs of a group are never listed.
 """
 
 from fractions import Fraction
@@ -18,8 +19,9 @@ from candlemill.functions.numbers import ceil_div
 from candlemill.llm.arrays import Batches, bounded, packed, unpacked
 from candlemill.llm.chosen_paths import candidate_groups
 from candlemill.llm.corpus import document_texts, unique_rows
+from candlemill.llm.crowds import split_crowds
 from candlemill.llm.shingles import lowest_linked, overlaps, shingle_sets, signature, sketches
-from candlemill.llm.workspace import Workspace, stored
+from candlemill.llm.workspace import Workspace, stored, union_all
 from candlemill.operators.components import lowest_connected
 from candlemill.operators.skew import join_lookup, spread_groups
 
@@ -50,7 +52,8 @@ def near_duplicate_groups(
             members = workspace.store(members)
             groups = workspace.store(candidate_groups(sets, threshold, recall, searching))
         suspects = join_lookup(texts, groups.select("doc_id").distinct(), ["doc_id"], "left_semi")
-        links = _links(groups, workspace.store(_full_sets(suspects, shingle_words)), threshold, workspace)
+        full_sets = workspace.store(_full_sets(suspects, shingle_words))
+        links = _links(groups, full_sets, Fraction(threshold).limit_denominator(10**6), recall, workspace)
 
         linked = join_lookup(members, lowest_connected(links), ["node"], "left")
         components = linked.select("doc_id", "n_shingles", F.coalesce("lower", "node").alias("component_id"))
@@ -102,34 +105,53 @@ def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(shingle, "doc_id long, shingles binary")
 
 
-def _links(groups: DataFrame, sets: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
+def _links(
+    groups: DataFrame, sets: DataFrame, least: Fraction, recall: float, workspace: Workspace
+) -> DataFrame:
     """Confirmed links, as ``node`` and ``lower``, that connect whatever is linked within a group."""
+    links = _pivot_links(groups, sets, least, workspace)
+    rest = _unsettled(groups, links, workspace)
+    is_crowd = F.col("n_probes") > TILE_SETS
+    if not rest.where(is_crowd).isEmpty():
+        # Every tree finds a crowd anew. Groups with the same majority are taken as one.
+        crowds = rest.where(is_crowd).selectExpr("majority AS group", "doc_id", "n_shingles").distinct()
+        small, cores = split_crowds(crowds, sets, least, recall, workspace)
+        links = lowest_connected(links.union(_pivot_links(cores, sets, least, workspace)))
+        rest = _unsettled(union_all([rest.where(~is_crowd), small, cores]), links, workspace)
+    return links.union(workspace.store(_compared(rest, sets, least)))
+
+
+def _pivot_links(groups: DataFrame, sets: DataFrame, least: Fraction, workspace: Workspace) -> DataFrame:
+    """The links found by comparing each member with the ``pivot`` of one of its groups."""
     doc_id, pivot = F.col("doc_id"), F.col("pivot")
     followers = groups.where(doc_id != pivot).groupBy("doc_id", "n_shingles").agg(F.min(pivot).alias("pivot"))
     pivots = groups.where(doc_id == pivot).select(followers.columns).distinct()
     roles = {"group": pivot, "label": doc_id, "is_probe": doc_id == pivot}
     stars = followers.union(pivots).withColumns(roles)
-    to_pivots = workspace.store(_compared(workspace.store(stars), sets, threshold))
+    return workspace.store(_compared(workspace.store(stars), sets, least))
+
 
-    labelled = groups.join(to_pivots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = workspace.store(labelled.withColumn("label", F.coalesce("lower", "doc_id")))
-    unsettled = (
+def _unsettled(groups: DataFrame, links: DataFrame, workspace: Workspace) -> DataFrame:
+    """The members of the groups that ``links`` leave divided. Those outside the ``majority`` are probes."""
+    linked = groups.join(links.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    label = F.coalesce("lower", "doc_id").alias("label")
+    labelled = workspace.store(linked.select("group", "doc_id", "n_shingles", label))
+    majority = F.max(F.struct("count", "label")).label.alias("majority")
+    divided = (
         labelled.groupBy("group", "label")
         .count()
         .groupBy("group")
-        .agg(F.max(F.struct("count", "label")).label.alias("majority"), F.count("*").alias("n_labels"))
-        .where("n_labels > 1")
+        .agg(majority, (F.sum("count") - F.max("count")).alias("n_probes"))
+        .where("n_probes > 0")
     )
-    rest = join_lookup(labelled, unsettled, ["group"]).withColumn("is_probe", F.expr("label != majority"))
-    return to_pivots.union(workspace.store(_compared(rest, sets, threshold)))
+    return join_lookup(labelled, divided, ["group"]).withColumn("is_probe", F.expr("label != majority"))
 
 
-def _compared(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _compared(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """Compare each group's probes with all its members, and link the labels of those that are similar.
 
     A member's ``label`` is a document that it is already known to be connected with.
     """
-    least = Fraction(threshold).limit_denominator(10**6)
 
     def compare(tile: pa.Table) -> pa.Table:
         left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))

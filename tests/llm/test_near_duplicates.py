@@ -65,6 +65,29 @@ def test_crowds_of_copies_around_the_threshold_are_tiled(spark, monkeypatch):
     assert_rows(near_duplicate_groups(documents(spark, texts)), expected)
 
 
+def test_a_common_passage_and_a_poor_pivot_do_not_lead_to_all_pairs(spark, monkeypatch):
+    def words(name, count):
+        return " ".join(f"{name}w{at}" for at in range(count))
+
+    def counted(members):
+        tiles = tiled(members)
+        n_copies.append(tiles.count())
+        return tiles
+
+    tiled, n_copies = near_duplicates._tiled, []
+    monkeypatch.setattr(near_duplicates, "_tiled", counted)
+    monkeypatch.setattr(near_duplicates, "TILE_SETS", 32)
+    # The lowest id is too far from the template to be linked with its other copies.
+    texts = {each: edited(words("template", 200), each, 2 if each else 13) for each in range(400)}
+    texts |= {1_000 + each: f"{words('passage', 90)} {words(each, 16)}" for each in range(400)}
+    # Each has 104 shingles in common with one of those, of 130 in all.
+    texts |= {2_000 + n: f"{words('passage', 90)} {words(n, 15)} {words(f'x{n}', 25)}" for n in range(10)}
+    expected = by_all_pairs(texts, 2)
+    assert {(0, 199, 0, True), (399, 199, 1, False), (2_009, 129, 1_009, False)} <= set(expected)
+    assert_rows(near_duplicate_groups(documents(spark, texts), shingle_words=2), expected)
+    assert sum(n_copies) < 5 * len(texts)
+
+
 def test_an_empty_table(spark):
     groups = near_duplicate_groups(documents(spark, {}))
     assert groups.columns == ["doc_id", "n_shingles", "component_id", "kept"] and groups.isEmpty()
