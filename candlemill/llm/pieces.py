@@ -4,7 +4,9 @@ Each distinct word of the corpus is segmented once, by :mod:`candlemill.llm.latt
 are broadcast, so no frequent word is ever a join key; the rest reach their documents by a join.
 """
 
+from functools import lru_cache
 from pathlib import Path
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import Batches, bounded, by_size, offsets_of
+from candlemill.llm.arrays import Batches, Words, bounded, by_size, mix, offsets_of
 from candlemill.llm.corpus import document_texts
 from candlemill.llm.lattice import LATTICE_SETTINGS, encode_words
 from candlemill.llm.piece_model import PieceModel
@@ -26,7 +28,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # as a ruler of dashes, is encoded by the library instead, to the same ids.
 MAX_WORD_CHARS = 96
 
-# At most this many words are broadcast, and only those of at most this many bytes.
+# At most this many words are broadcast, and only repeated ones of at most this many bytes.
 COMMON_WORDS = 1_000_000
 COMMON_WORD_BYTES = 32
 
@@ -35,6 +37,31 @@ _ENCODED_BYTES = 2 * 1024 * 1024
 _DECODED_IDS = 200_000
 
 
+class _CommonWords(NamedTuple):
+    """Words and their ids in the order of their hashes, so that a lookup neither scans nor copies them."""
+
+    hashes: np.ndarray
+    words: pa.Array
+    ids: pa.Array
+
+    @classmethod
+    def of(cls, table: pa.Table) -> Self:
+        """Index a table of ``word`` and ``ids``."""
+        words, ids = table["word"].combine_chunks(), table["ids"].combine_chunks()
+        hashes = _hashes(words)
+        order = np.argsort(hashes)
+        return cls(hashes[order], words.take(order), ids.take(order))
+
+    def rows_of(self, words: pa.Array) -> pa.Array:
+        """Each word's row, or null if it is not the first one here with its hash."""
+        hashes, rows = _hashes(words), np.empty(len(words), np.int64)
+        # Searching in ascending order stays within the processor's cache.
+        order = np.argsort(hashes)
+        rows[order] = np.searchsorted(self.hashes, hashes[order])
+        rows = pa.array(rows, mask=rows == len(self.hashes))
+        return pc.if_else(pc.equal(self.words.take(rows), words), rows, None)
+
+
 def encode_pieces(
     docs: DataFrame, model_file: str = DEFAULT_MODEL, common_words: int = COMMON_WORDS, decoded: bool = False
 ) -> DataFrame:
@@ -48,33 +75,39 @@ def encode_pieces(
         counts = workspace.store(_word_counts(texts, proto))
         encoded = workspace.store(encode_words(counts, PieceModel(proto)), LATTICE_SETTINGS)
         commonest = workspace.store(encoded.join(_commonest(counts, common_words), "word"))
-        common = spark.sparkContext.broadcast(commonest.toArrow().combine_chunks())
+        common = spark.sparkContext.broadcast(_CommonWords.of(commonest.toArrow()))
 
         def rare_words(batches: Batches) -> Batches:
-            model = PieceModel(proto)
-            for batch in bounded(batches):
+            model = _model(proto)
+            for batch in bounded(batches, n_bytes=_ENCODED_BYTES):
                 words = model.split(batch["text"])
-                is_rare = _places(words.distinct, common.value["word"]) < 0
-                at = np.flatnonzero(is_rare[words.codes])
-                doc_ids = batch["doc_id"].take(np.searchsorted(words.offsets, at, "right") - 1)
-                uses = pa.table({"doc_id": doc_ids, "word": words.distinct.take(words.codes[at])})
-                yield from uses.group_by(uses.column_names, use_threads=False).aggregate([]).to_batches()
-
-        uses = texts.mapInArrow(rare_words, "doc_id long, word string").join(encoded, "word")
-        rare = stored(uses.groupBy("doc_id").agg(F.collect_list(F.struct("word", "ids")).alias("rare")))
+                _, firsts, _ = _rare_uses(words, common.value.rows_of(words.distinct))
+                rows = np.searchsorted(words.offsets, firsts, "right") - 1
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].take(rows),
+                        "place": (firsts - words.offsets[rows]).astype(np.int32),
+                        "word": words.distinct.take(words.codes[firsts]),
+                    }
+                )
+
+        uses = texts.mapInArrow(rare_words, "doc_id long, place int, word string").join(encoded, "word")
+        in_order = F.sort_array(F.collect_list(F.struct("place", "ids"))).ids
+        rare = stored(uses.groupBy("doc_id").agg(in_order.alias("rare")))
 
     def assemble(batches: Batches) -> Batches:
-        model, decompressor = PieceModel(proto), zstandard.ZstdDecompressor()
-        for batch in by_size(batches, lambda rows: rows["n_bytes"], _ENCODED_BYTES):
+        model, decompressor = _model(proto), zstandard.ZstdDecompressor()
+
+        def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
             plain = pa.array(map(decompressor.decompress, batch["text"].to_pylist()), pa.string())
-            own = pa.Table.from_struct_array(batch["rare"].flatten())
-            known = pa.concat_tables([common.value, own.cast(common.value.schema)])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": _ids_of(plain, known, model)})
+            ids = _ids_of(plain, common.value, batch["rare"].flatten(), model)
+            return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+
+        with_ids = map(encode, by_size(batches, lambda rows: rows["n_bytes"], _ENCODED_BYTES))
+        return _decoded(model, with_ids) if decoded else with_ids
 
-    with_rare, schema = _compressed(texts).join(rare, "doc_id", "left"), "doc_id long, ids array<int>"
-    if decoded:
-        return with_rare.mapInArrow(lambda rows: _decoded(proto, assemble(rows)), f"{schema}, text string")
-    return with_rare.mapInArrow(assemble, schema)
+    schema = "doc_id long, ids array<int>" + (", text string" if decoded else "")
+    return _compressed(texts).join(rare, "doc_id", "left").mapInArrow(assemble, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str = DEFAULT_MODEL) -> DataFrame:
@@ -84,11 +117,15 @@ def decode_pieces(encoded: DataFrame, model_file: str = DEFAULT_MODEL) -> DataFr
     """
     proto, encoded = Path(tokenizer_path(model_file)).read_bytes(), encoded.drop("text")
     schema = encoded.withColumn("text", F.lit(None).cast("string")).schema
-    return encoded.mapInArrow(lambda batches: _decoded(proto, batches), schema)
+    return encoded.mapInArrow(lambda batches: _decoded(_model(proto), batches), schema)
+
 
+@lru_cache(maxsize=1)
+def _model(proto: bytes) -> PieceModel:
+    return PieceModel(proto)
 
-def _decoded(proto: bytes, batches: Batches) -> Batches:
-    model = PieceModel(proto)
+
+def _decoded(model: PieceModel, batches: Batches) -> Batches:
     surfaces = model.surfaces()
     for batch in by_size(batches, lambda rows: rows["ids"].value_lengths(), _DECODED_IDS):
         offsets = offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy()).astype(np.int32)
@@ -100,7 +137,7 @@ def _decoded(proto: bytes, batches: Batches) -> Batches:
 
 def _word_counts(texts: DataFrame, proto: bytes) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        model = PieceModel(proto)
+        model = _model(proto)
         for batch in bounded(batches):
             words = model.split(batch["text"])
             counts = pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
@@ -109,20 +146,34 @@ def _word_counts(texts: DataFrame, proto: bytes) -> DataFrame:
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _places(words: pa.Array, known: pa.ChunkedArray) -> np.ndarray:
-    """Where each distinct word stands in ``known``, or -1. Only the shorter list, the words, is hashed."""
-    matches = pc.index_in(known, words).fill_null(len(words)).to_numpy()
-    places = np.full(len(words) + 1, -1)
-    places[matches] = np.arange(len(known))
-    return places[:-1]
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word's length and of as many of its bytes as a common word can have."""
+    n_lanes = -(-COMMON_WORD_BYTES // 8)
+    padded = pc.binary_slice(pc.ascii_rpad(words, 8 * n_lanes).cast(pa.binary()), 0, 8 * n_lanes)
+    lanes = np.frombuffer(padded.buffers()[2], np.uint64, n_lanes * len(words)).reshape(-1, n_lanes)
+    hashes = pc.binary_length(words).to_numpy().astype(np.uint64)
+    for lane in lanes.T:
+        hashes = mix(hashes) + lane
+    return hashes
+
+
+def _rare_uses(words: Words, common_rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of the words that come by the join, their first in each text, and which each repeats."""
+    is_rare = pc.and_(common_rows.is_null(), pc.less_equal(pc.utf8_length(words.distinct), MAX_WORD_CHARS))
+    places = np.flatnonzero(is_rare.to_numpy(zero_copy_only=False)[words.codes])
+    keys = np.searchsorted(words.offsets, places, "right") * len(words.distinct) + words.codes[places]
+    _, first_of_key, key_of = np.unique(keys, return_index=True, return_inverse=True)
+    firsts = np.sort(first_of_key)
+    return places, places[firsts], np.searchsorted(firsts, first_of_key)[key_of]
 
 
 def _commonest(counts: DataFrame, limit: int) -> DataFrame:
     """The short words from the lowest count up that at most ``limit`` of them reach.
 
+    A word that occurs once is needed by one worker only, and is not worth a place in the memory of all.
     A corpus of n words has fewer than the root of 2n different counts, so their histogram is small.
     """
-    short = counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
+    short = counts.where((F.col("n") > 1) & (F.octet_length("word") <= COMMON_WORD_BYTES))
     histogram = short.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     too_many = np.cumsum(histogram["count"].to_numpy()) > limit
     return short.where(F.col("n") > int(histogram["n"].to_numpy()[too_many].max(initial=0))).select("word")
@@ -141,10 +192,14 @@ def _compressed(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(compress, "doc_id long, n_bytes int, text binary")
 
 
-def _ids_of(texts: pa.Array, known: pa.Table, model: PieceModel) -> pa.Array:
+def _ids_of(texts: pa.Array, common: _CommonWords, rare_ids: pa.Array, model: PieceModel) -> pa.Array:
+    """The ids of each text. ``rare_ids`` has those of each text's rare words, in order of first use."""
     words = model.split(texts)
-    rows = _places(words.distinct, known["word"])
-    per_word = known["ids"].take(pa.array(rows, mask=rows < 0)).combine_chunks().take(words.codes)
+    common_rows = common.rows_of(words.distinct)
+    places, _, repeated = _rare_uses(words, common_rows)
+    common_ids, rows = common.ids.take(common_rows), words.codes.copy()
+    rows[places] = len(common_ids) + repeated
+    per_word = pa.concat_arrays([common_ids, rare_ids.cast(common_ids.type)]).take(rows)
     offsets = offsets_of(per_word.value_lengths().fill_null(0).to_numpy())[words.offsets]
     ids = pa.ListArray.from_arrays(offsets.astype(np.int32), per_word.flatten())
     has_long_word = np.diff(offsets_of(per_word.is_null().to_numpy(zero_copy_only=False))[words.offsets]) > 0

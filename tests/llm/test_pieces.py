@@ -1,6 +1,7 @@
 """SentencePiece ids against those of the library, and the round trip."""
 
 import hashlib
+import pickle
 import random
 from pathlib import Path
 
@@ -56,6 +57,21 @@ def test_odd_texts_runs_and_glued_pieces_with_few_broadcast_words(spark, library
     assert all(found[each]["text"] == (text or "").replace("▁", " ") for each, text in texts.items())
 
 
+def test_words_that_occur_once_are_not_copied_to_every_worker(spark, monkeypatch, library):
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    broadcast, sizes, rng = spark.sparkContext.broadcast, [], random.Random(2)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    words = ["".join(rng.choices("etanois", k=14)) for _ in range(4_000)]
+    texts = {each: " and the ".join(words[each::20]) for each in range(20)}
+    found = dict(tuples(encode_pieces(documents(spark, texts)), "doc_id", "ids"))
+
+    assert found == {each: library.encode(text) for each, text in texts.items()}
+    assert 0 < sum(sizes) < len(words)
+
+
 def test_a_unigram_model_gets_the_best_scoring_path_without_python(spark, proto):
     model = PieceModel(proto + AS_UNIGRAM)
     words = {f" {word}" for lang in ("aa", "cc") for word in prose(1, 300, lang).split() if word[0].isascii()}
