@@ -10,15 +10,20 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import floor_div
-from candlemill.llm.arrays import Batches, bounded, packed, unpacked
+from candlemill.llm.arrays import Batches, bounded, offsets_of, packed, stripes, unpacked
 from candlemill.llm.chosen_paths import LEAF_SIZE, screened
 from candlemill.llm.shingles import signature, sketches
-from candlemill.llm.workspace import Workspace
-from candlemill.operators.skew import join_lookup
+from candlemill.llm.workspace import Workspace, union_all
+from candlemill.operators.skew import join_lookup, spread_groups
+
+# A task counts or orders about this many shingles at once.
+BLOCK_SHINGLES = 500_000
+
+_COUNTS = "block long, shingles binary, counts binary"
 
 
 def split_crowds(
@@ -32,7 +37,7 @@ def split_crowds(
     """
     with Workspace() as splitting:
         members = splitting.store(join_lookup(sets, crowds.drop("group").distinct(), ["doc_id"]))
-        prefixes = splitting.store(_prefixes(_shingle_rows(members), least))
+        prefixes = splitting.store(_prefixes(members, least))
         holders = (
             prefixes.groupBy("shingle", "n_shingles")
             .agg(F.count("*").alias("n"), F.max("reach").alias("reach"))
@@ -57,31 +62,64 @@ def split_crowds(
         return workspace.store(small), workspace.store(cores)
 
 
-def _prefixes(shingles: DataFrame, least: Fraction) -> DataFrame:
+def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
     """The shingles that a set can have as the rarest in common with a linked one.
 
-    ``reach`` is the largest size that the other set can then have.
+    ``reach`` is the largest size that the other set can then have. Sets stay whole, in blocks of bounded
+    size, and the frequencies are brought to them.
     """
-    repeated = shingles.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")
-    n_left, n_shingles = F.col("n_left"), F.col("n_shingles")
-    reach = floor_div(n_left * (least.numerator + least.denominator), least.numerator) - n_shingles
-    return (
-        join_lookup(shingles, repeated, ["shingle"])
-        .withColumn("n_left", F.row_number().over(frequent_first).cast("long"))
-        .where(n_left * least.denominator >= n_shingles * least.numerator)
-        .select("shingle", "doc_id", "n_shingles", reach.alias("reach"))
-    )
-
-
-def _shingle_rows(sets: DataFrame) -> DataFrame:
-    def explode(batches: Batches) -> Batches:
-        for batch in bounded(batches, "shingles"):
-            rows = np.repeat(np.arange(len(batch)), batch["n_shingles"].to_numpy())
-            owners = batch.select(["doc_id", "n_shingles"]).take(rows)
-            yield owners.append_column("shingle", pa.array(unpacked(batch["shingles"], np.int64)))
 
-    return sets.mapInArrow(explode, "doc_id long, n_shingles long, shingle long")
+    def cut(block: pa.Table) -> pa.Table:
+        members, repeated = block.filter(block["doc_id"].is_valid()), block.filter(block["doc_id"].is_null())
+        shingles, sizes = unpacked(members["shingles"], np.int64), members["n_shingles"].to_numpy()
+        places = pc.index_in(shingles, pa.array(unpacked(repeated["shingles"], np.int64)))
+        frequencies = pa.array(unpacked(repeated["counts"], np.int64)).take(places).fill_null(1).to_numpy()
+        rows = np.repeat(np.arange(len(members)), sizes)
+        frequent_first = np.lexsort((shingles, -frequencies, rows))
+        n_left, n_shingles = np.arange(len(rows)) - offsets_of(sizes)[rows] + 1, sizes[rows]
+        is_in_prefix = n_left * least.denominator >= n_shingles * least.numerator
+        return pa.table(
+            {
+                "shingle": shingles[frequent_first],
+                "doc_id": members["doc_id"].take(rows),
+                "n_shingles": n_shingles,
+                "reach": n_left * (least.numerator + least.denominator) // least.numerator - n_shingles,
+            }
+        ).filter(is_in_prefix & (frequencies[frequent_first] > 1))
+
+    n_blocks = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    blocks = sets.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
+    counted = spread_groups(union_all([blocks, _repeated(blocks, n_blocks)]), "block")
+    return counted.applyInArrow(cut, "shingle long, doc_id long, n_shingles long, reach long")
+
+
+def _repeated(blocks: DataFrame, n_shards: int) -> DataFrame:
+    """Each block's ``shingles`` that several sets hold, and their ``counts`` over all blocks.
+
+    A block sends a shingle to its shard once, however many of its sets hold it.
+    """
+
+    def count(block: pa.Table) -> pa.Table:
+        shingles, counts = np.unique(unpacked(block["shingles"], np.int64), return_counts=True)
+        rows = stripes(shingles % n_shards, shingles=shingles, counts=counts)
+        return pa.table(rows).add_column(1, "block", pa.repeat(block["block"][0], len(rows)))
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        shingles, counts = unpacked(shard["shingles"], np.int64), unpacked(shard["counts"], np.int64)
+        _, codes = np.unique(shingles, return_inverse=True)
+        totals = np.bincount(codes, counts).astype(np.int64)[codes]
+        sizes = pc.binary_length(shard["shingles"]).to_numpy() // shingles.itemsize
+        offsets = offsets_of(totals > 1)[offsets_of(sizes)]
+        return pa.table(
+            {
+                "block": shard["block"],
+                "shingles": packed(shingles[totals > 1], offsets),
+                "counts": packed(totals[totals > 1], offsets),
+            }
+        )
+
+    counted = spread_groups(blocks, "block").applyInArrow(count, f"shard int, {_COUNTS}")
+    return spread_groups(counted, "shard").applyInArrow(add_up, _COUNTS)
 
 
 def _sketched(sets: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from candlemill.llm import near_duplicates
+from candlemill.llm import crowds, near_duplicates
 from candlemill.llm.chosen_paths import trees_for
 from candlemill.llm.near_duplicates import near_duplicate_groups
 from candlemill.llm.queries import word_pair_duplicates
@@ -88,6 +91,25 @@ def test_a_common_passage_and_a_poor_pivot_do_not_lead_to_all_pairs(spark, monke
     assert sum(n_copies) < 5 * len(texts)
 
 
+@pytest.mark.parametrize("n_common", [0, 40])
+def test_prefixes_are_cut_from_whole_sets_by_the_frequencies_in_all_blocks(spark, monkeypatch, n_common):
+    monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 200)
+    rng = random.Random(6)
+    sets = {each: [100 + each, *rng.sample(range(-25, 25), n_common)] for each in range(30)}
+    sets |= {each: list(range(100 * each, 100 * each + 90)) for each in range(30, 60)}
+    frequency = Counter(shingle for shingles in sets.values() for shingle in shingles)
+    expected = [
+        (shingle, doc_id, len(shingles), 9 * n_left // 4 - len(shingles))
+        for doc_id, shingles in sets.items()
+        for n_left, shingle in enumerate(sorted(shingles, key=lambda each: (-frequency[each], each)), 1)
+        if frequency[shingle] > 1 and 5 * n_left >= 4 * len(shingles)
+    ]
+    rows = [(doc_id, len(each), np.array(each, np.int64).tobytes()) for doc_id, each in sets.items()]
+    members = spark.createDataFrame(rows, "doc_id long, n_shingles long, shingles binary")
+    assert len(expected) == 6 * n_common
+    assert_rows(crowds._prefixes(members, Fraction(4, 5)), expected)
+
+
 def test_an_empty_table(spark):
     groups = near_duplicate_groups(documents(spark, {}))
     assert groups.columns == ["doc_id", "n_shingles", "component_id", "kept"] and groups.isEmpty()
